@@ -1,0 +1,100 @@
+"""The CSV files that stages hand to each other: extracted records and the daily table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nightledger.schemas import BIGINT, DAILY, DAY, DOUBLE, STRING, struct
+from nightledger.sources.location import Location
+
+# Standard CSV quoting, with every text kept exactly as it is.
+VERBATIM_CSV = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # Texts may hold line breaks, which makes a file unsplittable; so files are kept small.
+    "multiLine": "true",
+    "maxRecordsPerFile": "500000",
+}
+
+RECORD_FOLDERS = ("status", "record_type")
+_RECORD_FILES = struct(
+    timestamp_start=DOUBLE,
+    timestamp_end=DOUBLE,
+    duration_sec=DOUBLE,
+    value=STRING,
+    unit=STRING,
+    source=STRING,
+    device=STRING,
+    value_num=DOUBLE,
+    subject_id=BIGINT,
+    export_id=BIGINT,
+    record_no=BIGINT,
+    other_type=STRING,
+    status=STRING,
+    record_type=STRING,
+)
+
+
+def records_path(output: str) -> str:
+    """Where a job's output folder keeps extracted records."""
+    return f"{output}/records"
+
+
+def daily_path(output: str) -> str:
+    """Where a job's output folder keeps the daily table."""
+    return f"{output}/daily"
+
+
+def lay_out_records(records: DataFrame) -> DataFrame:
+    """Records as they are written to ``status=…/record_type=…`` folders.
+
+    A type is uploaded text. One that is not safe as a folder name goes to the folder ``_other``
+    and is spelled out in the column ``other_type``.
+    """
+    record_type = F.col("record_type")
+    is_safe = record_type.rlike(r"\A[A-Za-z][\w.-]{0,199}\z")
+    folder = F.when(is_safe, record_type).otherwise("_other")
+    placed = records.withColumns({"other_type": F.when(~is_safe, record_type), "folder": folder})
+    return placed.withColumn("record_type", F.col("folder")).select(*_RECORD_FILES.names)
+
+
+def write_records(records: DataFrame, output: str) -> None:
+    """Write records as CSV, one folder per status and record type. A rerun replaces them."""
+    writer = lay_out_records(records).write.mode("overwrite").options(**VERBATIM_CSV)
+    writer = writer.option("partitionOverwriteMode", "static").partitionBy(*RECORD_FOLDERS)
+    writer.csv(records_path(output))
+
+
+def read_records(spark: SparkSession, output: str) -> DataFrame:
+    """The records in a job's output folder. A filter on ``status`` skips whole folders."""
+    path = records_path(output)
+    Location(spark, path).require("extracted records", "Run the extraction first.")
+    records = spark.read.schema(_RECORD_FILES).options(**VERBATIM_CSV).csv(path)
+    record_type = F.expr("if(record_type = '_other', other_type, record_type)")
+    return records.withColumn("record_type", record_type).drop("other_type")
+
+
+def write_daily(daily: DataFrame, output: str) -> DataFrame:
+    """Write the daily table as CSV with header, and read it back. A rerun replaces it."""
+    ordered = daily.select(*DAILY.names).sortWithinPartitions(*DAY)
+    ordered.write.mode("overwrite").csv(daily_path(output), header=True)
+    return read_daily(daily.sparkSession, daily_path(output))
+
+
+def read_daily(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
+    """A daily table from CSV, or from Parquet if the path ends in ``.parquet``.
+
+    ``subject_id`` names the owner of a CSV file that has no such column. Wrong headers and
+    malformed values fail the job rather than turn into nulls.
+    """
+    Location(spark, path).require("daily table", "Run the daily build first.")
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(DAILY).parquet(path)
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    if subject_id is None:
+        return reader.schema(DAILY).csv(path)
+    owner = F.lit(subject_id).cast("bigint").alias("subject_id")
+    return reader.schema(DAILY[1:]).csv(path).select(owner, "*")

@@ -1,0 +1,112 @@
+"""Parquet tables that jobs update in place, all or nothing.
+
+A store is a folder of tables. Every change goes to a new Parquet folder, and a numbered manifest
+names the folders that count. Writing the manifest is the commit: until then readers see the
+previous version, so a stopped job leaves nothing half-written and can simply run again. One job
+writes to a store at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from nightledger.schemas import BOOLEAN, INT, extend
+from nightledger.sources.location import Location
+
+# A table is rewritten as one folder once it is spread over more than this many.
+MAX_FOLDERS = 32
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table of a store. Rows of a table with a ``key`` replace earlier rows with that key."""
+
+    name: str
+    schema: StructType
+    key: Sequence[str] = ()
+
+
+class Store:
+    """The latest version of a store, plus the changes made through this object since."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._root = Location(spark, path)
+        latest = (self._root / "manifests/*.json").last_name()
+        manifest = json.loads((self._root / f"manifests/{latest}").read_text()) if latest else {}
+        self.version: int = manifest.get("version", 0)
+        self.progress: dict[str, Any] = manifest.get("progress", {})
+        self._folders: dict[str, list[str]] = manifest.get("tables", {})
+
+    def has(self, table: Table) -> bool:
+        """Whether anything was ever written to ``table``."""
+        return table.name in self._folders
+
+    def is_fragmented(self, table: Table) -> bool:
+        """Whether ``table`` is due to be rewritten as one folder."""
+        return len(self._folders.get(table.name, ())) > MAX_FOLDERS
+
+    def read(self, table: Table, **options: str) -> DataFrame:
+        """The current rows of ``table``. Later changes do not affect the returned DataFrame."""
+        folders = self._folders.get(table.name, [])
+        if table.key and len(folders) > 1:
+            # Only the changes are ranked. The large first folder just passes an anti-join.
+            changes = self._scan(table, folders[1:], **options)
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_change_no"))
+            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            base = self._scan(table, folders[:1], **options)
+            rows = base.join(changes, list(table.key), "anti").unionByName(newest.drop("_age"))
+        else:
+            rows = self._scan(table, folders, **options)
+        return rows.where("NOT _deleted").select(*table.schema.names)
+
+    def write(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
+        """Upsert ``rows``, or append them if the table has no key, and return them as stored.
+
+        Rows for which ``deleted`` holds remove their key instead.
+        """
+        folders = self._folders.get(table.name, [])
+        folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
+        rows.select(
+            *table.schema.names,
+            F.lit(len(folders)).alias("_change_no"),
+            (F.lit(False) if deleted is None else deleted.eqNullSafe(True)).alias("_deleted"),
+        ).write.parquet(f"{self._root.path}/{folder}")
+        self._folders[table.name] = [*folders, folder]
+        if table.key and self.is_fragmented(table):
+            self.replace(table, self.read(table))
+        return self._scan(table, [folder]).select(*table.schema.names)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of ``table``, and return them as stored."""
+        self._folders[table.name] = []
+        return self.write(table, rows)
+
+    def commit(self, **progress: Any) -> None:
+        """Publish all changes at once, together with marks of how far the input was consumed."""
+        self.version += 1
+        self.progress.update(progress)
+        manifest = {"version": self.version, "progress": self.progress, "tables": self._folders}
+        (self._root / f"manifests/{self.version:012d}.json").create(json.dumps(manifest, indent=1))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of older versions and stopped jobs. The store itself never removes anything."""
+        return [
+            f"{self._root.path}/{table}/{name}"
+            for table, used in self._folders.items()
+            for name in (self._root / f"{table}/*").names()
+            if f"{table}/{name}" not in used and name < f"{self.version + 1:012d}"
+        ]
+
+    def _scan(self, table: Table, folders: Sequence[str], **options: str) -> DataFrame:
+        schema = extend(table.schema, _change_no=INT, _deleted=BOOLEAN)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
