@@ -105,7 +105,7 @@ def tally_samples(
         "n": F.when(usable, 1).otherwise(0).cast("bigint"),
         "millionths": millionths,
         "residue": residue,
-        "first_id": F.expr("if(watch IS NULL, NULL, bigint(sample_id))"),
+        "first_id": F.when(usable & F.isnotnull("watch"), F.expr("bigint(sample_id)")),
         "ts_start": F.expr("if(ts_end IS NULL, NULL, ts_start)"),
         "ts_end": "ts_end",
     }

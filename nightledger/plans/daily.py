@@ -7,8 +7,9 @@ from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.daily import build_daily
 from nightledger.operators.uploads import file_sets
 from nightledger.schemas import DAILY, SAMPLE_FILES, SAMPLES
-from nightledger.sources.csv_files import read_daily, write_daily
+from nightledger.sources.csv_files import read_daily, read_records, write_daily
 from nightledger.sources.delimited import detect_dialects, parse_lines, read_delimited
+from nightledger.sources.health_xml import valid_records
 from nightledger.sources.tables import read_table, spread, write_report, write_table
 
 
@@ -19,6 +20,14 @@ def build_daily_table(
     return write_daily(build_daily(read_table(spark, samples, SAMPLES), rules), output)
 
 
+def daily_table_from_records(
+    spark: SparkSession, extracted: str, output: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Build the daily table from the output of an extraction that saw one export per person."""
+    samples = valid_records(read_records(spark, extracted))
+    return write_daily(build_daily(samples.withColumnRenamed("record_no", "sample_id"), rules), output)
+
+
 def _daily_from_uploads(files: DataFrame, output: str, rules: Rules) -> DataFrame:
     sets = write_table(file_sets(detect_dialects(files)), output, "file_sets")
     problems = sets.where("problem IS NOT NULL").select("subject_id", "record_type", "problem")

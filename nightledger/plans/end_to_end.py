@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
-from nightledger.operators.daily import build_daily
 from nightledger.operators.uploads import newest_exports
+from nightledger.plans.daily import daily_table_from_records
 from nightledger.plans.training import train_night_models
 from nightledger.schemas import BIGINT, DOUBLE, EXPORTS, STRING, struct
 from nightledger.sources import csv_files
@@ -39,12 +39,6 @@ def _extract(spark: SparkSession, exports: str, output: str) -> None:
     csv_files.write_records(parse_exports(uploads.join(chosen, "export_id", "semi")), output)
 
 
-def _build_daily(spark: SparkSession, output: str, rules: Rules) -> None:
-    records = valid_records(csv_files.read_records(spark, output))
-    samples = records.withColumnRenamed("record_no", "sample_id")
-    csv_files.write_daily(build_daily(samples, rules), output)
-
-
 def _summarize(spark: SparkSession, output: str) -> DataFrame:
     records = valid_records(csv_files.read_records(spark, output)).groupBy("subject_id")
     days = csv_files.read_daily(spark, csv_files.daily_path(output)).groupBy("subject_id")
@@ -72,7 +66,7 @@ def exports_to_night_models(
     """
     steps = (
         lambda: _extract(spark, exports, output),
-        lambda: _build_daily(spark, output, rules),
+        lambda: daily_table_from_records(spark, output, output, rules),
         lambda: train_night_models(spark, csv_files.daily_path(output), output),
     )
     journal = Store(spark, f"{output}/journal")

@@ -19,7 +19,8 @@ from nightledger.operators.heart_rate import night_hr_of_tallies
 from nightledger.operators.sleep import nights_of_tallies
 from nightledger.operators.tallies import TALLIES, merge_tallies
 from nightledger.operators.versions import changed_rows
-from nightledger.schemas import BIGINT, BOOLEAN, DAILY, DATE, DAY, DOUBLE, INT, STRING, struct
+from nightledger.schemas import BIGINT, BOOLEAN, DATE, DAY, DOUBLE, INT, STRING, struct
+from nightledger.sources.csv_files import STORED_DAILY
 from nightledger.sources.store import Store, Table
 
 # Up to this many people are looked up by id, which lets Parquet skip everyone else's rows.
@@ -115,8 +116,12 @@ NIGHT_HEART_RATE = Rollup(
 
 # Medians and pruning tie all of a person's nights together.
 DAILY_TABLE = Rollup(
-    Table("daily", DAILY, DAY),
+    STORED_DAILY,
     record_types=SIGNAL_TYPES,
     derive=daily_of_tallies,
     reach=["subject_id"],
 )
+
+ROLLUPS = {
+    rollup.table.name: rollup for rollup in (ACTIVITY, SLEEP_NIGHTS, NIGHT_HEART_RATE, DAILY_TABLE)
+}

@@ -16,22 +16,26 @@ _MERGED = Table("samples", MERGED_RECORDS, IDENTITY)
 _LOADED = Table("loaded_exports", struct(export_id=BIGINT))
 
 
+def _extract(records: DataFrame, output: str) -> DataFrame:
+    write_records(records, output)
+    columns = records.drop("received_at", "record_no", "status").columns
+    return health_xml.valid_records(read_records(records.sparkSession, output)).select(*columns)
+
+
 def extract_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Unpack a table of XML exports into one CSV folder per record type.
 
     Samples go to ``records/status=valid/record_type=<type>``. Ill-formed exports and invalid
     Records are set aside under their own status in the same pass. Returns the samples.
     """
-    write_records(health_xml.parse_exports(spread(read_table(spark, exports, EXPORTS))), output)
-    return health_xml.valid_records(read_records(spark, output))
+    return _extract(health_xml.parse_exports(spread(read_table(spark, exports, EXPORTS))), output)
 
 
 def extract_export_files(
     spark: SparkSession, folder: str, output: str, subject_id: int | None = None
 ) -> DataFrame:
     """Unpack XML exports that lie in folders, as ``extract_exports`` does for a table."""
-    write_records(health_xml.read_health_xml(spark, folder, subject_id), output)
-    return health_xml.valid_records(read_records(spark, output))
+    return _extract(health_xml.read_health_xml(spark, folder, subject_id), output)
 
 
 def load_sample_files(
@@ -64,3 +68,8 @@ def merge_exports(exports: DataFrame, store_path: str) -> DataFrame:
         store.replace(_LOADED, store.read(_LOADED))
     store.commit()
     return store.read(_MERGED).drop("received_at", "record_no")
+
+
+def merge_export_table(spark: SparkSession, exports: str, store_path: str) -> DataFrame:
+    """Merge the exports of a table that the stored sample table does not hold yet."""
+    return merge_exports(read_table(spark, exports, EXPORTS), store_path)

@@ -32,13 +32,16 @@ def _now() -> Column:
     return F.lit(datetime.now(UTC))
 
 
-def train_night_models(spark: SparkSession, daily: str, output: str) -> DataFrame:
+def train_night_models(
+    spark: SparkSession, daily: str, output: str, subject_id: int | None = None
+) -> DataFrame:
     """Train, tune, evaluate and save each person's good-night classifier.
 
     Bundles go to the store ``models``, each person's outcome to the table ``training``, and
     precision, recall and F1 per class to ``reports/classification``. Returns the outcomes.
     """
-    trained = write_table(personal.train_night_models(read_daily(spark, daily)), output, "training")
+    history = read_daily(spark, daily, subject_id)
+    trained = write_table(personal.train_night_models(history), output, "training")
     save_bundles(personal.to_bundles(trained, _now()), models_path(output))
     report = metrics.classification_report(trained.where("status = 'trained'"), ["subject_id"])
     write_report(report, output, "classification")

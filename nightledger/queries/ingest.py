@@ -14,20 +14,7 @@ from nightledger.sources.tables import spread
 
 def extract_health_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid Records of all well-formed exports, read back from their CSV folders."""
-    output = scratch_folder(spark)
-    return ingest.extract_exports(spark, path_of(data_dir, "health_exports"), output).select(
-        "export_id",
-        "subject_id",
-        "record_type",
-        "timestamp_start",
-        "timestamp_end",
-        "duration_sec",
-        "value",
-        "value_num",
-        "unit",
-        "source",
-        "device",
-    )
+    return ingest.extract_exports(spark, path_of(data_dir, "health_exports"), scratch_folder(spark))
 
 
 def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

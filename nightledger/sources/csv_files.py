@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from nightledger.schemas import BIGINT, DAILY, DAY, DOUBLE, STRING, struct
 from nightledger.sources.location import Location
+from nightledger.sources.store import Store, Table
+
+STORED_DAILY = Table("daily", DAILY, DAY)
 
 # Standard CSV quoting, with every text kept exactly as it is.
 VERBATIM_CSV = {
@@ -85,7 +88,7 @@ def write_daily(daily: DataFrame, output: str) -> DataFrame:
 
 
 def read_daily(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
-    """A daily table from CSV, or from Parquet if the path ends in ``.parquet``.
+    """A daily table from CSV, from a store, or from Parquet if the path ends in ``.parquet``.
 
     ``subject_id`` names the owner of a CSV file that has no such column. Wrong headers and
     malformed values fail the job rather than turn into nulls.
@@ -93,6 +96,8 @@ def read_daily(spark: SparkSession, path: str, subject_id: int | None = None) ->
     Location(spark, path).require("daily table", "Run the daily build first.")
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(DAILY).parquet(path)
+    if (store := Store(spark, path)).has(STORED_DAILY):
+        return store.read(STORED_DAILY)
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
     if subject_id is None:
         return reader.schema(DAILY).csv(path)

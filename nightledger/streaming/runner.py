@@ -47,6 +47,8 @@ def feed_store(
         store = Store(spark, output)
         done = store.progress.get("batch_id", -1)
         if batch_id == done:
+            # The stream's own state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
             return
         if batch_id != done + 1:
             raise RuntimeError(f"{output} is at batch {done}, but its checkpoint is at {batch_id}.")

@@ -1,0 +1,93 @@
+"""Stores, the model store and the shared folder."""
+
+from datetime import timedelta
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from nightledger.schemas import BUNDLES, INT, STRING, struct
+from nightledger.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from nightledger.sources import store as store_module
+from nightledger.sources.model_store import load_bundles, publish_bundles
+from nightledger.sources.store import Store, Table
+from tests.builders import ARRIVAL, bundle, frame, literal_frame
+
+PAIRS = Table("pairs", struct(key=INT, text=STRING), ["key"])
+
+
+def upsert(store: Store, pairs: dict[int, str | None]) -> None:
+    rows = literal_frame(store.spark, pairs.items(), "key INT, text STRING")
+    store.write(PAIRS, rows, deleted=F.col("text") == "gone")
+
+
+def committed(spark, folder: str) -> dict:
+    rows = Store(spark, folder).read(PAIRS).collect()
+    assert len(rows) == len(dict(rows))
+    return dict(rows)
+
+
+def test_later_rows_replace_and_delete_earlier_ones(spark, folder, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    expected = {}
+    assert committed(spark, folder) == expected
+    for change in ({1: "a", 2: "b"}, {1: "gone", 3: None}, {1: "c"}, {2: "gone"}, {3: "d"}):
+        store = Store(spark, folder)
+        upsert(store, change)
+        store.commit()
+        expected = {key: text for key, text in (expected | change).items() if text != "gone"}
+        assert committed(spark, folder) == expected
+    assert len(store.unused_folders()) == 4
+
+
+def test_uncommitted_changes_are_invisible(spark, folder):
+    first = Store(spark, folder)
+    upsert(first, {1: "a"})
+    first.commit(position=1)
+    upsert(Store(spark, folder), {1: "stopped before its commit"})
+    assert committed(spark, folder) == {1: "a"}
+    assert Store(spark, folder).progress == {"position": 1}
+
+
+def test_the_second_of_two_writers_is_refused(spark, folder):
+    first, second = Store(spark, folder), Store(spark, folder)
+    first.commit()
+    with pytest.raises(FileExistsError):
+        second.commit()
+
+
+def stored_ids(spark, folder: str) -> dict[int, int]:
+    return dict(load_bundles(spark, folder).select("subject_id", "bundle_id").collect())
+
+
+def test_the_newest_bundle_wins_in_any_order_and_repeats_change_nothing(spark, folder):
+    newer = [bundle(1, saved_at=ARRIVAL + timedelta(seconds=1)), bundle(5, subject_id=2)]
+    mixed = [bundle(9), bundle(6, subject_id=2, model=None), bundle(7, subject_id=3)]
+    for bundles in (newer, mixed):
+        publish_bundles(frame(spark, bundles, BUNDLES), folder)
+    assert stored_ids(spark, folder) == {1: 1, 2: 6, 3: 7}
+    files = sorted(Path(folder).rglob("*"))
+    publish_bundles(frame(spark, newer + mixed, BUNDLES), folder)
+    assert sorted(Path(folder).rglob("*")) == files
+
+
+@pytest.mark.parametrize("damaged", ["*.parquet", "*.json"])
+def test_a_missing_or_damaged_store_means_no_models(spark, folder, damaged):
+    assert stored_ids(spark, f"{folder}/nowhere") == {}
+    publish_bundles(frame(spark, [bundle(1)], BUNDLES), folder)
+    for file in Path(folder).rglob(damaged):
+        file.write_text("damaged on purpose for this test")
+    assert stored_ids(spark, folder) == {}
+
+
+def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
+    first, second = scratch_folder(spark), scratch_folder(spark)
+    assert first != second
+    assert second.startswith(shared_folder(spark))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
