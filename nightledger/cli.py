@@ -94,7 +94,7 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_pace_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--interval", help="keep running and look for input this often: '1 minute'")
+    command.add_argument("--interval", help="keep looking for input this often, as in '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
 
 

@@ -3,21 +3,28 @@
 The model is a struct column (``schemas.MODEL``), so every row can be scored by a different one.
 """
 
+from itertools import starmap
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import as_column
-from nightledger.schemas import FEATURES
+from nightledger.schemas import ACTIVITY_FEATURES, FEATURES
 
 
 def log_odds(model: str = "model") -> Column:
-    """The log-odds of a good night from the feature columns; a null feature takes its median."""
-    terms = (
-        f"{model}.coefficients[{i}] * (coalesce({name}, {model}.medians[{i}]) - {model}.means[{i}])"
-        f" / {model}.scales[{i}]"
-        for i, name in enumerate(FEATURES)
-    )
-    return F.expr(" + ".join([f"{model}.intercept", *terms]))
+    """The log-odds of a good night from the feature columns; unknown activity takes its median."""
+
+    def term(position: int, feature: str) -> str:
+        # Unlike a subscript, get has no error path, which keeps the code small enough for the JIT.
+        median, mean, scale, coefficient = (
+            f"get({model}.{values}, {position})"
+            for values in ("medians", "means", "scales", "coefficients")
+        )
+        value = f"coalesce({feature}, {median})" if feature in ACTIVITY_FEATURES else feature
+        return f"{coefficient} * ({value} - {mean}) / {scale}"
+
+    return F.expr(" + ".join([f"{model}.intercept", *starmap(term, enumerate(FEATURES))]))
 
 
 def sigmoid(odds: Column | str) -> Column:

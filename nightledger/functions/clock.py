@@ -59,20 +59,14 @@ def is_night(hour: Column, rules: Rules) -> Column:
     return (hour >= rules.night_start_hour) | (hour < rules.night_end_hour)
 
 
-def parse_offset_time(text: Column | str) -> Column:
+def parse_offset_time(text: str) -> Column:
     """Epoch seconds of a real time written like ``2024-01-01 23:00:00 +0100``, else null.
 
     The offset may hold a colon and reach 23:59, which is beyond what Spark's formats accept.
     """
-    text = as_column(text)
     clock = r"(?:[01]\d|2[0-3])"
     shape = rf"\A(?!0000)\d{{4}}-\d\d-\d\d {clock}:[0-5]\d:[0-5]\d [+-]{clock}:?[0-5]\d\z"
-
-    def digits(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("bigint")
-
-    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
-    wall = days * DAY_SECONDS + digits(12) * HOUR_SECONDS + digits(15) * 60 + digits(18)
-    sign = F.when(F.substring(text, 21, 1) == "-", -1).otherwise(1)
-    offset = sign * (digits(22) * HOUR_SECONDS + digits(-2) * 60)
-    return F.when(text.rlike(shape), (wall - offset).cast("double"))
+    wall = f"unix_seconds(try_cast(substr({text}, 1, 19) || 'Z' AS TIMESTAMP))"
+    signed_hhmm = f"try_cast(replace(substr({text}, 21), ':') AS INT)"
+    offset = f"{signed_hhmm} div 100 * {HOUR_SECONDS} + {signed_hhmm} % 100 * 60"
+    return F.when(F.col(text).rlike(shape), F.expr(f"double({wall} - ({offset}))"))

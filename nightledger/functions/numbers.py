@@ -33,12 +33,9 @@ def _parse(text: Column | str, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A[ \t\r\n]*+{pattern}[ \t\r\n]*+\z"), text.try_cast("double"))
 
 
-def parse_decimal(text: Column | str) -> Column:
-    """The number in a text such as ``" +7.1e1"``, else null.
-
-    A plain cast would also accept ``nan``, ``inf``, ``1d`` and ``0x1p3``.
-    """
-    return _parse(text, _DECIMAL)
+def parse_decimal_or_nan(text: Column | str) -> Column:
+    """The number in a text such as ``" +7.1e1"``, NaN for ``nan`` in any case, else null."""
+    return _parse(text, f"(?:{_DECIMAL}|(?i:nan))")
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -47,8 +44,11 @@ def parse_integer(text: Column | str) -> Column:
 
 
 def coerce_numeric(text: Column | str) -> Column:
-    """The measurement in ``text``: a finite decimal number, else null."""
-    return finite(parse_decimal(text))
+    """The measurement in ``text``: a finite decimal number, else null.
+
+    A plain cast would also accept ``nan``, ``inf``, ``1d`` and ``0x1p3``.
+    """
+    return finite(_parse(text, _DECIMAL))
 
 
 def round_half_up(number: Column | str, decimals: int) -> Column:

@@ -24,6 +24,16 @@ def feature_scale(column: str, over: WindowSpec | None = None) -> Column:
     return F.when(differ(low, high), deviation).otherwise(1.0)
 
 
+def small_median(column: Column | str) -> Column:
+    """Aggregate: the exact median of a group that is bounded, such as one person's days.
+
+    Sorting a plain list is several times faster than the hash table of the built-in ``median``.
+    """
+    values, n = F.sort_array(F.collect_list(column)), F.count(column)
+    lower, upper = (F.get(values, F.shiftright(n - odd, 1).cast("int")) for odd in (1, 0))
+    return lower / 2 + upper / 2
+
+
 def correlation(covariance: Column, variance_x: Column, variance_y: Column) -> Column:
     """Pearson's r from second moments, kept within -1..1."""
     r = F.try_divide(covariance, F.sqrt(variance_x * variance_y))

@@ -60,13 +60,14 @@ def fit_boosted_classifier(training: DataFrame) -> PipelineModel:
 
 
 def _forecast_person(nights: pa.Table) -> pa.Table:
-    x, scores = feature_matrix(nights, SCORE_INPUTS), nights["sleep_score"].to_numpy()
-    learned = nights["split"].to_numpy() != "test"
-    forecasts = boost(x, scores, learned, N_TREES, DEPTH, LEARNING_RATE, MAX_BINS)
+    nights = nights.sort_by("row_no")
+    scores = nights["sleep_score"].to_numpy()[nights["split"].to_numpy() != "test"]
+    x = feature_matrix(nights, SCORE_INPUTS)
+    forecasts = boost(x, scores, N_TREES, DEPTH, LEARNING_RATE, MAX_BINS)
     return (
         nights.select(["subject_id", "split", "sleep_score"])
         .append_column("predicted_score", pa.array(forecasts))
-        .append_column("training_mean", pa.array(np.full(len(x), scores[learned].mean())))
+        .append_column("training_mean", pa.array(np.full(len(x), scores.mean())))
     )
 
 
@@ -78,9 +79,10 @@ def personal_score_errors(daily: DataFrame) -> DataFrame:
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
     # A person's only row is a test row, and leaves nothing to learn from.
-    rows = score_rows(daily.repartition(n_tasks, "subject_id")).where(f"row_no > 1 OR NOT {IS_TEST}")
+    is_not_alone = f"row_no > 1 OR NOT {IS_TEST}"
+    rows = score_rows(daily.repartition(n_tasks, "subject_id")).where(is_not_alone)
     forecasts = (
-        rows.select("subject_id", "split", "sleep_score", *SCORE_INPUTS)
+        rows.select("subject_id", "row_no", "split", "sleep_score", *SCORE_INPUTS)
         .groupBy("subject_id")
         .applyInArrow(
             _forecast_person,

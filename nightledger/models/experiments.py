@@ -36,7 +36,8 @@ def feature_group_ablation(daily: DataFrame) -> DataFrame:
     ]
     scored = held_out_nights(fit_personal(split_features(daily), trials))
     metrics = log_odds_metrics(scored, ["subject_id", "trial"])
-    return metrics.selectExpr("subject_id", "trial AS feature_set", "n_test", "log_loss", "accuracy")
+    figures = "n_test", "log_loss", "accuracy"
+    return metrics.selectExpr("subject_id", "trial AS feature_set", *figures)
 
 
 def cross_subject_transfer(daily: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
@@ -46,9 +47,11 @@ def cross_subject_transfer(daily: DataFrame, n_folds: int = N_FOLDS) -> DataFram
         other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
         fits = fit_pooled(rows.where(IS_TRAINING), other_folds)
         tested = rows.where(IS_TEST).withColumn("model", model_column(fits, F.col("fold")))
-        foreign = log_odds_metrics(tested.withColumn("log_odds", log_odds()), ["subject_id", "fold"])
+        scored = tested.withColumn("log_odds", log_odds())
+        foreign = log_odds_metrics(scored, ["subject_id", "fold"])
         own = log_odds_metrics(held_out_nights(fit_personal(rows, [Trial("own")])), ["subject_id"])
-        compared = foreign.join(own.selectExpr("subject_id", "log_loss AS own_log_loss"), "subject_id")
+        own_losses = own.selectExpr("subject_id", "log_loss AS own_log_loss")
+        compared = foreign.join(own_losses, "subject_id")
         return checkpoint(
             compared.selectExpr(
                 "subject_id", "fold", "n_test", "own_log_loss", "log_loss AS foreign_log_loss"

@@ -16,12 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from nightledger.functions.classifier import decide, sigmoid
-from nightledger.functions.columns import named
-from nightledger.functions.statistics import CONSTANT_SPREAD
-from nightledger.models.newton import label_weights, loss_terms, minimize
+from nightledger.models.newton import feature_scales, label_weights, loss_terms, minimize
 from nightledger.operators.features import night_features
-from nightledger.operators.metrics import best_cut, confusion_cells, with_accuracies
-from nightledger.operators.splits import IS_TEST, IS_USABLE, IS_VALIDATION, validation_split
+from nightledger.operators.metrics import best_cut, confusion_cells_of, with_accuracies
+from nightledger.operators.splits import IS_USABLE, validation_split
 from nightledger.schemas import BIGINT, BUNDLES, DOUBLE, FEATURES, INT, MODEL, STRING, struct
 
 TRAINING_SPLITS = ("sub", "validation")
@@ -60,9 +58,7 @@ def _fit(x: np.ndarray, labels: np.ndarray) -> dict | None:
     n_good = int(labels.sum())
     if n_good in (0, len(labels)):
         return None
-    means = x.mean(axis=0)
-    varies = np.ptp(x, axis=0) > np.abs(x.max(axis=0)) * CONSTANT_SPREAD
-    scales = np.where(varies, x.std(axis=0), 1.0)
+    means, scales = x.mean(axis=0), feature_scales(x.min(axis=0), x.max(axis=0), x.std(axis=0))
     scaled, weights = (x - means) / scales, label_weights(len(labels), n_good)
     (best,) = minimize(lambda at: loss_terms(scaled, labels, weights, at[0])[None], 1, x.shape[1])
     return {
@@ -109,7 +105,7 @@ def held_out_nights(fits: DataFrame) -> DataFrame:
 def coefficients(daily: DataFrame) -> DataFrame:
     """The terms of each person's model, on the standardised scale and as odds ratios."""
     terms = F.arrays_zip(
-        F.lit([*FEATURES, "intercept"]), F.array_append("model.coefficients", F.col("model.intercept"))
+        F.lit([*FEATURES, "intercept"]), F.expr("array_append(model.coefficients, model.intercept)")
     )
     return (
         fit_personal(split_features(daily), [Trial("all")])
@@ -125,40 +121,37 @@ def train_night_models(daily: DataFrame) -> DataFrame:
     refitted on both and judged on the test rows. The ``status`` is ``trained``, ``one_class`` if
     the sub rows have a single label, or ``insufficient``; only trained people have figures.
     """
-    trials = [Trial("validation", fit_on=["sub"], score_on="validation"), Trial("test")]
-    fits = fit_personal(split_features(daily), trials).withColumnRenamed("trial", "split")
-    scored = F.posexplode_outer(F.arrays_zip("good_night", "log_odds")).alias("night_no", "night")
-    # The final model travels through the shuffle on a single one of its person's rows.
-    final_fit = f"if({IS_TEST} AND night_no = 0, struct(boundary, n_train, model), NULL)"
-    nights = fits.select("*", scored).select(
+    trials = [Trial("tuning", fit_on=["sub"], score_on="validation"), Trial("final")]
+    nights = fit_personal(split_features(daily), trials).selectExpr(
         "subject_id",
-        "split",
-        "night.good_night",
-        sigmoid("night.log_odds").alias("probability"),
-        F.expr(final_fit).alias("fit"),
+        "if(trial = 'final', struct(boundary, n_train, model, good_night, log_odds), NULL) final",
+        "inline_outer(if(trial = 'tuning', arrays_zip(good_night, log_odds), NULL))",
+    )
+    test_nights = F.zip_with(
+        "final.log_odds",
+        "final.good_night",
+        lambda odds, label: F.array(decide(sigmoid(odds), "threshold"), label),
     )
-    outcome = {
-        "tuned": F.expr(f"bool_or({IS_VALIDATION} AND probability IS NOT NULL)"),
-        "fit": F.first("fit", ignorenulls=True),
-        "threshold": F.max("threshold"),
-        **confusion_cells(among=IS_TEST),
-    }
-    cut = best_cut(among=IS_VALIDATION, over="OVER (PARTITION BY subject_id)")
     tested = (
-        nights.withColumn("threshold", cut["threshold"])
-        .withColumn("prediction", decide("probability", "threshold"))
+        nights.withColumn("probability", sigmoid("log_odds"))
         .groupBy("subject_id")
-        .agg(*named(outcome))
-        .select("*", "fit.*")
-        .drop("fit")
+        .agg(
+            (F.count("probability") > 0).alias("tuned"),
+            best_cut()["threshold"].alias("threshold"),
+            F.first("final", ignorenulls=True).alias("final"),
+        )
+        .withColumn("test_nights", test_nights)
+        .withColumns(confusion_cells_of("test_nights"))
+        .select("*", "final.boundary", "final.n_train", "final.model")
+        .drop("final", "test_nights")
         .transform(with_accuracies)
     )
-    status = "CASE tuned WHEN true THEN 'trained' WHEN false THEN 'one_class' ELSE 'insufficient' END"
+    status = "CASE WHEN tuned THEN 'trained' WHEN NOT tuned THEN 'one_class' END"
     figures = [name for name in tested.columns if name not in ("subject_id", "tuned")]
     everyone = daily.select("subject_id").distinct()
     return everyone.join(tested, "subject_id", "left").selectExpr(
         "subject_id",
-        f"{status} AS status",
+        f"coalesce({status}, 'insufficient') AS status",
         *(f"if(tuned, {name}, NULL) AS {name}" for name in figures),
     )
 

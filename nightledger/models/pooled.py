@@ -10,12 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from nightledger.functions.statistics import feature_scale
-from nightledger.models.newton import label_weights, loss_terms, minimize
+from nightledger.models.newton import feature_scales, label_weights, loss_terms, minimize
 from nightledger.models.personal import feature_matrix
 from nightledger.schemas import BIGINT, FEATURES, MODEL, STRING, extend
 
@@ -24,25 +25,30 @@ from nightledger.schemas import BIGINT, FEATURES, MODEL, STRING, extend
 MEDIAN_ACCURACY = 10_000
 
 
-def _describe(rows: DataFrame, with_medians: bool) -> list[dict]:
-    """The size, label count and scaling of every model whose rows hold both labels."""
-    medians = (F.percentile_approx(name, 0.5, MEDIAN_ACCURACY) for name in FEATURES)
-    described = (
-        rows.withColumn("key", F.explode("keys"))
+def _describe(rows: DataFrame) -> list[dict]:
+    """The size, scaling and label weights of every model whose rows hold both labels."""
+    moments = Summarizer.metrics("mean", "variance", "min", "max")
+    summaries = (
+        rows.select("keys", "good_night", array_to_vector(F.array(*FEATURES)).alias("x"))
+        .withColumn("key", F.explode("keys"))
         .groupBy("key")
-        .agg(
-            F.count("*").alias("n_train"),
-            F.sum("good_night").alias("n_good"),
-            (F.array(*medians) if with_medians else F.lit(None)).alias("medians"),
-            F.array(*map(F.avg, FEATURES)).alias("means"),
-            F.array(*map(feature_scale, FEATURES)).alias("scales"),
-        )
-        .where("n_good > 0 AND n_good < n_train")
+        .agg(F.count("*"), F.sum("good_night"), moments.summary(F.col("x")))
     )
-    return [
-        {**row.asDict(), "label_weights": label_weights(row.n_train, row.n_good)}
-        for row in described.collect()
-    ]
+    models = []
+    for key, n, n_good, summary in summaries.collect():
+        if 0 < n_good < n:
+            mean, sample_variance, low, high = (vector.toArray() for vector in summary)
+            deviation = np.sqrt(sample_variance * (n - 1) / n)
+            models.append(
+                {
+                    "key": key,
+                    "n_train": n,
+                    "label_weights": label_weights(n, n_good),
+                    "means": mean.tolist(),
+                    "scales": feature_scales(low, high, deviation).tolist(),
+                }
+            )
+    return models
 
 
 def _total_terms(rows: DataFrame, models: list[dict], parameters: np.ndarray) -> np.ndarray:
@@ -68,15 +74,15 @@ def _total_terms(rows: DataFrame, models: list[dict], parameters: np.ndarray) ->
     return sums.sort_by("position")["term"].to_numpy().reshape(len(models), -1)
 
 
-def fit_pooled(rows: DataFrame, keys: Column, with_medians: bool = False) -> dict[int, dict]:
+def fit_pooled(rows: DataFrame, keys: Column) -> dict[int, dict]:
     """Fit a few models at once on feature rows, which the caller should have cached.
 
     ``keys`` lists, per row, the integer keys of the models that learn from it. Each key maps to
-    the fields of ``schemas.MODEL``, ``n_train`` and ``label_weights``; one whose rows have a single
-    label is left out. Only a model that will serve requests needs its medians.
+    the fields of ``schemas.MODEL`` except the medians, and to ``n_train`` and ``label_weights``. A
+    key whose rows have a single label is left out.
     """
     learning = rows.select(keys.alias("keys"), "good_night", *FEATURES).where("size(keys) > 0")
-    models = _describe(learning, with_medians)
+    models = _describe(learning)
     if not models:
         return {}
     optima = minimize(lambda at: _total_terms(learning, models, at), len(models), len(FEATURES))
@@ -86,6 +92,12 @@ def fit_pooled(rows: DataFrame, keys: Column, with_medians: bool = False) -> dic
     }
 
 
+def pooled_medians(rows: DataFrame) -> list[float]:
+    """The medians that a pooled model needs before it can serve requests with unknown activity."""
+    medians = (F.percentile_approx(name, 0.5, MEDIAN_ACCURACY) for name in FEATURES)
+    return rows.select(F.array(*medians)).first()[0]
+
+
 def model_column(fits: dict[int, dict], key: Column) -> Column:
     """The model with the row's ``key``, and its ``n_train``, looked up in a query constant."""
     by_key = F.from_json(F.lit(json.dumps(fits)), MapType(STRING, extend(MODEL, n_train=BIGINT)))

@@ -3,55 +3,55 @@
 import numpy as np
 
 
-def _bin_codes(x: np.ndarray, learned: np.ndarray, n_bins: int) -> np.ndarray:
-    """Replace each value by the number of its column's training quantiles that lie below it."""
-    cuts = np.quantile(x[learned], np.arange(1, n_bins) / n_bins, axis=0, method="midpoint")
-    return np.column_stack([np.searchsorted(np.unique(c), values) for c, values in zip(cuts.T, x.T)])
+def _bin_codes(x: np.ndarray, n_learned: int, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin of each value among its column's training quantiles, and the column of each bin.
+
+    Bins are numbered through all columns, so one histogram holds every candidate split.
+    """
+    shares = np.arange(1, max_bins) / max_bins
+    quantiles = np.quantile(x[:n_learned], shares, axis=0, method="midpoint")
+    codes, bin_columns = [], []
+    for column, cuts in enumerate(map(np.unique, quantiles.T)):
+        codes.append(len(bin_columns) + np.searchsorted(cuts, x[:, column]))
+        bin_columns += [column] * (len(cuts) + 1)
+    return np.column_stack(codes), np.array(bin_columns)
 
 
-def _best_splits(
-    cells: np.ndarray, residuals: np.ndarray, shape: tuple[int, int, int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The column and the last left-hand bin that reduce each node's squared error most.
+def _last_left_bins(
+    cells: np.ndarray, deviations: np.ndarray, sizes: np.ndarray, bin_columns: np.ndarray
+) -> np.ndarray:
+    """For each node, the bin after which a split reduces its squared error most.
 
-    ``cells`` place every residual in a histogram of ``shape``: nodes, columns, bins.
+    ``cells`` place every row, once per column, in a histogram of nodes by bins. Deviations from
+    a node's mean add up to zero, so their running sum starts afresh in every column.
     """
-    n_nodes, n_columns, n_bins = shape
-    size = n_nodes * n_columns * n_bins
-    left_sum = np.bincount(cells, residuals, size).reshape(shape).cumsum(axis=2)
-    left_n = np.bincount(cells, minlength=size).reshape(shape).cumsum(axis=2).astype(float)
-    total, n = left_sum[..., -1:], left_n[..., -1:]
-    gain = (left_sum * n - total * left_n) ** 2 / np.maximum(left_n * (n - left_n), 1)
-    gain = gain.reshape(n_nodes, -1)
-    column, last_left = np.divmod(gain.argmax(axis=1), n_bins)
-    return column, np.where(gain.max(axis=1) > 0, last_left, n_bins)
+    shape, n = (len(sizes), len(bin_columns)), sizes[:, None]
+    flat, n_cells = cells.ravel(), shape[0] * shape[1]
+    weights = deviations.repeat(cells.shape[1])
+    left_sum = np.bincount(flat, weights, n_cells).reshape(shape).cumsum(axis=1)
+    n_left = np.bincount(flat, None, n_cells).reshape(shape).cumsum(axis=1) - n * bin_columns
+    balance = n_left * (n - n_left)
+    best = (left_sum * left_sum / np.maximum(balance, 1)).argmax(axis=1)
+    return np.where(balance[np.arange(len(sizes)), best] > 0, best, len(bin_columns) - 1)
 
 
 def boost(
-    x: np.ndarray,
-    y: np.ndarray,
-    learned: np.ndarray,
-    n_trees: int,
-    depth: int,
-    learning_rate: float,
-    n_bins: int,
+    x: np.ndarray, y: np.ndarray, n_trees: int, depth: int, learning_rate: float, max_bins: int
 ) -> np.ndarray:
-    """Fit on the rows marked ``learned`` and return a prediction for every row."""
-    n_rows, n_columns = x.shape
-    codes = _bin_codes(x, learned, n_bins)
-    root_cells = codes[learned] + np.arange(n_columns) * n_bins
-    every_row, targets = np.arange(n_rows), y[learned]
-    predictions = np.full(n_rows, targets.mean())
+    """Fit the first ``len(y)`` rows of ``x`` to ``y``, and return a prediction for every row."""
+    n_learned, every_row = len(y), np.arange(len(x))
+    codes, bin_columns = _bin_codes(x, n_learned, max_bins)
+    predictions = np.full(len(x), y.mean())
     for _ in range(n_trees):
-        residuals = targets - predictions[learned]
-        per_cell = residuals.repeat(n_columns)
-        node = np.zeros(n_rows, dtype=np.intp)
-        for level in range(depth):
-            cells = root_cells + node[learned, None] * (n_columns * n_bins)
-            column, last_left = _best_splits(cells.ravel(), per_cell, (2**level, n_columns, n_bins))
-            node = 2 * node + (codes[every_row, column[node]] > last_left[node])
-        leaves = node[learned]
-        sizes = np.bincount(leaves, minlength=2**depth)
-        leaf_means = np.bincount(leaves, residuals, 2**depth) / np.maximum(sizes, 1)
-        predictions += learning_rate * leaf_means[node]
+        residuals = y - predictions[:n_learned]
+        node = np.zeros(len(x), dtype=np.intp)
+        for level in range(depth + 1):
+            learning = node[:n_learned]
+            sizes = np.bincount(learning, None, 2**level)
+            means = np.bincount(learning, residuals, 2**level) / np.maximum(sizes, 1)
+            if level < depth:
+                cells = codes[:n_learned] + learning[:, None] * len(bin_columns)
+                cut = _last_left_bins(cells, residuals - means[learning], sizes, bin_columns)[node]
+                node = 2 * node + (codes[every_row, bin_columns[cut]] > cut)
+        predictions += learning_rate * means[node]
     return predictions

@@ -42,7 +42,8 @@ def activity_of_tallies(tallies: DataFrame) -> DataFrame:
 
 def steps_daily(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each day's steps without double counting, and the watch that they come from."""
-    counted = prefer_source(merge_tallies(tally_samples(samples, rules, [STEPS]))).where("preferred")
+    tallies = merge_tallies(tally_samples(samples, rules, [STEPS]))
+    counted = prefer_source(tallies).where("preferred")
     return counted.groupBy(*DAY, "watch_source").agg(
         total_of(STEP_KIND).alias("steps_total"), count_of(STEP_KIND).alias("n_samples")
     )

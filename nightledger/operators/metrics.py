@@ -56,19 +56,14 @@ def mae_by(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tested.groupBy(*keys).agg(*named({"n": F.count("*"), "mae": regression_errors()["mae"]}))
 
 
-def _is_right(threshold: str) -> str:
-    return f"(probability >= {threshold}) = (good_night = 1)"
-
-
-def best_cut(among: str = "true", over: str = "") -> Column:
+def best_cut() -> Column:
     """Aggregate: a struct of the best ``threshold`` and the ``n_right`` nights that it gets right.
 
-    The lowest threshold wins ties. Only rows for which ``among`` holds count. With ``over``, an
-    SQL window clause, it is a window function instead.
+    The lowest threshold wins ties.
     """
     fallback = f"named_struct('n_right', 0L, 'rank', 1, 'threshold', {DEFAULT_THRESHOLD}D)"
     trials = (
-        f"named_struct('n_right', count_if({among} AND {_is_right(f'{threshold}D')}) {over},"
+        f"named_struct('n_right', count_if(int(probability >= {threshold}D) = good_night),"
         f" 'rank', {-position}, 'threshold', {threshold}D)"
         for position, threshold in enumerate(THRESHOLDS)
     )
@@ -91,14 +86,22 @@ def tune_threshold(validation: DataFrame, keys: Sequence[str], **extra: Column)
     )
 
 
-def confusion_cells(among: str = "true") -> dict[str, Column]:
+def confusion_cells() -> dict[str, Column]:
     """Aggregates: the confusion matrix of ``prediction`` against ``good_night``."""
     return {
-        cell: F.expr(f"count_if({among} AND prediction = {predicted} AND good_night = {actual})")
+        cell: F.expr(f"count_if(prediction = {predicted} AND good_night = {actual})")
         for cell, (predicted, actual) in CELLS.items()
     }
 
 
+def confusion_cells_of(nights: str) -> dict[str, Column]:
+    """The confusion matrix of a column that lists ``[prediction, good_night]`` pairs."""
+    return {
+        cell: F.expr(f"bigint(array_size(filter({nights}, night -> night = array{pair})))")
+        for cell, pair in CELLS.items()
+    }
+
+
 def with_accuracies(cells: DataFrame) -> DataFrame:
     """Add to confusion cells their ``n_test``, both accuracies and the majority ``baseline``.
 

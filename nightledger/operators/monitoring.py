@@ -8,17 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
-from nightledger.functions.classifier import decide, log_odds, sigmoid
 from nightledger.functions.clock import local_date
 from nightledger.operators.bundles import by_feature, current_bundles
 from nightledger.operators.features import label_above_median
-from nightledger.operators.requests import (
-    FIELDS,
-    IS_OK,
-    parse_requests,
-    request_features,
-    validate_requests,
-)
+from nightledger.operators.requests import FIELDS, IS_OK, request_features
 from nightledger.operators.scoring import predict, with_models
 from nightledger.operators.versions import version_as_of
 from nightledger.schemas import DAY, FEATURES
@@ -72,7 +65,7 @@ def request_outcomes(
 
 
 def feature_drift(checked: DataFrame, current: DataFrame) -> DataFrame:
-    """How far the mean of each feature in a person's requests lies from their model's, in scales."""
+    """How many scales each feature's mean in a person's requests lies from their model's mean."""
     sent = request_features(checked.where(IS_OK)).groupBy("subject_id")
     summary = sent.agg(
         F.array(*map(F.count, FEATURES)).alias("counts"),
@@ -85,30 +78,17 @@ def feature_drift(checked: DataFrame, current: DataFrame) -> DataFrame:
     return rows.selectExpr("subject_id", "feature", "n", "request_mean", shift)
 
 
-def model_change_impact(deliveries: DataFrame, bundles: DataFrame) -> DataFrame:
+def model_change_impact(checked: DataFrame, bundles: DataFrame) -> DataFrame:
     """Each valid request scored by the model in force when it was sent and by the current one."""
-
-    def side(candidates: DataFrame, name: str, *keep: str) -> DataFrame:
-        columns = ("bundle_id", "model", "threshold")
-        return candidates.selectExpr(*keep, *(f"{column} AS {name}_{column}" for column in columns))
-
-    requests = deliveries.where("subject_id IS NOT NULL").distinct()
-    dated = version_as_of(requests, bundles, "subject_id", "sent_at", "saved_at", "bundle_id")
-    valid = validate_requests(parse_requests(dated)).where(IS_OK)
-    scored = request_features(valid).withColumnRenamed("bundle_id", "then_bundle_id")
-    # Each model is applied and dropped before the next join, so it never rides through a shuffle.
-    for name, candidates, key in (
-        ("then", side(bundles, "then"), "then_bundle_id"),
-        ("now", side(current_bundles(bundles), "now", "subject_id"), "subject_id"),
-    ):
-        scored = (
-            scored.join(candidates, key, "left")
-            .withColumn(f"{name}_probability", sigmoid(log_odds(f"{name}_model")))
-            .withColumn(f"{name}_prediction", decide(f"{name}_probability", f"{name}_threshold"))
-        )
     results = ("bundle_id", "probability", "prediction")
-    return scored.selectExpr(
+    valid = checked.where(f"{IS_OK} AND subject_id IS NOT NULL")
+    now = predict(request_features(valid).join(current_bundles(bundles), "subject_id", "left"))
+    now = now.selectExpr(*valid.columns, *(f"{result} AS now_{result}" for result in results))
+    dated = version_as_of(now, bundles, "subject_id", "sent_at", "saved_at", "bundle_id")
+    then = predict(request_features(dated).join(bundles.drop("subject_id"), "bundle_id", "left"))
+    return then.selectExpr(
         "request_id",
-        *(f"{name}_{result}" for name in ("then", "now") for result in results),
-        "then_prediction != now_prediction AS flipped",
+        *(f"{result} AS then_{result}" for result in results),
+        *(f"now_{result}" for result in results),
+        "prediction != now_prediction AS flipped",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import stack_columns
-from nightledger.functions.statistics import correlation, differ, pearson
+from nightledger.functions.statistics import correlation, differ, pearson, small_median
 from nightledger.operators.features import label_above_median
 from nightledger.operators.runs import per_subject
 from nightledger.operators.splits import holdout_split
@@ -35,7 +35,7 @@ def score_timeline(daily: DataFrame) -> DataFrame:
 def correlation_matrix(daily: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """Per person, Pearson's ``r`` of every two columns over the ``n`` rows that have both.
 
-    One triangle of the matrix is computed and then mirrored.
+    Rows meet by person before they fan out into one triangle of the matrix, which is then mirrored.
     """
     triangle = ", ".join(
         f"named_struct('a', {a}, 'b', {b})"
@@ -44,7 +44,8 @@ def correlation_matrix(daily: DataFrame, columns: Sequence[str] = CORRELATED_COL
     values = ", ".join(f"double({column})" for column in columns)
     names = f"array({', '.join(map(repr, columns))})"
     return (
-        daily.selectExpr("subject_id", f"array({values}) AS v")
+        daily.repartition("subject_id")
+        .selectExpr("subject_id", f"array({values}) AS v")
         .selectExpr("*", f"inline(array({triangle}))")
         .selectExpr("*", "if(v[b] IS NULL, NULL, v[a]) AS x", "if(v[a] IS NULL, NULL, v[b]) AS y")
         .groupBy("subject_id", "a", "b")
@@ -104,7 +105,7 @@ def era_drift(daily: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_nights"),
             F.avg("sleep_score").alias("mean_score"),
-            F.median("sleep_score").alias("median_score"),
+            small_median("sleep_score").alias("median_score"),
             F.avg("hr_night_avg").alias("mean_hr"),
             F.avg("good_night").alias("good_share"),
         )

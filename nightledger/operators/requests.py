@@ -1,12 +1,13 @@
 """Parsing and checking JSON scoring requests. No body can fail a job."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.columns import evaluate_once, named
-from nightledger.functions.numbers import finite, parse_decimal, parse_integer, strip
+from nightledger.functions.columns import evaluate_once
+from nightledger.functions.numbers import finite, parse_decimal_or_nan, parse_integer
 from nightledger.operators.features import derive_features
 from nightledger.schemas import LAG_FEATURES, N_LAGS
 
@@ -20,55 +21,62 @@ FIELDS = (*HR_FIELDS, *ACTIVITY_RANGES, "dow")
 
 IS_OK = "status = 'ok'"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+# Text is the cheaper type to read. A variant also tells null from absent, and "1.5" from 1.5.
+_MEMBERS = ", ".join(f"{field} {'STRING' if field in HR_FIELDS else 'VARIANT'}" for field in FIELDS)
+_ENVELOPE = f"items ARRAY<STRUCT<{_MEMBERS}, seal STRING>>, corrupt STRING"
+# How JSON numbers beyond the range of a double come out when they are read as text.
+_OVERFLOWS = ('"Infinity"', '"-Infinity"')
 
 
-def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _json_object(requests: DataFrame, body: str) -> DataFrame:
+    """Add ``json``: the body's known members, or null unless it is exactly one JSON object.
 
-
-def _json_number(value: Column) -> Column:
-    # A cast alone would also turn true into 1.
-    return F.when(F.schema_of_variant(value) != "BOOLEAN", value.try_cast("double"))
+    ``from_json`` ignores whatever follows the first value. So the body is read as the middle of a
+    list, between two copies of its own hash, which only a single whole value leaves in place.
+    """
+    seal = F.xxhash64(body).cast("string")
+    parts = '{"items":[{"seal":"', seal, '"},', F.col(body), ',{"seal":"', seal, '"}]}'
+    envelope = F.from_json(F.concat(*map(F.lit, parts)), _ENVELOPE, _STRICT_JSON)
+    first, middle, last = (F.get("envelope.items", position) for position in range(3))
+    is_whole = F.expr("envelope.corrupt IS NULL AND array_size(envelope.items) = 3")
+    json = F.when(is_whole & (first["seal"] == seal) & (last["seal"] == seal), middle)
+    return requests.withColumn("envelope", evaluate_once(envelope)).withColumn("json", json)
 
 
-def _measurement(value: Column) -> Column:
-    """A JSON number, or a string holding a number or ``nan``; else null."""
-    text = value.try_cast("string")
-    from_text = F.when(strip(text).ilike("nan"), math.nan).otherwise(parse_decimal(text))
-    return F.when(_is_text(value), from_text).otherwise(_json_number(value))
+def _variant_number(value: Column, from_text: Callable[[Column], Column]) -> Column:
+    """A JSON number, or what ``from_text`` makes of a JSON string; else null."""
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    # A cast alone would turn true into 1.
+    number = F.when(kind != "BOOLEAN", value.try_cast("double"))
+    return F.when(kind == "STRING", from_text(text)).otherwise(number)
 
 
-def _weekday(value: Column) -> Column:
-    """A JSON number cut to a whole one, or a string holding a whole number; else null."""
-    number = _json_number(value)
-    from_text = parse_integer(value.try_cast("string"))
-    return finite(F.when(_is_text(value), from_text).otherwise(number - number % 1))
+def _field(name: str) -> Column:
+    value = F.col(f"json.{name}")
+    if name in HR_FIELDS:
+        return F.when(value.isin(*_OVERFLOWS), math.inf).otherwise(parse_decimal_or_nan(value))
+    if name in ACTIVITY_RANGES:
+        return F.when(value.isNull(), 0.0).otherwise(_variant_number(value, parse_decimal_or_nan))
+    return _variant_number(value, parse_integer)
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Replace the JSON text by one double column per field, null where it is missing or no number.
 
-    Absent steps and energy are 0. The string ``nan`` gives NaN.
+    Absent steps and energy are 0, the string ``nan`` gives NaN, and the weekday is cut to a whole
+    number.
     """
-    # from_json ignores whatever follows the first value. Reading the body as the first item of a
-    # list that must end with the body's own hash accepts exactly one value and nothing after it.
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), F.col(body), F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    members = ", ".join(f"{field} VARIANT" for field in FIELDS)
-    items = F.from_json(sealed, f"ARRAY<STRUCT<{members}, seal STRING>>", _STRICT_JSON)
-    is_one_value = (F.array_size("items") == 2) & (F.get("items", 1)["seal"] == seal)
-
-    values = {field: _measurement(F.col(f"json.{field}")) for field in HR_FIELDS}
-    for field in ACTIVITY_RANGES:
-        value = F.col(f"json.{field}")
-        values[field] = F.when(value.isNull(), 0.0).otherwise(_measurement(value))
-    values["dow"] = _weekday(F.col("json.dow"))
+    numbers = evaluate_once(F.struct(*(_field(name).alias(name) for name in FIELDS)))
     return (
-        requests.withColumn("items", evaluate_once(items))
-        .withColumn("json", F.when(is_one_value, F.get("items", 0)))
-        .withColumn("parsed", evaluate_once(F.struct(*named(values))))
-        .select(*(name for name in requests.columns if name != body), "parsed.*")
+        _json_object(requests, body)
+        .withColumn("numbers", numbers)
+        .select(*(name for name in requests.columns if name != body), "numbers.*")
+        .withColumn("dow", finite(F.expr("dow - dow % 1")))
     )
 
 
@@ -100,4 +108,4 @@ def request_features(parsed: DataFrame) -> DataFrame:
 
 def check_requests(deliveries: DataFrame) -> DataFrame:
     """One validated row per request, however often it was delivered."""
-    return validate_requests(parse_requests(deliveries.distinct()))
+    return validate_requests(parse_requests(deliveries)).distinct()

@@ -4,8 +4,6 @@ A run is made of consecutive *rows*, so it reaches across calendar gaps. The win
 row per person and date, so the calendar bounds their size whatever the volume of samples.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 

@@ -3,21 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.columns import stack_columns
-from nightledger.functions.statistics import feature_scale
+from nightledger.functions.statistics import feature_scale, small_median
 from nightledger.operators.runs import per_subject
 from nightledger.schemas import DAY, FEATURES
 
 
 def scaling_stats(training: DataFrame) -> DataFrame:
     """Per person and feature: the median that fills it, and the mean and scale that centre it."""
-    values = training.select("subject_id", stack_columns(FEATURES, "feature"))
-    return values.groupBy("subject_id", "feature").agg(
-        F.count("*").alias("n_train"),
-        F.median("value").alias("median"),
-        F.avg("value").alias("mean"),
-        feature_scale("value").alias("scale"),
+    per_feature = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("n_train"),
+            small_median(name).alias("median"),
+            F.avg(name).alias("mean"),
+            feature_scale(name).alias("scale"),
+        )
+        for name in FEATURES
     )
+    stats = training.groupBy("subject_id").agg(F.array(*per_feature).alias("stats"))
+    return stats.select("subject_id", F.inline("stats"))
 
 
 def balanced_weight() -> Column:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.config import DEFAULT_RULES, Rules
+from nightledger.config import DEFAULT_RULES, SIGNAL_TYPES, Rules
 from nightledger.operators.daily import build_daily
 from nightledger.operators.uploads import file_sets
 from nightledger.schemas import DAILY, SAMPLE_FILES, SAMPLES
-from nightledger.sources.csv_files import read_daily, read_records, write_daily
+from nightledger.sources.daily_table import read_daily, write_daily
 from nightledger.sources.delimited import detect_dialects, parse_lines, read_delimited
 from nightledger.sources.health_xml import valid_records
-from nightledger.sources.tables import read_table, spread, write_report, write_table
+from nightledger.sources.record_folders import read_records
+from nightledger.sources.tables import read_table, read_texts, write_report, write_table
 
 
 def build_daily_table(
@@ -24,8 +25,9 @@ def daily_table_from_records(
     spark: SparkSession, extracted: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Build the daily table from the output of an extraction that saw one export per person."""
-    samples = valid_records(read_records(spark, extracted))
-    return write_daily(build_daily(samples.withColumnRenamed("record_no", "sample_id"), rules), output)
+    samples = valid_records(read_records(spark, extracted, SIGNAL_TYPES))
+    in_document_order = samples.withColumnRenamed("record_no", "sample_id")
+    return write_daily(build_daily(in_document_order, rules), output)
 
 
 def _daily_from_uploads(files: DataFrame, output: str, rules: Rules) -> DataFrame:
@@ -46,7 +48,7 @@ def daily_table_from_files(
     ``reports/incomplete_subjects``. A sleep file without end times is measured by its durations,
     and in a step file without sources all steps count.
     """
-    return _daily_from_uploads(spread(read_table(spark, files, SAMPLE_FILES)), output, rules)
+    return _daily_from_uploads(read_texts(spark, files, SAMPLE_FILES), output, rules)
 
 
 def daily_table_from_folders(

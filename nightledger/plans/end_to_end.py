@@ -13,11 +13,12 @@ from nightledger.operators.uploads import newest_exports
 from nightledger.plans.daily import daily_table_from_records
 from nightledger.plans.training import train_night_models
 from nightledger.schemas import BIGINT, DOUBLE, EXPORTS, STRING, struct
-from nightledger.sources import csv_files
+from nightledger.sources.daily_table import daily_path, read_daily
 from nightledger.sources.health_xml import check_exports, parse_exports, valid_records
 from nightledger.sources.location import Location, MissingInput
+from nightledger.sources.record_folders import read_records, write_records
 from nightledger.sources.store import Store
-from nightledger.sources.tables import read_table, spread, write_table
+from nightledger.sources.tables import read_table, read_texts, write_table
 
 STAGES = ("extract", "daily", "train")
 
@@ -34,14 +35,14 @@ _OUTCOMES = struct(
 
 
 def _extract(spark: SparkSession, exports: str, output: str) -> None:
-    uploads = spread(read_table(spark, exports, EXPORTS))
+    uploads = read_texts(spark, exports, EXPORTS)
     chosen = write_table(newest_exports(check_exports(uploads)), output, "exports")
-    csv_files.write_records(parse_exports(uploads.join(chosen, "export_id", "semi")), output)
+    write_records(parse_exports(uploads.join(chosen, "export_id", "semi")), output)
 
 
 def _summarize(spark: SparkSession, output: str) -> DataFrame:
-    records = valid_records(csv_files.read_records(spark, output)).groupBy("subject_id")
-    days = csv_files.read_daily(spark, csv_files.daily_path(output)).groupBy("subject_id")
+    records = valid_records(read_records(spark, output)).groupBy("subject_id")
+    days = read_daily(spark, daily_path(output)).groupBy("subject_id")
     summary = read_table(spark, f"{output}/exports", _CHOSEN_EXPORTS)
     for figures in (
         records.agg(F.count("*").alias("n_records")),
@@ -67,7 +68,7 @@ def exports_to_night_models(
     steps = (
         lambda: _extract(spark, exports, output),
         lambda: daily_table_from_records(spark, output, output, rules),
-        lambda: train_night_models(spark, csv_files.daily_path(output), output),
+        lambda: train_night_models(spark, daily_path(output), output),
     )
     journal = Store(spark, f"{output}/journal")
     finished = journal.progress.get("finished", 0)
@@ -77,12 +78,12 @@ def exports_to_night_models(
     inputs = {"extract": source, "daily": repr(rules), "train": None}
 
     if stage is None:
-        outdated = [i for i, name in enumerate(STAGES) if journal.progress.get(name) != inputs[name]]
+        outdated = [i for i, s in enumerate(STAGES) if journal.progress.get(s) != inputs[s]]
         due = range(min([finished, *outdated]), len(STAGES))
     elif stage not in STAGES:
         raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
     elif STAGES.index(stage) > finished:
-        raise MissingInput(f"Stage {stage} needs the files of stage {STAGES[finished]} in {output}.")
+        raise MissingInput(f"No files of stage {STAGES[finished]} in {output}. Run it first.")
     else:
         due = [STAGES.index(stage)]
 

@@ -10,8 +10,8 @@ from nightledger.operators.daily import build_daily
 from nightledger.operators.tallies import tally_samples
 from nightledger.operators.versions import changed_rows
 from nightledger.plans.incremental import DAILY_TABLE
-from nightledger.schemas import DAILY, DAY, SAMPLES
-from nightledger.sources.csv_files import read_daily
+from nightledger.schemas import DAY, SAMPLES
+from nightledger.sources.daily_table import read_daily
 from nightledger.sources.store import Store
 from nightledger.sources.tables import read_table
 
@@ -43,13 +43,11 @@ def refresh_daily_table(
         arrivals = arrivals.where(received < received_before)
 
     (latest,) = arrivals.select(F.unix_micros(F.max(received))).first()
-    if latest is None:
-        written = before.limit(0)
-    else:
+    old = new = before.limit(0)
+    if latest is not None:
         written = DAILY_TABLE.absorb(store, tally_samples(arrivals, rules), rules)
         store.commit(received_until=latest)
-
-    old, new = (rows.join(written, DAY, "semi") for rows in (before, store.read(DAILY_TABLE.table)))
+        old, new = before.join(written, DAY, "semi"), written.where("NOT _deleted").drop("_deleted")
     return changed_rows(old, new, DAY, CHANGE_TOLERANCE).selectExpr(
         *DAY, "change", "old.sleep_score AS old_score", "new.sleep_score AS new_score"
     )
@@ -72,6 +70,5 @@ def upsert_daily_history(
     store.commit()
 
     replaced = stored.select(*DAY, F.lit("replaced").alias("outcome"))
-    outcomes = fresh.select(*DAY).join(replaced, DAY, "left").fillna({"outcome": "inserted"})
-    merged = store.read(table).join(outcomes, DAY, "left").fillna({"outcome": "kept"})
-    return merged.select(*DAILY.names, "outcome")
+    merged = fresh.join(replaced, DAY, "left").fillna({"outcome": "inserted"}).drop("_deleted")
+    return merged.unionByName(stored.join(fresh, DAY, "anti").withColumn("outcome", F.lit("kept")))

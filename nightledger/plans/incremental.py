@@ -20,13 +20,13 @@ from nightledger.operators.sleep import nights_of_tallies
 from nightledger.operators.tallies import TALLIES, merge_tallies
 from nightledger.operators.versions import changed_rows
 from nightledger.schemas import BIGINT, BOOLEAN, DATE, DAY, DOUBLE, INT, STRING, struct
-from nightledger.sources.csv_files import STORED_DAILY
-from nightledger.sources.store import Store, Table
+from nightledger.sources.daily_table import STORED_DAILY
+from nightledger.sources.store import Step, Store, Table
 
 # Up to this many people are looked up by id, which lets Parquet skip everyone else's rows.
 MAX_LISTED_SUBJECTS = 1000
 
-_TALLIES = Table("tallies", TALLIES)
+_TALLIES = Table("tallies", TALLIES, combine=merge_tallies)
 
 
 @dataclass(frozen=True)
@@ -54,21 +54,21 @@ class Rollup:
 
         The caller commits, together with its own mark of progress.
         """
+        if store.progress.setdefault("rules", repr(rules)) != repr(rules):
+            raise ValueError(f"The store was built with other rules: {store.progress['rules']}")
         is_first = not store.has(_TALLIES)
         added = store.write(_TALLIES, merge_tallies(tallies).sortWithinPartitions(*DAY))
         if is_first:
             return store.write(self.table, self.derive(added, rules))
 
-        if store.is_fragmented(_TALLIES):
-            store.replace(_TALLIES, merge_tallies(store.read(_TALLIES)).sortWithinPartitions(*DAY))
         touched = _restriction_to(added, self.reach)
-        fresh = self.derive(merge_tallies(touched(store.read(_TALLIES))), rules)
-        changes = changed_rows(touched(store.read(self.table)), fresh, DAY)
+        fresh = self.derive(store.read(_TALLIES, touched), rules)
+        changes = changed_rows(store.read(self.table, touched), fresh, DAY)
         rows = changes.select(*DAY, "new.*", "change")
         return store.write(self.table, rows, deleted=F.col("change") == "delete")
 
 
-def _restriction_to(added: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _restriction_to(added: DataFrame, keys: Sequence[str]) -> Step:
     """A function that keeps the rows whose ``keys`` occur in ``added``."""
     subjects = added.select("subject_id").distinct().take(MAX_LISTED_SUBJECTS + 1)
     touched = added.select(*keys).distinct()

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.config import DEFAULT_RULES, Rules
-from nightledger.operators.exports import IDENTITY, MERGED_RECORDS, combine_merged, merge_records
+from nightledger.operators.exports import MERGED_RECORDS, combine_merged, merge_records
 from nightledger.operators.samples import localize_time
 from nightledger.schemas import BIGINT, EXPORTS, SAMPLE_FILES, struct
-from nightledger.session import cached
 from nightledger.sources import delimited, health_xml
-from nightledger.sources.csv_files import read_records, write_records
+from nightledger.sources.record_folders import read_records, write_records
 from nightledger.sources.store import Store, Table
-from nightledger.sources.tables import read_table, spread, write_report, write_table
+from nightledger.sources.tables import read_texts, write_report, write_table
 
-_MERGED = Table("samples", MERGED_RECORDS, IDENTITY)
+_MERGED = Table("samples", MERGED_RECORDS, combine=combine_merged)
 _LOADED = Table("loaded_exports", struct(export_id=BIGINT))
 
 
@@ -28,7 +27,7 @@ def extract_exports(spark: SparkSession, exports: str, output: str) -> DataFrame
     Samples go to ``records/status=valid/record_type=<type>``. Ill-formed exports and invalid
     Records are set aside under their own status in the same pass. Returns the samples.
     """
-    return _extract(health_xml.parse_exports(spread(read_table(spark, exports, EXPORTS))), output)
+    return _extract(health_xml.parse_exports(read_texts(spark, exports, EXPORTS)), output)
 
 
 def extract_export_files(
@@ -45,7 +44,7 @@ def load_sample_files(
 
     Files that cannot be read are listed in ``reports/rejected_files``.
     """
-    dialects = delimited.detect_dialects(spread(read_table(spark, files, SAMPLE_FILES)))
+    dialects = delimited.detect_dialects(read_texts(spark, files, SAMPLE_FILES))
     write_report(delimited.rejected_files(dialects), output, "rejected_files")
     samples = localize_time(delimited.parse_lines(dialects), rules)
     return write_table(samples.drop("line_no", "has_end", "wall_sec"), output, "samples")
@@ -55,21 +54,17 @@ def merge_exports(exports: DataFrame, store_path: str) -> DataFrame:
     """Merge exports into a stored sample table in which each reading's newest version wins.
 
     The store remembers which exports it holds, so loads may overlap, repeat and come in any
-    order. Only the readings that a load touches are written. Returns the stored table.
+    order. A load neither reads nor rewrites the samples already stored. Returns the stored table.
     """
     store = Store(exports.sparkSession, store_path)
-    unseen = spread(exports).join(store.read(_LOADED), "export_id", "anti")
-    merged = merge_records(health_xml.valid_records(health_xml.parse_exports(unseen)))
-    with cached(merged):
-        earlier = store.read(_MERGED).join(merged, list(IDENTITY), "semi")
-        store.write(_MERGED, combine_merged(merged.unionByName(earlier)))
-    store.write(_LOADED, exports.join(store.read(_LOADED), "export_id", "anti"))
-    if store.is_fragmented(_LOADED):
-        store.replace(_LOADED, store.read(_LOADED))
+    loaded = store.read(_LOADED)
+    records = health_xml.parse_exports(exports.join(loaded, "export_id", "anti"))
+    store.write(_MERGED, merge_records(health_xml.valid_records(records)))
+    store.write(_LOADED, exports.join(loaded, "export_id", "anti"))
     store.commit()
     return store.read(_MERGED).drop("received_at", "record_no")
 
 
 def merge_export_table(spark: SparkSession, exports: str, store_path: str) -> DataFrame:
     """Merge the exports of a table that the stored sample table does not hold yet."""
-    return merge_exports(read_table(spark, exports, EXPORTS), store_path)
+    return merge_exports(read_texts(spark, exports, EXPORTS), store_path)

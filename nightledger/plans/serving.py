@@ -7,7 +7,7 @@ from nightledger.operators.bundles import model_parameters
 from nightledger.operators.requests import check_requests
 from nightledger.schemas import BUNDLES, REQUESTS
 from nightledger.sources.model_store import load_bundles, publish_bundles
-from nightledger.sources.tables import read_table, write_table
+from nightledger.sources.tables import read_table, read_texts, write_table
 
 
 def publish_models(spark: SparkSession, bundles: str, models: str) -> DataFrame:
@@ -21,6 +21,6 @@ def score_requests(spark: SparkSession, requests: str, models: str, output: str)
 
     Every request gets one answer, also if it is invalid or its sender has no model.
     """
-    checked = check_requests(read_table(spark, requests, REQUESTS))
+    checked = check_requests(read_texts(spark, requests, REQUESTS))
     answers = scoring.score_requests(checked, load_bundles(spark, models))
     return write_table(answers, output, "answers")

@@ -9,13 +9,13 @@ from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.functions.classifier import log_odds, sigmoid
 from nightledger.functions.clock import local_date
 from nightledger.models import boosting, personal
-from nightledger.models.pooled import fit_pooled, model_column
+from nightledger.models.pooled import fit_pooled, model_column, pooled_medians
 from nightledger.operators import metrics
 from nightledger.operators.scoring import predict
 from nightledger.operators.splits import IS_SUB, IS_TEST, IS_TRAINING, IS_VALIDATION
 from nightledger.schemas import DAY
 from nightledger.session import cached
-from nightledger.sources.csv_files import read_daily
+from nightledger.sources.daily_table import read_daily
 from nightledger.sources.model_store import load_bundles, save_bundles
 from nightledger.sources.tables import write_report, write_table
 
@@ -95,8 +95,10 @@ def train_pooled_classifier(spark: SparkSession, daily: str, output: str) -> Dat
     """
     with cached(personal.split_features(read_daily(spark, daily))) as rows:
         learners = F.expr(f"if({IS_SUB}, array({_TUNING_FIT}, {_FINAL_FIT}), array({_FINAL_FIT}))")
-        fits = fit_pooled(rows.where(IS_TRAINING), learners, with_medians=True)
+        fits = fit_pooled(rows.where(IS_TRAINING), learners)
         usable = rows if _TUNING_FIT in fits else rows.limit(0)
+        if _TUNING_FIT in fits:
+            fits[_FINAL_FIT]["medians"] = pooled_medians(rows.where(IS_TRAINING))
 
         validation = (
             usable.where(IS_VALIDATION)

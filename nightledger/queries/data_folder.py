@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import schemas
-from nightledger.sources.tables import read_table
+from nightledger.sources.tables import read_table, read_texts
 
 TABLES = {
     "health_exports": schemas.EXPORTS,
@@ -28,3 +28,8 @@ def path_of(data_dir: str, table: str) -> str:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``table``, read with its declared schema."""
     return read_table(spark, path_of(data_dir, table), TABLES[table])
+
+
+def load_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``table``, for a query that parses its texts."""
+    return read_texts(spark, path_of(data_dir, table), TABLES[table])

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from nightledger.operators import exports
 from nightledger.plans import ingest
-from nightledger.queries.data_folder import FIRST_LOAD_BEFORE, load, path_of
+from nightledger.queries.data_folder import FIRST_LOAD_BEFORE, load_texts, path_of
 from nightledger.session import scratch_folder
 from nightledger.sources.delimited import describe_dialects, detect_dialects
 from nightledger.sources.health_xml import parse_exports
-from nightledger.sources.tables import spread
 
 
 def extract_health_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +18,12 @@ def extract_health_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: whether it can be read, its good and bad Records, and the period they cover."""
-    return exports.export_inventory(parse_exports(spread(load(spark, data_dir, "health_exports"))))
+    return exports.export_inventory(parse_exports(load_texts(spark, data_dir, "health_exports")))
 
 
 def merge_repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every reading, after merging all exports into a store in two loads."""
-    uploads, store = load(spark, data_dir, "health_exports"), scratch_folder(spark)
+    uploads, store = load_texts(spark, data_dir, "health_exports"), scratch_folder(spark)
     is_early = F.col("received_at") < FIRST_LOAD_BEFORE
     ingest.merge_exports(uploads.where(is_early), store)
     return ingest.merge_exports(uploads.where(~is_early), store)
@@ -32,7 +31,7 @@ def merge_repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: the delimiter and columns that were recognised, or why it is rejected."""
-    return describe_dialects(detect_dialects(load(spark, data_dir, "sample_files")))
+    return describe_dialects(detect_dialects(load_texts(spark, data_dir, "sample_files")))
 
 
 def load_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators import bundles, monitoring, requests, scoring
 from nightledger.plans import serving
-from nightledger.queries.data_folder import load, path_of
+from nightledger.queries.data_folder import load, load_texts, path_of
 from nightledger.schemas import FEATURES
 from nightledger.session import scratch_folder
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.check_requests(load(spark, data_dir, "prediction_requests"))
+    return requests.check_requests(load_texts(spark, data_dir, "prediction_requests"))
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request: a good or bad night, or an error."""
-    deliveries, models = path_of(data_dir, "prediction_requests"), path_of(data_dir, "model_bundles")
+    deliveries = path_of(data_dir, "prediction_requests")
+    models = path_of(data_dir, "model_bundles")
     return serving.score_requests(spark, deliveries, models, scratch_folder(spark))
 
 
@@ -69,5 +70,5 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logged requests get another answer from today's model than from that of their day."""
-    deliveries = load(spark, data_dir, "prediction_requests")
-    return monitoring.model_change_impact(deliveries, load(spark, data_dir, "model_bundles"))
+    every_bundle = load(spark, data_dir, "model_bundles")
+    return monitoring.model_change_impact(_checked(spark, data_dir), every_bundle)

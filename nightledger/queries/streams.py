@@ -6,8 +6,6 @@ from nightledger.operators.exports import record_coverage
 from nightledger.plans import incremental
 from nightledger.queries.data_folder import path_of
 from nightledger.session import scratch_folder
-from nightledger.sources.csv_files import read_records
-from nightledger.sources.health_xml import valid_records
 from nightledger.sources.store import Store
 from nightledger.streaming import requests, samples
 
@@ -26,7 +24,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person and record type, what the sample store holds once all exports have streamed in."""
     output = scratch_folder(spark)
     samples.ingest_exports(spark, path_of(data_dir, "health_exports"), output).awaitTermination()
-    return record_coverage(valid_records(read_records(spark, output)))
+    return record_coverage(samples.read_ingested(spark, output))
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

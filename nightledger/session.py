@@ -16,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     # Split a hot person's join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which is slower than doing without fused stages.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keep sketches in a hash table instead of sorting their input beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The ids of answered requests outgrow the heap.

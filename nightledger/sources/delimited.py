@@ -73,10 +73,14 @@ def detect_dialects(files: DataFrame) -> DataFrame:
 
     The status is ``ok``, ``no_delimiter``, or ``missing_column`` without a start or a value.
     """
+    first_lines = {
+        name: F.regexp_extract("file_text", f"{_PREAMBLE}({_line_pattern(delimiter)})", 1)
+        for name, delimiter in DELIMITERS.items()
+    }
 
     def header_as(name: str, delimiter: str) -> Column:
-        line = F.regexp_extract("file_text", f"{_PREAMBLE}({_line_pattern(delimiter)})", 1)
-        return F.struct(F.lit(name).alias("name"), _split_fields(line, delimiter).alias("fields"))
+        fields = _split_fields(F.col(name), delimiter)
+        return F.struct(F.lit(name).alias("name"), fields.alias("fields"))
 
     trials = F.array(*(header_as(name, delimiter) for name, delimiter in DELIMITERS.items()))
     winner = F.get(F.filter(trials, lambda trial: F.size(trial["fields"]) >= MIN_COLUMNS), 0)
@@ -87,12 +91,13 @@ def detect_dialects(files: DataFrame) -> DataFrame:
                 ELSE 'missing_column' END"""
     )
     return (
-        files.withColumn("winner", evaluate_once(winner))
+        files.withColumns(first_lines)
+        .withColumn("winner", evaluate_once(winner))
         .withColumns({"delimiter": F.col("winner.name"), "headers": headers})
         .withColumn("first_end", F.expr(_FIRST_END))
         .withColumn("roles", evaluate_once(F.expr(_HEADER_ROLES)))
         .withColumn("status", status)
-        .drop("winner", "first_end")
+        .drop(*first_lines, "winner", "first_end")
     )
 
 

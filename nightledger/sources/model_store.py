@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from nightledger.operators.bundles import current_bundles
 from nightledger.schemas import BUNDLES
 from nightledger.sources.store import Store, Table
+from nightledger.sources.tables import no_rows
 
 _log = logging.getLogger(__name__)
 
 _TABLE = Table("bundles", BUNDLES)
-_SKIP_DAMAGED_FILES = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
 
 def load_bundles(spark: SparkSession, path: str) -> DataFrame:
@@ -27,13 +27,13 @@ def load_bundles(spark: SparkSession, path: str) -> DataFrame:
     A missing or damaged store is not an error: the people it held simply have no model.
     """
     try:
-        store = Store(spark, path)
+        store = Store(spark, path, ignoreCorruptFiles="true", ignoreMissingFiles="true")
         if store.has(_TABLE):
-            return store.read(_TABLE, **_SKIP_DAMAGED_FILES)
+            return store.read(_TABLE)
         return current_bundles(spark.read.schema(BUNDLES).parquet(path))
     except (AnalysisException, Py4JJavaError, ValueError) as error:
         _log.warning("No models loaded from %s: %s", path, str(error).partition("\n")[0])
-        return spark.createDataFrame([], BUNDLES).limit(0)
+        return no_rows(spark, BUNDLES)
 
 
 def save_bundles(bundles: DataFrame, path: str) -> None:

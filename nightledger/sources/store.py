@@ -8,36 +8,47 @@ writes to a store at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightledger.operators.versions import newest
 from nightledger.schemas import BOOLEAN, INT, extend
 from nightledger.sources.location import Location
+from nightledger.sources.tables import no_rows
 
-# A table is rewritten as one folder once it is spread over more than this many.
+Step = Callable[[DataFrame], DataFrame]
+
+# A table whose changes must be reconciled on reading is rewritten once it has more folders.
 MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Rows of a table with a ``key`` replace earlier rows with that key."""
+    """A table of a store. By default, new rows are simply appended.
+
+    Attributes:
+        key: If given, a new row replaces the stored row with the same key.
+        combine: If given, it folds new and stored rows that describe the same thing into one.
+    """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
+    combine: Step | None = None
 
 
 class Store:
     """The latest version of a store, plus the changes made through this object since."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, **read_options: str) -> None:
         self.spark = spark
         self._root = Location(spark, path)
+        self._read_options = read_options
         latest = (self._root / "manifests/*.json").last_name()
         manifest = json.loads((self._root / f"manifests/{latest}").read_text()) if latest else {}
         self.version: int = manifest.get("version", 0)
@@ -48,28 +59,27 @@ class Store:
         """Whether anything was ever written to ``table``."""
         return table.name in self._folders
 
-    def is_fragmented(self, table: Table) -> bool:
-        """Whether ``table`` is due to be rewritten as one folder."""
-        return len(self._folders.get(table.name, ())) > MAX_FOLDERS
+    def read(self, table: Table, restrict: Step = lambda rows: rows) -> DataFrame:
+        """The current rows of ``table``. Later changes do not affect the returned DataFrame.
 
-    def read(self, table: Table, **options: str) -> DataFrame:
-        """The current rows of ``table``. Later changes do not affect the returned DataFrame."""
+        ``restrict`` narrows the stored rows down to some keys before they are reconciled.
+        """
         folders = self._folders.get(table.name, [])
         if table.key and len(folders) > 1:
             # Only the changes are ranked. The large first folder just passes an anti-join.
-            changes = self._scan(table, folders[1:], **options)
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_change_no"))
-            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            base = self._scan(table, folders[:1], **options)
-            rows = base.join(changes, list(table.key), "anti").unionByName(newest.drop("_age"))
+            base = restrict(self._scan(table, folders[:1]))
+            changes = restrict(self._scan(table, folders[1:]))
+            unchanged = base.join(changes, list(table.key), "anti")
+            rows = unchanged.unionByName(newest(changes, table.key, ["_change_no"]))
         else:
-            rows = self._scan(table, folders, **options)
-        return rows.where("NOT _deleted").select(*table.schema.names)
+            rows = restrict(self._scan(table, folders))
+        rows = rows.where("NOT _deleted").select(*table.schema.names)
+        return table.combine(rows) if table.combine and len(folders) > 1 else rows
 
     def write(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
-        """Upsert ``rows``, or append them if the table has no key, and return them as stored.
+        """Add ``rows`` to ``table``; those for which ``deleted`` holds remove their key instead.
 
-        Rows for which ``deleted`` holds remove their key instead.
+        Returns them as they were stored, with that flag in the column ``_deleted``.
         """
         folders = self._folders.get(table.name, [])
         folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
@@ -79,14 +89,14 @@ class Store:
             (F.lit(False) if deleted is None else deleted.eqNullSafe(True)).alias("_deleted"),
         ).write.parquet(f"{self._root.path}/{folder}")
         self._folders[table.name] = [*folders, folder]
-        if table.key and self.is_fragmented(table):
-            self.replace(table, self.read(table))
-        return self._scan(table, [folder]).select(*table.schema.names)
+        if (table.key or table.combine) and len(folders) >= MAX_FOLDERS:
+            self.replace(table, self.read(table).sortWithinPartitions(table.schema.names[0]))
+        return self._scan(table, [folder]).drop("_change_no")
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of ``table``, and return them as stored."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``table``."""
         self._folders[table.name] = []
-        return self.write(table, rows)
+        self.write(table, rows)
 
     def commit(self, **progress: Any) -> None:
         """Publish all changes at once, together with marks of how far the input was consumed."""
@@ -104,9 +114,9 @@ class Store:
             if f"{table}/{name}" not in used and name < f"{self.version + 1:012d}"
         ]
 
-    def _scan(self, table: Table, folders: Sequence[str], **options: str) -> DataFrame:
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = extend(table.schema, _change_no=INT, _deleted=BOOLEAN)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         paths = [f"{self._root.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        return self.spark.read.schema(schema).options(**self._read_options).parquet(*paths)

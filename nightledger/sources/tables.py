@@ -6,6 +6,11 @@ from pyspark.sql.types import StructType
 from nightledger.sources.location import Location
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder."""
     Location(spark, path).require("table")
@@ -29,6 +34,31 @@ def read_table_stream(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def _spread(texts: DataFrame, files: DataFrame) -> DataFrame:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if len(files.inputFiles()) >= cores or files.rdd.getNumPartitions() > cores:
+        return texts
+    return texts.repartition(cores)
+
+
+def read_texts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table of texts to be parsed, dealt out to all cores if its files would leave some idle.
+
+    Text compresses so well that a few small files can hold minutes of parsing. A table with a
+    file per core, or more splits than cores, is read as it lies, so large ones are not shuffled.
+    """
+    texts = read_table(spark, path, schema)
+    return _spread(texts, texts)
+
+
+def read_text_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """``read_texts`` as a stream, judged by the files that are there at its start."""
+    texts = read_table_stream(spark, path, schema, files_per_batch)
+    return _spread(texts, read_table(spark, path, schema))
+
+
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``name`` of a job's output folder, and read it back.
 
@@ -42,13 +72,3 @@ def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
 def write_report(rows: DataFrame, output: str, name: str) -> None:
     """Write ``rows`` as JSON lines, for people to read, to ``output/reports/name``."""
     rows.write.mode("overwrite").json(f"{output}/reports/{name}", ignoreNullFields=False)
-
-
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal freshly read documents out to all cores if their files alone would leave some idle.
-
-    Text compresses so well that a few small files can hold minutes of parsing. Inputs with at
-    least a file per core are left as they are, so large tables are never shuffled for this.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else documents.repartition(cores)

@@ -16,7 +16,7 @@ from nightledger.schemas import BIGINT, DATE, DOUBLE, INT, REQUESTS, STRING, str
 from nightledger.session import cached, scratch_folder
 from nightledger.sources.model_store import load_bundles
 from nightledger.sources.store import Store, Table
-from nightledger.sources.tables import read_table_stream, write_table
+from nightledger.sources.tables import read_text_stream, write_table
 from nightledger.streaming.runner import CATCH_UP, Pace, feed_store
 
 ANSWERS = Table(
@@ -42,6 +42,10 @@ def _model_snapshot(spark: SparkSession, models: str) -> DataFrame:
     return write_table(load_bundles(spark, models), scratch_folder(spark), "models")
 
 
+def _new_requests(deliveries: DataFrame) -> DataFrame:
+    return validate_requests(parse_requests(deliveries)).dropDuplicates(["request_id"])
+
+
 def score_request_stream(
     spark: SparkSession, requests: str, models: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
@@ -49,10 +53,10 @@ def score_request_stream(
     current = _model_snapshot(spark, models)
 
     def append_answers(store: Store, batch: DataFrame) -> None:
-        store.write(ANSWERS, score_requests(validate_requests(parse_requests(batch)), current))
+        store.write(ANSWERS, score_requests(batch, current))
 
-    deliveries = read_table_stream(spark, requests, REQUESTS, pace.files_per_batch)
-    return feed_store(deliveries.dropDuplicates(["request_id"]), output, append_answers, pace)
+    deliveries = read_text_stream(spark, requests, REQUESTS, pace.files_per_batch)
+    return feed_store(_new_requests(deliveries), output, append_answers, pace)
 
 
 def monitor_requests(
@@ -68,7 +72,7 @@ def monitor_requests(
 
     def add_counts(store: Store, batch: DataFrame) -> None:
         with cached(batch):
-            answers = answer(validate_requests(parse_requests(batch.where("is_new"))), current)
+            answers = answer(batch.where("is_new"), current)
             added = daily_request_counts(batch.where("NOT is_new"), answers, rules)
             sums = (F.sum(count).alias(count) for count in REQUEST_COUNTS)
             totals = (
@@ -80,8 +84,8 @@ def monitor_requests(
             store.write(DAILY_COUNTS, totals.where("touched"))
 
     # A batch holds the requests not seen before, and a bare receipt for every delivery.
-    deliveries = read_table_stream(spark, requests, REQUESTS, pace.files_per_batch)
-    new_requests = deliveries.dropDuplicates(["request_id"]).withColumn("is_new", F.lit(True))
+    deliveries = read_text_stream(spark, requests, REQUESTS, pace.files_per_batch)
+    new_requests = _new_requests(deliveries).withColumn("is_new", F.lit(True))
     receipts = deliveries.select("sent_at", F.lit(False).alias("is_new"))
     stream = new_requests.unionByName(receipts, allowMissingColumns=True)
     return feed_store(stream, output, add_counts, pace)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightledger.sources.store import Store
+from nightledger.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ CATCH_UP = Pace()
 def checkpointed_writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWriter:
     """A writer that keeps its offsets next to its output, so that a restart finds them."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    writer = stream.writeStream.trigger(**trigger)
+    return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
 def feed_store(
@@ -41,7 +43,6 @@ def feed_store(
     stop, and the store then either lacks all of it or knows that it is done.
     """
     spark = stream.sparkSession
-    no_rows = spark.createDataFrame([], stream.schema).limit(0)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, output)
@@ -54,7 +55,7 @@ def feed_store(
             raise RuntimeError(f"{output} is at batch {done}, but its checkpoint is at {batch_id}.")
         # The union moves the batch to the caller's session. A stateful stream's own session has
         # adaptive execution, and with it the splitting of skewed joins, switched off.
-        absorb(store, no_rows.unionByName(batch))
+        absorb(store, no_rows(spark, batch.schema).unionByName(batch))
         store.commit(batch_id=batch_id)
 
     return checkpointed_writer(stream, output, pace).foreachBatch(commit_batch).start()

@@ -1,15 +1,15 @@
 """Streams of uploads and samples."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.tallies import tally_samples
 from nightledger.plans.incremental import Rollup
 from nightledger.schemas import EXPORTS, SAMPLES
-from nightledger.sources import csv_files
-from nightledger.sources.health_xml import parse_exports
-from nightledger.sources.tables import read_table_stream
+from nightledger.sources import record_folders
+from nightledger.sources.health_xml import parse_exports, valid_records
+from nightledger.sources.tables import read_table_stream, read_text_stream
 from nightledger.streaming.runner import CATCH_UP, Pace, checkpointed_writer, feed_store
 
 
@@ -18,12 +18,16 @@ def ingest_exports(
 ) -> StreamingQuery:
     """Unpack XML exports as they are uploaded, each exactly once.
 
-    The folders are those of the batch extraction, and ``csv_files.read_records`` reads them.
+    The folders are those of the batch extraction, but hold Parquet; see ``read_ingested``.
     """
-    records = parse_exports(read_table_stream(spark, exports, EXPORTS, pace.files_per_batch))
-    writer = checkpointed_writer(csv_files.lay_out_records(records), output, pace)
-    writer = writer.format("csv").options(**csv_files.VERBATIM_CSV)
-    return writer.partitionBy(*csv_files.RECORD_FOLDERS).start(csv_files.records_path(output))
+    records = parse_exports(read_text_stream(spark, exports, EXPORTS, pace.files_per_batch))
+    writer = checkpointed_writer(record_folders.lay_out(records), output, pace).format("parquet")
+    return writer.partitionBy(*record_folders.FOLDERS).start(record_folders.records_path(output))
+
+
+def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """The valid records that ``ingest_exports`` has committed so far."""
+    return valid_records(record_folders.read_records(spark, output, file_format="parquet"))
 
 
 def maintain_rollup(

@@ -210,7 +210,8 @@ def trained_models(data_dir: str) -> dict[int, tuple]:
     """Per person: status, boundary, sizes, threshold, both accuracies and the baseline."""
     everyone = by_sql("good_night_labels", data_dir)["subject_id"].unique().to_pylist()
     outcomes = dict.fromkeys(everyone, ("insufficient", *[None] * 7))
-    for subject, rows in feature_rows(data_dir).query("split != 'insufficient'").groupby("subject_id"):
+    usable = feature_rows(data_dir).query("split != 'insufficient'")
+    for subject, rows in usable.groupby("subject_id"):
         sub, validation, test = (rows[rows.split == s] for s in ("sub", "validation", "test"))
         if sub.good_night.nunique() < 2:
             outcomes[subject] = ("one_class", *[None] * 7)

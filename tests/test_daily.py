@@ -56,7 +56,8 @@ def test_runs_reach_across_calendar_gaps(spark):
 def test_a_night_is_judged_by_its_length_and_then_by_energy(spark):
     cases = [(179, None), (180, 1), (840, 1), (841, 1), (400, 0), (400, None)]
     rows = [r for n, (m, kcal) in enumerate(cases) for r in whole_day(n, minutes=m, kcal=kcal)]
-    statuses = [row.status for row in assemble_days(samples_frame(spark, rows)).sort("date").collect()]
+    nights = assemble_days(samples_frame(spark, rows)).sort("date")
+    statuses = [row.status for row in nights.collect()]
     assert statuses == ["short_sleep", "kept", "kept", "long_sleep", "no_energy", "no_energy"]
 
 

@@ -46,7 +46,7 @@ def upload(file_id: int, text: str | None, record_type: str = STEPS, subject_id:
 @pytest.fixture(scope="module")
 def odd_data(tmp_path_factory) -> str:
     noise = random.Random(3)
-    pieces = ["1", "25", ",", ",", ";", "\t", '"', '""', "\n", "\r\n", "\r", " ", "é", "start", "value"]
+    pieces = [*'1,,;\t"\n\r é', "25", '""', "\r\n", "start", "value"]
     scrambled = [
         noise.choice(["", "start,value,source\n", "value;start;end\r\n1;"])
         + "".join(noise.choices(pieces, k=60))
@@ -137,6 +137,7 @@ def test_files_in_folders(spark, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text)
     uploads, output = f"{tmp_path}/in", f"{tmp_path}/out"
-    assert_same_rows(daily_jobs.daily_table_from_folders(spark, uploads, output), [(42, *THEIR_DAY)])
+    by_folder = daily_jobs.daily_table_from_folders(spark, uploads, output)
+    assert_same_rows(by_folder, [(42, *THEIR_DAY)])
     owned = daily_jobs.daily_table_from_folders(spark, uploads, output, subject_id=7)
     assert_same_rows(owned, [(7, *THEIR_DAY)])

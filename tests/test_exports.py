@@ -10,8 +10,8 @@ from nightledger.plans.ingest import extract_export_files, extract_exports, merg
 from nightledger.queries import ingest
 from nightledger.queries.data_folder import path_of
 from nightledger.schemas import EXPORTS
-from nightledger.sources.csv_files import read_records
 from nightledger.sources.health_xml import parse_exports
+from nightledger.sources.record_folders import read_records
 from tests import brute_force
 from tests.builders import ARRIVAL, frame, read_rows, write_tables
 from tests.compare import assert_same_rows
@@ -109,7 +109,8 @@ def test_the_inventory_accounts_for_every_export(spark, data):
     for export in read_rows(data, "health_exports"):
         elements, valid = brute_force.record_elements(export), brute_force.valid_records(export)
         starts = [row["timestamp_start"] for row in valid]
-        counts = len(valid), len(elements or []) - len(valid), len({r["record_type"] for r in valid})
+        n_types = len({row["record_type"] for row in valid})
+        counts = len(valid), len(elements or []) - len(valid), n_types
         period = min(starts, default=None), max(starts, default=None)
         expected.append(
             (export["export_id"], export["subject_id"], elements is not None, *counts, *period)
@@ -126,9 +127,11 @@ def test_entities_neither_read_files_nor_explode(spark, tmp_path):
     (tmp_path / "other.xml").write_text(record('type="Leaked"'))
     external = f'<!DOCTYPE a [<!ENTITY x SYSTEM "file://{tmp_path}/other.xml">]>'
     nested = "".join(f"<!ENTITY x{i + 1} '" + f"&x{i};" * 10 + "'>" for i in range(12))
-    texts = [f"{external}<a>&x;{record()}</a>", f'<!DOCTYPE a [<!ENTITY x0 "x">{nested}]><a>&x12;</a>']
+    bomb = f'<!DOCTYPE a [<!ENTITY x0 "x">{nested}]><a>&x12;</a>'
+    texts = [f"{external}<a>&x;{record()}</a>", bomb]
     records = parse_exports(frame(spark, ({"export_xml": text} for text in texts), EXPORTS))
-    assert_same_rows(records.select("status", "record_type"), [("valid", "T"), ("ill_formed", None)])
+    expected = [("valid", "T"), ("ill_formed", None)]
+    assert_same_rows(records.select("status", "record_type"), expected)
 
 
 def test_loads_may_repeat_and_come_in_any_order(spark, folder):

@@ -20,7 +20,7 @@ from tests.builders import literal_frame, sample, samples_frame
 
 def test_only_finite_decimals_are_measurements(spark):
     expected = {" 64 ": 64, "\t58\r\n": 58, "+66": 66, "70.": 70, ".5": 0.5, "-7.1E1": -71}
-    junk = ["nan", "inf", "1e999", "61,5", "1d", "0x1p3", "1_0", "٦٤", "\xa064", ".", "e1", "", None]
+    junk = [*"nan inf 1e999 61,5 1d 0x1p3 1_0 ٦٤ . e1".split(), "\xa064", "", None]
     expected |= dict.fromkeys(junk)
     texts = literal_frame(spark, zip(expected), "text STRING")
     assert dict(texts.select("text", coerce_numeric("text")).collect()) == expected

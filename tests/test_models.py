@@ -106,7 +106,8 @@ def test_saved_bundles_predict_what_training_reported(spark, odd_data, folder):
     replayed = backtest(load(spark, odd_data, "daily_history"), bundles).where("split = 'test'")
     quality = metrics.classification_metrics(replayed, ["subject_id"])
     figures = "subject_id", "n_test", "accuracy"
-    assert_same_rows(quality.select(*figures), outcomes.where("status = 'trained'").select(*figures))
+    trained = outcomes.where("status = 'trained'")
+    assert_same_rows(quality.select(*figures), trained.select(*figures))
     assert_same_rows(bundles.select(*figures), quality.select(*figures))
     report = metrics.classification_report(quality, ["subject_id"])
     assert_same_rows(spark.read.json(f"{folder}/reports/classification", report.schema), report)
@@ -180,11 +181,13 @@ def test_the_pooled_classifier_and_its_saved_bundles(spark, data, folder):
     bundles = load_bundles(spark, training.models_path(folder))
     replayed = backtest(load(spark, data, "daily_history"), bundles).where("split = 'test'")
     assert_same_rows(replayed.drop("bundle_id", "split"), predictions.drop("threshold"))
-    boundaries = pa.Table.from_pandas(test[["subject_id", "boundary"]].drop_duplicates(ignore_index=True))
+    people = test[["subject_id", "boundary"]].drop_duplicates()
+    boundaries = pa.Table.from_pandas(people, preserve_index=False)
     assert_same_rows(bundles.select("subject_id", "boundary"), boundaries)
     report = spark.read.json(f"{folder}/reports/metrics").first()
+    accuracies = final.accuracy(test, threshold), final.balanced_accuracy(test, threshold)
     assert (report.accuracy, report.balanced_accuracy, report.baseline) == pytest.approx(
-        (final.accuracy(test, threshold), final.balanced_accuracy(test, threshold), majority_share(test))
+        (*accuracies, majority_share(test))
     )
 
 
@@ -202,8 +205,8 @@ def test_transfer_between_people(spark, data):
     rows = feature_rows(data)
     foreign = [Logistic(training_part(rows[rows.subject_id % 5 != fold])) for fold in range(5)]
     expected = [
-        (person, person % 5, len(test), Logistic(own).log_loss(test), foreign[person % 5].log_loss(test))
-        for person, own, test in trainable_people(rows)
+        (who, who % 5, len(test), Logistic(own).log_loss(test), foreign[who % 5].log_loss(test))
+        for who, own, test in trainable_people(rows)
     ]
     assert_same_rows(learning.cross_subject_transfer(spark, data), expected, TOLERANCE)
 
@@ -228,7 +231,8 @@ def test_walking_forward(spark, data):
 def test_boosted_trees_fit_their_training_rows_more_closely(spark, odd_data):
     rows = feature_rows(odd_data)
     fit = Logistic(training_part(rows))
-    results = {row[:2]: row[2:] for row in learning.boosted_versus_logistic(spark, odd_data).collect()}
+    comparison = learning.boosted_versus_logistic(spark, odd_data)
+    results = {row[:2]: row[2:] for row in comparison.collect()}
     for split, part in (("train", training_part(rows)), ("test", rows[rows.split == "test"])):
         expected = len(part), majority_share(part), fit.accuracy(part), fit.balanced_accuracy(part)
         assert results["logistic", split] == pytest.approx(expected)
@@ -242,7 +246,8 @@ def test_the_population_regressor_recovers_the_score(spark, small_data, folder):
     history = pd.read_parquet(path).sort_values("date")
     medians = history.groupby("subject_id")[["hr_night_avg", "steps_total"]].transform("median")
     filled = history.fillna(medians).dropna()
-    cents = np.floor(pd.DataFrame({"own": filled.hr_night_avg, "median": medians.hr_night_avg}) * 100 + 0.5000001)
+    rates = pd.DataFrame({"own": filled.hr_night_avg, "median": medians.hr_night_avg})
+    cents = np.floor(rates * 100 + 0.5000001)
     filled = filled.assign(at_median=cents["own"] == cents["median"])
     people = filled.groupby("subject_id").date
     is_test = people.cumcount() >= people.transform("size") * 4 // 5
@@ -287,14 +292,13 @@ def exhaustive_tree(x: np.ndarray, y: np.ndarray, depth: int) -> np.ndarray:
     return fitted
 
 
-def test_small_trees_equal_an_exhaustive_search_and_ignore_held_out_labels():
+def test_small_trees_equal_an_exhaustive_search():
     noise = np.random.default_rng(1)
     x = noise.integers(0, 8, (120, 3)).astype(float)
     y = x[:, 0] * x[:, 1] + noise.normal(size=120)
     expected = np.full(100, y[:100].mean())
     for _ in range(5):
         expected += 0.3 * exhaustive_tree(x[:100], y[:100] - expected, 3)
-    y[100:] = np.nan
-    predictions = boost(x, y, np.arange(120) < 100, 5, 3, 0.3, 64)
+    predictions = boost(x, y[:100], 5, 3, 0.3, 64)
     assert predictions[:100] == pytest.approx(expected)
     assert np.isfinite(predictions).all()

@@ -136,7 +136,8 @@ def test_every_request_gets_one_answer(spark, folder):
 def test_model_info(spark):
     bundles = [bundle(1, threshold=0.3705, accuracy=0.6665), bundle(2, subject_id=2, model=None)]
     senders = [request(1, "", subject_id=3), request(2, "", subject_id=None)]
-    info = model_info(current_bundles(frame(spark, bundles, BUNDLES)), frame(spark, senders, REQUESTS))
+    current = current_bundles(frame(spark, bundles, BUNDLES))
+    info = model_info(current, frame(spark, senders, REQUESTS))
     unloaded = (False, None, None, None, None)
     assert_same_rows(info, [(1, True, 0.371, 75.0, 66.7, None), (2, *unloaded), (3, *unloaded)])
 
@@ -144,18 +145,20 @@ def test_model_info(spark):
 def test_a_request_meets_the_bundle_in_force_when_it_was_sent(spark):
     noise = random.Random(5)
 
-    def origin() -> tuple:
-        return noise.randrange(4), ARRIVAL + timedelta(minutes=20 * noise.randrange(40))
+    def origin(time_column: str) -> dict:
+        person, delay = noise.randrange(4), timedelta(minutes=20 * noise.randrange(40))
+        return {"subject_id": person, time_column: ARRIVAL + delay}
 
-    bundles = [bundle(i, **dict(zip(("subject_id", "saved_at"), origin()))) for i in range(40)]
-    requests = [request(i, body(), **dict(zip(("subject_id", "sent_at"), origin()))) for i in range(300)]
+    bundles = [bundle(i, **origin("saved_at")) for i in range(40)]
+    requests = [request(i, body(), **origin("sent_at")) for i in range(300)]
     expected = []
     for sent in requests:
-        own = [(b["saved_at"], b["bundle_id"]) for b in bundles if b["subject_id"] == sent["subject_id"]]
+        sender = sent["subject_id"]
+        own = [(b["saved_at"], b["bundle_id"]) for b in bundles if b["subject_id"] == sender]
         then = max((saved for saved in own if saved[0] <= sent["sent_at"]), default=(None, None))
         expected.append((sent["request_id"], then[1], max(own)[1]))
     impact = monitoring.model_change_impact(
-        frame(spark, requests * 2, REQUESTS), frame(spark, bundles, BUNDLES)
+        check_requests(frame(spark, requests * 2, REQUESTS)), frame(spark, bundles, BUNDLES)
     )
     assert_same_rows(impact.select("request_id", "then_bundle_id", "now_bundle_id"), expected)
 
@@ -163,6 +166,7 @@ def test_a_request_meets_the_bundle_in_force_when_it_was_sent(spark):
 def test_tonight_needs_seven_nights_before_today(spark):
     rows = [row for n in range(9) for row in whole_day(n, bpm=50 + n, steps=None)]
     rows += [row for n in range(7) for row in whole_day(n, bpm=50 + n, subject_id=2)]
-    bundles = frame(spark, [bundle(1, model=model(intercept=-57, prev1_hr=1, steps_today=1))], BUNDLES)
+    even_odds = model(intercept=-57, prev1_hr=1, steps_today=1)
+    bundles = frame(spark, [bundle(1, model=even_odds)], BUNDLES)
     forecast = scoring.forecast_tonight(samples_frame(spark, rows), bundles)
     assert_same_rows(forecast, [(1, day(8), 54.0, "ok", None, 1, 50.0)])

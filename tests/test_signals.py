@@ -142,5 +142,6 @@ def test_steps_come_from_the_first_watch_with_a_usable_sample(spark):
 def test_energy_sums_are_exact_for_decimals_and_survive_extremes(spark):
     days = [["0.1", "0.2", "-0.3"], ["1e308", "1"], ["1e-12", "2e-12"]]
     rows = [sample(ENERGY, at(n, 9), value) for n, values in enumerate(days) for value in values]
-    totals = [row.active_kcal for row in energy_daily(samples_frame(spark, rows)).sort("date").collect()]
+    energy = energy_daily(samples_frame(spark, rows)).sort("date")
+    totals = [row.active_kcal for row in energy.collect()]
     assert totals == [0.0, 1e308, pytest.approx(3e-12, abs=0)]

@@ -45,12 +45,14 @@ def is_close_count(estimate: int, exact: int) -> bool:
 def test_monthly_coverage(spark, small_data):
     samples = by_sql("localize_samples", small_data).to_pandas()
     months = samples.groupby(["record_type", samples.date.map(lambda day: day.replace(day=1))])
-    estimates = {row[:2]: row for row in signals.approx_monthly_coverage(spark, small_data).collect()}
+    coverage = signals.approx_monthly_coverage(spark, small_data)
+    estimates = {row[:2]: row for row in coverage.collect()}
     assert len(estimates) == len(months)
     for key, rows in months:
         assert estimates[key].n_samples == len(rows)
         assert is_close_count(estimates[key].n_subjects, rows.subject_id.nunique())
-        assert is_close_count(estimates[key].n_subject_days, len(rows.groupby(["subject_id", "date"])))
+        person_days = rows.groupby(["subject_id", "date"])
+        assert is_close_count(estimates[key].n_subject_days, len(person_days))
 
 
 def test_monthly_coverage_of_a_large_population(spark):

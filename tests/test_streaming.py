@@ -12,8 +12,6 @@ from nightledger.plans import incremental
 from nightledger.queries import streams
 from nightledger.queries.data_folder import path_of
 from nightledger.sources import store as store_module
-from nightledger.sources.csv_files import read_records
-from nightledger.sources.health_xml import valid_records
 from nightledger.sources.store import Store
 from nightledger.streaming import requests, samples
 from nightledger.streaming.runner import Pace
@@ -51,7 +49,9 @@ def run_with_a_crash(start, monkeypatch, after_commit: bool) -> None:
         (incremental.DAILY_TABLE, "build_daily_table"),
     ],
 )
-def test_a_rollup_is_right_after_every_batch(spark, tiny_data, folder, monkeypatch, rollup, equivalent):
+def test_a_rollup_is_right_after_every_batch(
+    spark, tiny_data, folder, monkeypatch, rollup, equivalent
+):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     feed, output = path_of(folder, "health_samples"), f"{folder}/out"
     for i, rows in enumerate(shuffled_thirds(read_rows(tiny_data, "health_samples"))):
@@ -71,7 +71,8 @@ def after_batches(spark, folder: str, rollup, *batches: list[dict], rules: Rules
 
 
 def test_a_late_watch_displaces_steps_already_counted(spark, folder):
-    batches = ([sample(STEPS, at(0, 9), len(name), source=name)] for name in ("Ring", "Watch", "Old watch"))
+    sources = ("Ring", "Watch", "Old watch")
+    batches = ([sample(STEPS, at(0, 9), len(name), source=name)] for name in sources)
     days = after_batches(spark, folder, incremental.ACTIVITY, *batches)
     assert_same_rows(days, [(1, day(0), "Old watch", 9.0, None)])
 
@@ -136,7 +137,7 @@ def test_every_export_is_unpacked_once(spark, small_data, folder):
             note.unlink()
         samples.ingest_exports(spark, feed, output).awaitTermination()
     expected = [row for export in exports for row in brute_force.valid_records(export)]
-    stored = valid_records(read_records(spark, output)).select(*expected[0])
+    stored = samples.read_ingested(spark, output).select(*expected[0])
     assert_same_rows(stored, [row.values() for row in expected])
 
     groups = {}
@@ -145,5 +146,6 @@ def test_every_export_is_unpacked_once(spark, small_data, folder):
     summary = []
     for key, rows in groups.items():
         starts = [row["timestamp_start"] for row in rows]
-        summary.append((*key, len({row["export_id"] for row in rows}), len(rows), min(starts), max(starts)))
+        n_exports = len({row["export_id"] for row in rows})
+        summary.append((*key, n_exports, len(rows), min(starts), max(starts)))
     assert_same_rows(streams.stream_export_ingest(spark, small_data), summary)
