@@ -15,7 +15,7 @@ from nightledger.plans import daily, end_to_end, history, incremental, ingest, s
 from nightledger.queries.catalog import QUERIES
 from nightledger.session import get_session
 from nightledger.sources.location import MissingInput
-from nightledger.sources.tables import write_table
+from nightledger.sources.tables import FILE_FORMATS, write_table
 from nightledger.streaming import requests, samples
 from nightledger.streaming.runner import Pace
 
@@ -34,6 +34,7 @@ JOBS: dict[str, Callable] = {
     "daily-from-files": daily.daily_table_from_files,
     "daily-from-folder": daily.daily_table_from_folders,
     "daily-from-records": daily.daily_table_from_records,
+    "daily-from-merged": daily.daily_table_from_merged,
     "hand-over": daily.hand_over_daily,
     "refresh": history.refresh_daily_table,
     "upsert-history": history.upsert_daily_history,
@@ -71,9 +72,10 @@ _OPTIONS = {
     "models": {"help": "model store"},
     "data": {"help": "data folder holding the <table>.parquet files"},
     "output": {"help": "folder for the job's results"},
-    "store_path": {"help": "folder of the stored table; made on the first run"},
+    "store_path": {"help": "folder of the stored table"},
     "subject_id": {"type": int, "help": "the one person whom all the input belongs to"},
     "received_before": {"type": _instant, "help": "leave later arrivals out (ISO time, UTC)"},
+    "file_format": {"choices": FILE_FORMATS, "default": "csv", "help": "default: %(default)s"},
     "stage": {"choices": end_to_end.STAGES, "help": "run only this stage"},
     "rollup": {"choices": incremental.ROLLUPS, "help": "the table to keep current"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},

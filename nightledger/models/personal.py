@@ -18,7 +18,12 @@ from pyspark.sql.types import ArrayType
 from nightledger.functions.classifier import decide, sigmoid
 from nightledger.models.newton import feature_scales, label_weights, loss_terms, minimize
 from nightledger.operators.features import night_features
-from nightledger.operators.metrics import best_cut, confusion_cells_of, with_accuracies
+from nightledger.operators.metrics import (
+    best_cut,
+    classification_report,
+    confusion_cells_of,
+    with_accuracies,
+)
 from nightledger.operators.splits import IS_USABLE, validation_split
 from nightledger.schemas import BIGINT, BUNDLES, DOUBLE, FEATURES, INT, MODEL, STRING, struct
 
@@ -118,7 +123,7 @@ def train_night_models(daily: DataFrame) -> DataFrame:
     """Train, tune and test a classifier for every person in ``daily``.
 
     A first fit on the sub rows picks the threshold on the validation rows. Everything is then
-    refitted on both and judged on the test rows. The ``status`` is ``trained``, ``one_class`` if
+    refitted on both and measured on the test rows. The ``status`` is ``trained``, ``one_class`` if
     the sub rows have a single label, or ``insufficient``; only trained people have figures.
     """
     trials = [Trial("tuning", fit_on=["sub"], score_on="validation"), Trial("final")]
@@ -156,6 +161,11 @@ def train_night_models(daily: DataFrame) -> DataFrame:
     )
 
 
+def class_report(outcomes: DataFrame) -> DataFrame:
+    """The classification report of every person whom ``train_night_models`` could train."""
+    return classification_report(outcomes.where("status = 'trained'"), ["subject_id"])
+
+
 def to_bundles(trained: DataFrame, saved_at: Column) -> DataFrame:
     """The rows that hold a model and its figures, as bundles saved at the given time."""
     stamped = trained.where("model IS NOT NULL").withColumn("saved_at", saved_at)

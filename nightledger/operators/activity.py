@@ -1,10 +1,12 @@
 """Daily steps and active energy."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, ENERGY, STEPS, Rules
 from nightledger.functions.columns import named
+from nightledger.operators.intervals import in_start_order
+from nightledger.operators.runs import whole
 from nightledger.operators.tallies import (
     ENERGY_KIND,
     STEP_KIND,
@@ -22,8 +24,9 @@ def prefer_source(tallies: DataFrame) -> DataFrame:
     A phone and a watch count the same steps, so only the day's first watch is believed. On a day
     without a watch, every source is.
     """
-    first_watch = F.min_by("watch", "first_id").over(Window.partitionBy(DAY))
-    marked = tallies.withColumn("watch_source", first_watch)
+    first = F.expr("min(if(watch IS NULL, NULL, struct(first_id, watch)))")
+    # Sharing the order of the sleep windows lets one pass over a day serve both.
+    marked = tallies.withColumn("watch_source", first.over(whole(in_start_order(DAY)))["watch"])
     return marked.withColumn("preferred", F.expr("watch <=> watch_source"))
 
 

@@ -10,7 +10,7 @@ from nightledger.functions.clock import DAY_SECONDS, usable_epoch
 from nightledger.functions.columns import named
 from nightledger.functions.numbers import coerce_numeric
 from nightledger.operators.activity import activity_measures, prefer_source
-from nightledger.operators.daily import daily_of_tallies, tally_signals
+from nightledger.operators.daily import daily_of_days, measure_days, tally_signals
 from nightledger.operators.sleep import (
     covered_minutes,
     mark_coverage,
@@ -81,7 +81,8 @@ def night_key_impact(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     tallies = tally_signals(samples, rules)
 
     def build(night_key: str, prefix: str) -> DataFrame:
-        return daily_of_tallies(tallies, replace(rules, night_key=night_key)).selectExpr(
+        days = measure_days(tallies, replace(rules, night_key=night_key))
+        return daily_of_days(days, rules).selectExpr(
             *DAY,
             f"true AS in_{prefix}",
             f"hr_night_avg AS {prefix}_hr",

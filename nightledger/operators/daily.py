@@ -51,8 +51,7 @@ def _sleep_minutes(tallies: DataFrame) -> dict[str, Column]:
 def measure_days(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per person and date with any signal, holding the measures of all four.
 
-    Grouping the signals together does the work of joining four daily series. The result is
-    partitioned by person, so no later step shuffles.
+    Grouping the signals together does the work of joining four daily series.
     """
     measures = {
         **_sleep_minutes(tallies),
@@ -61,8 +60,7 @@ def measure_days(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         **activity_measures(),
     }
     marked = prefer_source(mark_coverage(apply_night_key(tallies, rules)))
-    days = marked.groupBy(DAY).agg(*named(measures)).repartition("subject_id")
-    return mask_frozen(days, rules)
+    return marked.groupBy(DAY).agg(*named(measures))
 
 
 def calendar_features(days: DataFrame) -> DataFrame:
@@ -80,7 +78,8 @@ def assemble_daily(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The nights among ``measure_days``, with calendar fields and a ``status``.
 
     The status is ``kept``, or the first reason against: ``short_sleep``, ``long_sleep``, or
-    ``no_energy`` for a day on which the device was not worn.
+    ``no_energy`` for a day on which the device was not worn. The result is partitioned by person,
+    so no later step shuffles.
     """
     status = F.expr(
         f"""CASE WHEN sleep_total_min < {rules.min_sleep_min} THEN 'short_sleep'
@@ -88,7 +87,8 @@ def assemble_daily(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                  WHEN active_kcal > 0 THEN 'kept'
                  ELSE 'no_energy' END"""
     )
-    nights = days.where("n_segments > 0").withColumn("status", status)
+    masked = mask_frozen(days.repartition("subject_id"), rules)
+    nights = masked.where("n_segments > 0").withColumn("status", status)
     return calendar_features(assign_era(nights, rules))
 
 
@@ -112,15 +112,14 @@ def clean_days(nights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def daily_of_tallies(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The daily table of the samples that merged tallies stand for."""
-    nights = assemble_daily(measure_days(tallies, rules), rules)
-    return clean_days(nights, rules).select(*DAILY.names)
+def daily_of_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The daily table of the people whose whole history is in ``measure_days``."""
+    return clean_days(assemble_daily(days, rules), rules).select(*DAILY.names)
 
 
 def build_daily(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily table of raw samples. Neither row order nor other people change anyone's rows."""
-    return daily_of_tallies(tally_signals(samples, rules), rules)
+    return daily_of_days(measure_days(tally_signals(samples, rules), rules), rules)
 
 
 def assemble_days(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -44,12 +44,18 @@ def mask_frozen(days: DataFrame, rules: Rules) -> DataFrame:
     return flagged.withColumn("hr_night_avg", F.expr("if(frozen, NULL, raw_avg)"))
 
 
-def night_hr_of_tallies(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``night_hr_daily`` of the samples that ``tallies`` stand for."""
+def heart_rate_days(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``heart_rate_measures`` of every day with a usable heart rate."""
     days = apply_night_key(tallies, rules).groupBy(DAY).agg(*named(heart_rate_measures(rules)))
-    return mask_frozen(days.where("has_hr"), rules).drop("has_hr")
+    return days.where("has_hr")
+
+
+def night_hr_of_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``night_hr_daily`` of the people whose whole history is in ``heart_rate_days``."""
+    return mask_frozen(days, rules).drop("has_hr")
 
 
 def night_hr_daily(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per person and date with a usable heart rate, even if only by day."""
-    return night_hr_of_tallies(tally_samples(samples, rules, [HEART_RATE]), rules)
+    days = heart_rate_days(tally_samples(samples, rules, [HEART_RATE]), rules)
+    return night_hr_of_days(days, rules)

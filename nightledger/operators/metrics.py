@@ -164,3 +164,13 @@ def classification_report(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         line("weighted", weighted, n),
     ]
     return cells.selectExpr(*keys, f"inline(array({', '.join(lines)}))")
+
+
+def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Per band of ``probability``: what was promised on average, and how often it came true."""
+    band = F.expr(f"int(least(floor(probability * {bins}), {bins - 1})) AS bin")
+    return predictions.groupBy(band).agg(
+        F.count("*").alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("good_night").alias("good_share"),
+    )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import stack_columns
 from nightledger.functions.statistics import correlation, differ, pearson, small_median
-from nightledger.operators.features import label_above_median
+from nightledger.operators.features import label_above_median, night_features
+from nightledger.operators.impute import subject_median
 from nightledger.operators.runs import per_subject
-from nightledger.operators.splits import holdout_split
+from nightledger.operators.splits import IS_TEST, holdout_split, validation_split
 from nightledger.schemas import DAY, FEATURES
 
 CORRELATED_COLUMNS = (
@@ -113,3 +114,21 @@ def era_drift(daily: DataFrame) -> DataFrame:
     earlier_mean = F.expr("max(if(data_era = 0, mean_score, NULL))").over(per_subject())
     shift = F.when(F.col("data_era") == 1, F.col("mean_score") - earlier_mean)
     return eras.withColumn("score_shift", shift)
+
+
+def boundary_leakage(daily: DataFrame) -> DataFrame:
+    """Per person, how many test labels owe their value to the boundary having seen the test period.
+
+    ``past_boundary`` is the median score before the first test night, as it could have been known.
+    """
+    test = validation_split(night_features(daily)).where(IS_TEST).select(*DAY, "boundary")
+    first_test = F.expr("min(if(is_test, date, NULL))").over(per_subject())
+    flipped = "(sleep_score > boundary) != (sleep_score > past_boundary)"
+    return (
+        daily.join(test.withColumn("is_test", F.lit(True)), DAY, "left")
+        .withColumn("past_score", F.when(F.col("date") < first_test, F.col("sleep_score")))
+        .withColumn("past_boundary", subject_median("past_score"))
+        .where("is_test")
+        .groupBy("subject_id", "boundary", "past_boundary")
+        .agg(F.count("*").alias("n_test"), F.count_if(F.expr(flipped)).alias("n_flipped"))
+    )

@@ -7,16 +7,20 @@ from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.functions import clock
 from nightledger.functions.numbers import coerce_numeric
 
+OPTIONAL_COLUMNS = {"ts_end": "double", "duration_sec": "double", "source": "string"}
+
 
 def localize_time(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the local ``wall_sec``, ``date`` and ``hour`` of each sample's start.
 
     The epochs come out as ``ts_start`` and ``ts_end``. A sample with an unusable start is
-    dropped; an unusable or absent end becomes null.
+    dropped; an unusable end becomes null, and so do the ``OPTIONAL_COLUMNS`` that a feed lacks.
     """
     samples = samples.withColumnsRenamed({"timestamp_start": "ts_start", "timestamp_end": "ts_end"})
+    for name in OPTIONAL_COLUMNS.keys() - samples.columns:
+        samples = samples.withColumn(name, F.lit(None).cast(OPTIONAL_COLUMNS[name]))
     start = F.timestamp_seconds(F.floor(clock.usable_epoch("ts_start")))
-    end = clock.usable_epoch("ts_end") if "ts_end" in samples.columns else F.expr("double(NULL)")
+    end = clock.usable_epoch("ts_end")
     wall = F.col("wall_sec")
     return (
         samples.where(clock.is_usable_epoch("ts_start"))

@@ -9,7 +9,8 @@ sample never sends them back to the raw history.
 Columns:
     kind: A sleep stage, a part of the day for heart rate, ``steps`` or ``energy``.
     anchor, ts_start, ts_end: For sleep, a block of segments that share the instant ``anchor``.
-    watch, first_id: For steps, the source if it is a preferred one, and its lowest sample id.
+    watch, first_id: For steps, the source if it is a preferred one, and its lowest sample id
+        (or, for samples without ids, its earliest start).
     n: The number of usable samples.
     millionths, residue: The sum of their values (for sleep, of their reported seconds).
 """
@@ -72,7 +73,8 @@ def tally_samples(
         return F.col("record_type") == record_type if record_type in record_types else F.lit(False)
 
     is_sleep, is_heart_rate, is_steps, is_energy = map(has_type, (SLEEP, HEART_RATE, STEPS, ENERGY))
-    source = F.col("source") if "source" in samples.columns else F.expr("string(NULL)")
+    source = F.col("source")
+    order = "sample_id" if "sample_id" in samples.columns else "ts_start"
     is_preferred = F.lower(source).contains(rules.preferred_source.lower())
     parsed = localize_time(samples.where(F.col("record_type").isin(*record_types)), rules)
     parsed = parsed.withColumns(
@@ -105,7 +107,7 @@ def tally_samples(
         "n": F.when(usable, 1).otherwise(0).cast("bigint"),
         "millionths": millionths,
         "residue": residue,
-        "first_id": F.when(usable & F.isnotnull("watch"), F.expr("bigint(sample_id)")),
+        "first_id": F.when(usable & F.isnotnull("watch"), F.col(order).cast("bigint")),
         "ts_start": F.expr("if(ts_end IS NULL, NULL, ts_start)"),
         "ts_end": "ts_end",
     }

@@ -35,3 +35,8 @@ def file_sets(dialects: DataFrame) -> DataFrame:
         .selectExpr("subject_id", "complete", "inline(choices)")
         .withColumn("problem", F.expr(problem))
     )
+
+
+def incomplete_sets(sets: DataFrame) -> DataFrame:
+    """The signals of ``file_sets`` that a person has to upload again."""
+    return sets.where("problem IS NOT NULL").select("subject_id", "record_type", "problem")

@@ -1,11 +1,12 @@
-"""Jobs that build the daily table from scratch and hand it over as CSV."""
+"""Jobs that build the daily table from scratch and hand it over, by default as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, SIGNAL_TYPES, Rules
 from nightledger.operators.daily import build_daily
-from nightledger.operators.uploads import file_sets
+from nightledger.operators.uploads import file_sets, incomplete_sets
+from nightledger.plans.ingest import read_merged
 from nightledger.schemas import DAILY, SAMPLE_FILES, SAMPLES
 from nightledger.sources.daily_table import read_daily, write_daily
 from nightledger.sources.delimited import detect_dialects, parse_lines, read_delimited
@@ -15,32 +16,56 @@ from nightledger.sources.tables import read_table, read_texts, write_report, wri
 
 
 def build_daily_table(
-    spark: SparkSession, samples: str, output: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    samples: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    file_format: str = "csv",
 ) -> DataFrame:
-    """Turn a table of raw samples into the cleaned, scored daily table, as CSV in ``daily``."""
-    return write_daily(build_daily(read_table(spark, samples, SAMPLES), rules), output)
+    """Turn a table of raw samples into the cleaned, scored daily table."""
+    return write_daily(build_daily(read_table(spark, samples, SAMPLES), rules), output, file_format)
 
 
 def daily_table_from_records(
-    spark: SparkSession, extracted: str, output: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    extracted: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Build the daily table from the output of an extraction that saw one export per person."""
-    samples = valid_records(read_records(spark, extracted, SIGNAL_TYPES))
+    samples = valid_records(read_records(spark, extracted, file_format, SIGNAL_TYPES))
     in_document_order = samples.withColumnRenamed("record_no", "sample_id")
-    return write_daily(build_daily(in_document_order, rules), output)
+    return write_daily(build_daily(in_document_order, rules), output, file_format)
 
 
-def _daily_from_uploads(files: DataFrame, output: str, rules: Rules) -> DataFrame:
+def daily_table_from_merged(
+    spark: SparkSession,
+    store_path: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    file_format: str = "csv",
+) -> DataFrame:
+    """Build the daily table from merged exports, which also hold what the newest one has lost.
+
+    Merged readings have no common file order, so a day's first watch is the first by the clock.
+    """
+    return write_daily(build_daily(read_merged(spark, store_path), rules), output, file_format)
+
+
+def _samples_of_newest_files(files: DataFrame, output: str) -> DataFrame:
     sets = write_table(file_sets(detect_dialects(files)), output, "file_sets")
-    problems = sets.where("problem IS NOT NULL").select("subject_id", "record_type", "problem")
-    write_report(problems, output, "incomplete_subjects")
+    write_report(incomplete_sets(sets), output, "incomplete_subjects")
     chosen = files.join(sets.where("complete"), "file_id", "semi")
-    samples = parse_lines(detect_dialects(chosen)).withColumnRenamed("line_no", "sample_id")
-    return write_daily(build_daily(samples, rules), output)
+    return parse_lines(detect_dialects(chosen)).withColumnRenamed("line_no", "sample_id")
 
 
 def daily_table_from_files(
-    spark: SparkSession, files: str, output: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    files: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Build the daily table from a table of delimited files: each person's newest four.
 
@@ -48,7 +73,8 @@ def daily_table_from_files(
     ``reports/incomplete_subjects``. A sleep file without end times is measured by its durations,
     and in a step file without sources all steps count.
     """
-    return _daily_from_uploads(read_texts(spark, files, SAMPLE_FILES), output, rules)
+    samples = _samples_of_newest_files(read_texts(spark, files, SAMPLE_FILES), output)
+    return write_daily(build_daily(samples, rules), output, file_format)
 
 
 def daily_table_from_folders(
@@ -57,9 +83,11 @@ def daily_table_from_folders(
     output: str,
     rules: Rules = DEFAULT_RULES,
     subject_id: int | None = None,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Build the daily table from ``<subject_id>/<record_type>.csv`` files that lie in folders."""
-    return _daily_from_uploads(read_delimited(spark, folder, subject_id), output, rules)
+    samples = _samples_of_newest_files(read_delimited(spark, folder, subject_id), output)
+    return write_daily(build_daily(samples, rules), output, file_format)
 
 
 def hand_over_daily(spark: SparkSession, daily: str, output: str) -> DataFrame:

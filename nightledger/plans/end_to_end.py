@@ -34,15 +34,15 @@ _OUTCOMES = struct(
 )
 
 
-def _extract(spark: SparkSession, exports: str, output: str) -> None:
+def _extract(spark: SparkSession, exports: str, output: str, file_format: str) -> None:
     uploads = read_texts(spark, exports, EXPORTS)
     chosen = write_table(newest_exports(check_exports(uploads)), output, "exports")
-    write_records(parse_exports(uploads.join(chosen, "export_id", "semi")), output)
+    write_records(parse_exports(uploads.join(chosen, "export_id", "semi")), output, file_format)
 
 
-def _summarize(spark: SparkSession, output: str) -> DataFrame:
-    records = valid_records(read_records(spark, output)).groupBy("subject_id")
-    days = read_daily(spark, daily_path(output)).groupBy("subject_id")
+def _summarize(spark: SparkSession, output: str, file_format: str) -> DataFrame:
+    records = valid_records(read_records(spark, output, file_format)).groupBy("subject_id")
+    days = read_daily(spark, daily_path(output, file_format)).groupBy("subject_id")
     summary = read_table(spark, f"{output}/exports", _CHOSEN_EXPORTS)
     for figures in (
         records.agg(F.count("*").alias("n_records")),
@@ -59,6 +59,7 @@ def exports_to_night_models(
     output: str,
     rules: Rules = DEFAULT_RULES,
     stage: str | None = None,
+    file_format: str = "csv",
 ) -> DataFrame | None:
     """Extract each person's newest readable export, build their daily table and train their model.
 
@@ -66,16 +67,16 @@ def exports_to_night_models(
     count as unfinished. Once all have finished, returns one row of results per person.
     """
     steps = (
-        lambda: _extract(spark, exports, output),
-        lambda: daily_table_from_records(spark, output, output, rules),
-        lambda: train_night_models(spark, daily_path(output), output),
+        lambda: _extract(spark, exports, output, file_format),
+        lambda: daily_table_from_records(spark, output, output, rules, file_format),
+        lambda: train_night_models(spark, daily_path(output, file_format), output),
     )
     journal = Store(spark, f"{output}/journal")
     finished = journal.progress.get("finished", 0)
-    uploads = Location(spark, exports)
+    inputs = {"extract": journal.progress.get("extract"), "daily": repr(rules), "train": None}
     # Later stages can run without the uploads, for instance after those were archived.
-    source = uploads.fingerprint() if uploads.exists() else journal.progress.get("extract")
-    inputs = {"extract": source, "daily": repr(rules), "train": None}
+    if (uploads := Location(spark, exports)).exists():
+        inputs["extract"] = f"{uploads.fingerprint()} as {file_format}"
 
     if stage is None:
         outdated = [i for i, s in enumerate(STAGES) if journal.progress.get(s) != inputs[s]]
@@ -92,4 +93,4 @@ def exports_to_night_models(
         steps[position]()
         finished, name = position + 1, STAGES[position]
         journal.commit(finished=finished, **{name: inputs[name]})
-    return _summarize(spark, output) if finished == len(STAGES) else None
+    return _summarize(spark, output, file_format) if finished == len(STAGES) else None

@@ -1,8 +1,10 @@
 """Day-level tables that are kept current as samples arrive, however late.
 
-A store holds the tallies of all samples so far next to the table derived from them. New samples
-add their tallies; only the days or people that they touch are derived again, and only the rows
-that changed are written. Raw samples are read once, ever.
+A store holds up to three tables: the tallies of all samples so far, the measures of each day, and
+the rows that depend on a person's whole history.
+
+New samples add their tallies. Only the days that they touch are measured again, only those days'
+people are cleaned again, and only the rows that changed are written. Raw samples are read once.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,8 +16,8 @@ from pyspark.sql.types import DataType
 
 from nightledger.config import DEFAULT_RULES, ENERGY, HEART_RATE, SIGNAL_TYPES, SLEEP, STEPS, Rules
 from nightledger.operators.activity import activity_of_tallies
-from nightledger.operators.daily import daily_of_tallies
-from nightledger.operators.heart_rate import night_hr_of_tallies
+from nightledger.operators.daily import daily_of_days, measure_days
+from nightledger.operators.heart_rate import heart_rate_days, night_hr_of_days
 from nightledger.operators.sleep import nights_of_tallies
 from nightledger.operators.tallies import TALLIES, merge_tallies
 from nightledger.operators.versions import changed_rows
@@ -29,28 +31,39 @@ MAX_LISTED_SUBJECTS = 1000
 _TALLIES = Table("tallies", TALLIES, combine=merge_tallies)
 
 
+@dataclass(frozen=True)
+class Layer:
+    """A table keyed by person and date, and how it is derived from the table below it."""
+
+    table: Table
+    derive: Callable[[DataFrame, Rules], DataFrame]
+
+
 @dataclass(frozen=True)
 class Rollup:
-    """A day-level table that can be derived from tallies.
+    """A day-level table that can be kept current.
 
     Attributes:
-        table: Where its rows are stored.
         record_types: The samples that it is made of.
-        derive: Its rows, from merged tallies.
-        reach: What one sample can change: its own day, or all of its person's days.
+        per_day: What follows from the merged tallies of a single day.
+        per_person: What follows from all of a person's days, if anything does.
     """
 
-    table: Table
     record_types: Sequence[str]
-    derive: Callable[[DataFrame, Rules], DataFrame]
-    reach: Sequence[str]
+    per_day: Layer
+    per_person: Layer | None = None
+
+    @property
+    def table(self) -> Table:
+        """The table of results."""
+        return (self.per_person or self.per_day).table
 
     def read(self, spark: SparkSession, store_path: str) -> DataFrame:
-        """The table as last committed to the store."""
+        """The results as last committed to the store."""
         return Store(spark, store_path).read(self.table)
 
     def absorb(self, store: Store, tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """Add the tallies of samples that the store has not seen, and return the rows written.
+        """Add the tallies of samples that the store has not seen, and return the results written.
 
         The caller commits, together with its own mark of progress.
         """
@@ -58,12 +71,16 @@ class Rollup:
             raise ValueError(f"The store was built with other rules: {store.progress['rules']}")
         is_first = not store.has(_TALLIES)
         added = store.write(_TALLIES, merge_tallies(tallies).sortWithinPartitions(*DAY))
+        whole_days = added if is_first else store.read(_TALLIES, _restriction_to(added, DAY))
+        days = store.write(self.per_day.table, self.per_day.derive(whole_days, rules))
+        if self.per_person is None:
+            return days
         if is_first:
-            return store.write(self.table, self.derive(added, rules))
+            return store.write(self.table, self.per_person.derive(days, rules))
 
-        touched = _restriction_to(added, self.reach)
-        fresh = self.derive(store.read(_TALLIES, touched), rules)
-        changes = changed_rows(store.read(self.table, touched), fresh, DAY)
+        people = _restriction_to(days, ["subject_id"])
+        fresh = self.per_person.derive(store.read(self.per_day.table, people), rules)
+        changes = changed_rows(store.read(self.table, people), fresh, DAY)
         rows = changes.select(*DAY, "new.*", "change")
         return store.write(self.table, rows, deleted=F.col("change") == "delete")
 
@@ -86,40 +103,52 @@ def _day_table(name: str, **measures: DataType) -> Table:
     return Table(name, struct(subject_id=BIGINT, date=DATE, **measures), DAY)
 
 
+_STEPS_AND_ENERGY = {"steps_total": DOUBLE, "active_kcal": DOUBLE}
+_NIGHT_MEAN = {"n_night": BIGINT, "raw_avg": DOUBLE}
+_SLEEP_TOTALS = {
+    "sleep_total_min": DOUBLE,
+    "sleep_deep_min": DOUBLE,
+    "sleep_rem_min": DOUBLE,
+    "sleep_awakenings": INT,
+}
+
 ACTIVITY = Rollup(
-    _day_table("activity", watch_source=STRING, steps_total=DOUBLE, active_kcal=DOUBLE),
-    record_types=[STEPS, ENERGY],
-    derive=lambda tallies, rules: activity_of_tallies(tallies),
-    reach=DAY,
+    [STEPS, ENERGY],
+    per_day=Layer(
+        _day_table("activity", watch_source=STRING, **_STEPS_AND_ENERGY),
+        lambda tallies, rules: activity_of_tallies(tallies),
+    ),
 )
 
 SLEEP_NIGHTS = Rollup(
-    _day_table(
-        "sleep_nights",
-        sleep_total_min=DOUBLE,
-        sleep_deep_min=DOUBLE,
-        sleep_rem_min=DOUBLE,
-        sleep_awakenings=INT,
+    [SLEEP],
+    per_day=Layer(
+        _day_table("sleep_nights", **_SLEEP_TOTALS),
+        lambda tallies, rules: nights_of_tallies(tallies),
     ),
-    record_types=[SLEEP],
-    derive=lambda tallies, rules: nights_of_tallies(tallies),
-    reach=DAY,
 )
 
 # A stuck-sensor run reaches across any calendar gap.
 NIGHT_HEART_RATE = Rollup(
-    _day_table("heart_rate", n_night=BIGINT, raw_avg=DOUBLE, frozen=BOOLEAN, hr_night_avg=DOUBLE),
-    record_types=[HEART_RATE],
-    derive=night_hr_of_tallies,
-    reach=["subject_id"],
+    [HEART_RATE],
+    per_day=Layer(_day_table("night_means", has_hr=BOOLEAN, **_NIGHT_MEAN), heart_rate_days),
+    per_person=Layer(
+        _day_table("heart_rate", **_NIGHT_MEAN, frozen=BOOLEAN, hr_night_avg=DOUBLE),
+        night_hr_of_days,
+    ),
 )
 
 # Medians and pruning tie all of a person's nights together.
+_MEASURES = _day_table(
+    "measures",
+    n_segments=BIGINT,
+    has_hr=BOOLEAN,
+    **(_SLEEP_TOTALS | _NIGHT_MEAN | _STEPS_AND_ENERGY),
+)
 DAILY_TABLE = Rollup(
-    STORED_DAILY,
-    record_types=SIGNAL_TYPES,
-    derive=daily_of_tallies,
-    reach=["subject_id"],
+    SIGNAL_TYPES,
+    per_day=Layer(_MEASURES, measure_days),
+    per_person=Layer(STORED_DAILY, daily_of_days),
 )
 
 ROLLUPS = {

@@ -7,6 +7,7 @@ from nightledger.operators.exports import MERGED_RECORDS, combine_merged, merge_
 from nightledger.operators.samples import localize_time
 from nightledger.schemas import BIGINT, EXPORTS, SAMPLE_FILES, struct
 from nightledger.sources import delimited, health_xml
+from nightledger.sources.location import MissingInput
 from nightledger.sources.record_folders import read_records, write_records
 from nightledger.sources.store import Store, Table
 from nightledger.sources.tables import read_texts, write_report, write_table
@@ -15,26 +16,33 @@ _MERGED = Table("samples", MERGED_RECORDS, combine=combine_merged)
 _LOADED = Table("loaded_exports", struct(export_id=BIGINT))
 
 
-def _extract(records: DataFrame, output: str) -> DataFrame:
-    write_records(records, output)
-    columns = records.drop("received_at", "record_no", "status").columns
-    return health_xml.valid_records(read_records(records.sparkSession, output)).select(*columns)
+def _extract(records: DataFrame, output: str, file_format: str) -> DataFrame:
+    write_records(records, output, file_format)
+    samples = health_xml.valid_records(read_records(records.sparkSession, output, file_format))
+    return samples.select(*records.drop("received_at", "record_no", "status").columns)
 
 
-def extract_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
+def extract_exports(
+    spark: SparkSession, exports: str, output: str, file_format: str = "csv"
+) -> DataFrame:
     """Unpack a table of XML exports into one CSV folder per record type.
 
     Samples go to ``records/status=valid/record_type=<type>``. Ill-formed exports and invalid
     Records are set aside under their own status in the same pass. Returns the samples.
     """
-    return _extract(health_xml.parse_exports(read_texts(spark, exports, EXPORTS)), output)
+    records = health_xml.parse_exports(read_texts(spark, exports, EXPORTS))
+    return _extract(records, output, file_format)
 
 
 def extract_export_files(
-    spark: SparkSession, folder: str, output: str, subject_id: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    subject_id: int | None = None,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Unpack XML exports that lie in folders, as ``extract_exports`` does for a table."""
-    return _extract(health_xml.read_health_xml(spark, folder, subject_id), output)
+    return _extract(health_xml.read_health_xml(spark, folder, subject_id), output, file_format)
 
 
 def load_sample_files(
@@ -62,6 +70,14 @@ def merge_exports(exports: DataFrame, store_path: str) -> DataFrame:
     store.write(_MERGED, merge_records(health_xml.valid_records(records)))
     store.write(_LOADED, exports.join(loaded, "export_id", "anti"))
     store.commit()
+    return read_merged(store.spark, store_path)
+
+
+def read_merged(spark: SparkSession, store_path: str) -> DataFrame:
+    """The sample table that ``merge_exports`` has stored."""
+    store = Store(spark, store_path)
+    if not store.has(_MERGED):
+        raise MissingInput(f"No merged samples at {store_path}. Merge the exports first.")
     return store.read(_MERGED).drop("received_at", "record_no")
 
 

@@ -43,8 +43,7 @@ def train_night_models(
     history = read_daily(spark, daily, subject_id)
     trained = write_table(personal.train_night_models(history), output, "training")
     save_bundles(personal.to_bundles(trained, _now()), models_path(output))
-    report = metrics.classification_report(trained.where("status = 'trained'"), ["subject_id"])
-    write_report(report, output, "classification")
+    write_report(personal.class_report(trained), output, "classification")
     return trained.select("subject_id", "status", *_MODEL_FIGURES, "balanced_accuracy", "baseline")
 
 

@@ -7,7 +7,7 @@ from nightledger.functions.score import COMPONENTS
 from nightledger.operators import audits, daily, runs
 from nightledger.operators.impute import impute_median
 from nightledger.plans import daily as daily_jobs
-from nightledger.plans import history
+from nightledger.plans import history, ingest
 from nightledger.queries.data_folder import FIRST_LOAD_BEFORE, load, path_of
 from nightledger.schemas import DAY
 from nightledger.session import scratch_folder
@@ -29,6 +29,13 @@ def daily_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_jobs.daily_table_from_files(spark, files, scratch_folder(spark))
 
 
+def daily_table_from_merged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table of everything that each person ever exported, with repeats merged."""
+    output = scratch_folder(spark)
+    ingest.merge_export_table(spark, path_of(data_dir, "health_exports"), f"{output}/merged")
+    return daily_jobs.daily_table_from_merged(spark, f"{output}/merged", output)
+
+
 def assemble_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every night with its other signals before cleaning, and why it is kept or not."""
     return daily.assemble_days(load(spark, data_dir, "health_samples"))

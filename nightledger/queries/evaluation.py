@@ -1,4 +1,4 @@
-"""Queries that judge forecasts against the history."""
+"""Queries that measure forecasts against the history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +47,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's precision, recall and F1 for bad and good test nights."""
     return metrics.classification_report(classification_metrics(spark, data_dir), ["subject_id"])
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the percentages that the saved models show come true that often on test nights."""
+    return metrics.calibration(backtest_predictions(spark, data_dir).where(IS_TEST))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.operators import exports
+from nightledger.operators import exports, uploads
 from nightledger.plans import ingest
 from nightledger.queries.data_folder import FIRST_LOAD_BEFORE, load_texts, path_of
 from nightledger.session import scratch_folder
 from nightledger.sources.delimited import describe_dialects, detect_dialects
-from nightledger.sources.health_xml import parse_exports
+from nightledger.sources.health_xml import VALID, parse_exports
 
 
 def extract_health_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,13 @@ def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_inventory(parse_exports(load_texts(spark, data_dir, "health_exports")))
 
 
+def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Record and export that the extraction sets aside, with its position and the reason."""
+    records = parse_exports(load_texts(spark, data_dir, "health_exports"))
+    set_aside = records.where(F.col("status") != VALID)
+    return set_aside.select("export_id", "subject_id", "record_no", "record_type", "status")
+
+
 def merge_repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every reading, after merging all exports into a store in two loads."""
     uploads, store = load_texts(spark, data_dir, "health_exports"), scratch_folder(spark)
@@ -37,3 +44,9 @@ def sample_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of all accepted files as one table with local dates."""
     return ingest.load_sample_files(spark, path_of(data_dir, "sample_files"), scratch_folder(spark))
+
+
+def incomplete_file_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals for which a person has no readable file, and so no daily table."""
+    dialects = detect_dialects(load_texts(spark, data_dir, "sample_files"))
+    return uploads.incomplete_sets(uploads.file_sets(dialects))

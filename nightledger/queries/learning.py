@@ -52,6 +52,11 @@ def train_night_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_night_models(spark, history, scratch_folder(spark))
 
 
+def trained_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 for bad and good test nights, of each freshly trained classifier."""
+    return personal.class_report(personal.train_night_models(_history(spark, data_dir)))
+
+
 def retrain_stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is retrained, and why, in a store that starts with the saved bundles."""
     history, output = path_of(data_dir, "daily_history"), scratch_folder(spark)

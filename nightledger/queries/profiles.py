@@ -49,3 +49,8 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the population's quartiles of the daily measures, per era."""
     return sketches.population_quantiles(_history(spark, data_dir))
+
+
+def boundary_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person, the test labels that flip if the good-night boundary may see only the past."""
+    return profile.boundary_leakage(_history(spark, data_dir))

@@ -19,7 +19,8 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters that load back from a store of each person's newest bundle."""
-    return serving.publish_models(spark, path_of(data_dir, "model_bundles"), scratch_folder(spark))
+    store = f"{scratch_folder(spark)}/models"
+    return serving.publish_models(spark, path_of(data_dir, "model_bundles"), store)
 
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ WITH served AS (
     WINDOW night AS (PARTITION BY s.subject_id, date)
     QUALIFY row_number() OVER (night ORDER BY sent_at DESC, request_id DESC) = 1
 ),
-judged AS (
+scored AS (
     SELECT subject_id, date, good_night
     FROM good_night_labels JOIN daily_history USING (subject_id, date)
     WHERE sleep_score IS NOT NULL
 )
-SELECT *, prediction = good_night AS correct FROM served LEFT JOIN judged USING (subject_id, date)
+SELECT *, prediction = good_night AS correct FROM served LEFT JOIN scored USING (subject_id, date)

@@ -1,4 +1,4 @@
-"""The daily table on disk: the CSV files that the build hands to training."""
+"""The daily table on disk: the files that the build hands to training."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,20 +6,26 @@ from pyspark.sql import functions as F
 from nightledger.schemas import DAILY, DAY
 from nightledger.sources.location import Location
 from nightledger.sources.store import Store, Table
+from nightledger.sources.tables import hand_over_path
 
 STORED_DAILY = Table("daily", DAILY, DAY)
 
 
-def daily_path(output: str) -> str:
+def daily_path(output: str, file_format: str) -> str:
     """Where a job's output folder keeps the daily table."""
-    return f"{output}/daily"
+    return hand_over_path(output, "daily", file_format)
 
 
-def write_daily(daily: DataFrame, output: str) -> DataFrame:
-    """Write the daily table as CSV with header, and read it back. A rerun replaces it."""
+def write_daily(daily: DataFrame, output: str, file_format: str = "csv") -> DataFrame:
+    """Write the daily table as CSV with header, or as Parquet, and read it back.
+
+    A rerun replaces it.
+    """
+    path = daily_path(output, file_format)
     ordered = daily.select(*DAILY.names).sortWithinPartitions(*DAY)
-    ordered.write.mode("overwrite").csv(daily_path(output), header=True)
-    return read_daily(daily.sparkSession, daily_path(output))
+    with Location(daily.sparkSession, path).replacing() as draft:
+        ordered.write.save(draft, file_format, header=True)
+    return read_daily(daily.sparkSession, path)
 
 
 def read_daily(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:

@@ -116,7 +116,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 def read_health_xml(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
     """The records of the ``.xml`` files under ``path``; see ``upload_columns`` for their owners.
 
-    Spark's XML source streams each file, so an export may be gigabytes long. It does not judge
+    Spark's XML source streams each file, so an export may be gigabytes long. It does not check
     whole documents: a cut-off file still gives the Records before the cut.
     """
     Location(spark, path).require("XML exports")

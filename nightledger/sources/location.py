@@ -1,8 +1,11 @@
-"""Paths on any file system that Spark can reach, for markers and manifests."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -68,8 +71,29 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(f"Another job has already written {self.path}.")
+        draft._move_to(self)
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Give a new path to write to, which takes this folder's place once it is complete.
+
+        A failed write leaves the old content where it is. After a successful one it lies in the
+        neighbouring folder ``_replaced``, for its owner to remove: no job ever deletes data.
+        """
+        parent, name = self.path.rsplit("/", 1)
+        tag = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = Location(self.spark, f"{parent}/_unfinished-{tag}")
+        yield draft.path
+        if self.exists():
+            self._move_to(Location(self.spark, f"{parent}/_replaced/{tag}"))
+        draft._move_to(self)
+
+    def _move_to(self, target: Location) -> None:
+        if target.exists():
+            raise FileExistsError(f"Another job has already written {target.path}.")
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def make_temporary_child(self, name: str) -> Location:
         """Make a new folder in this one, to be removed when the application ends."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.bundles import current_bundles
 from nightledger.schemas import BUNDLES
+from nightledger.sources.location import Location
 from nightledger.sources.store import Store, Table
 from nightledger.sources.tables import no_rows
 
@@ -21,16 +22,20 @@ _log = logging.getLogger(__name__)
 _TABLE = Table("bundles", BUNDLES)
 
 
+def _read_bundles(spark: SparkSession, path: str) -> DataFrame:
+    store = Store(spark, path, ignoreCorruptFiles="true", ignoreMissingFiles="true")
+    if store.has(_TABLE):
+        return store.read(_TABLE)
+    return current_bundles(spark.read.schema(BUNDLES).parquet(path))
+
+
 def load_bundles(spark: SparkSession, path: str) -> DataFrame:
     """Each person's current bundle, from a model store or a plain Parquet table of bundles.
 
     A missing or damaged store is not an error: the people it held simply have no model.
     """
     try:
-        store = Store(spark, path, ignoreCorruptFiles="true", ignoreMissingFiles="true")
-        if store.has(_TABLE):
-            return store.read(_TABLE)
-        return current_bundles(spark.read.schema(BUNDLES).parquet(path))
+        return _read_bundles(spark, path)
     except (AnalysisException, Py4JJavaError, ValueError) as error:
         _log.warning("No models loaded from %s: %s", path, str(error).partition("\n")[0])
         return no_rows(spark, BUNDLES)
@@ -40,8 +45,8 @@ def save_bundles(bundles: DataFrame, path: str) -> None:
     """Store one bundle per person, in place of whatever those people had before."""
     spark = bundles.sparkSession
     store = Store(spark, path)
-    if store.has(_TABLE):
-        others = load_bundles(spark, path).join(bundles, "subject_id", "anti")
+    if Location(spark, path).exists():
+        others = _read_bundles(spark, path).join(bundles, "subject_id", "anti")
         bundles = others.unionByName(bundles)
     store.replace(_TABLE, bundles)
     store.commit()
@@ -54,9 +59,9 @@ def publish_bundles(bundles: DataFrame, path: str) -> None:
     """
     spark = bundles.sparkSession
     newer = current_bundles(bundles)
-    if Store(spark, path).has(_TABLE):
+    if Location(spark, path).exists():
         recency = F.struct("saved_at", "bundle_id")
-        stored = load_bundles(spark, path).select("subject_id", recency.alias("stored"))
+        stored = _read_bundles(spark, path).select("subject_id", recency.alias("stored"))
         newer = newer.join(stored, "subject_id", "left")
         newer = newer.where(F.isnull("stored") | (recency > F.col("stored"))).drop("stored")
         if newer.isEmpty():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.schemas import BIGINT, DOUBLE, STRING, struct
 from nightledger.sources.location import Location
+from nightledger.sources.tables import hand_over_path
 
 FOLDERS = ("status", "record_type")
 
@@ -41,9 +42,9 @@ _VERBATIM_CSV = {
 }
 
 
-def records_path(output: str) -> str:
+def records_path(output: str, file_format: str) -> str:
     """Where a job's output folder keeps extracted records."""
-    return f"{output}/records"
+    return hand_over_path(output, "records", file_format)
 
 
 def lay_out(records: DataFrame) -> DataFrame:
@@ -61,17 +62,18 @@ def lay_out(records: DataFrame) -> DataFrame:
     return records.withColumns(names).select(*_STORED.names)
 
 
-def write_records(records: DataFrame, output: str) -> None:
-    """Write records as UTF-8 CSV with header. A rerun replaces them."""
-    writer = lay_out(records).write.options(**_VERBATIM_CSV, partitionOverwriteMode="static")
-    writer.mode("overwrite").partitionBy(*FOLDERS).csv(records_path(output))
+def write_records(records: DataFrame, output: str, file_format: str = "csv") -> None:
+    """Write records as UTF-8 CSV with header, or as Parquet. A rerun replaces them."""
+    writer = lay_out(records).write.options(**_VERBATIM_CSV).partitionBy(*FOLDERS)
+    with Location(records.sparkSession, records_path(output, file_format)).replacing() as draft:
+        writer.save(draft, file_format)
 
 
 def read_records(
-    spark: SparkSession, output: str, record_types: Sequence[str] = (), file_format: str = "csv"
+    spark: SparkSession, output: str, file_format: str = "csv", record_types: Sequence[str] = ()
 ) -> DataFrame:
     """The records in a job's output folder; only those of ``record_types`` if any are named."""
-    path = records_path(output)
+    path = records_path(output, file_format)
     Location(spark, path).require("extracted records", "Run the extraction first.")
     records = spark.read.load(path, file_format, _STORED, **_VERBATIM_CSV)
     if record_types:

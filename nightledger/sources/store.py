@@ -23,8 +23,9 @@ from nightledger.sources.tables import no_rows
 
 Step = Callable[[DataFrame], DataFrame]
 
-# A table whose changes must be reconciled on reading is rewritten once it has more folders.
-MAX_FOLDERS = 32
+# This many folders of one size are folded into one of the next, like the carry of a counter. A
+# table thus stays within a few dozen folders, and a row is rewritten only a handful of times.
+FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class Table:
     combine: Step | None = None
 
 
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Store:
     """The latest version of a store, plus the changes made through this object since."""
 
@@ -53,56 +58,52 @@ class Store:
         manifest = json.loads((self._root / f"manifests/{latest}").read_text()) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.progress: dict[str, Any] = manifest.get("progress", {})
-        self._folders: dict[str, list[str]] = manifest.get("tables", {})
+        self._folders: dict[str, list[str]] = manifest.get("folders", {})
+        self._n_writes: dict[str, int] = manifest.get("n_writes", {})
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to ``table``."""
         return table.name in self._folders
 
-    def read(self, table: Table, restrict: Step = lambda rows: rows) -> DataFrame:
+    def read(self, table: Table, restrict: Step = _keep_all) -> DataFrame:
         """The current rows of ``table``. Later changes do not affect the returned DataFrame.
 
         ``restrict`` narrows the stored rows down to some keys before they are reconciled.
         """
-        folders = self._folders.get(table.name, [])
-        if table.key and len(folders) > 1:
-            # Only the changes are ranked. The large first folder just passes an anti-join.
-            base = restrict(self._scan(table, folders[:1]))
-            changes = restrict(self._scan(table, folders[1:]))
-            unchanged = base.join(changes, list(table.key), "anti")
-            rows = unchanged.unionByName(newest(changes, table.key, ["_change_no"]))
-        else:
-            rows = restrict(self._scan(table, folders))
-        rows = rows.where("NOT _deleted").select(*table.schema.names)
-        return table.combine(rows) if table.combine and len(folders) > 1 else rows
+        rows = self._reconcile(table, self._folders.get(table.name, []), restrict)
+        return rows.where("NOT _deleted").select(*table.schema.names)
 
     def write(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Add ``rows`` to ``table``; those for which ``deleted`` holds remove their key instead.
 
         Returns them as they were stored, with that flag in the column ``_deleted``.
         """
-        folders = self._folders.get(table.name, [])
-        folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
-        rows.select(
-            *table.schema.names,
-            F.lit(len(folders)).alias("_change_no"),
-            (F.lit(False) if deleted is None else deleted.eqNullSafe(True)).alias("_deleted"),
-        ).write.parquet(f"{self._root.path}/{folder}")
-        self._folders[table.name] = [*folders, folder]
-        if (table.key or table.combine) and len(folders) >= MAX_FOLDERS:
-            self.replace(table, self.read(table).sortWithinPartitions(table.schema.names[0]))
-        return self._scan(table, [folder]).drop("_change_no")
+        flag = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        folder = self._add_folder(table, rows.withColumn("_deleted", flag))
+        count = self._n_writes[table.name] = self._n_writes.get(table.name, 0) + 1
+        while count % FAN_IN == 0:
+            folders = self._folders[table.name]
+            self._folders[table.name] = folders[:-FAN_IN]
+            folded = self._reconcile(table, folders[-FAN_IN:])
+            self._add_folder(table, folded.sortWithinPartitions(table.schema.names[0]))
+            count //= FAN_IN
+        return self._scan(table, [folder]).drop("_position")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
-        self._folders[table.name] = []
+        self._folders[table.name], self._n_writes[table.name] = [], 0
         self.write(table, rows)
 
     def commit(self, **progress: Any) -> None:
         """Publish all changes at once, together with marks of how far the input was consumed."""
         self.version += 1
         self.progress.update(progress)
-        manifest = {"version": self.version, "progress": self.progress, "tables": self._folders}
+        manifest = {
+            "version": self.version,
+            "progress": self.progress,
+            "folders": self._folders,
+            "n_writes": self._n_writes,
+        }
         (self._root / f"manifests/{self.version:012d}.json").create(json.dumps(manifest, indent=1))
 
     def unused_folders(self) -> list[str]:
@@ -114,8 +115,29 @@ class Store:
             if f"{table}/{name}" not in used and name < f"{self.version + 1:012d}"
         ]
 
+    def _add_folder(self, table: Table, rows: DataFrame) -> str:
+        folders = self._folders.get(table.name, [])
+        folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
+        stored = rows.selectExpr(*table.schema.names, f"{len(folders)} AS _position", "_deleted")
+        stored.write.parquet(f"{self._root.path}/{folder}")
+        self._folders[table.name] = [*folders, folder]
+        return folder
+
+    def _reconcile(self, table: Table, folders: list[str], restrict: Step = _keep_all) -> DataFrame:
+        if table.key and len(folders) > 1:
+            # Only the changes are ranked. The first folder, the largest, just passes an anti-join.
+            base = restrict(self._scan(table, folders[:1]))
+            changes = restrict(self._scan(table, folders[1:]))
+            unchanged = base.join(changes, list(table.key), "anti")
+            return unchanged.unionByName(newest(changes, table.key, ["_position"]))
+        rows = restrict(self._scan(table, folders))
+        if table.combine and len(folders) > 1:
+            combined = table.combine(rows.select(*table.schema.names))
+            return combined.withColumn("_deleted", F.lit(False))
+        return rows
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = extend(table.schema, _change_no=INT, _deleted=BOOLEAN)
+        schema = extend(table.schema, _position=INT, _deleted=BOOLEAN)
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self._root.path}/{folder}" for folder in folders]

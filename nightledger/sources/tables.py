@@ -5,12 +5,21 @@ from pyspark.sql.types import StructType
 
 from nightledger.sources.location import Location
 
+FILE_FORMATS = ("csv", "parquet")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def hand_over_path(output: str, name: str, file_format: str) -> str:
+    """Where a stage leaves ``name`` for the next one. Parquet folders say so in their name."""
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+    return f"{output}/{name}.parquet" if file_format == "parquet" else f"{output}/{name}"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder."""
     Location(spark, path).require("table")
@@ -54,7 +63,7 @@ def read_texts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_text_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``read_texts`` as a stream, judged by the files that are there at its start."""
+    """``read_texts`` as a stream, decided by the files that are there at its start."""
     texts = read_table_stream(spark, path, schema, files_per_batch)
     return _spread(texts, read_table(spark, path, schema))
 
@@ -64,11 +73,13 @@ def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
 
     A rerun replaces that table and leaves everything else in ``output`` alone.
     """
-    path = f"{output}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = Location(rows.sparkSession, output) / name
+    with table.replacing() as draft:
+        rows.write.parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
 def write_report(rows: DataFrame, output: str, name: str) -> None:
     """Write ``rows`` as JSON lines, for people to read, to ``output/reports/name``."""
-    rows.write.mode("overwrite").json(f"{output}/reports/{name}", ignoreNullFields=False)
+    with Location(rows.sparkSession, f"{output}/reports/{name}").replacing() as draft:
+        rows.write.json(draft, ignoreNullFields=False)

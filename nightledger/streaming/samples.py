@@ -7,8 +7,8 @@ from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.tallies import tally_samples
 from nightledger.plans.incremental import Rollup
 from nightledger.schemas import EXPORTS, SAMPLES
-from nightledger.sources import record_folders
 from nightledger.sources.health_xml import parse_exports, valid_records
+from nightledger.sources.record_folders import FOLDERS, lay_out, read_records, records_path
 from nightledger.sources.tables import read_table_stream, read_text_stream
 from nightledger.streaming.runner import CATCH_UP, Pace, checkpointed_writer, feed_store
 
@@ -21,13 +21,13 @@ def ingest_exports(
     The folders are those of the batch extraction, but hold Parquet; see ``read_ingested``.
     """
     records = parse_exports(read_text_stream(spark, exports, EXPORTS, pace.files_per_batch))
-    writer = checkpointed_writer(record_folders.lay_out(records), output, pace).format("parquet")
-    return writer.partitionBy(*record_folders.FOLDERS).start(record_folders.records_path(output))
+    writer = checkpointed_writer(lay_out(records), output, pace).partitionBy(*FOLDERS)
+    return writer.start(records_path(output, "parquet"), "parquet")
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The valid records that ``ingest_exports`` has committed so far."""
-    return valid_records(record_folders.read_records(spark, output, file_format="parquet"))
+    return valid_records(read_records(spark, output, "parquet"))
 
 
 def maintain_rollup(

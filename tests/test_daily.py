@@ -53,7 +53,7 @@ def test_runs_reach_across_calendar_gaps(spark):
     assert tuple(runs.recording_gaps(days).sort("gap_start").first()) == (1, day(1), day(2), 2)
 
 
-def test_a_night_is_judged_by_its_length_and_then_by_energy(spark):
+def test_a_night_is_kept_by_its_length_and_then_by_energy(spark):
     cases = [(179, None), (180, 1), (840, 1), (841, 1), (400, 0), (400, None)]
     rows = [r for n, (m, kcal) in enumerate(cases) for r in whole_day(n, minutes=m, kcal=kcal)]
     nights = assemble_days(samples_frame(spark, rows)).sort("date")

@@ -125,10 +125,9 @@ def test_people_without_all_four_files_are_reported(spark, folder):
     table = path_of(write_tables(folder, sample_files=files), "sample_files")
     assert_same_rows(daily_jobs.daily_table_from_files(spark, table, folder), [(1, *THEIR_DAY)])
     report = spark.read.json(f"{folder}/reports/incomplete_subjects")
-    assert_same_rows(
-        report.select("subject_id", "record_type", "problem"),
-        [(3, HEART_RATE, "missing"), (3, STEPS, "rejected")],
-    )
+    lacking = [(3, HEART_RATE, "missing"), (3, STEPS, "rejected")]
+    assert_same_rows(report.select("subject_id", "record_type", "problem"), lacking)
+    assert_same_rows(ingest.incomplete_file_sets(spark, folder), lacking)
 
 
 def test_files_in_folders(spark, tmp_path):

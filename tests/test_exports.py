@@ -6,15 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from nightledger.operators.exports import MERGED_RECORDS
 from nightledger.plans.ingest import extract_export_files, extract_exports, merge_exports
-from nightledger.queries import ingest
+from nightledger.queries import days, ingest
 from nightledger.queries.data_folder import path_of
 from nightledger.schemas import EXPORTS
 from nightledger.sources.health_xml import parse_exports
 from nightledger.sources.record_folders import read_records
 from tests import brute_force
-from tests.builders import ARRIVAL, frame, read_rows, write_tables
-from tests.compare import assert_same_rows
+from tests.builders import ARRIVAL, frame, numbered, read_rows, write_tables
+from tests.compare import assert_same_rows, by_sql
 
 DATES = 'startDate="2024-01-01 23:00:00 +0100" endDate="2024-01-01 21:00:00 +00:00"'
 
@@ -123,6 +124,29 @@ def test_the_newest_version_of_a_reading_wins(spark, data):
     assert_same_rows(ingest.merge_repeated_exports(spark, data), expected)
 
 
+def test_what_is_set_aside(spark, data):
+    expected = []
+    for export in read_rows(data, "health_exports"):
+        elements = brute_force.record_elements(export)
+        without_records = "ill_formed" if elements is None else "no_records"
+        faults = [] if elements else [(None, None, without_records)]
+        for record_no, element in enumerate(elements or [], 1):
+            if not element.get("type"):
+                faults.append((record_no, None, "no_type"))
+            elif None in (brute_force.epoch(element.get(f"{end}Date")) for end in ("start", "end")):
+                faults.append((record_no, element["type"], "bad_date"))
+        expected += [(export["export_id"], export["subject_id"], *fault) for fault in faults]
+    assert_same_rows(ingest.set_aside_records(spark, data), expected)
+
+
+def test_the_daily_table_of_merged_exports(spark, small_data, folder):
+    merged = expected_merge(read_rows(small_data, "health_exports"))
+    samples = [dict(zip(MERGED_RECORDS.names, row)) for row in merged]
+    samples.sort(key=lambda row: (row["timestamp_start"], row["source"]))
+    expected = by_sql("build_daily_table", write_tables(folder, health_samples=numbered(samples)))
+    assert_same_rows(days.daily_table_from_merged_exports(spark, small_data), expected)
+
+
 def test_entities_neither_read_files_nor_explode(spark, tmp_path):
     (tmp_path / "other.xml").write_text(record('type="Leaked"'))
     external = f'<!DOCTYPE a [<!ENTITY x SYSTEM "file://{tmp_path}/other.xml">]>'

@@ -1,6 +1,7 @@
 """Fitted models against an independent solver and held-out nights."""
 
 from datetime import timedelta
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from nightledger.sources.location import MissingInput
 from nightledger.sources.model_store import load_bundles, publish_bundles
 from tests import brute_force
 from tests.brute_force import Logistic, feature_rows, majority_share, training_part
-from tests.builders import ARRIVAL, bundle, frame, learnable_history, night, write_tables
-from tests.compare import assert_same_rows, connect
+from tests.builders import ARRIVAL, bundle, frame, learnable_history, night, read_rows, write_tables
+from tests.compare import assert_same_rows
 
 TOLERANCE = 1e-7
 
@@ -151,16 +152,17 @@ def test_only_people_who_need_it_are_retrained(spark, odd_data, folder):
 
 
 def test_retraining_on_the_test_data(spark, small_data):
-    reasons = connect(small_data).execute(
-        """SELECT DISTINCT ON (subject_id) subject_id, bundle_id,
-                  CASE WHEN bundle_id IS NULL THEN 'missing' WHEN model IS NULL THEN 'unreadable'
-                       WHEN timezone('Europe/Prague', saved_at)::DATE < date THEN 'stale'
-                       ELSE 'fresh' END
-           FROM daily_history LEFT JOIN model_bundles USING (subject_id)
-           ORDER BY saved_at DESC, bundle_id DESC, date DESC"""
-    )
+    saved = read_rows(small_data, "model_bundles")
+    saved.sort(key=lambda row: (row["saved_at"], row["bundle_id"]))
+    current = {row["subject_id"]: row for row in saved}
+    history = pd.read_parquet(path_of(small_data, "daily_history"))
     trained, expected = brute_force.trained_models(small_data), []
-    for person, bundle_id, reason in reasons.fetchall():
+    for person, last_date in history.groupby("subject_id").date.max().items():
+        bundle_id, reason = None, "missing"
+        if own := current.get(person):
+            is_old = own["saved_at"].astimezone(ZoneInfo("Europe/Prague")).date() < last_date
+            bundle_id = own["bundle_id"]
+            reason = "unreadable" if own["model"] is None else "stale" if is_old else "fresh"
         outcome = "retrained" if trained[person][0] == "trained" else "untrainable"
         result = ("kept", *[None] * 5) if reason == "fresh" else (outcome, *trained[person][1:6])
         expected.append((person, bundle_id, reason, *result))

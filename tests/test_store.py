@@ -29,7 +29,7 @@ def committed(spark, folder: str) -> dict:
 
 
 def test_later_rows_replace_and_delete_earlier_ones(spark, folder, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
     expected = {}
     assert committed(spark, folder) == expected
     for change in ({1: "a", 2: "b"}, {1: "gone", 3: None}, {1: "c"}, {2: "gone"}, {3: "d"}):
@@ -38,7 +38,10 @@ def test_later_rows_replace_and_delete_earlier_ones(spark, folder, monkeypatch):
         store.commit()
         expected = {key: text for key, text in (expected | change).items() if text != "gone"}
         assert committed(spark, folder) == expected
-    assert len(store.unused_folders()) == 4
+    in_use = {Path(file).parent.name for file in store.read(PAIRS).inputFiles()}
+    unused = {Path(path).name for path in store.unused_folders()}
+    assert len(in_use) == 2
+    assert unused == {path.name for path in Path(folder, "pairs").iterdir()} - in_use
 
 
 def test_uncommitted_changes_are_invisible(spark, folder):

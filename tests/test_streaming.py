@@ -52,7 +52,7 @@ def run_with_a_crash(start, monkeypatch, after_commit: bool) -> None:
 def test_a_rollup_is_right_after_every_batch(
     spark, tiny_data, folder, monkeypatch, rollup, equivalent
 ):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "FAN_IN", 3)
     feed, output = path_of(folder, "health_samples"), f"{folder}/out"
     for i, rows in enumerate(shuffled_thirds(read_rows(tiny_data, "health_samples"))):
         deliver(folder, "health_samples", rows)
