@@ -9,7 +9,7 @@ from nightledger.operators.uploads import file_sets, incomplete_sets
 from nightledger.plans.ingest import read_merged
 from nightledger.schemas import DAILY, SAMPLE_FILES, SAMPLES
 from nightledger.sources.daily_table import read_daily, write_daily
-from nightledger.sources.delimited import detect_dialects, parse_lines, read_delimited
+from nightledger.sources.delimited import detect_dialects, parse_lines, read_delimited, read_headers
 from nightledger.sources.health_xml import valid_records
 from nightledger.sources.record_folders import read_records
 from nightledger.sources.tables import read_table, read_texts, write_report, write_table
@@ -53,11 +53,11 @@ def daily_table_from_merged(
     return write_daily(build_daily(read_merged(spark, store_path), rules), output, file_format)
 
 
-def _samples_of_newest_files(files: DataFrame, output: str) -> DataFrame:
+def _newest_files(files: DataFrame, output: str) -> DataFrame:
+    """The dialects of the files that count, after reporting the people who lack one."""
     sets = write_table(file_sets(detect_dialects(files)), output, "file_sets")
     write_report(incomplete_sets(sets), output, "incomplete_subjects")
-    chosen = files.join(sets.where("complete"), "file_id", "semi")
-    return parse_lines(detect_dialects(chosen)).withColumnRenamed("line_no", "sample_id")
+    return detect_dialects(files.join(sets.where("complete"), "file_id", "semi"))
 
 
 def daily_table_from_files(
@@ -73,7 +73,8 @@ def daily_table_from_files(
     ``reports/incomplete_subjects``. A sleep file without end times is measured by its durations,
     and in a step file without sources all steps count.
     """
-    samples = _samples_of_newest_files(read_texts(spark, files, SAMPLE_FILES), output)
+    lines = parse_lines(_newest_files(read_texts(spark, files, SAMPLE_FILES), output))
+    samples = lines.withColumnRenamed("line_no", "sample_id")
     return write_daily(build_daily(samples, rules), output, file_format)
 
 
@@ -86,7 +87,9 @@ def daily_table_from_folders(
     file_format: str = "csv",
 ) -> DataFrame:
     """Build the daily table from ``<subject_id>/<record_type>.csv`` files that lie in folders."""
-    samples = _samples_of_newest_files(read_delimited(spark, folder, subject_id), output)
+    headers = write_table(read_headers(spark, folder, subject_id), output, "headers")
+    lines = read_delimited(folder, _newest_files(headers, output))
+    samples = lines.withColumnRenamed("line_no", "sample_id")
     return write_daily(build_daily(samples, rules), output, file_format)
 
 

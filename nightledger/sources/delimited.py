@@ -1,19 +1,21 @@
 """Delimited sample files whose delimiter and headers differ from file to file.
 
 Spark's CSV source takes one dialect per scan. Here the dialect is data: it is detected per file
-and applied by built-in expressions, so any mix of files is read in one pass.
+and applied by built-in expressions, so a table with any mix of files is read in one pass.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import evaluate_once, named
 from nightledger.functions.numbers import coerce_numeric, strip
-from nightledger.schemas import SAMPLE_FILES
+from nightledger.schemas import STRING, struct
 from nightledger.sources.location import Location
-from nightledger.sources.upload_folders import upload_columns
+from nightledger.sources.upload_folders import upload_columns, upload_id
 
 # Delimiters in the order in which they are tried, and the headers that one must give.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t"}
@@ -21,6 +23,8 @@ MIN_COLUMNS = 3
 
 ROLES = ("start", "end", "duration", "value", "source")
 
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+
 # Only the first header that looks like an end is one; later ones may take another role.
 _HEADER_ROLES = """
     transform(headers, (header, i) -> CASE
@@ -123,44 +127,75 @@ def rejected_files(dialects: DataFrame) -> DataFrame:
     return rejected.select("file_id", "subject_id", "record_type", "status", "headers")
 
 
+def _canonical_samples(lines: DataFrame, quoted: bool) -> DataFrame:
+    """Pick and type the ``fields`` of lines by the ``roles`` of their file's headers."""
+    lines = lines.withColumns({role: _in_role("fields", role) for role in ROLES})
+    if quoted:
+        lines = lines.withColumns({role: _unquote(F.col(role)) for role in ROLES})
+    sample = {
+        "ts_start": coerce_numeric("start"),
+        "ts_end": coerce_numeric("end"),
+        "duration_sec": coerce_numeric("duration"),
+        "value": F.expr("nullif(value, '')"),
+        "source": F.expr("nullif(source, '')"),
+        "has_end": F.expr("array_position(roles, 'end') > 0"),
+    }
+    parsed = lines.withColumn("sample", evaluate_once(F.struct(*named(sample))))
+    return parsed.select("file_id", "subject_id", "record_type", "line_no", "sample.*")
+
+
 def parse_lines(dialects: DataFrame) -> DataFrame:
-    """One row per data line of every accepted file, under canonical column names.
+    """One row per data line of every accepted ``file_text``, under canonical column names.
 
     ``line_no`` rises in file order, and ``has_end`` tells whether the file has an end column.
     """
     text = F.regexp_replace("file_text", _PREAMBLE, "")
     all_lines = _in_own_dialect(lambda d: F.regexp_extract_all(text, F.lit(_line_pattern(d)), 0))
-    fields = _in_own_dialect(lambda d: _split_fields(F.col("line"), d))
     lines = (
         dialects.where("status = 'ok'")
         .select("*", F.posexplode(all_lines).alias("line_no", "line"))
         .where("line_no > 0")
-        .withColumn("fields", fields)
-        .withColumns({role: _in_role("fields", role) for role in ROLES})
-        .withColumns({role: _unquote(F.col(role)) for role in ROLES})
+        .withColumn("fields", _in_own_dialect(lambda d: _split_fields(F.col("line"), d)))
     )
-    sample = {
-        "ts_start": coerce_numeric("start"),
-        "ts_end": coerce_numeric("end"),
-        "duration_sec": coerce_numeric("duration"),
-        "value": F.expr("nullif(value, '')"),
-        "source": F.expr("nullif(source, '')"),
-        "has_end": F.expr("array_position(roles, 'end') > 0"),
-    }
-    parsed = lines.withColumn("sample", evaluate_once(F.struct(*named(sample))))
-    return parsed.select("file_id", "subject_id", "record_type", "line_no", "sample.*")
+    return _canonical_samples(lines, quoted=True)
 
 
-def read_delimited(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
-    """The files ``<record_type>.csv`` under ``path`` as a table of uploads.
+def read_headers(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
+    """The files ``<record_type>.csv`` under ``path`` as uploads whose text is just their header.
 
     See ``upload_columns`` for their owners.
     """
     Location(spark, path).require("sample files")
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    columns = {
+    file = {
         **upload_columns("file_id", subject_id),
         "record_type": F.regexp_replace("_metadata.file_name", r"\.csv\z", ""),
-        "file_text": "value",
     }
-    return texts.select(*named(columns)).select(*SAMPLE_FILES.names)
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    lines = spark.read.options(**_CSV_FILES).text(path).select(*named(file), "value", line_no)
+    unless_blank = F.when(F.col("value").rlike(r"[^ \t\x{FEFF}]"), F.col("line_no"))
+    return lines.groupBy(*file).agg(F.min_by("value", unless_blank).alias("file_text"))
+
+
+def read_delimited(path: str, dialects: DataFrame) -> DataFrame:
+    """``parse_lines`` for files under ``path``, given the dialects of their ``read_headers``.
+
+    Spark's CSV source streams the files, so they may have any size. It scans the folder once for
+    each delimiter that is in use.
+    """
+    accepted = dialects.where("status = 'ok'")
+    widths = dict(accepted.groupBy("delimiter").agg(F.max(F.array_size("roles"))).collect())
+
+    def lines_under(name: str, width: int) -> DataFrame:
+        reader = dialects.sparkSession.read.options(**_CSV_FILES, escape='"', multiLine=True)
+        columns = struct(**{f"field{position}": STRING for position in range(width)})
+        return reader.csv(path, columns, sep=DELIMITERS[name]).select(
+            upload_id().alias("file_id"),
+            F.lit(name).alias("delimiter"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.array(*columns.names).alias("fields"),
+        )
+
+    scans = starmap(lines_under, (widths or {"comma": MIN_COLUMNS}).items())
+    lines = reduce(DataFrame.union, scans).join(accepted, ["file_id", "delimiter"])
+    # A header has no number under its start, so it goes with the other lines that lack one.
+    return _canonical_samples(lines, quoted=False).where("ts_start IS NOT NULL")

@@ -14,6 +14,7 @@ from nightledger.functions.columns import evaluate_once, named
 from nightledger.functions.numbers import coerce_numeric
 from nightledger.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct
 from nightledger.sources.location import Location
+from nightledger.sources.tables import spread
 from nightledger.sources.upload_folders import upload_columns
 
 # The attributes of a Record that are read.
@@ -131,7 +132,7 @@ def read_health_xml(spark: SparkSession, path: str, subject_id: int | None = Non
         "record_no": F.monotonically_increasing_id(),
         **{name: f"_{name}" for name in ATTRIBUTES},
     }
-    return normalize_records(elements.select(*named(columns)))
+    return normalize_records(spread(elements.select(*named(columns)), elements))
 
 
 def normalize_records(elements: DataFrame) -> DataFrame:

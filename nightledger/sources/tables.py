@@ -43,7 +43,12 @@ def read_table_stream(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def _spread(texts: DataFrame, files: DataFrame) -> DataFrame:
+def spread(texts: DataFrame, files: DataFrame) -> DataFrame:
+    """Deal ``texts`` out to all cores if the scan ``files`` that they come from leaves some idle.
+
+    A few files can hold minutes of parsing. A scan with a file per core, or more splits than
+    cores, is left as it lies, so large inputs are never shuffled for this.
+    """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     if len(files.inputFiles()) >= cores or files.rdd.getNumPartitions() > cores:
         return texts
@@ -51,13 +56,9 @@ def _spread(texts: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table of texts to be parsed, dealt out to all cores if its files would leave some idle.
-
-    Text compresses so well that a few small files can hold minutes of parsing. A table with a
-    file per core, or more splits than cores, is read as it lies, so large ones are not shuffled.
-    """
+    """A table of texts that are to be parsed; see ``spread``."""
     texts = read_table(spark, path, schema)
-    return _spread(texts, texts)
+    return spread(texts, texts)
 
 
 def read_text_stream(
@@ -65,7 +66,7 @@ def read_text_stream(
 ) -> DataFrame:
     """``read_texts`` as a stream, decided by the files that are there at its start."""
     texts = read_table_stream(spark, path, schema, files_per_batch)
-    return _spread(texts, read_table(spark, path, schema))
+    return spread(texts, read_table(spark, path, schema))
 
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:

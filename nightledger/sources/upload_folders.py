@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def upload_id() -> Column:
+    """The id of the file that a row was read from."""
+    return F.xxhash64("_metadata.file_path")
+
+
 def upload_columns(id_name: str, subject_id: int | None) -> dict[str, Column]:
     """The id, owner and arrival time of the file that a row was read from.
 
@@ -18,7 +23,7 @@ def upload_columns(id_name: str, subject_id: int | None) -> dict[str, Column]:
     else:
         owner = F.lit(subject_id).cast("bigint")
     return {
-        id_name: F.xxhash64(path),
+        id_name: upload_id(),
         "subject_id": owner,
         "received_at": F.col("_metadata.file_modification_time"),
     }

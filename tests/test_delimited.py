@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from nightledger.config import ENERGY, HEART_RATE, SIGNAL_TYPES, SLEEP, STEPS
+from nightledger.operators.samples import localize_time
 from nightledger.plans import daily as daily_jobs
 from nightledger.plans.ingest import load_sample_files
 from nightledger.queries import days, ingest, sql
 from nightledger.queries.data_folder import path_of
+from nightledger.sources.delimited import detect_dialects, read_delimited, read_headers
 from tests import brute_force
 from tests.builders import ARRIVAL, at, day, numbered, read_rows, write_tables
 from tests.compare import assert_same_rows, connect
@@ -130,7 +132,19 @@ def test_people_without_all_four_files_are_reported(spark, folder):
     assert_same_rows(ingest.incomplete_file_sets(spark, folder), lacking)
 
 
-def test_files_in_folders(spark, tmp_path):
+def test_files_in_folders_give_the_same_lines(spark, small_data, tmp_path):
+    expected = []
+    for file in read_rows(small_data, "sample_files"):
+        path = Path(tmp_path, str(file["file_id"]), str(file["subject_id"]))
+        path.mkdir(parents=True)
+        (path / f"{file['record_type']}.csv").write_bytes((file["file_text"] or "").encode())
+        expected += [list(row.values())[1:] for row in brute_force.file_samples(file)]
+    dialects = detect_dialects(read_headers(spark, str(tmp_path)))
+    samples = localize_time(read_delimited(str(tmp_path), dialects))
+    assert_same_rows(samples.drop("file_id", "line_no", "has_end", "wall_sec"), expected)
+
+
+def test_the_daily_table_of_files_in_folders(spark, tmp_path):
     for record_type, text in FOUR_FILES.items():
         path = Path(tmp_path, "in", "42", f"{record_type}.csv")
         path.parent.mkdir(parents=True, exist_ok=True)
