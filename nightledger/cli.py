@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.config import Rules
-from nightledger.plans import daily, end_to_end, history, incremental, ingest, serving, training
+from nightledger.plans import (
+    daily,
+    end_to_end,
+    history,
+    incremental,
+    ingest,
+    profiling,
+    serving,
+    training,
+)
 from nightledger.queries.catalog import QUERIES
 from nightledger.session import get_session
 from nightledger.sources.location import MissingInput
@@ -38,13 +47,16 @@ JOBS: dict[str, Callable] = {
     "hand-over": daily.hand_over_daily,
     "refresh": history.refresh_daily_table,
     "upsert-history": history.upsert_daily_history,
+    "profile": profiling.profile_daily,
     "train": training.train_night_models,
     "retrain": training.retrain_stale_models,
     "train-pooled": training.train_pooled_classifier,
     "evaluate-regressor": training.evaluate_score_regressor,
     "exports-to-models": end_to_end.exports_to_night_models,
     "publish": serving.publish_models,
+    "model-info": serving.describe_models,
     "score": serving.score_requests,
+    "forecast": serving.forecast_tonight,
     "stream-exports": samples.ingest_exports,
     "stream-samples": samples.maintain_rollup,
     "stream-score": requests.score_request_stream,

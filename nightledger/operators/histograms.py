@@ -81,9 +81,9 @@ def overview_histograms(daily: DataFrame) -> DataFrame:
     return histogram(daily, OVERVIEW_MEASURES, OVERVIEW_BINS).drop("low", "high")
 
 
-def histogram_by_group(daily: DataFrame, column: str, by: str, bins: int = ERA_BINS) -> DataFrame:
-    """A histogram of ``column`` per person and value of ``by``, each over its own range."""
-    counts = histogram(daily, {column: column}, bins, keys=["subject_id", by])
+def score_histogram_by_era(daily: DataFrame, bins: int = ERA_BINS) -> DataFrame:
+    """A histogram of the score per person and era, each over its own range."""
+    counts = histogram(daily, {"score": "sleep_score"}, bins, keys=["subject_id", "data_era"])
     return counts.drop("measure", "low", "high")
 
 

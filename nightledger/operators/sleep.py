@@ -7,7 +7,7 @@ from nightledger.config import DEFAULT_RULES, SLEEP, Rules
 from nightledger.functions.clock import wall_date
 from nightledger.functions.columns import named
 from nightledger.functions.numbers import finite
-from nightledger.functions.stages import STAGES, classify_stage, stage_label
+from nightledger.functions.stages import STAGE_PATTERNS, STAGES, classify_stage, stage_label
 from nightledger.operators.intervals import in_start_order, merge_intervals, newly_covered
 from nightledger.operators.samples import localize_time
 from nightledger.operators.tallies import count_of, merge_tallies, tally_samples, total_of
@@ -63,25 +63,34 @@ def segment_counts() -> dict[str, Column]:
     return {"n_segments": count_of(*STAGES), "sleep_awakenings": count_of("awake").cast("int")}
 
 
-def covered_minutes() -> dict[str, Column]:
-    """Aggregates over ``mark_coverage``: a night's minutes, with overlaps counted once.
+def _as_minutes(seconds: dict[str, Column]) -> dict[str, Column]:
+    return {f"sleep_{name}_min": seconds[name] / 60 for name in ("total", "deep", "rem")}
+
 
-    Legacy segments, which carry no stage, count only on nights without a staged interval.
-    """
+def _covered_seconds() -> dict[str, Column]:
+    # Legacy segments, which carry no stage, count only where no staged interval exists.
     return {
-        "sleep_total_min": F.expr("coalesce(sum(staged_sec), sum(legacy_sec), 0) / 60"),
-        "sleep_deep_min": F.expr("coalesce(sum(deep_sec), 0) / 60"),
-        "sleep_rem_min": F.expr("coalesce(sum(rem_sec), 0) / 60"),
+        "total": F.expr("coalesce(sum(staged_sec), sum(legacy_sec), 0)"),
+        "core": F.expr("coalesce(sum(core_sec), sum(legacy_sec), 0)"),
+        **{s: F.expr(f"coalesce(sum({s}_sec), 0)") for s in ("deep", "rem", "awake", "inbed")},
     }
 
 
+def covered_minutes() -> dict[str, Column]:
+    """Aggregates over ``mark_coverage``: a night's minutes, with overlaps counted once."""
+    return _as_minutes(_covered_seconds())
+
+
+def _reported_seconds() -> dict[str, Column]:
+    seconds = {stage: F.coalesce(total_of(stage), F.lit(0.0)) for stage in STAGE_PATTERNS}
+    deep, rem, core, legacy = (seconds[stage] for stage in ("deep", "rem", "core", "legacy"))
+    total = F.when(deep + rem > 0, deep + rem + core).when(legacy != 0, legacy).otherwise(core)
+    return {**seconds, "total": total}
+
+
 def reported_minutes() -> dict[str, Column]:
     """Aggregates over a night's tallies: its minutes from reported durations, overlaps and all."""
-    deep, rem, core, legacy = (
-        F.coalesce(total_of(stage), F.lit(0.0)) for stage in ("deep", "rem", "core", "legacy")
-    )
-    total = F.when(deep + rem > 0, deep + rem + core).when(legacy != 0, legacy).otherwise(core)
-    return {"sleep_total_min": total / 60, "sleep_deep_min": deep / 60, "sleep_rem_min": rem / 60}
+    return _as_minutes(_reported_seconds())
 
 
 def nights_of_tallies(tallies: DataFrame) -> DataFrame:
@@ -101,20 +110,22 @@ def sleep_daily_by_duration(samples: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return nights.agg(*named(reported_minutes() | segment_counts())).drop("n_segments")
 
 
-def sleep_detail(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sleep_detail(
+    samples: DataFrame, rules: Rules = DEFAULT_RULES, by_duration: bool = False
+) -> DataFrame:
     """Each night's minutes asleep, in core sleep, awake, reported in bed, and in bed overall."""
-    blocks = mark_coverage(merge_tallies(tally_samples(samples, rules, [SLEEP])), _DETAIL_SETS)
-    seconds = blocks.groupBy(DAY).agg(
-        F.expr("coalesce(sum(staged_sec), sum(legacy_sec), 0) AS asleep"),
-        F.expr("coalesce(sum(core_sec), sum(legacy_sec), 0) AS core"),
-        *(F.expr(f"coalesce(sum({s}_sec), 0) AS {s}") for s in ("deep", "rem", "awake", "inbed")),
-    )
-    plausible_inbed = f"if(asleep > 0 AND inbed > {MAX_INBED_RATIO} * asleep, 0, inbed)"
+    tallies = tally_samples(samples, rules, [SLEEP])
+    if by_duration:
+        seconds = tallies.groupBy(DAY).agg(*named(_reported_seconds()))
+    else:
+        blocks = mark_coverage(merge_tallies(tallies), _DETAIL_SETS)
+        seconds = blocks.groupBy(DAY).agg(*named(_covered_seconds()))
+    plausible_inbed = f"if(total > 0 AND inbed > {MAX_INBED_RATIO} * total, 0, inbed)"
     return seconds.selectExpr(
         *DAY,
-        "asleep / 60 AS sleep_total_min",
-        "if(deep + rem > 0, greatest(0, asleep - deep - rem), core) / 60 AS core_min",
+        "total / 60 AS sleep_total_min",
+        "if(deep + rem > 0, greatest(0, total - deep - rem), core) / 60 AS core_min",
         "awake / 60 AS awake_min",
         "inbed / 60 AS inbed_min",
-        f"(asleep + awake + {plausible_inbed}) / 60 AS time_in_bed_min",
+        f"(total + awake + {plausible_inbed}) / 60 AS time_in_bed_min",
     )

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators import scoring
-from nightledger.operators.bundles import model_parameters
+from nightledger.operators.bundles import model_info, model_parameters
 from nightledger.operators.requests import check_requests
-from nightledger.schemas import BUNDLES, REQUESTS
+from nightledger.schemas import BUNDLES, REQUESTS, SAMPLES
 from nightledger.sources.model_store import load_bundles, publish_bundles
 from nightledger.sources.tables import read_table, read_texts, write_table
 
@@ -16,6 +17,12 @@ def publish_models(spark: SparkSession, bundles: str, models: str) -> DataFrame:
     return model_parameters(load_bundles(spark, models))
 
 
+def describe_models(spark: SparkSession, models: str) -> DataFrame:
+    """Tell for everyone in a model store whether their model loads, and its figures."""
+    current = load_bundles(spark, models)
+    return model_info(current, people=current)
+
+
 def score_requests(spark: SparkSession, requests: str, models: str, output: str) -> DataFrame:
     """Answer a table of JSON requests with each sender's saved model, into the table ``answers``.
 
@@ -24,3 +31,11 @@ def score_requests(spark: SparkSession, requests: str, models: str, output: str)
     checked = check_requests(read_texts(spark, requests, REQUESTS))
     answers = scoring.score_requests(checked, load_bundles(spark, models))
     return write_table(answers, output, "answers")
+
+
+def forecast_tonight(
+    spark: SparkSession, samples: str, models: str, output: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Predict tonight for everyone straight from their samples, into the table ``forecast``."""
+    readings, current = read_table(spark, samples, SAMPLES), load_bundles(spark, models)
+    return write_table(scoring.forecast_tonight(readings, current, rules), output, "forecast")

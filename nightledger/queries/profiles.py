@@ -18,7 +18,7 @@ def overview_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's score distribution before and since sleep stages."""
-    return histograms.histogram_by_group(_history(spark, data_dir), "sleep_score", "data_era")
+    return histograms.score_histogram_by_era(_history(spark, data_dir))
 
 
 def hr_imputation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which is slower than doing without fused stages.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every batch of a stream needs the same generated classes, and more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Keep sketches in a hash table instead of sorting their input beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The ids of answered requests outgrow the heap.

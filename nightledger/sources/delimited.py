@@ -15,6 +15,7 @@ from nightledger.functions.columns import evaluate_once, named
 from nightledger.functions.numbers import coerce_numeric, strip
 from nightledger.schemas import STRING, struct
 from nightledger.sources.location import Location
+from nightledger.sources.tables import spread
 from nightledger.sources.upload_folders import upload_columns, upload_id
 
 # Delimiters in the order in which they are tried, and the headers that one must give.
@@ -188,12 +189,13 @@ def read_delimited(path: str, dialects: DataFrame) -> DataFrame:
     def lines_under(name: str, width: int) -> DataFrame:
         reader = dialects.sparkSession.read.options(**_CSV_FILES, escape='"', multiLine=True)
         columns = struct(**{f"field{position}": STRING for position in range(width)})
-        return reader.csv(path, columns, sep=DELIMITERS[name]).select(
+        lines = reader.csv(path, columns, sep=DELIMITERS[name]).select(
             upload_id().alias("file_id"),
             F.lit(name).alias("delimiter"),
             F.monotonically_increasing_id().alias("line_no"),
             F.array(*columns.names).alias("fields"),
         )
+        return spread(lines)
 
     scans = starmap(lines_under, (widths or {"comma": MIN_COLUMNS}).items())
     lines = reduce(DataFrame.union, scans).join(accepted, ["file_id", "delimiter"])

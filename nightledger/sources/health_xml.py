@@ -132,7 +132,7 @@ def read_health_xml(spark: SparkSession, path: str, subject_id: int | None = Non
         "record_no": F.monotonically_increasing_id(),
         **{name: f"_{name}" for name in ATTRIBUTES},
     }
-    return normalize_records(spread(elements.select(*named(columns)), elements))
+    return normalize_records(spread(elements.select(*named(columns))))
 
 
 def normalize_records(elements: DataFrame) -> DataFrame:

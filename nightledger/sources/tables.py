@@ -43,12 +43,14 @@ def read_table_stream(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def spread(texts: DataFrame, files: DataFrame) -> DataFrame:
-    """Deal ``texts`` out to all cores if the scan ``files`` that they come from leaves some idle.
+def spread(texts: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Deal freshly read texts out to all cores if their files alone would leave some idle.
 
     A few files can hold minutes of parsing. A scan with a file per core, or more splits than
-    cores, is left as it lies, so large inputs are never shuffled for this.
+    cores, is left as it lies, so large inputs are never shuffled for this. For a stream, ``files``
+    is a batch view of its folder.
     """
+    files = texts if files is None else files
     cores = texts.sparkSession.sparkContext.defaultParallelism
     if len(files.inputFiles()) >= cores or files.rdd.getNumPartitions() > cores:
         return texts
@@ -57,8 +59,7 @@ def spread(texts: DataFrame, files: DataFrame) -> DataFrame:
 
 def read_texts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table of texts that are to be parsed; see ``spread``."""
-    texts = read_table(spark, path, schema)
-    return spread(texts, texts)
+    return spread(read_table(spark, path, schema))
 
 
 def read_text_stream(

@@ -78,6 +78,9 @@ def test_implausible_time_in_bed_is_left_out(segments):
         (0, 0, 0, 480, 480),
     )
     assert_same_rows(sleep_detail(segments), expected)
+    reported = sleep_detail(segments, by_duration=True).sort("date").take(3)
+    expected = by_night((430, 240, 20, 0, 450), (480, 0, 0, 0, 480), (420, 60, 0, 181, 601))
+    assert_same_rows(reported, expected)
 
 
 QUARTER_SECONDS = st.tuples(st.integers(0, 20_000), st.integers(-3, 9) | st.integers(0, 20_000))
