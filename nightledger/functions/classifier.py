@@ -1,6 +1,6 @@
 """A saved logistic model applied as plain arithmetic.
 
-The model is a struct column (``schemas.MODEL``), so every row can be scored by a different one.
+The fields of ``schemas.MODEL`` are columns here, so every row can be scored by a different model.
 """
 
 from itertools import starmap
@@ -12,19 +12,18 @@ from nightledger.functions.columns import as_column
 from nightledger.schemas import ACTIVITY_FEATURES, FEATURES
 
 
-def log_odds(model: str = "model") -> Column:
+def log_odds() -> Column:
     """The log-odds of a good night from the feature columns; unknown activity takes its median."""
 
     def term(position: int, feature: str) -> str:
         # Unlike a subscript, get has no error path, which keeps the code small enough for the JIT.
         median, mean, scale, coefficient = (
-            f"get({model}.{values}, {position})"
-            for values in ("medians", "means", "scales", "coefficients")
+            f"get({field}, {position})" for field in ("medians", "means", "scales", "coefficients")
         )
         value = f"coalesce({feature}, {median})" if feature in ACTIVITY_FEATURES else feature
         return f"{coefficient} * ({value} - {mean}) / {scale}"
 
-    return F.expr(" + ".join([f"{model}.intercept", *starmap(term, enumerate(FEATURES))]))
+    return F.expr(" + ".join(["intercept", *starmap(term, enumerate(FEATURES))]))
 
 
 def sigmoid(odds: Column | str) -> Column:

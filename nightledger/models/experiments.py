@@ -11,7 +11,7 @@ from nightledger.functions.classifier import log_odds
 from nightledger.functions.columns import fan_out
 from nightledger.models.boosting import fit_boosted_classifier
 from nightledger.models.personal import Trial, fit_personal, held_out_nights, split_features
-from nightledger.models.pooled import fit_pooled, model_column
+from nightledger.models.pooled import fit_pooled, with_pooled_model
 from nightledger.operators.features import night_features
 from nightledger.operators.metrics import classification_metrics, log_odds_metrics
 from nightledger.operators.splits import IS_TEST, IS_TRAINING
@@ -46,7 +46,7 @@ def cross_subject_transfer(daily: DataFrame, n_folds: int = N_FOLDS) -> DataFram
     with cached(split_features(daily).withColumn("fold", fold)) as rows:
         other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
         fits = fit_pooled(rows.where(IS_TRAINING), other_folds)
-        tested = rows.where(IS_TEST).withColumn("model", model_column(fits, F.col("fold")))
+        tested = with_pooled_model(rows.where(IS_TEST), fits, F.col("fold"))
         scored = tested.withColumn("log_odds", log_odds())
         foreign = log_odds_metrics(scored, ["subject_id", "fold"])
         own = log_odds_metrics(held_out_nights(fit_personal(rows, [Trial("own")])), ["subject_id"])
@@ -65,10 +65,8 @@ def walk_forward_validation(daily: DataFrame) -> DataFrame:
         years = [year for (year,) in rows.select("test_year").distinct().collect()]
         every_year = F.expr(f"CAST(array({', '.join(map(str, years))}) AS ARRAY<INT>)")
         fits = fit_pooled(rows, F.filter(every_year, lambda year: year > F.col("test_year")))
-        tested = rows.withColumn("model", model_column(fits, F.col("test_year")))
-        scored = tested.where("model IS NOT NULL").select(
-            "test_year", "model.n_train", "good_night", log_odds().alias("log_odds")
-        )
+        tested = with_pooled_model(rows, fits, F.col("test_year")).where("n_train IS NOT NULL")
+        scored = tested.withColumn("log_odds", log_odds())
         metrics = log_odds_metrics(scored, ["test_year", "n_train"])
         return checkpoint(
             metrics.select("test_year", "n_train", "n_test", "log_loss", "baseline", "accuracy")
@@ -87,8 +85,8 @@ def boosted_versus_logistic(daily: DataFrame) -> DataFrame:
             scored = trees.transform(rows).withColumn("boosted", vector_to_array("probability")[1])
         else:
             scored = rows.limit(0).withColumn("boosted", F.lit(None))
-        verdicts = {"logistic": log_odds("logistic") >= 0, "boosted": F.col("boosted") >= 0.5}
-        predictions = scored.withColumn("logistic", model_column(fits, F.lit(0))).select(
+        verdicts = {"logistic": log_odds() >= 0, "boosted": F.col("boosted") >= 0.5}
+        predictions = with_pooled_model(scored, fits, F.lit(0)).select(
             F.expr(f"if({IS_TEST}, 'test', 'train') AS split"),
             "good_night",
             fan_out({"model": F.lit(k), "prediction": v.cast("int")} for k, v in verdicts.items()),

@@ -98,7 +98,8 @@ def pooled_medians(rows: DataFrame) -> list[float]:
     return rows.select(F.array(*medians)).first()[0]
 
 
-def model_column(fits: dict[int, dict], key: Column) -> Column:
-    """The model with the row's ``key``, and its ``n_train``, looked up in a query constant."""
+def with_pooled_model(rows: DataFrame, fits: dict[int, dict], key: Column) -> DataFrame:
+    """Add the fields and ``n_train`` of the model with the row's ``key``; null if there is none."""
     by_key = F.from_json(F.lit(json.dumps(fits)), MapType(STRING, extend(MODEL, n_train=BIGINT)))
-    return F.try_element_at(by_key, key.cast("string"))
+    fitted = rows.withColumn("fit", F.try_element_at(by_key, key.cast("string")))
+    return fitted.select(*rows.columns, "fit.*")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import round_half_up
 from nightledger.operators.versions import newest
-from nightledger.schemas import BUNDLES
 
 
 def current_bundles(bundles: DataFrame) -> DataFrame:
@@ -15,16 +14,26 @@ def current_bundles(bundles: DataFrame) -> DataFrame:
     return newest(bundles, ["subject_id"], ["saved_at", "bundle_id"])
 
 
+def unpack_models(bundles: DataFrame) -> DataFrame:
+    """Bundles ready to be joined to rows: the model's fields as columns, null if it is unreadable.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Passing through a generator makes Spark forget that bundles may lie by person already.
+    """
+    metadata = [name for name in bundles.columns if name != "model"]
+    return bundles.select(F.inline(F.array(F.struct(*metadata, "model.*"))))
+
+
 def by_feature(rows: DataFrame, keep: Sequence[str], **lists: str) -> DataFrame:
-    """One row per feature of rows that hold a bundle, with the model's parameters for it.
+    """One row per feature of rows that hold an unpacked bundle, with its parameters for it.
 
     Each keyword names a column to make from a further list in feature order.
     """
     entries = {
-        "median": "model.medians",
-        "mean": "model.means",
-        "scale": "model.scales",
-        "coefficient": "model.coefficients",
+        "median": "medians",
+        "mean": "means",
+        "scale": "scales",
+        "coefficient": "coefficients",
         **lists,
     }
     return rows.selectExpr("*", "posexplode(features) AS (position, feature)").selectExpr(
@@ -38,7 +47,7 @@ def by_feature(rows: DataFrame, keep: Sequence[str], **lists: str) -> DataFrame:
 def model_parameters(bundles: DataFrame) -> DataFrame:
     """The readable bundles laid out with one row per feature."""
     metadata = ["bundle_id", "intercept", "threshold", "boundary", "accuracy", "n_train", "n_test"]
-    readable = bundles.where("model IS NOT NULL").select(*BUNDLES.names, "model.intercept")
+    readable = unpack_models(bundles.where("model IS NOT NULL"))
     parameters = "feature_no", "feature", "median", "mean", "scale", "coefficient"
     rows = by_feature(readable, ["subject_id", *metadata])
     return rows.select("subject_id", *parameters, *metadata)

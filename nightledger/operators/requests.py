@@ -86,17 +86,17 @@ def validate_requests(parsed: DataFrame) -> DataFrame:
     NaN is out of range for a heart rate. For steps and energy it means unknown, and passes.
     """
     unreadable = " OR ".join(f"{field} IS NULL" for field in FIELDS)
-    checks = []
+    checks = [f"WHEN {unreadable} THEN 'invalid_input'"]
     for field, (low, high) in (dict.fromkeys(HR_FIELDS, HR_RANGE) | ACTIVITY_RANGES).items():
         value = f"nanvl({field}, {low})" if field in ACTIVITY_RANGES else field
         checks.append(f"WHEN {value} < {low} OR {value} > {high} THEN '{field}'")
-    error_field = F.expr(f"CASE WHEN {unreadable} THEN NULL {' '.join(checks)} END")
-    status = F.expr(
-        f"""CASE WHEN {unreadable} THEN 'invalid_input'
-                 WHEN error_field IS NOT NULL THEN 'out_of_range'
-                 ELSE 'ok' END"""
+    verdict = F.expr(f"CASE {' '.join(checks)} ELSE 'ok' END")
+    is_status = "verdict IN ('ok', 'invalid_input')"
+    return parsed.withColumn("verdict", evaluate_once(verdict)).selectExpr(
+        *parsed.columns,
+        f"if({is_status}, verdict, 'out_of_range') AS status",
+        f"if({is_status}, NULL, verdict) AS error_field",
     )
-    return parsed.withColumn("error_field", error_field).withColumn("status", status)
 
 
 def request_features(parsed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.functions.classifier import decide, log_odds, sigmoid
 from nightledger.functions.columns import named
 from nightledger.functions.numbers import round_half_up
-from nightledger.operators.bundles import by_feature
+from nightledger.operators.bundles import by_feature, unpack_models
 from nightledger.operators.daily import assemble_daily, clean_days, measure_days, tally_signals
 from nightledger.operators.features import night_features
 from nightledger.operators.requests import HR_FIELDS, IS_OK, request_features, validate_requests
@@ -34,7 +34,7 @@ def predict(rows: DataFrame) -> DataFrame:
 
 def with_models(rows: DataFrame, current: DataFrame) -> DataFrame:
     """The rows of people who have a readable model, each with that bundle."""
-    return rows.join(current.where("model IS NOT NULL"), "subject_id")
+    return rows.join(unpack_models(current.where("model IS NOT NULL")), "subject_id")
 
 
 def answer(checked: DataFrame, current: DataFrame, labels: tuple[str, str] = LABELS) -> DataFrame:
@@ -43,7 +43,7 @@ def answer(checked: DataFrame, current: DataFrame, labels: tuple[str, str] = LAB
     A sender without a readable model gets ``no_model``, whatever the request. Probability and
     threshold are shown as rounded percentages, but the prediction compares them unrounded.
     """
-    bundles = current.select("subject_id", "model", "threshold", "boundary")
+    bundles = unpack_models(current.select("subject_id", "model", "threshold", "boundary"))
     scored = predict(request_features(checked.join(bundles, "subject_id", "left")))
     bad, good = labels
     results = {
@@ -53,11 +53,11 @@ def answer(checked: DataFrame, current: DataFrame, labels: tuple[str, str] = LAB
         "threshold": round_half_up(F.col("threshold") * 100, 1),
         "boundary": F.col("boundary"),
     }
-    served = F.expr(f"model IS NOT NULL AND {IS_OK}")
+    served = F.expr(f"intercept IS NOT NULL AND {IS_OK}")
     return scored.withColumns(
         {
-            "status": F.expr("if(model IS NULL, 'no_model', status)"),
-            "error_field": F.expr("if(model IS NULL, NULL, error_field)"),
+            "status": F.expr("if(intercept IS NULL, 'no_model', status)"),
+            "error_field": F.expr("if(intercept IS NULL, NULL, error_field)"),
             **{name: F.when(served, value) for name, value in results.items()},
         }
     )

@@ -8,6 +8,9 @@ from pyspark.sql.types import DoubleType
 
 from nightledger.functions.clock import HOUR_SECONDS
 
+SLOT_SECONDS = HOUR_SECONDS
+SLOT_SALTS = 256
+
 
 def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in ``recency``.
@@ -21,43 +24,54 @@ def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> Data
 def version_as_of(
     events: DataFrame,
     versions: DataFrame,
+    *,
     key: str,
+    event_id: str,
     happened_at: str,
-    valid_from: str,
     version_id: str,
-    slot_seconds: int = HOUR_SECONDS,
+    valid_from: str,
+    raw_events: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each event the ``version_id`` of its key that was in force then, or null.
 
     That is the version with the latest ``valid_from`` not after the event, then the highest id.
-    Events and versions are never paired up. They are sorted into one timeline, which is cut into
-    time slots so that a busy key spreads over many tasks; each slot is told the version with
-    which it opens.
+    Events and versions are never paired up, but sorted into one timeline. So that a busy key
+    spreads over many tasks, the timeline is cut into time slots and a slot's events are salted.
+    Each part is told the version with which its slot opens, and the changes within it.
+
+    Finding the parts takes another pass over the events. If those are costly to compute, name the
+    ``raw_events`` that they were selected from.
     """
 
     def on_timeline(rows: DataFrame, time: str, is_event: bool) -> DataFrame:
-        slot = F.floor(F.unix_seconds(time) / slot_seconds)
+        slot = F.floor(F.unix_seconds(time) / SLOT_SECONDS)
         return rows.withColumns({"slot": slot, "at": F.col(time), "is_event": F.lit(is_event)})
 
-    events = on_timeline(events, happened_at, True)
+    def salted(rows: DataFrame) -> DataFrame:
+        salt = F.pmod(F.xxhash64(event_id), SLOT_SALTS)
+        return on_timeline(rows, happened_at, True).withColumn("salt", salt)
+
     changes = on_timeline(versions.select(key, valid_from, version_id), valid_from, False)
-    changes = changes.drop(valid_from)
+    parts = salted(events if raw_events is None else raw_events)
+    slots = parts.groupBy(key, "slot").agg(F.collect_set("salt").alias("salts"))
     latest_so_far = F.last(version_id, ignorenulls=True)
 
-    closing = newest(changes, [key, "slot"], ["at", version_id]).select(key, "slot", version_id)
-    slots = events.select(key, "slot").distinct().unionByName(closing, allowMissingColumns=True)
     # A slot's own row has no version and so sorts ahead of the version that closes the slot.
+    closing = newest(changes, [key, "slot"], ["at", version_id]).select(key, "slot", version_id)
     through_slots = Window.partitionBy(key).orderBy("slot", version_id)
     opening = (
-        slots.withColumn("opening", latest_so_far.over(through_slots))
+        slots.unionByName(closing, allowMissingColumns=True)
+        .withColumn("opening", latest_so_far.over(through_slots))
         .where(f"{version_id} IS NULL AND opening IS NOT NULL")
-        .selectExpr(key, "slot", f"opening AS {version_id}")
+        .selectExpr(key, "slot", "salts", f"opening AS {version_id}")
     )
+    marks = changes.join(slots, [key, "slot"]).unionByName(opening, allowMissingColumns=True)
+    marks = marks.withColumn("salt", F.explode("salts")).drop("salts", valid_from)
 
-    timeline = events.unionByName(changes, True).unionByName(opening, True)
-    within_slot = Window.partitionBy(key, "slot").orderBy("at", "is_event", version_id)
-    in_force = timeline.withColumn(version_id, latest_so_far.over(within_slot))
-    return in_force.where("is_event").drop("slot", "at", "is_event")
+    within_part = Window.partitionBy(key, "slot", "salt").orderBy("at", "is_event", version_id)
+    timeline = salted(events).unionByName(marks, allowMissingColumns=True)
+    in_force = timeline.withColumn(version_id, latest_so_far.over(within_part))
+    return in_force.where("is_event").drop("slot", "salt", "at", "is_event")
 
 
 def changed_rows(

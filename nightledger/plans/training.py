@@ -9,11 +9,11 @@ from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.functions.classifier import log_odds, sigmoid
 from nightledger.functions.clock import local_date
 from nightledger.models import boosting, personal
-from nightledger.models.pooled import fit_pooled, model_column, pooled_medians
+from nightledger.models.pooled import fit_pooled, pooled_medians, with_pooled_model
 from nightledger.operators import metrics
 from nightledger.operators.scoring import predict
 from nightledger.operators.splits import IS_SUB, IS_TEST, IS_TRAINING, IS_VALIDATION
-from nightledger.schemas import DAY
+from nightledger.schemas import DAY, MODEL
 from nightledger.session import cached
 from nightledger.sources.daily_table import read_daily
 from nightledger.sources.model_store import load_bundles, save_bundles
@@ -85,47 +85,45 @@ def retrain_stale_models(
     return results.select("subject_id", "old_bundle_id", "reason", "outcome", *_MODEL_FIGURES)
 
 
+def _tuned_threshold(rows: DataFrame, fits: dict[int, dict]) -> float:
+    validation = with_pooled_model(rows.where(IS_VALIDATION), fits, F.lit(_TUNING_FIT))
+    scored = validation.withColumn("probability", sigmoid(log_odds()))
+    return metrics.tune_threshold(scored, []).first().threshold
+
+
 def train_pooled_classifier(spark: SparkSession, daily: str, output: str) -> DataFrame:
     """Train, tune and save one good-night classifier for the whole population.
 
-    Labels and splits stay personal. The store ``models`` gets the shared model once per person,
-    with that person's boundary, so the scoring jobs can serve it as it is. Accuracies go to
-    ``reports/metrics``. Returns the scored test nights; none unless the sub rows have both labels.
+    Labels and splits stay personal. The store ``pooled_models`` gets the shared model once per
+    person, with that person's boundary, so the scoring jobs can serve it as it is. Accuracies go
+    to ``reports/pooled_metrics``. Returns the scored test nights; none unless the sub rows have
+    both labels.
     """
-    with cached(personal.split_features(read_daily(spark, daily))) as rows:
+    with cached(personal.split_features(read_daily(spark, daily))) as all_rows:
+        training = all_rows.where(IS_TRAINING)
         learners = F.expr(f"if({IS_SUB}, array({_TUNING_FIT}, {_FINAL_FIT}), array({_FINAL_FIT}))")
-        fits = fit_pooled(rows.where(IS_TRAINING), learners)
-        usable = rows if _TUNING_FIT in fits else rows.limit(0)
+        fits = fit_pooled(training, learners)
         if _TUNING_FIT in fits:
-            fits[_FINAL_FIT]["medians"] = pooled_medians(rows.where(IS_TRAINING))
+            fits[_FINAL_FIT]["medians"] = pooled_medians(training)
+        rows = all_rows if _TUNING_FIT in fits else all_rows.limit(0)
+        threshold = F.lit(_tuned_threshold(rows, fits))
 
-        validation = (
-            usable.where(IS_VALIDATION)
-            .withColumn("model", model_column(fits, F.lit(_TUNING_FIT)))
-            .withColumn("probability", sigmoid(log_odds()))
-        )
-        threshold = metrics.tune_threshold(validation, []).first().threshold
-        final = {"model": model_column(fits, F.lit(_FINAL_FIT)), "threshold": F.lit(threshold)}
-        tested = predict(usable.where(IS_TEST).withColumns(final))
-        predictions = write_table(
-            tested.select(*DAY, "good_night", "probability", "threshold", "prediction"),
-            output,
-            "predictions",
-        )
+        def with_final_model(part: DataFrame) -> DataFrame:
+            fitted = with_pooled_model(part, fits, F.lit(_FINAL_FIT))
+            return fitted.withColumn("threshold", threshold)
 
+        tested = predict(with_final_model(rows.where(IS_TEST)))
+        results = tested.select(*DAY, "good_night", "probability", "threshold", "prediction")
+        predictions = write_table(results, output, "pooled_predictions")
         quality = metrics.classification_metrics(predictions, [])
-        write_report(quality, output, "metrics")
+        write_report(quality, output, "pooled_metrics")
+
         accuracy, n_test = quality.select("accuracy", "n_test").first()
         if n_test:
-            figures = {
-                "accuracy": F.lit(accuracy),
-                "n_train": F.col("model.n_train"),
-                "n_test": F.lit(n_test).cast("bigint"),
-                "model": F.col("model").dropFields("n_train"),
-            }
-            people = rows.select("subject_id", "boundary").distinct()
-            shared = people.withColumns(final).withColumns(figures)
-            save_bundles(personal.to_bundles(shared, _now()), models_path(output))
+            people = with_final_model(rows.select("subject_id", "boundary").distinct())
+            figures = {"accuracy": F.lit(accuracy), "n_test": F.lit(n_test).cast("bigint")}
+            shared = people.withColumns({"model": F.struct(*MODEL.names), **figures})
+            save_bundles(personal.to_bundles(shared, _now()), f"{output}/pooled_models")
     return predictions
 
 
@@ -133,8 +131,8 @@ def evaluate_score_regressor(spark: SparkSession, daily: str, output: str) -> Da
     """Check how well boosted trees recover the score from the other daily columns.
 
     The columns largely determine the score, so this is a sanity check and not a forecast. Sizes
-    and errors go to ``reports/metrics`` and ``reports/mae_by_hr_at_median``. Returns the test
-    nights with their predictions.
+    and errors go to ``reports/score_metrics`` and ``reports/mae_by_hr_at_median``. Returns the
+    test nights with their predictions.
     """
     with cached(boosting.score_rows(read_daily(spark, daily))) as rows:
         training, test = rows.where(f"NOT {IS_TEST}"), rows.where(IS_TEST)
@@ -145,10 +143,10 @@ def evaluate_score_regressor(spark: SparkSession, daily: str, output: str) -> Da
         predictions = write_table(
             scored.select(*DAY, "sleep_score", "hr_at_median", "predicted_score"),
             output,
-            "predictions",
+            "score_predictions",
         )
         tested = predictions.withColumn("split", F.lit("test"))
         nights = tested.unionByName(training.select("split"), allowMissingColumns=True)
-        write_report(metrics.regression_metrics(nights, []), output, "metrics")
+        write_report(metrics.regression_metrics(nights, []), output, "score_metrics")
     write_report(metrics.mae_by(tested, ["hr_at_median"]), output, "mae_by_hr_at_median")
     return predictions

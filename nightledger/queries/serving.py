@@ -71,5 +71,5 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logged requests get another answer from today's model than from that of their day."""
-    every_bundle = load(spark, data_dir, "model_bundles")
-    return monitoring.model_change_impact(_checked(spark, data_dir), every_bundle)
+    deliveries = load_texts(spark, data_dir, "prediction_requests")
+    return monitoring.model_change_impact(deliveries, load(spark, data_dir, "model_bundles"))

@@ -4,6 +4,10 @@ A request may be delivered again at any time, so the ids seen are kept without a
 Spark's state store. The models are a snapshot taken when the stream starts.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,8 +46,16 @@ def _model_snapshot(spark: SparkSession, models: str) -> DataFrame:
     return write_table(load_bundles(spark, models), scratch_folder(spark), "models")
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["request_id"]
+        yield batch.take(pc.index_in(ids.unique(), ids))
+
+
 def _new_requests(deliveries: DataFrame) -> DataFrame:
-    return validate_requests(parse_requests(deliveries)).dropDuplicates(["request_id"])
+    # Streaming deduplication has no map-side step, and would send a whole retry storm to one task.
+    thinned = deliveries.mapInArrow(_without_nearby_copies, REQUESTS)
+    return validate_requests(parse_requests(thinned)).dropDuplicates(["request_id"])
 
 
 def score_request_stream(

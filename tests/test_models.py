@@ -180,13 +180,13 @@ def test_the_pooled_classifier_and_its_saved_bundles(spark, data, folder):
     predictions = training.train_pooled_classifier(spark, path_of(data, "daily_history"), folder)
     assert_same_rows(predictions, expected, TOLERANCE)
 
-    bundles = load_bundles(spark, training.models_path(folder))
+    bundles = load_bundles(spark, f"{folder}/pooled_models")
     replayed = backtest(load(spark, data, "daily_history"), bundles).where("split = 'test'")
     assert_same_rows(replayed.drop("bundle_id", "split"), predictions.drop("threshold"))
     people = test[["subject_id", "boundary"]].drop_duplicates()
     boundaries = pa.Table.from_pandas(people, preserve_index=False)
     assert_same_rows(bundles.select("subject_id", "boundary"), boundaries)
-    report = spark.read.json(f"{folder}/reports/metrics").first()
+    report = spark.read.json(f"{folder}/reports/pooled_metrics").first()
     accuracies = final.accuracy(test, threshold), final.balanced_accuracy(test, threshold)
     assert (report.accuracy, report.balanced_accuracy, report.baseline) == pytest.approx(
         (*accuracies, majority_share(test))
@@ -262,7 +262,7 @@ def test_the_population_regressor_recovers_the_score(spark, small_data, folder):
     guess = filled.sleep_score[~is_test].mean()
     assert rmse < 0.6 * np.sqrt(((scored.sleep_score - guess) ** 2).mean())
 
-    report = spark.read.json(f"{folder}/reports/metrics").first()
+    report = spark.read.json(f"{folder}/reports/score_metrics").first()
     assert (report.n_train, report.n_test) == ((~is_test).sum(), is_test.sum())
     assert report.rmse == pytest.approx(rmse)
     by_flag = spark.read.json(f"{folder}/reports/mae_by_hr_at_median").select("hr_at_median", "n")

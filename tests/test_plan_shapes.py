@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 
 import pytest
@@ -9,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.config import HEART_RATE, SLEEP
+from nightledger.operators.bundles import current_bundles
 from nightledger.operators.daily import build_daily, tally_signals
+from nightledger.operators.monitoring import model_change_impact
 from nightledger.operators.requests import check_requests
-from nightledger.operators.scoring import score_requests
+from nightledger.operators.scoring import explain_predictions, score_requests
 from nightledger.queries import evaluation, profiles, serving, signals
 from nightledger.queries.catalog import QUERIES
 from nightledger.queries.data_folder import load
 from nightledger.schemas import BUNDLES, REQUESTS
 from nightledger.sources.tables import read_table_stream
 from nightledger.streaming.runner import CATCH_UP, feed_store
-from tests.builders import at, body, bundle, deliver, frame, request
+from tests.builders import ARRIVAL, at, body, bundle, deliver, frame, request
 
 ANALYTICAL = [
     name
@@ -103,22 +106,34 @@ def test_a_million_samples_of_one_night_collapse_before_any_sort(spark):
     assert tally_signals(samples).count() < 300
 
 
-def test_a_dominant_sender_is_split_over_tasks(spark):
-    deliveries = spark.range(0, 30_000, numPartitions=8).select(
+@pytest.mark.parametrize(
+    ("job", "n_joins"),
+    [
+        (lambda sent, saved: score_requests(check_requests(sent), current_bundles(saved)), 1),
+        (lambda sent, saved: explain_predictions(check_requests(sent), current_bundles(saved)), 1),
+        (model_change_impact, 2),
+    ],
+)
+def test_a_dominant_sender_is_split_over_tasks(spark, job, n_joins):
+    deliveries = spark.range(0, 9000, numPartitions=8).select(
         F.col("id").alias("request_id"),
         F.expr("if(id % 3 = 0, 1, id) AS subject_id"),
+        F.lit(ARRIVAL).alias("sent_at"),
         F.lit(body()).alias("body"),
     )
+    saved = frame(spark, (bundle(i, subject_id=i) for i in range(9000)), BUNDLES)
     as_on_a_large_table = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, as_on_a_large_table):
-        answers = score_requests(check_requests(deliveries), frame(spark, [bundle(1)], BUNDLES))
-        assert sum(row.status == "ok" for row in answers.collect()) == 10_001
-        assert "skew=true" in plan_of(answers)
+        result = job(deliveries, saved).withColumn("task", F.spark_partition_id())
+        rows_per_task = Counter(row.task for row in result.collect())
+        assert max(rows_per_task.values()) < rows_per_task.total() / 10
+        assert plan_of(result).count("Join(skew=true)") >= n_joins
 
 
 def test_batches_of_a_stateful_stream_run_adaptively(spark, folder):
