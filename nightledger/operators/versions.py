@@ -52,8 +52,8 @@ def version_as_of(
         return on_timeline(rows, happened_at, True).withColumn("salt", salt)
 
     changes = on_timeline(versions.select(key, valid_from, version_id), valid_from, False)
-    parts = salted(events if raw_events is None else raw_events)
-    slots = parts.groupBy(key, "slot").agg(F.collect_set("salt").alias("salts"))
+    occupied = salted(events if raw_events is None else raw_events)
+    slots = occupied.groupBy(key, "slot").agg(F.collect_set("salt").alias("salts"))
     latest_so_far = F.last(version_id, ignorenulls=True)
 
     # A slot's own row has no version and so sorts ahead of the version that closes the slot.
@@ -68,8 +68,10 @@ def version_as_of(
     marks = changes.join(slots, [key, "slot"]).unionByName(opening, allowMissingColumns=True)
     marks = marks.withColumn("salt", F.explode("salts")).drop("salts", valid_from)
 
-    within_part = Window.partitionBy(key, "slot", "salt").orderBy("at", "is_event", version_id)
-    timeline = salted(events).unionByName(marks, allowMissingColumns=True)
+    part = [key, "slot", "salt"]
+    within_part = Window.partitionBy(part).orderBy("at", "is_event", version_id)
+    # Left to itself, Spark would skip this shuffle where both inputs happen to lie by key.
+    timeline = salted(events).unionByName(marks, allowMissingColumns=True).repartition(*part)
     in_force = timeline.withColumn(version_id, latest_so_far.over(within_part))
     return in_force.where("is_event").drop("slot", "salt", "at", "is_event")
 

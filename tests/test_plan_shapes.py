@@ -115,11 +115,13 @@ def test_a_million_samples_of_one_night_collapse_before_any_sort(spark):
     ],
 )
 def test_a_dominant_sender_is_split_over_tasks(spark, job, n_joins):
+    # Skew is measured in compressed bytes, so the requests have to differ as real ones do.
+    rates = (F.expr(f"60 + 10 * sin(id * {night}) AS hr{night}") for night in range(1, 8))
     deliveries = spark.range(0, 9000, numPartitions=8).select(
         F.col("id").alias("request_id"),
         F.expr("if(id % 3 = 0, 1, id) AS subject_id"),
         F.lit(ARRIVAL).alias("sent_at"),
-        F.lit(body()).alias("body"),
+        F.to_json(F.struct(*rates, F.lit(0).alias("dow"))).alias("body"),
     )
     saved = frame(spark, (bundle(i, subject_id=i) for i in range(9000)), BUNDLES)
     as_on_a_large_table = {
