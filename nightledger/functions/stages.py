@@ -23,10 +23,11 @@ def stage_label(value: Column | str) -> Column:
     return F.lower(strip(value))
 
 
-def classify_stage(label: str) -> Column:
-    """The stage denoted by the column ``label``, which holds a ``stage_label``."""
-    branches = " ".join(
-        f"WHEN {' OR '.join(f'{label} LIKE {pattern!r}' for pattern in patterns)} THEN {stage!r}"
-        for stage, patterns in STAGE_PATTERNS.items()
-    )
-    return F.expr(f"CASE {branches} ELSE {UNKNOWN_STAGE!r} END")
+def classify_stage(label: str, numbered: bool = False) -> Column:
+    """The stage of a column of ``stage_label``s: its name, or its position in ``STAGES``."""
+    outcome = STAGES.index if numbered else repr
+    branches = []
+    for stage, patterns in STAGE_PATTERNS.items():
+        matches = " OR ".join(f"{label} LIKE {pattern!r}" for pattern in patterns)
+        branches.append(f"WHEN {matches} THEN {outcome(stage)}")
+    return F.expr(f"CASE {' '.join(branches)} ELSE {outcome(UNKNOWN_STAGE)} END")

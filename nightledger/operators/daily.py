@@ -21,7 +21,7 @@ from nightledger.operators.sleep import (
     reported_minutes,
     segment_counts,
 )
-from nightledger.operators.tallies import merge_tallies, tally_samples
+from nightledger.operators.tallies import is_kind, merge_tallies, tally_samples
 from nightledger.schemas import DAILY, DAY
 
 KEPT = "status = 'kept'"
@@ -43,7 +43,7 @@ def _sleep_minutes(tallies: DataFrame) -> dict[str, Column]:
     covered = covered_minutes()
     if "has_end" not in tallies.columns:
         return covered
-    timed = F.bool_or(F.col("has_end") & F.col("kind").isin(*STAGES))
+    timed = F.expr(f"bool_or(has_end AND {is_kind(*STAGES)})")
     reported = reported_minutes()
     return {name: F.when(timed, covered[name]).otherwise(reported[name]) for name in covered}
 

@@ -11,6 +11,7 @@ from nightledger.operators.tallies import (
     HR_EARLY,
     HR_LATE,
     count_of,
+    is_kind,
     mean_of,
     tally_samples,
 )
@@ -21,7 +22,7 @@ def apply_night_key(tallies: DataFrame, rules: Rules) -> DataFrame:
     """Credit after-midnight readings to the evening before, if the rules say so."""
     if rules.night_key == "calendar":
         return tallies
-    return tallies.withColumn("date", F.expr(f"if(kind = '{HR_EARLY}', date_sub(date, 1), date)"))
+    return tallies.withColumn("date", F.expr(f"if({is_kind(HR_EARLY)}, date_sub(date, 1), date)"))
 
 
 def heart_rate_measures(rules: Rules) -> dict[str, Column]:

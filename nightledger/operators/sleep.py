@@ -10,7 +10,7 @@ from nightledger.functions.numbers import finite
 from nightledger.functions.stages import STAGE_PATTERNS, STAGES, classify_stage, stage_label
 from nightledger.operators.intervals import in_start_order, merge_intervals, newly_covered
 from nightledger.operators.samples import localize_time
-from nightledger.operators.tallies import count_of, merge_tallies, tally_samples, total_of
+from nightledger.operators.tallies import count_of, is_kind, merge_tallies, tally_samples, total_of
 from nightledger.schemas import DAY
 
 # The sets of stages whose union is measured.
@@ -49,10 +49,10 @@ def mark_coverage(
     tallies: DataFrame, stage_sets: dict[str, tuple[str, ...]] = _NIGHT_SETS
 ) -> DataFrame:
     """Add to merged tallies the seconds that each adds to its night, per set of stages."""
-    in_order, kind = in_start_order(DAY), F.col("kind")
+    in_order = in_start_order(DAY)
     return tallies.withColumns(
         {
-            f"{name}_sec": newly_covered(kind.isin(*stages), in_order)
+            f"{name}_sec": newly_covered(F.expr(is_kind(*stages)), in_order)
             for name, stages in stage_sets.items()
         }
     )

@@ -7,7 +7,7 @@ person who owns a third of them. And incremental jobs keep tallies as their stat
 sample never sends them back to the raw history.
 
 Columns:
-    kind: A sleep stage, a part of the day for heart rate, ``steps`` or ``energy``.
+    kind: The position in ``KINDS`` of a sleep stage, steps, energy, or a heart rate's time of day.
     anchor, ts_start, ts_end: For sleep, a block of segments that share the instant ``anchor``.
     watch, first_id: For steps, the source if it is a preferred one, and its lowest sample id
         (or, for samples without ids, its earliest start).
@@ -20,23 +20,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.config import DEFAULT_RULES, ENERGY, HEART_RATE, SIGNAL_TYPES, SLEEP, STEPS, Rules
+from nightledger.config import DEFAULT_RULES, HEART_RATE, SIGNAL_TYPES, SLEEP, STEPS, Rules
 from nightledger.functions.clock import wall_date
 from nightledger.functions.columns import named
 from nightledger.functions.numbers import MILLION, coerce_numeric, finite, split_millionths
-from nightledger.functions.stages import classify_stage, stage_label
+from nightledger.functions.stages import STAGES, classify_stage, stage_label
 from nightledger.operators.intervals import anchor
 from nightledger.operators.samples import localize_time
-from nightledger.schemas import BIGINT, DATE, DOUBLE, STRING, struct
+from nightledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, struct
 
 STEP_KIND = "steps"
 ENERGY_KIND = "energy"
 HR_EARLY, HR_DAY, HR_LATE = "hr_early", "hr_day", "hr_late"
+# Stored tallies hold these positions, so new kinds go at the end.
+KINDS = (*STAGES, STEP_KIND, ENERGY_KIND, HR_EARLY, HR_DAY, HR_LATE)
 
 TALLIES = struct(
     subject_id=BIGINT,
     date=DATE,
-    kind=STRING,
+    kind=INT,
     anchor=DOUBLE,
     watch=STRING,
     n=BIGINT,
@@ -67,51 +69,51 @@ def tally_samples(
     A sample with an unusable value gives an empty tally instead of being filtered out, because
     the filter would parse every value a second time.
     """
-
-    def has_type(record_type: str) -> Column:
-        # A constant for types that were not asked for lets Spark skip the columns they need.
-        return F.col("record_type") == record_type if record_type in record_types else F.lit(False)
-
-    is_sleep, is_heart_rate, is_steps, is_energy = map(has_type, (SLEEP, HEART_RATE, STEPS, ENERGY))
-    source = F.col("source")
-    order = "sample_id" if "sample_id" in samples.columns else "ts_start"
-    is_preferred = F.lower(source).contains(rules.preferred_source.lower())
-    parsed = localize_time(samples.where(F.col("record_type").isin(*record_types)), rules)
-    parsed = parsed.withColumns(
-        {
-            "label": F.when(is_sleep, stage_label("value")),
-            "amount": F.when(is_sleep, finite("duration_sec")).otherwise(coerce_numeric("value")),
-            "watch": F.when(is_steps & is_preferred, source),
-            # A segment that ends before it starts still exists, but covers no time.
-            "ts_end": F.when(is_sleep, F.expr("if(ts_end < ts_start, ts_start, ts_end)")),
-        }
-    )
-
-    amount, hour = F.col("amount"), F.col("hour")
-    usable = F.when(is_heart_rate, amount <= rules.max_bpm).otherwise(is_sleep | amount.isNotNull())
-    millionths, residue = split_millionths(F.when(usable, amount))
-    kind = (
-        F.when(is_sleep, classify_stage("label"))
-        .when(is_steps, STEP_KIND)
-        .when(is_energy, ENERGY_KIND)
-        .when(hour < rules.night_end_hour, HR_EARLY)
-        .when(hour >= rules.night_start_hour, HR_LATE)
-        .otherwise(HR_DAY)
+    # A constant for the types that were not asked for lets Spark skip the columns they need.
+    flags = {
+        flag: F.expr(f"record_type = '{record_type}'" if record_type in record_types else "false")
+        for flag, record_type in (("is_sleep", SLEEP), ("is_hr", HEART_RATE), ("is_steps", STEPS))
+    }
+    is_sleep = F.col("is_sleep")
+    is_preferred = F.lower("source").contains(rules.preferred_source.lower())
+    parsed = {
+        "label": F.when(is_sleep, stage_label("value")),
+        "amount": F.when(is_sleep, finite("duration_sec")).otherwise(coerce_numeric("value")),
+        "watch": F.when(F.col("is_steps") & is_preferred, F.col("source")),
+        # A segment that ends before it starts still exists, but covers no time.
+        "ts_end": F.when(is_sleep, F.expr("if(ts_end < ts_start, ts_start, ts_end)")),
+    }
+    plausible = F.expr(f"if(is_hr AND amount > {rules.max_bpm}, NULL, amount)")
+
+    other_kind = F.expr(
+        f"""CASE WHEN is_steps THEN {KINDS.index(STEP_KIND)}
+                 WHEN NOT is_hr THEN {KINDS.index(ENERGY_KIND)}
+                 WHEN hour < {rules.night_end_hour} THEN {KINDS.index(HR_EARLY)}
+                 WHEN hour >= {rules.night_start_hour} THEN {KINDS.index(HR_LATE)}
+                 ELSE {KINDS.index(HR_DAY)} END"""
     )
     sleep_date = wall_date(F.col("wall_sec"), rules.sleep_cutoff_hour)
+    millionths, residue = split_millionths(F.col("amount"))
+    order = "sample_id" if "sample_id" in samples.columns else "ts_start"
     tally = {
         "date": F.when(is_sleep, sleep_date).otherwise(F.col("date")),
-        "kind": kind,
+        "kind": F.when(is_sleep, classify_stage("label", numbered=True)).otherwise(other_kind),
         "anchor": anchor(),
         "watch": "watch",
-        "n": F.when(usable, 1).otherwise(0).cast("bigint"),
+        "n": F.expr("bigint(is_sleep OR amount IS NOT NULL)"),
         "millionths": millionths,
         "residue": residue,
-        "first_id": F.when(usable & F.isnotnull("watch"), F.col(order).cast("bigint")),
+        "first_id": F.expr(f"if(watch IS NULL OR amount IS NULL, NULL, bigint({order}))"),
         "ts_start": F.expr("if(ts_end IS NULL, NULL, ts_start)"),
         "ts_end": "ts_end",
     }
-    return parsed.select("subject_id", *named(tally), *carry)
+    return (
+        localize_time(samples.where(F.col("record_type").isin(*record_types)), rules)
+        .withColumns(flags)
+        .withColumns(parsed)
+        .withColumn("amount", plausible)
+        .select("subject_id", *named(tally), *carry)
+    )
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
@@ -121,8 +123,13 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*keys).agg(*totals).where("n > 0")
 
 
+def is_kind(*kinds: str) -> str:
+    """The SQL condition that a tally is of one of these kinds."""
+    return f"kind IN ({', '.join(str(KINDS.index(kind)) for kind in kinds)})"
+
+
 def _sum_over(column: str, kinds: Sequence[str]) -> str:
-    return f"sum(if(kind IN ({', '.join(map(repr, kinds))}), {column}, NULL))"
+    return f"sum(if({is_kind(*kinds)}, {column}, NULL))"
 
 
 def count_of(*kinds: str) -> Column:

@@ -23,7 +23,7 @@ from nightledger.operators.tallies import TALLIES, merge_tallies
 from nightledger.operators.versions import changed_rows
 from nightledger.schemas import BIGINT, BOOLEAN, DATE, DAY, DOUBLE, INT, STRING, struct
 from nightledger.sources.daily_table import STORED_DAILY
-from nightledger.sources.store import Step, Store, Table
+from nightledger.sources.store import Store, Table
 
 # Up to this many people are looked up by id, which lets Parquet skip everyone else's rows.
 MAX_LISTED_SUBJECTS = 1000
@@ -71,32 +71,40 @@ class Rollup:
             raise ValueError(f"The store was built with other rules: {store.progress['rules']}")
         is_first = not store.has(_TALLIES)
         added = store.write(_TALLIES, merge_tallies(tallies).sortWithinPartitions(*DAY))
-        whole_days = added if is_first else store.read(_TALLIES, _restriction_to(added, DAY))
-        days = store.write(self.per_day.table, self.per_day.derive(whole_days, rules))
-        if self.per_person is None:
-            return days
         if is_first:
-            return store.write(self.table, self.per_person.derive(days, rules))
-
-        people = _restriction_to(days, ["subject_id"])
-        fresh = self.per_person.derive(store.read(self.per_day.table, people), rules)
-        changes = changed_rows(store.read(self.table, people), fresh, DAY)
+            written = added
+            for layer in filter(None, (self.per_day, self.per_person)):
+                written = store.write(layer.table, layer.derive(written, rules))
+            return written
+
+        touched = _Touched(added)
+        days = self.per_day.derive(store.read(_TALLIES, touched.days), rules)
+        written = store.write(self.per_day.table, days)
+        if self.per_person is None:
+            return written
+        fresh = self.per_person.derive(store.read(self.per_day.table, touched.people), rules)
+        changes = changed_rows(store.read(self.table, touched.people), fresh, DAY)
         rows = changes.select(*DAY, "new.*", "change")
         return store.write(self.table, rows, deleted=F.col("change") == "delete")
 
 
-def _restriction_to(added: DataFrame, keys: Sequence[str]) -> Step:
-    """A function that keeps the rows whose ``keys`` occur in ``added``."""
-    subjects = added.select("subject_id").distinct().take(MAX_LISTED_SUBJECTS + 1)
-    touched = added.select(*keys).distinct()
+class _Touched:
+    """Narrows stored rows down to the days, or the people, that have new tallies."""
+
+    def __init__(self, added: DataFrame) -> None:
+        self._added = added
+        subjects = added.select("subject_id").distinct().take(MAX_LISTED_SUBJECTS + 1)
+        ids = ", ".join(f"{row.subject_id}L" for row in subjects) or "NULL"
+        self._listed = f"subject_id IN ({ids})" if len(subjects) <= MAX_LISTED_SUBJECTS else None
+
+    def days(self, rows: DataFrame) -> DataFrame:
+        return self._matching(rows.where(self._listed or "true"), DAY)
 
-    def restrict(rows: DataFrame) -> DataFrame:
-        if len(subjects) <= MAX_LISTED_SUBJECTS:
-            listed = ", ".join(f"{row.subject_id}L" for row in subjects) or "NULL"
-            rows = rows.where(f"subject_id IN ({listed})")
-        return rows.join(touched, list(keys), "semi")
+    def people(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._listed) if self._listed else self._matching(rows, ["subject_id"])
 
-    return restrict
+    def _matching(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.join(self._added.select(*keys).distinct(), keys, "semi")
 
 
 def _day_table(name: str, **measures: DataType) -> Table:
