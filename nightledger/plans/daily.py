@@ -12,7 +12,13 @@ from nightledger.sources.daily_table import read_daily, write_daily
 from nightledger.sources.delimited import detect_dialects, parse_lines, read_delimited, read_headers
 from nightledger.sources.health_xml import valid_records
 from nightledger.sources.record_folders import read_records
-from nightledger.sources.tables import read_table, read_texts, write_report, write_table
+from nightledger.sources.tables import (
+    read_table,
+    read_texts,
+    select_uploads,
+    write_report,
+    write_table,
+)
 
 
 def build_daily_table(
@@ -57,7 +63,7 @@ def _newest_files(files: DataFrame, output: str) -> DataFrame:
     """The dialects of the files that count, after reporting the people who lack one."""
     sets = write_table(file_sets(detect_dialects(files)), output, "file_sets")
     write_report(incomplete_sets(sets), output, "incomplete_subjects")
-    return detect_dialects(files.join(sets.where("complete"), "file_id", "semi"))
+    return detect_dialects(select_uploads(files, sets.where("complete"), "file_id"))
 
 
 def daily_table_from_files(

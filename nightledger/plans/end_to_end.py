@@ -18,7 +18,7 @@ from nightledger.sources.health_xml import check_exports, parse_exports, valid_r
 from nightledger.sources.location import Location, MissingInput
 from nightledger.sources.record_folders import read_records, write_records
 from nightledger.sources.store import Store
-from nightledger.sources.tables import read_table, read_texts, write_table
+from nightledger.sources.tables import read_table, read_texts, select_uploads, write_table
 
 STAGES = ("extract", "daily", "train")
 
@@ -37,7 +37,7 @@ _OUTCOMES = struct(
 def _extract(spark: SparkSession, exports: str, output: str, file_format: str) -> None:
     uploads = read_texts(spark, exports, EXPORTS)
     chosen = write_table(newest_exports(check_exports(uploads)), output, "exports")
-    write_records(parse_exports(uploads.join(chosen, "export_id", "semi")), output, file_format)
+    write_records(parse_exports(select_uploads(uploads, chosen, "export_id")), output, file_format)
 
 
 def _summarize(spark: SparkSession, output: str, file_format: str) -> DataFrame:

@@ -10,7 +10,7 @@ from nightledger.sources import delimited, health_xml
 from nightledger.sources.location import MissingInput
 from nightledger.sources.record_folders import read_records, write_records
 from nightledger.sources.store import Store, Table
-from nightledger.sources.tables import read_texts, write_report, write_table
+from nightledger.sources.tables import read_texts, select_uploads, write_report, write_table
 
 _MERGED = Table("samples", MERGED_RECORDS, combine=combine_merged)
 _LOADED = Table("loaded_exports", struct(export_id=BIGINT))
@@ -65,10 +65,9 @@ def merge_exports(exports: DataFrame, store_path: str) -> DataFrame:
     order. A load neither reads nor rewrites the samples already stored. Returns the stored table.
     """
     store = Store(exports.sparkSession, store_path)
-    loaded = store.read(_LOADED)
-    records = health_xml.parse_exports(exports.join(loaded, "export_id", "anti"))
-    store.write(_MERGED, merge_records(health_xml.valid_records(records)))
-    store.write(_LOADED, exports.join(loaded, "export_id", "anti"))
+    unseen = select_uploads(exports, store.read(_LOADED), "export_id", "anti")
+    store.write(_MERGED, merge_records(health_xml.valid_records(health_xml.parse_exports(unseen))))
+    store.write(_LOADED, unseen)
     store.commit()
     return read_merged(store.spark, store_path)
 

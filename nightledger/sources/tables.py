@@ -1,12 +1,16 @@
 """Parquet tables and reports, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.sources.location import Location
 
 FILE_FORMATS = ("csv", "parquet")
 
+# This many ids make a hash table of about 200 MB.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
@@ -70,6 +74,16 @@ def read_text_stream(
     return spread(texts, read_table(spark, path, schema))
 
 
+def select_uploads(uploads: DataFrame, listed: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The uploads whose ``key`` is in the stored table ``listed``, or with ``anti`` is not.
+
+    Shuffling whole documents is costly, so the ids are counted and broadcast well beyond Spark's
+    own limit. More than ``MAX_BROADCAST_IDS`` are left to an ordinary shuffled join.
+    """
+    ids = listed.select(key)
+    return uploads.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, key, how)
+
+
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``name`` of a job's output folder, and read it back.
 

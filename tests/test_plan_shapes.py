@@ -19,7 +19,7 @@ from nightledger.queries import evaluation, profiles, serving, signals
 from nightledger.queries.catalog import QUERIES
 from nightledger.queries.data_folder import load
 from nightledger.schemas import BUNDLES, REQUESTS
-from nightledger.sources.tables import read_table_stream
+from nightledger.sources import tables
 from nightledger.streaming.runner import CATCH_UP, feed_store
 from tests.builders import ARRIVAL, at, body, bundle, deliver, frame, request
 
@@ -138,9 +138,17 @@ def test_a_dominant_sender_is_split_over_tasks(spark, job, n_joins):
         assert plan_of(result).count("Join(skew=true)") >= n_joins
 
 
+@pytest.mark.parametrize("n_ids", [3, 4])
+def test_upload_ids_are_broadcast_only_up_to_their_limit(spark, monkeypatch, n_ids):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", 3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chosen = tables.select_uploads(spark.range(10), spark.range(n_ids), "id")
+        assert (chosen.count(), "Broadcast" in plan_of(chosen)) == (n_ids, n_ids <= 3)
+
+
 def test_batches_of_a_stateful_stream_run_adaptively(spark, folder):
     feed, plans = deliver(folder, "prediction_requests", [request(1, body())]), []
-    stream = read_table_stream(spark, feed, REQUESTS).dropDuplicates(["request_id"])
+    stream = tables.read_table_stream(spark, feed, REQUESTS).dropDuplicates(["request_id"])
 
     def look(store, batch: DataFrame) -> None:
         senders = batch.groupBy("subject_id").count()
