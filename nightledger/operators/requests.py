@@ -50,10 +50,12 @@ def _json_object(requests: DataFrame, body: str) -> DataFrame:
 
 def _variant_number(value: Column, from_text: Callable[[Column], Column]) -> Column:
     """A JSON number, or what ``from_text`` makes of a JSON string; else null."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    # A cast alone would turn true into 1.
-    number = F.when(kind != "BOOLEAN", value.try_cast("double"))
-    return F.when(kind == "STRING", from_text(text)).otherwise(number)
+    number, text = value.try_cast("double"), value.try_cast("string")
+    # The cast alone would accept true and "1d". It goes first because asking a deeply nested value
+    # for its type overflows the stack.
+    kind = F.schema_of_variant(value)
+    checked = F.when(kind == "STRING", from_text(text)).when(kind != "BOOLEAN", number)
+    return F.when(number.isNotNull(), checked)
 
 
 def _field(name: str) -> Column:

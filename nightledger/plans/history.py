@@ -28,9 +28,12 @@ def refresh_daily_table(
 ) -> DataFrame:
     """Bring a stored daily table up to date with the samples received since its last refresh.
 
-    The first run builds the table. ``received_before`` holds later arrivals back for another run.
-    Returns the nights that were inserted, updated or deleted, with their old and new score; a
-    repeated run finds nothing new and changes nothing.
+    The first run builds the table. Returns the nights that were inserted, updated or deleted, with
+    their old and new score; a repeated run finds nothing new and changes nothing.
+
+    Progress is the latest ``received_at`` seen, so everything received up to then must already be
+    in the table. Where loading lags, keep ``received_before`` behind that lag, or use the sample
+    stream, which tracks files instead.
     """
     store = Store(spark, store_path)
     before = store.read(DAILY_TABLE.table)

@@ -39,6 +39,7 @@ ODD_DOCUMENTS = [
     '<!DOCTYPE a [<!ENTITY w "Watch"><!ATTLIST Record x CDATA #REQUIRED>]><a>'
     + record('type="T" sourceName="&w; &amp; &#x1F319;"')
     + "</a>",
+    "<a>" * 5000 + record('type="Deep"') + "</a>" * 5000,
     "<a>" + record('type="T" value="&undefined;"') + "</a>",
     '\N{BOM}<?xml version="1.0" encoding="ISO-8859-1"?>' + record('type="T" unit="µg"'),
     '<a><Record/><Record type="T" startDate="2024-02-30 00:00:00 +0100"/>'

@@ -8,7 +8,7 @@ import pytest
 
 from nightledger.operators import monitoring, scoring
 from nightledger.operators.bundles import current_bundles, model_info
-from nightledger.operators.requests import check_requests, request_features
+from nightledger.operators.requests import FIELDS, check_requests, request_features
 from nightledger.plans.serving import score_requests
 from nightledger.queries.data_folder import path_of
 from nightledger.schemas import BUNDLES, REQUESTS
@@ -19,6 +19,7 @@ from tests.builders import (
     bundle,
     day,
     frame,
+    literal_frame,
     model,
     request,
     samples_frame,
@@ -87,6 +88,17 @@ def test_verdicts_agree_with_a_strict_json_parser(spark):
     }
 
 
+def test_hostile_bodies_are_refused_without_failing_the_job(spark):
+    # Made up to exhaust a parser: deep nesting, endless digits, and bytes that are not UTF-8.
+    values = ["[" * depth + "]" * depth for depth in (996, 100_000)]
+    values += ['{"a":' * 996 + "1" + "}" * 996, "9" * 100_000]
+    bodies = [f'{OPEN}, "{field}": {value}}}' for field in FIELDS[-4:] for value in values]
+    raw = [text.encode() for text in bodies] + [OPEN.encode() + b', "dow": "\xff\xfe"}']
+    deliveries = literal_frame(spark, enumerate(raw), "request_id INT, body BINARY")
+    verdicts = check_requests(deliveries.selectExpr("request_id", "string(body) AS body")).collect()
+    assert [row.status != "ok" for row in verdicts] == [True] * len(raw)
+
+
 def test_request_features(spark):
     bodies = [
         body(hr1=60, hr2=60, hr3=60, hr4=50, hr5=50, hr6=50, hr7=50, dow=5),
