@@ -48,6 +48,10 @@ class Location:
         found = self._system.globStatus(self._path)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files are added here, removed or resized."""
         content = self._system.getContentSummary(self._path)
