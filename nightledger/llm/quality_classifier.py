@@ -6,7 +6,7 @@ table that can be read to see why a document was rejected.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
@@ -95,9 +95,17 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.5)
     Only the whole ``text`` is read. A null or empty one has all features 0 and is scored by them.
     All rows are kept, repeated ones too, and columns of the two added names are replaced.
     """
+    return with_fields(docs, _verdict(model, threshold))
 
+
+def keep_good_documents(docs: DataFrame, model: AdditiveModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``score_quality`` predicts to be good."""
+    return docs.filter(_verdict(model, threshold)["predicted"] == 1)
+
+
+def _verdict(model: AdditiveModel, threshold: float) -> Column:
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         scores = model.probability(np.stack(list(text_features(texts).values())).T)
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
-    return with_fields(docs, measure_texts(lambda: score, "score double, predicted int"))
+    return measure_texts(lambda: score, "score double, predicted int")

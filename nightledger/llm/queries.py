@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.llm.additive_model import AdditiveModel
+from nightledger.llm.fertility import COUNTS, apply_bands, fit_bands, measure_fertility
 from nightledger.llm.frames import stored, word_count
+from nightledger.llm.jaccard_join import jaccard_groups
 from nightledger.llm.language_id import fit_languages, identify_languages
+from nightledger.llm.language_model import fit_language_model, score_documents
 from nightledger.llm.mixing import assign_repeats, cyclic_weights, plan_mix
 from nightledger.llm.packing import cut_pieces, place_pieces
 from nightledger.llm.quality_classifier import fit_quality_model, score_quality
+from nightledger.llm.search import build_index, search
+from nightledger.llm.secret_scan import BASE_RULES, find_secrets
+from nightledger.llm.url_filter import ALLOW, BLOCK, DEFAULT_RULES, filter_urls, site_rules
 from nightledger.llm.vocabularies import vocabulary_path
 from nightledger.queries.data_folder import path_of
 from nightledger.sources.tables import spread
@@ -20,6 +27,16 @@ MAX_EPOCHS = 2
 PACKING_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+QUERY_EVERY = 50
+HITS_PER_QUERY = 10
+FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+SITES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +49,10 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
-def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs``, scored by a model fitted to the folder's labels for those outside fold 0."""
-    labels = docs.sparkSession.read.parquet(path_of(data_dir, "labels")).filter(~in_fold(0))
-    return score_quality(docs, fit_quality_model(docs, labels), QUALITY_THRESHOLD)
+def fit_to_labels(docs: DataFrame, data_dir: str) -> AdditiveModel:
+    """A quality model of ``docs``, fitted to the folder's labels for those outside fold 0."""
+    labels = docs.sparkSession.read.parquet(path_of(data_dir, "labels"))
+    return fit_quality_model(docs, labels.filter(~in_fold(0)))
 
 
 def size_documents(docs: DataFrame) -> DataFrame:
@@ -54,9 +71,22 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of every fiftieth one."""
+    docs = read_documents(spark, data_dir)
+    queries = docs.filter(F.col("doc_id") % QUERY_EVERY == 0).selectExpr("doc_id AS query_id", "text")
+    return search(build_index(docs), queries, HITS_PER_QUERY)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and its number of links."""
+    return jaccard_groups(read_documents(spark, data_dir))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, and whether its label was held out."""
-    scored = judge_quality(read_documents(spark, data_dir), data_dir)
+    docs = read_documents(spark, data_dir)
+    scored = score_quality(docs, fit_to_labels(docs, data_dir), QUALITY_THRESHOLD)
     return scored.select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
 
 
@@ -73,6 +103,56 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_documents(spark, data_dir))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: all spans, and the counts and a digest of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, under a model of those outside fold 1."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(1))
+    model = fit_language_model(docs.filter("NOT held_out"))
+    return score_documents(docs, model, keep=("doc_id", "held_out"))
+
+
+def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the base rules and the token bands of its language and script."""
+    vocabularies = [vocabulary_path(name) for name in FERTILITY_VOCABULARIES]
+    docs = read_documents(spark, data_dir).select("doc_id", "lang", "text")
+    measured = stored(measure_fertility(docs, vocabularies).drop("text"))
+    judged = apply_bands(measured, fit_bands(measured, by=("lang", "script")))
+    leading = ["doc_id", *COUNTS, "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop("lang", *leading).columns)
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's URL: by the ``rule`` of its site, or else by a ``pattern``."""
+    pages = spark.read.parquet(path_of(data_dir, "pages"))
+    by_site = F.col("rule").isin([site for _, site in SITES])
+    return filter_urls(pages, [*site_rules(SITES), *DEFAULT_RULES]).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(by_site, F.col("rule")).alias("rule"),
+        "verdict",
+        F.when(~by_site, F.col("rule")).alias("pattern"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, and whether it was held out of the training."""
     docs = read_documents(spark, data_dir)
