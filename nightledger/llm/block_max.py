@@ -24,6 +24,9 @@ MAX_SHARD_DOCUMENTS = 1 << 13
 BLOCK_DOCUMENTS = 32
 SCORE_UNIT = 2.0**-30
 
+# What a term adds is rounded up, so a document that matches has this many units at least.
+LEAST_MATCH = 1.0
+
 # So many of a shard's longest lists get random access and block maxima. The others are so short
 # that reading them costs less than skipping through them.
 SKIPPABLE_LISTS = 512
@@ -133,13 +136,22 @@ class Shard:
         scores = self._read(lists[short], weights[short])
         order = rows.argsort()[short.sum() :]
         rows, weights = rows[order], weights[order]
-        threshold = hits.scores[-1] if len(hits.scores) == k else self._seed(scores, rows, weights, k)
+        reach = np.append(0, np.ceil(weights * self.list_maxima[rows]).cumsum())
 
         # The lists before the pivot cannot reach the threshold between them. They propose no
-        # document, and are only looked into for the documents that the other lists propose.
-        reach = np.append(0, np.ceil(weights * self.list_maxima[rows]).cumsum())
-        pivot = reach.searchsorted(PIVOT_SHARE * threshold) - 1
-        scores += self._read(self.skippable[rows[pivot:]], weights[pivot:])
+        # document, and are only looked into for the documents that the other lists propose. Until
+        # k hits are known, the pivot moves by halves while the likeliest documents set a threshold.
+        seeding = len(hits.scores) < k
+        pivot, threshold = len(rows), LEAST_MATCH if seeding else hits.scores[-1]
+        while True:
+            if seeding:
+                threshold = max(threshold, self._seed(scores, rows[:pivot], weights[:pivot], k))
+            allowed = reach.searchsorted(PIVOT_SHARE * threshold) - 1
+            if allowed >= pivot:
+                break
+            passed = slice(max(allowed, pivot // 2 if seeding else 0), pivot)
+            scores += self._read(self.skippable[rows[passed]], weights[passed])
+            pivot = passed.start
         rows, weights = rows[:pivot], weights[:pivot]
         candidates = np.flatnonzero(scores >= threshold - reach[pivot])
 
@@ -161,12 +173,11 @@ class Shard:
         return np.bincount(self.postings.take(places), gains, len(self.doc_ids)).astype(float)
 
     def _seed(self, partial: np.ndarray, rows: np.ndarray, weights: np.ndarray, k: int) -> float:
-        """A score that ``k`` documents reach, or else the least that any match has."""
+        """The least full score among the ``k`` documents with the best ``partial`` ones."""
         if len(partial) < k:
-            return 1.0
+            return 0.0
         likely = partial.argpartition(-k)[-k:]
-        scores = partial[likely] + _weighted(self.impact_rows, rows, weights, likely)
-        return max(scores.min(), 1.0)
+        return (partial[likely] + _weighted(self.impact_rows, rows, weights, likely)).min()
 
 
 def _weighted(
