@@ -1,6 +1,9 @@
 """NumPy steps that the operators share inside their tasks."""
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -10,6 +13,14 @@ MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+class Factors(NamedTuple):
+    """Ascending ``distinct`` values, an ``example`` place of each, and which is ``at`` each place."""
+
+    distinct: np.ndarray
+    example: np.ndarray
+    at: np.ndarray
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers."""
     values = (values ^ values >> np.uint64(30)) * MULTIPLIERS[0]
@@ -60,6 +71,18 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run_lengths(np.sort(values))
 
 
+def factorize(values: np.ndarray) -> Factors:
+    """Find the distinct values by hashing, so that only they have to be sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    unordered = encoded.dictionary.to_numpy()
+    order = unordered.argsort()
+    ranks, example = np.empty((2, len(order)), np.int64)
+    ranks[order] = np.arange(len(order))
+    at = ranks.take(encoded.indices.to_numpy())
+    example[at] = np.arange(len(at))
+    return Factors(unordered[order], example, at)
+
+
 def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value stands in an ascending array, or -1."""
     if not len(ordered):

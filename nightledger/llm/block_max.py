@@ -173,10 +173,10 @@ class Shard:
         return np.bincount(self.postings.take(places), gains, len(self.doc_ids)).astype(float)
 
     def _seed(self, partial: np.ndarray, rows: np.ndarray, weights: np.ndarray, k: int) -> float:
-        """The least full score among the ``k`` documents with the best ``partial`` ones."""
+        """The least full score among ``k`` documents with the best ``partial`` ones."""
         if len(partial) < k:
             return 0.0
-        likely = partial.argpartition(-k)[-k:]
+        likely = np.flatnonzero(partial >= np.partition(partial, -k)[-k])[:k]
         return (partial[likely] + _weighted(self.impact_rows, rows, weights, likely)).min()
 
 

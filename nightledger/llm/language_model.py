@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import offsets_of, positions_in, segment_sums
+from nightledger.llm.arrays import factorize, offsets_of, positions_in, segment_sums
 from nightledger.llm.frames import (
     heavy_hitters,
     measure_texts,
@@ -36,15 +36,16 @@ from nightledger.llm.words import Words, portion_slices, portions
 SMOOTHING = 0.5
 END_TOKEN = 0
 
-# A quarter of the units are for the tokens without one of their own.
-SHARED_UNITS_DIVISOR = 4
+# Half of the units are for the tokens without one of their own, by so many of their first bytes.
 SPELLING_BYTES = 3
 
 MAX_FREQUENT_TOKENS = 1 << 22
 
 # The network needs many texts side by side to be efficient.
 NETWORK_PORTION_BYTES = 1 << 23
-LOOKUP_PORTION_BYTES = 1 << 21
+
+# Counts are added up over so much text before they leave Python.
+COUNTING_PORTION_BYTES = 1 << 25
 
 # One pass over the training texts, in phases: each one's share of the texts and its learning rate.
 # Tasks train on their own within a phase and are averaged after it. The early phases are short,
@@ -99,9 +100,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     """The tokens of non-null ``texts``. A spelling is a number made of a token's first bytes."""
     words = Words(pc.ascii_lower(texts))
     ends = np.cumsum(words.counts)
-    distinct, at = np.unique(np.insert(words.hashes(), ends, END_TOKEN), return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[at] = np.arange(len(at))
+    distinct, example, at = factorize(np.insert(words.hashes(), ends, END_TOKEN))
     starts, stops = (np.insert(edges, ends, 0)[example] for edges in (words.starts, words.ends))
     spellings = np.zeros(len(distinct), np.int32)
     for place in range(SPELLING_BYTES):
@@ -120,15 +119,17 @@ def fit_language_model(docs: DataFrame, network: Network = Network(), seed: int
     texts = docs.select(whole_text().alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, NETWORK_PORTION_BYTES):
-            found = tokenize(portion["text"])
-            yield pa.record_batch(
-                {"token": found.distinct, "spelling": found.spellings, "count": np.bincount(found.at)}
-            )
+        for portion in portions(batches, COUNTING_PORTION_BYTES):
+            found = map(tokenize, (part["text"] for part in portions([portion])))
+            parts = [(each.distinct, each.spellings, np.bincount(each.at)) for each in found]
+            tokens, spellings, counts = map(np.concatenate, zip(*parts))
+            distinct, example, at = factorize(tokens)
+            totals = np.bincount(at, counts).astype(np.int64)
+            yield pa.record_batch({"token": distinct, "spelling": spellings[example], "count": totals})
 
     partial = texts.mapInArrow(count, "token long, spelling int, count long")
     counts = stored(partial.groupBy("token", "spelling").agg(F.sum("count").alias("count")))
-    n_shared = max(network.n_units // SHARED_UNITS_DIVISOR, 1)
+    n_shared = max(network.n_units // 2, 1)
     totals = np.zeros((n_shared, 2), np.int64)
     by_unit = counts.groupBy(F.col("spelling") % n_shared).agg(F.sum("count"), F.count("*"))
     for unit, *sums in by_unit.collect():
@@ -221,7 +222,7 @@ def _mean_weights(copies: DataFrame, n_copies: int) -> np.ndarray | None:
 def _read(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """The ``units`` and ``rare`` tokens of ``texts`` end to end, and figures for each text."""
     parts = []
-    for rows in portion_slices(texts, LOOKUP_PORTION_BYTES):
+    for rows in portion_slices(texts):
         tokens = tokenize(texts[rows])
         units, counts = lexicon.look_up(tokens)
         rare = (counts == 0)[tokens.at]

@@ -3,16 +3,9 @@
 import string
 
 import numpy as np
+import pyarrow as pa
 
-from nightledger.llm.arrays import (
-    chain_hashes,
-    hash_spans,
-    offsets_of,
-    owners_of,
-    run_lengths,
-    segment_sums,
-    window_hashes,
-)
+from nightledger.llm.arrays import chain_hashes, hash_spans, owners_of, segment_sums, window_hashes
 from nightledger.llm.words import Words
 
 # The bytes of each kind of character. A character beyond ASCII is counted by its first byte.
@@ -89,12 +82,8 @@ def count_word_kinds(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
 
 def _occurrences(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each item, how often it occurs in the text that owns it."""
-    keys = chain_hashes(owners, hashes)
-    order = keys.argsort()
-    _, sizes = run_lengths(keys[order])
-    occurrences = np.empty(len(keys), np.int64)
-    occurrences[order] = np.repeat(sizes, sizes)
-    return occurrences
+    numbers = pa.array(chain_hashes(owners, hashes)).dictionary_encode().indices.to_numpy()
+    return np.bincount(numbers).take(numbers)
 
 
 def _distinct(occurrences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
