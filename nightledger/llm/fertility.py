@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import offsets_of, owners_of, ranges, segment_sums, tally
+from nightledger.llm.arrays import factorize, offsets_of, owners_of, ranges, segment_sums, tally
 from nightledger.llm.frames import Measure, lookup_side, measure_texts, unused_name, with_fields
 from nightledger.llm.text_statistics import count_characters, count_lines, count_repeat_words
 from nightledger.llm.vocabularies import ENCODING_PORTION_BYTES, ship_vocabulary
@@ -108,15 +108,16 @@ def measure_fertility(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame
 
         def measure(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
             words = Words(texts)
+            hashes = words.hashes()
             counts = {
                 "n_words": words.counts,
-                "n_repeat_words": count_repeat_words(words, words.hashes()),
+                "n_repeat_words": count_repeat_words(words, hashes),
                 **count_characters(words),
                 **count_lines(words),
             }
-            measures = []
+            factors, measures = factorize(hashes), []
             for vocabulary, is_byte in loaded:
-                ids, sizes = vocabulary.encode_by_word(words)
+                ids, sizes = vocabulary.encode_by_word(words, factors)
                 sums = counts["word_chars"], segment_sums(is_byte[ids], sizes), _entropy(ids, sizes)
                 measures.append(np.stack(sums) / np.maximum(sizes, 1))
             return {

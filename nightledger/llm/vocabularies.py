@@ -10,14 +10,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from nightledger.llm.arrays import offsets_of, positions_in, ranges, segment_sums
+from nightledger.llm.arrays import (
+    Factors,
+    factorize,
+    offsets_of,
+    positions_in,
+    ranges,
+    segment_sums,
+)
 from nightledger.llm.words import Words
 
 # Larger portions than usual, as a word that recurs within a portion is looked up once.
 ENCODING_PORTION_BYTES = 1 << 21
 
-# A task forgets the words that it has encoded when their ids pass this number (about 40 MB).
-MAX_REMEMBERED_IDS = 1 << 22
+# A worker forgets the words that it has encoded when their ids pass this number (about 60 MB).
+MAX_REMEMBERED_IDS = 1 << 23
 
 # Words are handed to a tokenizer so many at a time, which bounds its own working memory.
 WORDS_PER_CALL = 4096
@@ -41,13 +48,24 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def ship_vocabulary(spark: SparkSession, path: str) -> Callable[[], "Vocabulary"]:
-    """Broadcast the local file ``path``. A task calls the result to load its own tokenizer."""
+    """Broadcast the local file ``path``. A task calls the result to get its tokenizer.
+
+    A worker keeps a broadcast value from one task to the next. The tokenizer is kept in that value,
+    so the words that it remembers serve the worker's later tasks too.
+    """
     kinds = {".json": JsonVocabulary, ".model": PieceVocabulary, ".tiktoken": RankVocabulary}
     kind = kinds.get(Path(path).suffix)
     if kind is None:
         raise ValueError(f"{path} is no vocabulary file: its name must end in one of {[*kinds]}.")
-    content = spark.sparkContext.broadcast(Path(path).read_bytes())
-    return lambda: kind(content.value)
+    shipped = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
+
+    def load() -> Vocabulary:
+        held = shipped.value
+        if "vocabulary" not in held:
+            held["vocabulary"] = kind(held["content"])
+        return held["vocabulary"]
+
+    return load
 
 
 class Vocabulary:
@@ -64,19 +82,17 @@ class Vocabulary:
         """For each id, whether it stands for raw bytes because no token spells the character."""
         raise NotImplementedError
 
-    def encode_by_word(self, words: Words) -> Encoded:
-        """The ids of each text, taken as those of its words."""
+    def encode_by_word(self, words: Words, factors: Factors | None = None) -> Encoded:
+        """The ids of each text, taken as those of its words. ``factors`` are of their hashes."""
         if len(self._ids) > MAX_REMEMBERED_IDS:
             self._forget()
-        distinct, spelling = np.unique(words.hashes(), return_inverse=True)
-        example = np.empty(len(distinct), np.int64)
-        example[spelling] = np.arange(len(spelling))
+        distinct, example, at = factors or factorize(words.hashes())
         new = positions_in(self._hashes, distinct) < 0
         if new.any():
             self._remember(distinct[new], words.spelled(example[new]))
         known = self._hashes.searchsorted(distinct)
-        starts, sizes = self._starts[known][spelling], self._sizes[known][spelling]
-        return self._ids[ranges(starts, sizes)], segment_sums(sizes, words.counts)
+        starts, sizes = self._starts[known].take(at), self._sizes[known].take(at)
+        return self._ids.take(ranges(starts, sizes)), segment_sums(sizes, words.counts)
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
         calls = range(0, len(words), WORDS_PER_CALL)
