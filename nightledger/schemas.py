@@ -54,6 +54,9 @@ SAMPLE_FILES = struct(
     file_text=STRING,
 )
 
+# The tables in which a row is a whole uploaded file, of any size.
+UPLOAD_TABLES = (EXPORTS, SAMPLE_FILES)
+
 SAMPLES = struct(
     sample_id=BIGINT,
     subject_id=BIGINT,

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,14 @@ from nightledger.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The ids of answered requests outgrow the heap, so streams keep their state on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these settings; they only make the jobs faster or leaner.
 RECOMMENDED_SETTINGS = {
     # Split a hot person's join partition even where that costs one more shuffle.
@@ -22,11 +30,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Keep sketches in a hash table instead of sorting their input beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # The ids of answered requests outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -43,6 +46,41 @@ def get_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply inside the block those of ``settings`` that the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def read_with_settings(
+    spark: SparkSession, settings: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The file scan that ``read`` makes, with ``settings`` that hold for this scan alone.
+
+    A scan follows the session that opened it, whenever and wherever it runs. So it is opened in a
+    session of its own and handed to the caller's through a view.
+    """
+    if not settings:
+        return read(spark)
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for name, value in (*inherited, *settings.items()):
+        own.conf.set(name, value)
+    view = f"scan_{uuid.uuid4().hex}"
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made the context's checkpoint folder if need be.
 

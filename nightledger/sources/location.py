@@ -34,6 +34,10 @@ class Location:
         """Whether the path names one regular file."""
         return self._system.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether the path names one folder."""
+        return self._system.isDirectory(self._path)
+
     def require(self, what: str, advice: str = "") -> None:
         """Raise ``MissingInput`` unless the path exists."""
         if not self.exists():
@@ -43,11 +47,6 @@ class Location:
         """The names that this glob matches, in ascending order."""
         return [found.getPath().getName() for found in self._system.globStatus(self._path) or ()]
 
-    def last_name(self) -> str | None:
-        """The highest name that this glob matches, if any."""
-        found = self._system.globStatus(self._path)
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def size(self) -> int:
         """The bytes of this file, or of all files in this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -82,7 +81,7 @@ class Location:
         """Give a new path to write to, which takes this folder's place once it is complete.
 
         A failed write leaves the old content where it is. After a successful one it lies in the
-        neighbouring folder ``_replaced``, for its owner to remove: no job ever deletes data.
+        neighbouring folder ``_replaced``, for its owner to remove: no job deletes what it found.
         """
         parent, name = self.path.rsplit("/", 1)
         tag = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -99,6 +98,10 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
+    def remove(self) -> None:
+        """Delete this folder, which the running job must have made itself."""
+        self._system.delete(self._path, True)
+
     def make_temporary_child(self, name: str) -> Location:
         """Make a new folder in this one, to be removed when the application ends."""
         child = self / name

@@ -1,9 +1,14 @@
 """Parquet tables and reports, read with declared schemas."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightledger.schemas import UPLOAD_TABLES
+from nightledger.session import read_with_settings
 from nightledger.sources.location import Location
 
 FILE_FORMATS = ("csv", "parquet")
@@ -11,6 +16,9 @@ FILE_FORMATS = ("csv", "parquet")
 # This many ids make a hash table of about 200 MB.
 MAX_BROADCAST_IDS = 4_000_000
 
+# Spark decodes 4,096 rows into one buffer of at most 2 GB, which as many whole uploads overflow.
+_ONE_ROW_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
@@ -24,10 +32,35 @@ def hand_over_path(output: str, name: str, file_format: str) -> str:
     return f"{output}/{name}.parquet" if file_format == "parquet" else f"{output}/{name}"
 
 
+def _scan_settings(schema: StructType) -> dict[str, str]:
+    return _ONE_ROW_AT_A_TIME if schema in UPLOAD_TABLES else {}
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder."""
     Location(spark, path).require("table")
-    return spark.read.schema(schema).parquet(path)
+    return read_with_settings(
+        spark, _scan_settings(schema), lambda session: session.read.schema(schema).parquet(path)
+    )
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files of a table, unread: ``path``, also as ``uri``, ``size`` and ``modified``."""
+    return spark.read.load(path, "binaryFile").selectExpr(
+        "path", "_metadata.file_path AS uri", "length AS size", "modificationTime AS modified"
+    )
+
+
+def read_files(
+    spark: SparkSession, table: str, paths: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Those of the ``list_files`` of ``table`` that have these ``paths``."""
+    if not paths:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema)
+    if Location(spark, table).is_folder():
+        reader = reader.option("basePath", table)
+    return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
 
 
 def read_table_stream(
@@ -40,11 +73,15 @@ def read_table_stream(
         # A file stream watches folders and globs only, so name the file by a glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default, a file whose modification time is a week behind the newest one is skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    return read_with_settings(
+        spark,
+        _scan_settings(schema),
+        lambda session: session.readStream.load(path, "parquet", schema, **options),
+    )
 
 
 def spread(texts: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -84,14 +121,16 @@ def select_uploads(uploads: DataFrame, listed: DataFrame, key: str, how: str = "
     return uploads.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, key, how)
 
 
-def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``rows`` as the table ``name`` of a job's output folder, and read it back.
 
     A rerun replaces that table and leaves everything else in ``output`` alone.
     """
     table = Location(rows.sparkSession, output) / name
     with table.replacing() as draft:
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
