@@ -1,6 +1,6 @@
 """Row-by-row preparation of raw samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
@@ -10,11 +10,14 @@ from nightledger.functions.numbers import coerce_numeric
 OPTIONAL_COLUMNS = {"ts_end": "double", "duration_sec": "double", "source": "string"}
 
 
-def localize_time(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def localize_time(
+    samples: DataFrame, rules: Rules = DEFAULT_RULES, unless: Column | bool = False
+) -> DataFrame:
     """Add the local ``wall_sec``, ``date`` and ``hour`` of each sample's start.
 
     The epochs come out as ``ts_start`` and ``ts_end``. A sample with an unusable start is
-    dropped; an unusable end becomes null, and so do the ``OPTIONAL_COLUMNS`` that a feed lacks.
+    dropped, ``unless`` that condition holds. An unusable end becomes null, and so do the
+    ``OPTIONAL_COLUMNS`` that a feed lacks.
     """
     samples = samples.withColumnsRenamed({"timestamp_start": "ts_start", "timestamp_end": "ts_end"})
     for name in OPTIONAL_COLUMNS.keys() - samples.columns:
@@ -23,7 +26,7 @@ def localize_time(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     end = clock.usable_epoch("ts_end")
     wall = F.col("wall_sec")
     return (
-        samples.where(clock.is_usable_epoch("ts_start"))
+        samples.where(clock.is_usable_epoch("ts_start") | unless)
         .withColumns({"ts_end": end, "wall_sec": clock.wall_seconds(start, rules.time_zone)})
         .withColumns({"date": clock.wall_date(wall), "hour": clock.wall_hour(wall)})
     )

@@ -1,6 +1,7 @@
 """Jobs that turn uploads into samples."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.exports import MERGED_RECORDS, combine_merged, merge_records
@@ -50,12 +51,16 @@ def load_sample_files(
 ) -> DataFrame:
     """Read a table of delimited files of any dialect into one table of samples with local dates.
 
-    Files that cannot be read are listed in ``reports/rejected_files``.
+    Samples go to ``samples/status=ok``. Files that cannot be read are set aside under their own
+    status in the same pass, and listed in ``reports/rejected_files``. Returns the samples.
     """
     dialects = delimited.detect_dialects(read_texts(spark, files, SAMPLE_FILES))
-    write_report(delimited.rejected_files(dialects), output, "rejected_files")
-    samples = localize_time(delimited.parse_lines(dialects), rules)
-    return write_table(samples.drop("line_no", "has_end", "wall_sec"), output, "samples")
+    is_rejected = F.col("status") != "ok"
+    lines = localize_time(delimited.parse_lines(dialects, with_rejected=True), rules, is_rejected)
+    lines = write_table(lines.drop("line_no", "has_end", "wall_sec"), output, "samples", ["status"])
+    file = "file_id", "subject_id", "record_type", "status", "headers"
+    write_report(lines.where(is_rejected).select(*file), output, "rejected_files")
+    return lines.where(~is_rejected).drop("status", "headers")
 
 
 def merge_exports(exports: DataFrame, store_path: str) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's CSV source takes one dialect per scan. Here the dialect is data: it is d
 and applied by built-in expressions, so a table with any mix of files is read in one pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import starmap
 
@@ -122,13 +122,7 @@ def describe_dialects(dialects: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(dialects: DataFrame) -> DataFrame:
-    """The files that cannot be read, and why."""
-    rejected = dialects.where("status != 'ok'")
-    return rejected.select("file_id", "subject_id", "record_type", "status", "headers")
-
-
-def _canonical_samples(lines: DataFrame, quoted: bool) -> DataFrame:
+def _canonical_samples(lines: DataFrame, quoted: bool, carry: Sequence[str] = ()) -> DataFrame:
     """Pick and type the ``fields`` of lines by the ``roles`` of their file's headers."""
     lines = lines.withColumns({role: _in_role("fields", role) for role in ROLES})
     if quoted:
@@ -142,23 +136,26 @@ def _canonical_samples(lines: DataFrame, quoted: bool) -> DataFrame:
         "has_end": F.expr("array_position(roles, 'end') > 0"),
     }
     parsed = lines.withColumn("sample", evaluate_once(F.struct(*named(sample))))
-    return parsed.select("file_id", "subject_id", "record_type", "line_no", "sample.*")
+    return parsed.select("file_id", "subject_id", "record_type", "line_no", "sample.*", *carry)
 
 
-def parse_lines(dialects: DataFrame) -> DataFrame:
+def parse_lines(dialects: DataFrame, with_rejected: bool = False) -> DataFrame:
     """One row per data line of every accepted ``file_text``, under canonical column names.
 
     ``line_no`` rises in file order, and ``has_end`` tells whether the file has an end column.
+    ``with_rejected`` adds the ``status``, and a row with the ``headers`` of each rejected file.
     """
     text = F.regexp_replace("file_text", _PREAMBLE, "")
     all_lines = _in_own_dialect(lambda d: F.regexp_extract_all(text, F.lit(_line_pattern(d)), 0))
+    is_accepted = F.col("status") == "ok"
     lines = (
-        dialects.where("status = 'ok'")
-        .select("*", F.posexplode(all_lines).alias("line_no", "line"))
-        .where("line_no > 0")
+        dialects.where(is_accepted | with_rejected)
+        .select("*", F.posexplode_outer(F.when(is_accepted, all_lines)).alias("line_no", "line"))
+        .where("line_no IS DISTINCT FROM 0")
         .withColumn("fields", _in_own_dialect(lambda d: _split_fields(F.col("line"), d)))
+        .withColumn("headers", F.when(~is_accepted, F.col("headers")))
     )
-    return _canonical_samples(lines, quoted=True)
+    return _canonical_samples(lines, True, ("status", "headers") if with_rejected else ())
 
 
 def read_headers(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
 """XML health exports as rows: one per ``Record`` element, at any depth."""
 
-from collections.abc import Iterator
-from itertools import islice
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,8 +17,9 @@ from nightledger.functions.clock import parse_offset_time
 from nightledger.functions.columns import evaluate_once, named
 from nightledger.functions.numbers import coerce_numeric
 from nightledger.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct
+from nightledger.session import checkpoint, read_with_settings
 from nightledger.sources.location import Location
-from nightledger.sources.tables import spread
+from nightledger.sources.tables import select_uploads, spread
 from nightledger.sources.upload_folders import upload_columns
 
 # The attributes of a Record that are read.
@@ -42,54 +47,84 @@ _NO_ATTRIBUTES = (None,) * len(ATTRIBUTES)
 _CHUNK_BYTES = 1 << 20
 _BATCH_ROWS = 20_000
 
+_XML_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.xml"}
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "256g",
+    "spark.sql.files.openCostInBytes": "256g",
+}
 
-def _is_well_formed(document: pa.Buffer | None) -> bool:
+
+def _is_well_formed(chunks: Iterable[bytes], on_element: Callable | None = None) -> bool:
+    """Parse a document, showing ``on_element`` the name and own attributes of every element."""
+    parser = expat.ParserCreate("utf-8")
+    parser.specified_attributes = True
+    parser.StartElementHandler = on_element
     try:
-        expat.ParserCreate("utf-8").Parse(document or b"", True)
+        for chunk in chunks:
+            parser.Parse(chunk)
+        parser.Parse(b"", True)
     except expat.ExpatError:
         return False
     return True
 
 
-def _attribute_rows(document: pa.Buffer) -> Iterator[tuple]:
-    """The attributes of a well-formed document's Records, a chunk of the text at a time."""
+def _chunks(text: pa.Scalar) -> Iterator[pa.Buffer]:
+    document = text.as_buffer() or b""
+    return (document[at : at + _CHUNK_BYTES] for at in range(0, len(document), _CHUNK_BYTES))
+
+
+def _attribute_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], ATTRIBUTES)
+
+
+def _read_attributes(text: pa.Scalar) -> list[pa.RecordBatch] | None:
+    """The attributes of a document's Records, or None if it turns out to be ill-formed.
+
+    They are held back until its end, in Arrow form, which takes less room than the text does.
+    """
     found: list[tuple] = []
+    batches = []
 
     def on_element(name: str, attributes: dict[str, str]) -> None:
         if name == "Record":
             found.append(tuple(map(attributes.get, ATTRIBUTES)))
+            if len(found) == _BATCH_ROWS:
+                batches.append(_attribute_batch(found))
+                found.clear()
 
-    parser = expat.ParserCreate("utf-8")
-    parser.specified_attributes = True
-    parser.StartElementHandler = on_element
-    for start in range(0, len(document), _CHUNK_BYTES):
-        end = start + _CHUNK_BYTES
-        parser.Parse(document[start:end], end >= len(document))
-        yield from found
-        found.clear()
+    if not _is_well_formed(_chunks(text), on_element):
+        return None
+    return [*batches, _attribute_batch(found)] if found else batches
 
 
-def _element_rows(documents: pa.Array) -> Iterator[tuple]:
+def _element_batches(documents: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The Records of the documents, each with the ``position`` of its own among them."""
     for position, text in enumerate(documents):
-        document = text.as_buffer()
-        well_formed = _is_well_formed(document)
-        record_no = 0
-        if well_formed:
-            for record_no, attributes in enumerate(_attribute_rows(document), 1):
-                yield position, True, record_no, *attributes
-        if not record_no:
-            yield position, well_formed, None, *_NO_ATTRIBUTES
+        found, n_before = _read_attributes(text), 0
+        for attributes in found or [_attribute_batch([_NO_ATTRIBUTES])]:
+            size = len(attributes)
+            numbers = n_before + np.arange(1, size + 1) if found else pa.nulls(1, pa.int64())
+            columns = np.full(size, position), np.full(size, found is not None), numbers
+            names = "position", "well_formed", "record_no", *ATTRIBUTES
+            yield pa.record_batch([*columns, *attributes.columns], names)
+            n_before += size
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parsed_fields = list(to_arrow_schema(_ELEMENTS))[len(_UPLOAD) :]
+    def with_uploads(uploads: pa.RecordBatch, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        positions, *parsed = pa.concat_batches(parts).columns
+        return pa.record_batch([*uploads.take(positions), *parsed], _ELEMENTS.names)
+
     for batch in batches:
-        uploads = batch.select(_UPLOAD)
-        rows = _element_rows(batch["export_xml"])
-        while chunk := list(islice(rows, _BATCH_ROWS)):
-            positions, *columns = zip(*chunk)
-            parsed = [pa.array(values, field.type) for values, field in zip(columns, parsed_fields)]
-            yield pa.record_batch([*uploads.take(list(positions)), *parsed], _ELEMENTS.names)
+        waiting, n_waiting = [], 0
+        for elements in _element_batches(batch["export_xml"]):
+            waiting.append(elements)
+            n_waiting += len(elements)
+            if n_waiting >= _BATCH_ROWS:
+                yield with_uploads(batch.select(_UPLOAD), waiting)
+                waiting, n_waiting = [], 0
+        if waiting:
+            yield with_uploads(batch.select(_UPLOAD), waiting)
 
 
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,16 +149,59 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     return normalize_records(exports.select(*_UPLOAD, "export_xml").mapInArrow(_unpack, _ELEMENTS))
 
 
+def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """Runs of the pieces of files that were cut at every ``>``, joined, each with its file."""
+    for batch in batches:
+        files = batch.drop_columns("piece").columns
+        ends = pc.run_end_encode(batch["export_id"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *ends]):
+            file = tuple(column[start].as_py() for column in files)
+            yield file, b">".join(batch["piece"][start:end].to_pylist())
+
+
+def _file_content(chunks: Iterable[tuple[tuple, bytes]], size: int) -> Iterator[bytes]:
+    for number, (_, chunk) in enumerate(chunks):
+        yield (chunk := b">" + chunk if number else chunk)
+        size -= len(chunk)
+    # The reader has dropped the byte-order mark and the final separator, if there were any.
+    if size % len(BOM_UTF8):
+        yield b">"
+
+
+def _find_ill_formed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_ELEMENTS[: len(_UPLOAD) + 1])
+    for (*upload, size), chunks in groupby(_file_chunks(batches), itemgetter(0)):
+        if not _is_well_formed(_file_content(chunks, size)):
+            yield pa.record_batch([[value] for value in (*upload, False)], schema=schema)
+
+
+def _ill_formed_files(spark: SparkSession, path: str, subject_id: int | None) -> DataFrame:
+    """The uploads under ``path`` that are not well-formed, found by streaming each file once."""
+    columns = {
+        **upload_columns("export_id", subject_id),
+        "size": "_metadata.file_size",
+        "piece": F.col("value").cast("binary"),
+    }
+
+    def read_pieces(session: SparkSession) -> DataFrame:
+        return session.read.text(path, lineSep=">", **_XML_FILES).select(*named(columns))
+
+    pieces = read_with_settings(spark, _ONE_TASK_PER_FILE, read_pieces)
+    return pieces.mapInArrow(_find_ill_formed, _ELEMENTS[: len(_UPLOAD) + 1])
+
+
 def read_health_xml(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
     """The records of the ``.xml`` files under ``path``; see ``upload_columns`` for their owners.
 
-    Spark's XML source streams each file, so an export may be gigabytes long. It does not check
-    whole documents: a cut-off file still gives the Records before the cut.
+    Spark's XML source streams each file, so an export may be gigabytes long. That source takes a
+    cut-off file for a whole one, so the files are checked first, when this is called, and the
+    ill-formed ones are set aside just as ``parse_exports`` would.
     """
     Location(spark, path).require("XML exports")
+    ill_formed = checkpoint(_ill_formed_files(spark, path, subject_id))
     elements = (
         spark.read.schema(struct(**{f"_{name}": STRING for name in ATTRIBUTES}))
-        .options(ignoreSurroundingSpaces=False, recursiveFileLookup=True, pathGlobFilter="*.xml")
+        .options(ignoreSurroundingSpaces=False, **_XML_FILES)
         .xml(path, rowTag="Record")
     )
     columns = {
@@ -132,7 +210,9 @@ def read_health_xml(spark: SparkSession, path: str, subject_id: int | None = Non
         "record_no": F.monotonically_increasing_id(),
         **{name: f"_{name}" for name in ATTRIBUTES},
     }
-    return normalize_records(spread(elements.select(*named(columns))))
+    found = spread(elements.select(*named(columns)))
+    sound = select_uploads(found, ill_formed, "export_id", "anti")
+    return normalize_records(sound.unionByName(ill_formed, allowMissingColumns=True))
 
 
 def normalize_records(elements: DataFrame) -> DataFrame:

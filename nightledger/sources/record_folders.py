@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.schemas import BIGINT, DOUBLE, STRING, struct
@@ -10,6 +10,8 @@ from nightledger.sources.location import Location
 from nightledger.sources.tables import hand_over_path
 
 FOLDERS = ("status", "record_type")
+_MAX_NAME = 200
+_PLAIN_NAME = rf"\A[A-Za-z][\w.-]{{0,{_MAX_NAME - 1}}}\z"
 
 _STORED = struct(
     timestamp_start=DOUBLE,
@@ -47,19 +49,27 @@ def records_path(output: str, file_format: str) -> str:
     return hand_over_path(output, "records", file_format)
 
 
+def _folder_name(record_type: Column) -> Column:
+    """A name that any file system takes, and that no other type has.
+
+    A type is uploaded text, so it is percent-encoded, with ``~`` for the percent sign, which Spark
+    would encode again. A name that is too long is cut, and ends in a digest of the whole.
+    """
+    encoded = F.translate(F.replace(F.url_encode(record_type), F.lit("*"), F.lit("%2A")), "%", "~")
+    shortened = F.concat(F.left(encoded, F.lit(_MAX_NAME - 34)), F.lit("~~"), F.md5(record_type))
+    return F.when(F.length(encoded) > _MAX_NAME, shortened).otherwise(encoded)
+
+
 def lay_out(records: DataFrame) -> DataFrame:
     """Records as they are written to ``status=…/record_type=…`` folders.
 
-    A type is uploaded text. One that is not safe as a folder name goes to the folder ``_other``
-    and is spelled out in the column ``other_type``.
+    A type that is no plain name is also spelled out in the column ``other_type``. Rows are
+    gathered by folder, so that the number of files follows the data and not the number of tasks.
     """
-    record_type = F.col("record_type")
-    is_safe = record_type.rlike(r"\A[A-Za-z][\w.-]{0,199}\z")
-    names = {
-        "record_type": F.when(is_safe, record_type).otherwise("_other"),
-        "other_type": F.when(~is_safe, record_type),
-    }
-    return records.withColumns(names).select(*_STORED.names)
+    other_type = F.when(~F.col("record_type").rlike(_PLAIN_NAME), F.col("record_type"))
+    folder = F.coalesce(_folder_name(F.col("other_type")), "record_type")
+    named = records.withColumn("other_type", other_type).withColumn("record_type", folder)
+    return named.select(*_STORED.names).hint("rebalance", *FOLDERS)
 
 
 def write_records(records: DataFrame, output: str, file_format: str = "csv") -> None:
@@ -77,6 +87,7 @@ def read_records(
     Location(spark, path).require("extracted records", "Run the extraction first.")
     records = spark.read.load(path, file_format, _STORED, **_VERBATIM_CSV)
     if record_types:
-        records = records.where(F.col("record_type").isin(*record_types))
-    record_type = F.expr("if(record_type = '_other', other_type, record_type)")
+        folders = (_folder_name(F.lit(record_type)) for record_type in record_types)
+        records = records.where(F.col("record_type").isin(*folders))
+    record_type = F.coalesce("other_type", "record_type")
     return records.withColumn("record_type", record_type).drop("other_type")

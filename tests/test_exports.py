@@ -12,7 +12,7 @@ from nightledger.queries import days, ingest
 from nightledger.queries.data_folder import path_of
 from nightledger.schemas import EXPORTS
 from nightledger.sources.health_xml import parse_exports
-from nightledger.sources.record_folders import read_records
+from nightledger.sources.record_folders import read_records, write_records
 from tests import brute_force
 from tests.builders import ARRIVAL, frame, numbered, read_rows, write_tables
 from tests.compare import assert_same_rows, by_sql
@@ -202,3 +202,37 @@ def test_exports_in_folders_give_the_same_samples(spark, small_data, tmp_path):
             expected += [list(row.values())[1:] for row in brute_force.valid_records(export)]
     samples = extract_export_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_same_rows(samples.drop("export_id"), expected)
+
+
+def test_ill_formed_files_are_set_aside_as_ill_formed_rows_are(spark, tmp_path):
+    whole = f"<a>{record() * 12_000}</a>"
+    sound = [whole, f"{whole}\n", f"\N{BOM}{whole}", f"\N{BOM}{whole}\n"]
+    broken = [whole[:-1], whole[:-4], whole[:-20], f"\N{BOM}{whole[:-1]}"]
+    broken += [f"{whole}<b/>", f"{whole}>"]
+    for person, text in enumerate(sound + broken):
+        Path(tmp_path, "in", str(person)).mkdir(parents=True)
+        Path(tmp_path, "in", str(person), "export.xml").write_text(text, encoding="utf-8")
+    extract_export_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    counts = read_records(spark, f"{tmp_path}/out").groupBy("subject_id", "status").count()
+    expected = [("valid", 12_000)] * len(sound) + [("ill_formed", 1)] * len(broken)
+    assert [row[1:] for row in sorted(counts.collect())] == expected
+
+
+def test_records_of_a_long_export_are_numbered_through_and_withheld_if_it_is_cut_off(spark):
+    whole = f"<a>{record() * 40_000}</a>"
+    exports = frame(spark, [{"export_xml": whole}, {"export_xml": whole[:-1]}], EXPORTS)
+    records = parse_exports(exports)
+    expected = [("ill_formed", None), *(("valid", n) for n in range(1, 40_001))]
+    assert_same_rows(records.select("status", "record_no"), expected)
+
+
+def test_every_record_type_has_one_file_in_a_folder_of_its_own(spark, tmp_path):
+    types = ["Heart Rate", "Heart+Rate", "Spánek", "Sp~C3~A1nek", "../*", "_other", "007", "7"]
+    types += ["x" * 300, "x" * 301, "ž" * 100]
+    text = "<a>" + "".join(record(f'type="{name}"') for name in types) + "</a>"
+    exports = frame(spark, [{"export_xml": text}] * 8, EXPORTS).repartition(8)
+    write_records(parse_exports(exports), str(tmp_path))
+    folders = list((tmp_path / "records/status=valid").iterdir())
+    assert [len(list(folder.glob("part-*"))) for folder in folders] == [1] * len(types)
+    chosen = read_records(spark, str(tmp_path), record_types=types[1:]).groupBy("record_type")
+    assert dict(chosen.count().collect()) == dict.fromkeys(types[1:], 8)
