@@ -5,6 +5,8 @@ the rows that depend on a person's whole history.
 
 New samples add their tallies. Only the days that they touch are measured again, only those days'
 people are cleaned again, and only the rows that changed are written. Raw samples are read once.
+Tallies are partitioned by month and the other tables by person, and an update opens only the
+partitions that it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,13 +24,11 @@ from nightledger.operators.sleep import nights_of_tallies
 from nightledger.operators.tallies import TALLIES, merge_tallies
 from nightledger.operators.versions import changed_rows
 from nightledger.schemas import BIGINT, BOOLEAN, DATE, DAY, DOUBLE, INT, STRING, struct
-from nightledger.sources.daily_table import STORED_DAILY
-from nightledger.sources.store import Store, Table
+from nightledger.sources.daily_table import STORED_DAILY, SUBJECT_BUCKET
+from nightledger.sources.store import PARTITION, Store, Table
 
-# Up to this many people are looked up by id, which lets Parquet skip everyone else's rows.
-MAX_LISTED_SUBJECTS = 1000
-
-_TALLIES = Table("tallies", TALLIES, combine=merge_tallies)
+_MONTH = "year(date) * 100 + month(date)"
+_TALLIES = Table("tallies", TALLIES, combine=merge_tallies, partition=_MONTH)
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,12 @@ class Rollup:
         """The results as last committed to the store."""
         return Store(spark, store_path).read(self.table)
 
+    def clear(self, store: Store) -> None:
+        """Make the store forget all samples, so that the next tallies start it over."""
+        store.clear(_TALLIES)
+        for layer in filter(None, (self.per_day, self.per_person)):
+            store.clear(layer.table)
+
     def absorb(self, store: Store, tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Add the tallies of samples that the store has not seen, and return the results written.
 
@@ -93,22 +99,27 @@ class _Touched:
 
     def __init__(self, added: DataFrame) -> None:
         self._added = added
-        subjects = added.select("subject_id").distinct().take(MAX_LISTED_SUBJECTS + 1)
-        ids = ", ".join(f"{row.subject_id}L" for row in subjects) or "NULL"
-        self._listed = f"subject_id IN ({ids})" if len(subjects) <= MAX_LISTED_SUBJECTS else None
+        self._months, self._buckets, lowest, highest = added.selectExpr(
+            f"collect_set({_MONTH})",
+            f"collect_set({SUBJECT_BUCKET})",
+            "min(subject_id)",
+            "max(subject_id)",
+        ).first()
+        self._in_range = F.col("subject_id").between(lowest, highest)
 
-    def days(self, rows: DataFrame) -> DataFrame:
-        return self._matching(rows.where(self._listed or "true"), DAY)
+    def days(self, tallies: DataFrame) -> DataFrame:
+        return self._matching(tallies.where(F.col(PARTITION).isin(self._months)), DAY)
 
-    def people(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._listed) if self._listed else self._matching(rows, ["subject_id"])
+    def people(self, days: DataFrame) -> DataFrame:
+        return self._matching(days.where(F.col(PARTITION).isin(self._buckets)), ["subject_id"])
 
     def _matching(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.join(self._added.select(*keys).distinct(), keys, "semi")
+        return rows.where(self._in_range).join(self._added.select(*keys).distinct(), keys, "semi")
 
 
 def _day_table(name: str, **measures: DataType) -> Table:
-    return Table(name, struct(subject_id=BIGINT, date=DATE, **measures), DAY)
+    schema = struct(subject_id=BIGINT, date=DATE, **measures)
+    return Table(name, schema, DAY, partition=SUBJECT_BUCKET)
 
 
 _STEPS_AND_ENERGY = {"steps_total": DOUBLE, "active_kcal": DOUBLE}

@@ -8,7 +8,10 @@ from nightledger.sources.location import Location
 from nightledger.sources.store import Store, Table
 from nightledger.sources.tables import hand_over_path
 
-STORED_DAILY = Table("daily", DAILY, DAY)
+# How stored tables are partitioned that are read by person.
+SUBJECT_BUCKET = "pmod(hash(subject_id), 32)"
+
+STORED_DAILY = Table("daily", DAILY, DAY, partition=SUBJECT_BUCKET)
 
 
 def daily_path(output: str, file_format: str) -> str:

@@ -8,6 +8,7 @@ writes to a store at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -27,6 +28,8 @@ Step = Callable[[DataFrame], DataFrame]
 # table thus stays within a few dozen folders, and a row is rewritten only a handful of times.
 FAN_IN = 16
 
+PARTITION = "part"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,12 +38,15 @@ class Table:
     Attributes:
         key: If given, a new row replaces the stored row with the same key.
         combine: If given, it folds new and stored rows that describe the same thing into one.
+        partition: If given, an SQL integer of each row that names its subfolder. A read that
+            restricts the column ``PARTITION`` opens only those subfolders.
     """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
     combine: Step | None = None
+    partition: str | None = None
 
 
 def _keep_all(rows: DataFrame) -> DataFrame:
@@ -48,22 +54,29 @@ def _keep_all(rows: DataFrame) -> DataFrame:
 
 
 class Store:
-    """The latest version of a store, plus the changes made through this object since."""
+    """The latest version of a store, plus the changes made through this object since.
+
+    ``made`` lists the folders that those changes have created.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, **read_options: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Location(spark, path)
-        self._read_options = read_options
-        latest = (self._root / "manifests/*.json").last_name()
-        manifest = json.loads((self._root / f"manifests/{latest}").read_text()) if latest else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = self._latest_version()
+        self.made: list[str] = []
+        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.progress: dict[str, Any] = manifest.get("progress", {})
         self._folders: dict[str, list[str]] = manifest.get("folders", {})
         self._n_writes: dict[str, int] = manifest.get("n_writes", {})
 
     def has(self, table: Table) -> bool:
-        """Whether anything was ever written to ``table``."""
-        return table.name in self._folders
+        """Whether anything was written to ``table``."""
+        return bool(self._folders.get(table.name))
+
+    def folders(self, table: Table | None = None) -> list[str]:
+        """The paths of the folders that now make up ``table``, or all tables."""
+        used = [self._folders.get(table.name, [])] if table else self._folders.values()
+        return [f"{self._root.path}/{folder}" for folders in used for folder in folders]
 
     def read(self, table: Table, restrict: Step = _keep_all) -> DataFrame:
         """The current rows of ``table``. Later changes do not affect the returned DataFrame.
@@ -84,14 +97,17 @@ class Store:
         while count % FAN_IN == 0:
             folders = self._folders[table.name]
             self._folders[table.name] = folders[:-FAN_IN]
-            folded = self._reconcile(table, folders[-FAN_IN:])
-            self._add_folder(table, folded.sortWithinPartitions(table.schema.names[0]))
+            self._add_folder(table, self._reconcile(table, folders[-FAN_IN:]))
             count //= FAN_IN
-        return self._scan(table, [folder]).drop("_position")
+        return self._scan(table, [folder]).drop("_position", PARTITION)
+
+    def clear(self, table: Table) -> None:
+        """Make ``table`` as if it had never been written. Its files stay where they are."""
+        self._folders[table.name], self._n_writes[table.name] = [], 0
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
-        self._folders[table.name], self._n_writes[table.name] = [], 0
+        self.clear(table)
         self.write(table, rows)
 
     def commit(self, **progress: Any) -> None:
@@ -104,10 +120,10 @@ class Store:
             "folders": self._folders,
             "n_writes": self._n_writes,
         }
-        (self._root / f"manifests/{self.version:012d}.json").create(json.dumps(manifest, indent=1))
+        self._manifest(self.version).create(json.dumps(manifest, indent=1))
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and stopped jobs. The store itself never removes anything."""
+        """Folders of older versions and stopped jobs. It is for their owner to remove them."""
         return [
             f"{self._root.path}/{table}/{name}"
             for table, used in self._folders.items()
@@ -115,11 +131,33 @@ class Store:
             if f"{table}/{name}" not in used and name < f"{self.version + 1:012d}"
         ]
 
+    def _manifest(self, version: int) -> Location:
+        return self._root / f"manifests/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Manifests are numbered without gaps, so the last is found without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifest(version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _add_folder(self, table: Table, rows: DataFrame) -> str:
         folders = self._folders.get(table.name, [])
         folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
         stored = rows.selectExpr(*table.schema.names, f"{len(folders)} AS _position", "_deleted")
-        stored.write.parquet(f"{self._root.path}/{folder}")
+        writer = stored.write
+        if table.partition:
+            parted = stored.withColumn(PARTITION, F.expr(table.partition).cast(INT))
+            ordered = parted.hint("rebalance", PARTITION).sortWithinPartitions(
+                PARTITION, table.schema.names[0]
+            )
+            writer = ordered.write.partitionBy(PARTITION)
+        writer.parquet(f"{self._root.path}/{folder}")
+        self.made.append(f"{self._root.path}/{folder}")
         self._folders[table.name] = [*folders, folder]
         return folder
 
@@ -138,7 +176,34 @@ class Store:
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = extend(table.schema, _position=INT, _deleted=BOOLEAN)
+        if table.partition:
+            schema = extend(schema, **{PARTITION: INT})
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self._root.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).options(**self._read_options).parquet(*paths)
+        # The option lets the subfolders of several folders count as partitions of one table.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths)
+
+
+class Retention:
+    """Removes the folders that one running job has written, some versions after it replaced them.
+
+    Folders of earlier runs and of other jobs are never touched, nor is any that is still in use.
+    """
+
+    def __init__(self, keep_versions: int) -> None:
+        if keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1, which is the current version.")
+        self._keep_versions = keep_versions
+        self._last_used: dict[str, int] = {}
+
+    def tidy(self, store: Store) -> None:
+        """Note what ``store`` has just committed, and remove what no kept version needs."""
+        self._last_used |= dict.fromkeys(store.made, 0)
+        for folder in self._last_used.keys() & set(store.folders()):
+            self._last_used[folder] = store.version
+        for folder, version in list(self._last_used.items()):
+            if version <= store.version - self._keep_versions:
+                Location(store.spark, folder).remove()
+                del self._last_used[folder]
