@@ -11,6 +11,7 @@ from nightledger.operators.tallies import tally_samples
 from nightledger.operators.versions import changed_rows
 from nightledger.plans.incremental import DAILY_TABLE
 from nightledger.schemas import DAY, SAMPLES
+from nightledger.sources.arrivals import take_arrivals
 from nightledger.sources.daily_table import read_daily
 from nightledger.sources.store import Store
 from nightledger.sources.tables import read_table
@@ -26,31 +27,25 @@ def refresh_daily_table(
     rules: Rules = DEFAULT_RULES,
     received_before: datetime | None = None,
 ) -> DataFrame:
-    """Bring a stored daily table up to date with the samples received since its last refresh.
+    """Bring a stored daily table up to date with the samples loaded since its last refresh.
 
     The first run builds the table. Returns the nights that were inserted, updated or deleted, with
     their old and new score; a repeated run finds nothing new and changes nothing.
 
-    Progress is the latest ``received_at`` seen, so everything received up to then must already be
-    in the table. Where loading lags, keep ``received_before`` behind that lag, or use the sample
-    stream, which tracks files instead.
+    Progress is kept by file, so a sample counts however late it is loaded. Samples from
+    ``received_before`` on are left for a later run. If files that were already read have been
+    rewritten or removed, the table is built anew from what is there now.
     """
     store = Store(spark, store_path)
     before = store.read(DAILY_TABLE.table)
-    arrivals = read_table(spark, samples, SAMPLES)
-    received = F.col("received_at")
-    if "received_until" in store.progress:
-        seen_until = F.timestamp_micros(F.lit(store.progress["received_until"]))
-        arrivals = arrivals.where(received > seen_until)
-    if received_before:
-        arrivals = arrivals.where(received < received_before)
-
-    (latest,) = arrivals.select(F.unix_micros(F.max(received))).first()
     old = new = before.limit(0)
-    if latest is not None:
-        written = DAILY_TABLE.absorb(store, tally_samples(arrivals, rules), rules)
-        store.commit(received_until=latest)
-        old, new = before.join(written, DAY, "semi"), written.where("NOT _deleted").drop("_deleted")
+    if arrivals := take_arrivals(store, samples, received_before):
+        if arrivals.replace:
+            DAILY_TABLE.clear(store)
+        written = DAILY_TABLE.absorb(store, tally_samples(arrivals.samples, rules), rules)
+        store.commit()
+        old = before if arrivals.replace else before.join(written, DAY, "semi")
+        new = written.where("NOT _deleted").drop("_deleted")
     return changed_rows(old, new, DAY, CHANGE_TOLERANCE).selectExpr(
         *DAY, "change", "old.sleep_score AS old_score", "new.sleep_score AS new_score"
     )
