@@ -13,10 +13,10 @@ from nightledger.models.pooled import fit_pooled, pooled_medians, with_pooled_mo
 from nightledger.operators import metrics
 from nightledger.operators.scoring import predict
 from nightledger.operators.splits import IS_SUB, IS_TEST, IS_TRAINING, IS_VALIDATION
-from nightledger.schemas import DAY, MODEL
+from nightledger.schemas import BIGINT, DAY, DOUBLE, MODEL
 from nightledger.session import cached
 from nightledger.sources.daily_table import read_daily
-from nightledger.sources.model_store import load_bundles, save_bundles
+from nightledger.sources.model_store import load_bundles, replace_bundles, save_bundles
 from nightledger.sources.tables import write_report, write_table
 
 _TUNING_FIT, _FINAL_FIT = 0, 1
@@ -38,11 +38,12 @@ def train_night_models(
     """Train, tune, evaluate and save each person's good-night classifier.
 
     Bundles go to the store ``models``, each person's outcome to the table ``training``, and
-    precision, recall and F1 per class to ``reports/classification``. Returns the outcomes.
+    precision, recall and F1 per class to ``reports/classification``. A rerun replaces all three, so
+    no model of an earlier run stays in service. Returns the outcomes.
     """
     history = read_daily(spark, daily, subject_id)
     trained = write_table(personal.train_night_models(history), output, "training")
-    save_bundles(personal.to_bundles(trained, _now()), models_path(output))
+    replace_bundles(personal.to_bundles(trained, _now()), models_path(output))
     write_report(personal.class_report(trained), output, "classification")
     return trained.select("subject_id", "status", *_MODEL_FIGURES, "balanced_accuracy", "baseline")
 
@@ -119,11 +120,10 @@ def train_pooled_classifier(spark: SparkSession, daily: str, output: str) -> Dat
         write_report(quality, output, "pooled_metrics")
 
         accuracy, n_test = quality.select("accuracy", "n_test").first()
-        if n_test:
-            people = with_final_model(rows.select("subject_id", "boundary").distinct())
-            figures = {"accuracy": F.lit(accuracy), "n_test": F.lit(n_test).cast("bigint")}
-            shared = people.withColumns({"model": F.struct(*MODEL.names), **figures})
-            save_bundles(personal.to_bundles(shared, _now()), f"{output}/pooled_models")
+        figures = {"accuracy": F.lit(accuracy).cast(DOUBLE), "n_test": F.lit(n_test).cast(BIGINT)}
+        people = with_final_model(rows.select("subject_id", "boundary").distinct())
+        shared = people.withColumns({"model": F.struct(*MODEL.names), **figures})
+        replace_bundles(personal.to_bundles(shared, _now()), f"{output}/pooled_models")
     return predictions
 
 

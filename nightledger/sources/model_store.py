@@ -2,12 +2,17 @@
 
 Every change rewrites the table instead of adding to it. Scoring runs far more often than training
 and then reads a plain table, and a damaged file cannot bring an older bundle back to life.
+
+Serving leaves damaged files out and names them. Saving reads strictly, so that it fails rather than
+commits a part of the store as the whole. Errors of access or configuration fail both.
 """
 
 import logging
+import re
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,43 +20,106 @@ from nightledger.operators.bundles import current_bundles
 from nightledger.schemas import BUNDLES
 from nightledger.sources.location import Location
 from nightledger.sources.store import Store, Table
-from nightledger.sources.tables import no_rows
+from nightledger.sources.tables import list_files, no_rows, read_files
 
 _log = logging.getLogger(__name__)
 
 _TABLE = Table("bundles", BUNDLES)
 
+# What Hadoop and Parquet say of content that is there but wrong.
+_DAMAGE = re.compile(
+    "ChecksumException|is not a Parquet file|corrupted file|can not read class"
+    "|ParquetDecodingException|FAILED_TO_UNCOMPRESS|could not decompress|EOFException"
+)
 
-def _read_bundles(spark: SparkSession, path: str) -> DataFrame:
-    store = Store(spark, path, ignoreCorruptFiles="true", ignoreMissingFiles="true")
-    if store.has(_TABLE):
-        return store.read(_TABLE)
-    return current_bundles(spark.read.schema(BUNDLES).parquet(path))
 
+class Models(NamedTuple):
+    """Each person's current bundle, and the ``damaged`` files that had to be left out."""
 
-def load_bundles(spark: SparkSession, path: str) -> DataFrame:
-    """Each person's current bundle, from a model store or a plain Parquet table of bundles.
+    bundles: DataFrame
+    damaged: list[str]
 
-    A missing or damaged store is not an error: the people it held simply have no model.
+
+def open_models(spark: SparkSession, path: str) -> Models:
+    """What can be loaded from a model store or from a plain Parquet table of bundles.
+
+    A missing store or a damaged file is not an error: the bundles in it are simply not there.
     """
     try:
-        return _read_bundles(spark, path)
-    except (AnalysisException, Py4JJavaError, ValueError) as error:
-        _log.warning("No models loaded from %s: %s", path, str(error).partition("\n")[0])
-        return no_rows(spark, BUNDLES)
+        stored = Store(spark, path).folders(_TABLE)
+    except (Py4JJavaError, ValueError) as error:
+        if not isinstance(error, ValueError) and not _DAMAGE.search(str(error)):
+            raise
+        return Models(no_rows(spark, BUNDLES), [f"{path}/manifests"])
+    (table,) = stored or [path]
+    if not Location(spark, table).exists():
+        return Models(no_rows(spark, BUNDLES), stored)
+    sound, damaged = _sort_files(spark, table)
+    bundles = read_files(spark, table, sound, BUNDLES)
+    return Models(bundles if stored else current_bundles(bundles), damaged)
+
+
+def _sort_files(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:
+    """The files of ``table`` that can be read to their end, and those that are damaged."""
+    lenient = spark.read.schema(BUNDLES).option("ignoreCorruptFiles", True).parquet(table)
+    by_file = lenient.groupBy(F.col("_metadata.file_path").alias("uri"))
+    decoded = by_file.agg(F.count_if(F.hash(*BUNDLES.names) % 2 < 2).alias("count"))
+    whole = by_file.count().join(decoded, ["uri", "count"])
+    files = list_files(spark, table).join(whole, "uri", "left").select("path", "count").collect()
+    damaged = [path for path, count in files if not count and _is_damaged(spark, table, path)]
+    return sorted({path for path, _ in files} - set(damaged)), sorted(damaged)
+
+
+def _is_damaged(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether a file that gave too few rows is damaged. It may be empty, or out of reach."""
+    try:
+        read_files(spark, table, [path], BUNDLES).write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException) as error:
+        if _DAMAGE.search(str(error)):
+            return True
+        raise
+    return False
 
 
-def save_bundles(bundles: DataFrame, path: str) -> None:
-    """Store one bundle per person, in place of whatever those people had before."""
-    spark = bundles.sparkSession
+def load_bundles(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """The bundles of ``open_models``.
+
+    Damaged files are logged and, given a job's ``output``, listed in ``reports/damaged_models``.
+    """
+    bundles, damaged = open_models(spark, path)
+    for file in damaged:
+        _log.warning("No models loaded from %s, which is damaged.", file)
+    if output:
+        with Location(spark, f"{output}/reports/damaged_models").replacing() as draft:
+            Location(spark, f"{draft}/files.txt").create("".join(f"{file}\n" for file in damaged))
+    return bundles
+
+
+def _read_strictly(spark: SparkSession, path: str) -> DataFrame:
     store = Store(spark, path)
-    if Location(spark, path).exists():
-        others = _read_bundles(spark, path).join(bundles, "subject_id", "anti")
-        bundles = others.unionByName(bundles)
+    if store.has(_TABLE) or not Location(spark, path).exists():
+        return store.read(_TABLE)
+    return current_bundles(spark.read.schema(BUNDLES).parquet(path))
+
+
+def replace_bundles(bundles: DataFrame, path: str) -> None:
+    """Make ``bundles``, one per person, the whole content of the store."""
+    store = Store(bundles.sparkSession, path)
     store.replace(_TABLE, bundles)
     store.commit()
 
 
+def save_bundles(bundles: DataFrame, path: str) -> None:
+    """Store one bundle per person, in place of whatever those people had before.
+
+    If the other people's bundles cannot all be read, this fails and the store stays as it is.
+    """
+    store = Store(bundles.sparkSession, path)
+    others = _read_strictly(store.spark, path).join(bundles, "subject_id", "anti")
+    store.replace(_TABLE, others.unionByName(bundles))
+    store.commit()
+
+
 def publish_bundles(bundles: DataFrame, path: str) -> None:
     """Store those of ``bundles`` that are newer than their person's stored one.
 
@@ -61,7 +129,7 @@ def publish_bundles(bundles: DataFrame, path: str) -> None:
     newer = current_bundles(bundles)
     if Location(spark, path).exists():
         recency = F.struct("saved_at", "bundle_id")
-        stored = _read_bundles(spark, path).select("subject_id", recency.alias("stored"))
+        stored = _read_strictly(spark, path).select("subject_id", recency.alias("stored"))
         newer = newer.join(stored, "subject_id", "left")
         newer = newer.where(F.isnull("stored") | (recency > F.col("stored"))).drop("stored")
         if newer.isEmpty():

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from nightledger.schemas import BUNDLES, INT, STRING, struct
 from nightledger.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from nightledger.sources import store as store_module
-from nightledger.sources.model_store import load_bundles, publish_bundles
-from nightledger.sources.store import Store, Table
-from tests.builders import ARRIVAL, bundle, frame, literal_frame
+from nightledger.sources.model_store import load_bundles, open_models, publish_bundles, save_bundles
+from nightledger.sources.store import Retention, Store, Table
+from tests.builders import ARRIVAL, bundle, deliver, frame, literal_frame
 
 PAIRS = Table("pairs", struct(key=INT, text=STRING), ["key"])
 
@@ -84,6 +84,62 @@ def test_a_missing_or_damaged_store_means_no_models(spark, folder, damaged):
     assert stored_ids(spark, folder) == {}
 
 
+def test_a_save_that_cannot_read_the_other_bundles_commits_nothing(spark, folder):
+    publish_bundles(frame(spark, [bundle(n, subject_id=n) for n in range(5)], BUNDLES), folder)
+    file = next(Path(folder).rglob("*.parquet"))
+    content = file.read_bytes()
+    file.write_text("damaged on purpose for this test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        save_bundles(frame(spark, [bundle(9)], BUNDLES), folder)
+    file.write_bytes(content)
+    assert stored_ids(spark, folder) == {n: n for n in range(5)}
+
+
+def test_damaged_files_of_a_plain_table_are_left_out_and_named(spark, folder):
+    data = f"{folder}/with a space"
+    for rows in ([bundle(0, subject_id=0)], [bundle(1)], [bundle(2, subject_id=2)], []):
+        table = deliver(data, "model_bundles", rows)
+    Path(table, "part-1.parquet").write_text("damaged on purpose for this test")
+    # This one keeps its footer, and fails only once its pages are decoded.
+    partly = Path(table, "part-2.parquet")
+    partly.write_bytes(b"PAR1" + bytes(40) + partly.read_bytes()[44:])
+    assert load_bundles(spark, table, folder).select("bundle_id").collect() == [(0,)]
+    reported = Path(folder, "reports/damaged_models/files.txt").read_text().splitlines()
+    assert [Path(file).name for file in reported] == ["part-1.parquet", "part-2.parquet"]
+
+
+def test_a_store_out_of_reach_is_an_error_and_not_an_empty_store(spark):
+    with pytest.raises(Exception, match="No FileSystem for scheme"):
+        open_models(spark, "unknown://bucket/models")
+
+
+def test_the_latest_of_many_versions_is_found(spark, folder):
+    for version in range(20):
+        store = Store(spark, folder)
+        assert store.version == version
+        store.commit()
+
+
+def test_retention_removes_only_replaced_folders_of_its_own_run(spark, folder):
+    def save(text: str) -> Store:
+        store = Store(spark, folder)
+        store.clear(PAIRS)
+        upsert(store, {1: text})
+        store.commit()
+        return store
+
+    stores, retention = [save("an earlier run")], Retention(keep_versions=2)
+    Path(folder, "pairs/notes.txt").write_text("mine")
+    for text in "abcd":
+        stores.append(save(text))
+        retention.tidy(stores[-1])
+    assert [Path(store.made[0]).exists() for store in stores] == [True, False, False, True, True]
+    for _ in range(3):
+        (idle := Store(spark, folder)).commit()
+        retention.tidy(idle)
+    assert committed(spark, folder) == {1: "d"} and Path(folder, "pairs/notes.txt").exists()
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
