@@ -32,8 +32,9 @@ def sigmoid(odds: Column | str) -> Column:
 
 
 def decide(probability: Column | str, threshold: Column | str) -> Column:
-    """1 (a good night) if ``probability`` reaches ``threshold``, else 0."""
-    return (as_column(probability) >= as_column(threshold)).cast("int")
+    """1 (a good night) if ``probability`` reaches ``threshold``, else 0; null for NaN."""
+    known = F.nanvl(as_column(probability), F.lit(None))
+    return (known >= as_column(threshold)).cast("int")
 
 
 def log_loss(odds: Column | str, label: Column | str) -> Column:

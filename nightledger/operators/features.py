@@ -41,7 +41,7 @@ def trailing_mean(nights: int) -> Column:
 
 def cyclic_encode(position: Column, period: int) -> tuple[Column, Column]:
     """The sine and cosine of a position on a cycle, which put its two ends next to each other."""
-    angle = position * (2 * math.pi) / period
+    angle = F.pmod(position, F.lit(period)) * (2 * math.pi) / period
     return F.sin(angle), F.cos(angle)
 
 

@@ -1,12 +1,11 @@
 """Parsing and checking JSON scoring requests. No body can fail a job."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.columns import evaluate_once
+from nightledger.functions.columns import evaluate_once, named
 from nightledger.functions.numbers import finite, parse_decimal_or_nan, parse_integer
 from nightledger.operators.features import derive_features
 from nightledger.schemas import LAG_FEATURES, N_LAGS
@@ -16,6 +15,7 @@ HR_FIELDS = tuple(f"hr{night}" for night in range(1, N_LAGS + 1))
 # The inclusive range of each field, in the order in which they are checked.
 HR_RANGE = (30, 130)
 ACTIVITY_RANGES = {"steps": (0, 80_000), "kcal": (0, 5_000)}
+RANGES = dict.fromkeys(HR_FIELDS, HR_RANGE) | ACTIVITY_RANGES
 
 FIELDS = (*HR_FIELDS, *ACTIVITY_RANGES, "dow")
 
@@ -25,9 +25,23 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
-# Text is the cheaper type to read. A variant also tells null from absent, and "1.5" from 1.5.
-_MEMBERS = ", ".join(f"{field} {'STRING' if field in HR_FIELDS else 'VARIANT'}" for field in FIELDS)
+
+# Members are read as text, which alone would confuse "1.5" with 1.5 and null with absent. So a body
+# is rewritten first, in ways that leave it exactly as valid as it was.
+_STRING_MARK = "s"
+_LONG_KEY = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){64,}+(?="\s*+:)"""
+_AFTER_KEY = r"""(?<!\\)"\s*+:\s*+"""
+_REWRITES = (
+    # Every string, keys too, is marked. A key too long to be known, or to be parsed, is emptied.
+    (rf"""(?s)"(?:{_LONG_KEY}|((?:[^"\\]++|\\.?)*+))("?)""", f'"{_STRING_MARK}$1$2'),
+    # Null becomes another value that is no number.
+    (f"({_AFTER_KEY})null", "$1false"),
+    # A whole number far beyond a double is cut short, as converting it takes quadratic time.
+    (rf"({_AFTER_KEY}-?\d{{400}})\d++(?![.eE])", "$1"),
+)
+_MEMBERS = ", ".join(f"{_STRING_MARK}{field} STRING" for field in FIELDS)
 _ENVELOPE = f"items ARRAY<STRUCT<{_MEMBERS}, seal STRING>>, corrupt STRING"
 # How JSON numbers beyond the range of a double come out when they are read as text.
 _OVERFLOWS = ('"Infinity"', '"-Infinity"')
@@ -39,8 +53,10 @@ def _json_object(requests: DataFrame, body: str) -> DataFrame:
     ``from_json`` ignores whatever follows the first value. So the body is read as the middle of a
     list, between two copies of its own hash, which only a single whole value leaves in place.
     """
-    seal = F.xxhash64(body).cast("string")
-    parts = '{"items":[{"seal":"', seal, '"},', F.col(body), ',{"seal":"', seal, '"}]}'
+    seal, text = F.xxhash64(body).cast("string"), F.col(body)
+    for pattern, replacement in _REWRITES:
+        text = F.regexp_replace(text, pattern, replacement)
+    parts = '{"items":[{"seal":"', seal, '"},', text, ',{"seal":"', seal, '"}]}'
     envelope = F.from_json(F.concat(*map(F.lit, parts)), _ENVELOPE, _STRICT_JSON)
     first, middle, last = (F.get("envelope.items", position) for position in range(3))
     is_whole = F.expr("envelope.corrupt IS NULL AND array_size(envelope.items) = 3")
@@ -48,40 +64,45 @@ def _json_object(requests: DataFrame, body: str) -> DataFrame:
     return requests.withColumn("envelope", evaluate_once(envelope)).withColumn("json", json)
 
 
-def _variant_number(value: Column, from_text: Callable[[Column], Column]) -> Column:
-    """A JSON number, or what ``from_text`` makes of a JSON string; else null."""
-    number, text = value.try_cast("double"), value.try_cast("string")
-    # The cast alone would accept true and "1d". It goes first because asking a deeply nested value
-    # for its type overflows the stack.
-    kind = F.schema_of_variant(value)
-    checked = F.when(kind == "STRING", from_text(text)).when(kind != "BOOLEAN", number)
-    return F.when(number.isNotNull(), checked)
+def _member(field: str) -> Column:
+    return F.col(f"json.{_STRING_MARK}{field}")
 
 
-def _field(name: str) -> Column:
-    value = F.col(f"json.{name}")
-    if name in HR_FIELDS:
-        return F.when(value.isin(*_OVERFLOWS), math.inf).otherwise(parse_decimal_or_nan(value))
-    if name in ACTIVITY_RANGES:
-        return F.when(value.isNull(), 0.0).otherwise(_variant_number(value, parse_decimal_or_nan))
-    return _variant_number(value, parse_integer)
+def _string_in(member: Column) -> Column:
+    """What a member holds if it is a JSON string, else null."""
+    return F.when(member.startswith(_STRING_MARK), F.substr(member, F.lit(2)))
 
 
-def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Replace the JSON text by one double column per field, null where it is missing or no number.
+def _number(field: str) -> Column:
+    member, parse = _member(field), parse_integer if field == "dow" else parse_decimal_or_nan
+    return (
+        F.when(member.isNull(), 0.0 if field in ACTIVITY_RANGES else None)
+        .when(member.startswith(_STRING_MARK), parse(F.substr(member, F.lit(2))))
+        .when(member.isin(*_OVERFLOWS), math.inf)
+        .otherwise(member.try_cast("double"))
+    )
 
-    Absent steps and energy are 0, the string ``nan`` gives NaN, and the weekday is cut to a whole
-    number.
-    """
-    numbers = evaluate_once(F.struct(*(_field(name).alias(name) for name in FIELDS)))
+
+def _parse(requests: DataFrame, body: str) -> DataFrame:
+    """``parse_requests``, with the members still there as ``json``."""
+    numbers = evaluate_once(F.struct(*(_number(field).alias(field) for field in FIELDS)))
     return (
         _json_object(requests, body)
         .withColumn("numbers", numbers)
-        .select(*(name for name in requests.columns if name != body), "numbers.*")
+        .select(*(name for name in requests.columns if name != body), "numbers.*", "json")
         .withColumn("dow", finite(F.expr("dow - dow % 1")))
     )
 
 
+def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Replace the JSON text by one double column per field, null where it is missing or no number.
+
+    Absent steps and energy are 0, the string ``nan`` gives NaN, and the weekday is cut to a whole
+    number.
+    """
+    return _parse(requests, body).drop("json")
+
+
 def validate_requests(parsed: DataFrame) -> DataFrame:
     """Add a ``status`` (``ok``, ``invalid_input``, ``out_of_range``) and the first ``error_field``.
 
@@ -89,7 +110,7 @@ def validate_requests(parsed: DataFrame) -> DataFrame:
     """
     unreadable = " OR ".join(f"{field} IS NULL" for field in FIELDS)
     checks = [f"WHEN {unreadable} THEN 'invalid_input'"]
-    for field, (low, high) in (dict.fromkeys(HR_FIELDS, HR_RANGE) | ACTIVITY_RANGES).items():
+    for field, (low, high) in RANGES.items():
         value = f"nanvl({field}, {low})" if field in ACTIVITY_RANGES else field
         checks.append(f"WHEN {value} < {low} OR {value} > {high} THEN '{field}'")
     verdict = F.expr(f"CASE {' '.join(checks)} ELSE 'ok' END")
@@ -111,3 +132,58 @@ def request_features(parsed: DataFrame) -> DataFrame:
 def check_requests(deliveries: DataFrame) -> DataFrame:
     """One validated row per request, however often it was delivered."""
     return validate_requests(parse_requests(deliveries)).distinct()
+
+
+def rejection_reasons(deliveries: DataFrame) -> DataFrame:
+    """One row per rejected request, with its first fault in the order of ``FIELDS``.
+
+    The ``reason`` is ``not_an_object``, ``missing_key``, ``bad_value`` or ``out_of_range``. A bad
+    string comes with its ``value_text``, and a number out of range with its ``value_num`` and its
+    limits. ``message`` says it all in a sentence for the sender.
+    """
+    first_unreadable = F.coalesce(*(F.when(F.isnull(field), field) for field in FIELDS))
+    field = F.when(F.isnotnull("json"), F.coalesce(first_unreadable, "error_field"))
+
+    def of_field(values: dict[str, Column | float]) -> Column:
+        choices = (F.when(F.col("field") == name, value) for name, value in values.items())
+        return F.coalesce(*choices)
+
+    reason = F.expr(
+        """CASE WHEN json IS NULL THEN 'not_an_object'
+                WHEN status = 'out_of_range' THEN status
+                WHEN member IS NULL THEN 'missing_key'
+                ELSE 'bad_value' END"""
+    )
+    in_excess = {
+        "value_num": finite(of_field({name: F.col(name) for name in RANGES})),
+        "min_allowed": of_field({name: float(low) for name, (low, _) in RANGES.items()}),
+        "max_allowed": of_field({name: float(high) for name, (_, high) in RANGES.items()}),
+    }
+    is_excess = F.col("status") == "out_of_range"
+    details = {
+        "reason": reason,
+        "field": "field",
+        "value_text": F.when(~is_excess, _string_in(F.col("member"))),
+        **{name: F.when(is_excess, value) for name, value in in_excess.items()},
+    }
+    message = F.expr(
+        """CASE reason
+           WHEN 'not_an_object' THEN 'The body must be one JSON object.'
+           WHEN 'missing_key' THEN format_string('The key %s is missing.', field)
+           WHEN 'bad_value' THEN format_string(
+               '%s must be a %snumber%s.',
+               field, if(field = 'dow', 'whole ', ''), nvl(', not "' || value_text || '"', ''))
+           ELSE format_string(
+               '%s must lie from %.0f to %.0f, but is %s.',
+               field, min_allowed, max_allowed, nvl(string(value_num), 'not a finite number'))
+           END"""
+    )
+    return (
+        validate_requests(_parse(deliveries, "body"))
+        .where(f"NOT {IS_OK}")
+        .withColumn("field", field)
+        .withColumn("member", of_field({name: _member(name) for name in FIELDS}))
+        .select("request_id", "status", *named(details))
+        .distinct()
+        .withColumn("message", message)
+    )

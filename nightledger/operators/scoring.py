@@ -48,7 +48,7 @@ def answer(checked: DataFrame, current: DataFrame, labels: tuple[str, str] = LAB
     bad, good = labels
     results = {
         "prediction": F.col("prediction"),
-        "label": F.when(F.col("prediction") == 1, good).otherwise(bad),
+        "label": F.when(F.col("prediction") == 1, good).when(F.col("prediction") == 0, bad),
         "probability": round_half_up(F.col("probability") * 100, 1),
         "threshold": round_half_up(F.col("threshold") * 100, 1),
         "boundary": F.col("boundary"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators import scoring
 from nightledger.operators.bundles import model_info, model_parameters
-from nightledger.operators.requests import check_requests
+from nightledger.operators.requests import check_requests, rejection_reasons
 from nightledger.schemas import BUNDLES, REQUESTS, SAMPLES
 from nightledger.sources.model_store import load_bundles, publish_bundles
 from nightledger.sources.tables import read_table, read_texts, write_table
@@ -29,13 +29,19 @@ def score_requests(spark: SparkSession, requests: str, models: str, output: str)
     Every request gets one answer, also if it is invalid or its sender has no model.
     """
     checked = check_requests(read_texts(spark, requests, REQUESTS))
-    answers = scoring.score_requests(checked, load_bundles(spark, models))
+    answers = scoring.score_requests(checked, load_bundles(spark, models, output))
     return write_table(answers, output, "answers")
 
 
+def explain_rejections(spark: SparkSession, requests: str, output: str) -> DataFrame:
+    """Tell for each rejected request what is wrong with it, into the table ``rejections``."""
+    rejections = rejection_reasons(read_texts(spark, requests, REQUESTS))
+    return write_table(rejections, output, "rejections")
+
+
 def forecast_tonight(
     spark: SparkSession, samples: str, models: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Predict tonight for everyone straight from their samples, into the table ``forecast``."""
-    readings, current = read_table(spark, samples, SAMPLES), load_bundles(spark, models)
+    readings, current = read_table(spark, samples, SAMPLES), load_bundles(spark, models, output)
     return write_table(scoring.forecast_tonight(readings, current, rules), output, "forecast")

@@ -8,7 +8,12 @@ import pytest
 
 from nightledger.operators import monitoring, scoring
 from nightledger.operators.bundles import current_bundles, model_info
-from nightledger.operators.requests import FIELDS, check_requests, request_features
+from nightledger.operators.requests import (
+    FIELDS,
+    check_requests,
+    rejection_reasons,
+    request_features,
+)
 from nightledger.plans.serving import score_requests
 from nightledger.queries.data_folder import path_of
 from nightledger.schemas import BUNDLES, REQUESTS
@@ -96,7 +101,65 @@ def test_hostile_bodies_are_refused_without_failing_the_job(spark):
     raw = [text.encode() for text in bodies] + [OPEN.encode() + b', "dow": "\xff\xfe"}']
     deliveries = literal_frame(spark, enumerate(raw), "request_id INT, body BINARY")
     verdicts = check_requests(deliveries.selectExpr("request_id", "string(body) AS body")).collect()
-    assert [row.status != "ok" for row in verdicts] == [True] * len(raw)
+    # Endless digits are a number, and so too high wherever there is a limit.
+    expected = (["invalid_input"] * 3 + ["out_of_range"]) * 3 + ["invalid_input"] * 5
+    assert [row.status for row in sorted(verdicts)] == expected
+
+
+def test_no_size_or_depth_of_what_is_ignored_spoils_a_request(spark):
+    ok, invalid = ("ok", None), ("invalid_input", None)
+    added = {
+        f'"extra": {"[" * 50_000}{"]" * 50_000}': ok,
+        f'"extra": {"9" * 1200}': ok,
+        f'"{"k" * 60_000}": 1': ok,
+        '"extra": {"' + '\\"' * 60_000 + '" : null}': ok,
+        f'"{"k" * 60_000}\\x": 1': invalid,
+        '"remark": "' + '\\"' * 60_000: invalid,
+        f'"hr1": 60.{"0" * 1200}': ok,
+        f'"hr1": 6{"0" * 1200}e-1199': ok,
+        f'"hr1": -{"9" * 1200}': ("out_of_range", "hr1"),
+        '"steps": {"a": 1, "a": 2}, "steps": 5': ok,
+        '"hr1": "\\"Infinity\\""': invalid,
+        '"hr1": "s60"': invalid,
+        '"shr1": 999': ok,
+        "null: 1": invalid,
+    }
+    verdicts = sorted(checked(spark, *(f"{OPEN}, {text}}}" for text in added)).collect())
+    assert [(row.status, row.error_field) for row in verdicts] == list(added.values())
+
+
+def test_a_huge_weekday_is_still_a_day_of_the_week(spark):
+    requests = checked(spark, body(dow=1e308), body(dow=-1e308))
+    for row, dow in zip(sorted(request_features(requests).collect()), (1e308, -1e308)):
+        assert row.dow_sin == pytest.approx(math.sin(2 * math.pi * (int(dow) % 7) / 7))
+    current = frame(spark, [bundle(1, model=model(intercept=-math.log(3)))], BUNDLES)
+    answers = scoring.score_requests(requests, current).drop("request_id").collect()
+    assert answers == [(1, "ok", None, 0, "Špatná noc", 25.0, 50.0, 75.0)] * 2
+
+
+def test_a_rejection_names_the_first_fault(spark):
+    no_figures = None, None, None
+    faults = {
+        None: ("not_an_object", None, None, *no_figures),
+        "[1]": ("not_an_object", None, None, *no_figures),
+        "{}": ("missing_key", "hr1", None, *no_figures),
+        body(without=["dow"], hr1=999): ("missing_key", "dow", None, *no_figures),
+        body(without=["dow"], kcal=None): ("bad_value", "kcal", None, *no_figures),
+        body(hr2=' é": null', hr3=True): ("bad_value", "hr2", ' é": null', *no_figures),
+        body(hr7=""): ("bad_value", "hr7", "", *no_figures),
+        body(steps=["x"]): ("bad_value", "steps", None, *no_figures),
+        body(dow="1.0"): ("bad_value", "dow", "1.0", *no_figures),
+        body(hr4=" 131 ", steps=-1): ("out_of_range", "hr4", None, 131.0, 30.0, 130.0),
+        body(hr1="nan"): ("out_of_range", "hr1", None, None, 30.0, 130.0),
+        body(kcal=5000.5): ("out_of_range", "kcal", None, 5000.5, 0.0, 5000.0),
+    }
+    requests = [request(*pair) for pair in enumerate([*faults, body()])] * 2
+    rows = sorted(rejection_reasons(frame(spark, requests, REQUESTS)).collect())
+    assert [row[2:-1] for row in rows] == list(faults.values())
+    assert [row.status for row in rows] == [brute_force.verdict(text)[0] for text in faults]
+    assert rows[8].message == 'dow must be a whole number, not "1.0".'
+    assert rows[-1].message == "kcal must lie from 0 to 5000, but is 5000.5."
+    assert all(row.message.endswith(".") and (row.field or "") in row.message for row in rows)
 
 
 def test_request_features(spark):
