@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.functions.clock import local_date
-from nightledger.operators.bundles import by_feature, current_bundles, unpack_models
+from nightledger.operators.bundles import by_feature, unpack_models
 from nightledger.operators.features import label_above_median
 from nightledger.operators.requests import FIELDS, IS_OK, check_requests, request_features
 from nightledger.operators.scoring import predict, with_models
-from nightledger.operators.versions import version_as_of
+from nightledger.operators.versions import join_in_force, with_validity
 from nightledger.schemas import DAY, FEATURES
 
 # What each daily count counts.
@@ -82,21 +82,15 @@ def model_change_impact(deliveries: DataFrame, bundles: DataFrame) -> DataFrame:
     """Each valid request scored by the model in force when it was sent and by the current one."""
     results = ("bundle_id", "probability", "prediction")
     valid = check_requests(deliveries).where(f"{IS_OK} AND subject_id IS NOT NULL")
-    current = unpack_models(current_bundles(bundles))
-    now = predict(request_features(valid).join(current, "subject_id", "left"))
-    now = now.selectExpr(*valid.columns, *(f"{result} AS now_{result}" for result in results))
-    dated = version_as_of(
-        now,
-        bundles,
-        key="subject_id",
-        event_id="request_id",
-        happened_at="sent_at",
-        version_id="bundle_id",
-        valid_from="saved_at",
-        raw_events=deliveries,
+    dated = with_validity(bundles, "subject_id", "saved_at", "bundle_id").select(
+        "subject_id", "bundle_id", "model", "threshold", "since", "until", "slots"
     )
-    by_id = unpack_models(bundles.drop("subject_id"))
-    then = predict(request_features(dated).join(by_id, "bundle_id", "left"))
+    current = unpack_models(dated.where("until IS NULL"))
+    now = predict(request_features(valid.join(current, "subject_id", "left"))).selectExpr(
+        *valid.columns, "slots", *(f"{result} AS now_{result}" for result in results)
+    )
+    in_force = join_in_force(now, unpack_models(dated), "subject_id", "sent_at")
+    then = predict(request_features(in_force))
     return then.selectExpr(
         "request_id",
         *(f"{result} AS then_{result}" for result in results),

@@ -2,15 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from nightledger.functions.clock import HOUR_SECONDS
-
-SLOT_SECONDS = HOUR_SECONDS
-SLOT_SALTS = 256
-
 
 def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in ``recency``.
@@ -21,59 +16,44 @@ def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> Data
     return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def version_as_of(
-    events: DataFrame,
-    versions: DataFrame,
-    *,
-    key: str,
-    event_id: str,
-    happened_at: str,
-    version_id: str,
-    valid_from: str,
-    raw_events: DataFrame | None = None,
-) -> DataFrame:
-    """Add to each event the ``version_id`` of its key that was in force then, or null.
+def with_validity(versions: DataFrame, key: str, valid_from: str, version_id: str) -> DataFrame:
+    """Add when each version is in force, in microseconds from ``since`` to before ``until``.
+
+    Of versions from the same moment the highest id wins. A key's current version has no ``until``.
+    ``slots`` cuts the key's history into as many equal slots as it has versions; see
+    ``join_in_force``.
+    """
+    history = Window.partitionBy(key)
+    first, count = F.min("since").over(history), F.count("*").over(history)
+    width = (F.max("since").over(history) - first + 1) / count
+    return versions.withColumn("since", F.unix_micros(valid_from)).withColumns(
+        {
+            "until": F.lead("since").over(history.orderBy("since", version_id)),
+            "slots": F.struct(first.alias("first"), width.alias("width"), count.alias("last")),
+        }
+    )
 
-    That is the version with the latest ``valid_from`` not after the event, then the highest id.
-    Events and versions are never paired up, but sorted into one timeline. So that a busy key
-    spreads over many tasks, the timeline is cut into time slots and a slot's events are salted.
-    Each part is told the version with which its slot opens, and the changes within it.
 
-    Finding the parts takes another pass over the events. If those are costly to compute, name the
-    ``raw_events`` that they were selected from.
+def join_in_force(events: DataFrame, dated: DataFrame, key: str, happened_at: str) -> DataFrame:
+    """Add to each event the columns of its key's version that was in force then, or nulls.
+
+    ``dated`` comes from ``with_validity``, and the events bring their key's ``slots`` along. The
+    join is on key and slot. So an event meets only the versions near its own time, however many the
+    key has, and the versions enter about two slots each on average. Adaptive execution splits a
+    busy key.
     """
 
-    def on_timeline(rows: DataFrame, time: str, is_event: bool) -> DataFrame:
-        slot = F.floor(F.unix_seconds(time) / SLOT_SECONDS)
-        return rows.withColumns({"slot": slot, "at": F.col(time), "is_event": F.lit(is_event)})
-
-    def salted(rows: DataFrame) -> DataFrame:
-        salt = F.pmod(F.xxhash64(event_id), SLOT_SALTS)
-        return on_timeline(rows, happened_at, True).withColumn("salt", salt)
-
-    changes = on_timeline(versions.select(key, valid_from, version_id), valid_from, False)
-    occupied = salted(events if raw_events is None else raw_events)
-    slots = occupied.groupBy(key, "slot").agg(F.collect_set("salt").alias("salts"))
-    latest_so_far = F.last(version_id, ignorenulls=True)
-
-    # A slot's own row has no version and so sorts ahead of the version that closes the slot.
-    closing = newest(changes, [key, "slot"], ["at", version_id]).select(key, "slot", version_id)
-    through_slots = Window.partitionBy(key).orderBy("slot", version_id)
-    opening = (
-        slots.unionByName(closing, allowMissingColumns=True)
-        .withColumn("opening", latest_so_far.over(through_slots))
-        .where(f"{version_id} IS NULL AND opening IS NOT NULL")
-        .selectExpr(key, "slot", "salts", f"opening AS {version_id}")
-    )
-    marks = changes.join(slots, [key, "slot"]).unionByName(opening, allowMissingColumns=True)
-    marks = marks.withColumn("salt", F.explode("salts")).drop("salts", valid_from)
-
-    part = [key, "slot", "salt"]
-    within_part = Window.partitionBy(part).orderBy("at", "is_event", version_id)
-    # Left to itself, Spark would skip this shuffle where both inputs happen to lie by key.
-    timeline = salted(events).unionByName(marks, allowMissingColumns=True).repartition(*part)
-    in_force = timeline.withColumn(version_id, latest_so_far.over(within_part))
-    return in_force.where("is_event").drop("slot", "salt", "at", "is_event")
+    def slot_of(time: Column) -> Column:
+        return F.least(F.floor((time - F.col("slots.first")) / F.col("slots.width")), "slots.last")
+
+    spanned = F.explode(F.sequence(slot_of(F.col("since")), slot_of(F.col("until"))))
+    spans = dated.where("until IS NULL OR since < until").withColumn("version_slot", spanned)
+    spans = spans.withColumnRenamed(key, "version_key").drop("slots")
+    at = F.unix_micros(happened_at)
+    same_slot = (F.col(key) == F.col("version_key")) & (slot_of(at) == F.col("version_slot"))
+    in_force = (at >= F.col("since")) & (F.isnull("until") | (at < F.col("until")))
+    joined = events.join(spans, same_slot & in_force, "left")
+    return joined.drop("version_key", "version_slot", "since", "until", "slots")
 
 
 def changed_rows(
