@@ -1,11 +1,10 @@
 """Streams of scoring requests.
 
 A request may be delivered again at any time, so the ids seen are kept without a watermark, in
-Spark's state store. The models are a snapshot taken when the stream starts.
+Spark's RocksDB state store. The models are a snapshot taken when the stream starts.
 """
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.monitoring import REQUEST_COUNTS, daily_request_counts
 from nightledger.operators.requests import parse_requests, validate_requests
 from nightledger.operators.scoring import answer, score_requests
-from nightledger.schemas import BIGINT, DATE, DOUBLE, INT, REQUESTS, STRING, struct
+from nightledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, REQUESTS, STRING, struct
 from nightledger.session import cached, scratch_folder
 from nightledger.sources.model_store import load_bundles
 from nightledger.sources.store import Store, Table
@@ -42,19 +41,19 @@ DAILY_COUNTS = Table(
 )
 
 
-def _model_snapshot(spark: SparkSession, models: str) -> DataFrame:
-    return write_table(load_bundles(spark, models), scratch_folder(spark), "models")
+def _model_snapshot(spark: SparkSession, models: str, output: str) -> DataFrame:
+    return write_table(load_bundles(spark, models, output), scratch_folder(spark), "models")
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch["request_id"]
-        yield batch.take(pc.index_in(ids.unique(), ids))
+def _is_first_nearby(ids: pa.Array) -> pa.Array:
+    return pc.equal(pc.index_in(ids, ids), pa.array(np.arange(len(ids))))
 
 
 def _new_requests(deliveries: DataFrame) -> DataFrame:
     # Streaming deduplication has no map-side step, and would send a whole retry storm to one task.
-    thinned = deliveries.mapInArrow(_without_nearby_copies, REQUESTS)
+    # Only the ids pass through Python to thin it out.
+    is_first = F.arrow_udf(_is_first_nearby, BOOLEAN).asNondeterministic()
+    thinned = deliveries.where(is_first("request_id"))
     return validate_requests(parse_requests(thinned)).dropDuplicates(["request_id"])
 
 
@@ -62,7 +61,7 @@ def score_request_stream(
     spark: SparkSession, requests: str, models: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Answer requests as they arrive, each once, into the store table ``ANSWERS``."""
-    current = _model_snapshot(spark, models)
+    current = _model_snapshot(spark, models, output)
 
     def append_answers(store: Store, batch: DataFrame) -> None:
         store.write(ANSWERS, score_requests(batch, current))
@@ -80,7 +79,7 @@ def monitor_requests(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Count scored, rejected and unserved requests per day, in the store table ``DAILY_COUNTS``."""
-    current = _model_snapshot(spark, models)
+    current = _model_snapshot(spark, models, output)
 
     def add_counts(store: Store, batch: DataFrame) -> None:
         with cached(batch):

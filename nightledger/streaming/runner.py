@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nightledger.sources.store import Store
+from nightledger.session import STATE_ON_DISK, default_settings
+from nightledger.sources.store import Retention, Store
 from nightledger.sources.tables import no_rows
 
 
@@ -18,10 +19,13 @@ class Pace:
         interval: Look for new files this often, such as ``"1 minute"``. By default the stream
             works off what has arrived and then stops.
         files_per_batch: The most files in one batch; by default all that are waiting.
+        keep_versions: If given, a stream removes those of the store folders that it wrote in this
+            run which none of so many latest versions uses. By default it removes nothing.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    keep_versions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -43,6 +47,7 @@ def feed_store(
     stop, and the store then either lacks all of it or knows that it is done.
     """
     spark = stream.sparkSession
+    retention = None if pace.keep_versions is None else Retention(pace.keep_versions)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, output)
@@ -57,5 +62,9 @@ def feed_store(
         # adaptive execution, and with it the splitting of skewed joins, switched off.
         absorb(store, no_rows(spark, batch.schema).unionByName(batch))
         store.commit(batch_id=batch_id)
+        if retention:
+            retention.tidy(store)
 
-    return checkpointed_writer(stream, output, pace).foreachBatch(commit_batch).start()
+    # A stream copies the session's settings as it starts, and keeps them in its checkpoint.
+    with default_settings(spark, STATE_ON_DISK):
+        return checkpointed_writer(stream, output, pace).foreachBatch(commit_batch).start()

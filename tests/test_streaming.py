@@ -11,6 +11,7 @@ from nightledger.config import HEART_RATE, STEPS
 from nightledger.plans import incremental
 from nightledger.queries import streams
 from nightledger.queries.data_folder import path_of
+from nightledger.session import STATE_ON_DISK
 from nightledger.sources import store as store_module
 from nightledger.sources.store import Store
 from nightledger.streaming import requests, samples
@@ -56,7 +57,6 @@ def test_a_rollup_is_right_after_every_batch(
     feed, output = path_of(folder, "health_samples"), f"{folder}/out"
     for i, rows in enumerate(shuffled_thirds(read_rows(tiny_data, "health_samples"))):
         deliver(folder, "health_samples", rows)
-        monkeypatch.setattr(incremental, "MAX_LISTED_SUBJECTS", 2 if i == 1 else 1000)
         run_with_a_crash(
             lambda: samples.maintain_rollup(spark, rollup, feed, output), monkeypatch, i == 1
         )
@@ -127,6 +127,31 @@ def test_a_running_stream_keeps_the_models_that_it_started_with(spark, tiny_data
     assert_same_rows(answers, by_sql("score_requests", tiny_data))
 
 
+def test_request_ids_are_kept_on_disk_without_changing_the_session(spark, tiny_data, folder):
+    inputs = path_of(tiny_data, "prediction_requests"), path_of(tiny_data, "model_bundles")
+    query = requests.score_request_stream(spark, *inputs, folder)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+
+
+def test_a_stream_does_not_start_if_its_models_are_out_of_reach(spark, tiny_data, tmp_path):
+    feed = path_of(tiny_data, "prediction_requests")
+    with pytest.raises(Exception, match="No FileSystem for scheme"):
+        requests.score_request_stream(spark, feed, "unknown://bucket/models", str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_stream_can_remove_the_folders_that_it_has_replaced(spark, folder, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
+    for n in range(2):
+        feed = deliver(folder, "health_samples", numbered([sample(STEPS, at(0, 9), 5)], n))
+    rollup, output, pace = incremental.ACTIVITY, f"{folder}/out", Pace(None, 1, keep_versions=1)
+    samples.maintain_rollup(spark, rollup, feed, output, pace=pace).awaitTermination()
+    assert Store(spark, output).unused_folders() == []
+    assert_same_rows(rollup.read(spark, output), [(1, day(0), None, 10.0, None)])
+
+
 def test_every_export_is_unpacked_once(spark, small_data, folder):
     exports, output = read_rows(small_data, "health_exports"), f"{folder}/out"
     for i, rows in enumerate(shuffled_thirds(exports)):
