@@ -28,6 +28,9 @@ SCORE_INPUTS = tuple(name for name in DAILY.names if name not in (*DAY, "sleep_s
 # Tasks per core for the personal fits, which take long and unevenly for the bytes that they read.
 _TASKS_PER_CORE = 2
 
+# MLlib runs a job for every level of every tree, so a task must have enough rows to be worth it.
+ROWS_PER_TREE_TASK = 50_000
+
 
 def score_rows(daily: DataFrame) -> DataFrame:
     """The complete nights after filling, with their holdout ``split`` and ``hr_at_median``."""
@@ -36,6 +39,12 @@ def score_rows(daily: DataFrame) -> DataFrame:
     return holdout_split(filled.dropna(subset=DAILY.names))
 
 
+def sized_for_trees(training: DataFrame) -> DataFrame:
+    """All of ``training``, in partitions and an order that follow from its rows alone."""
+    n_tasks = training.count() // ROWS_PER_TREE_TASK + 1
+    return training.repartition(n_tasks, *DAY).sortWithinPartitions(*DAY)
+
+
 def _fit_trees(
     estimator: GBTRegressor | GBTClassifier, training: DataFrame, inputs: tuple[str, ...]
 ) -> PipelineModel:
@@ -45,7 +54,9 @@ def _fit_trees(
         maxIter=N_TREES, maxDepth=DEPTH, stepSize=LEARNING_RATE, seed=SEED, maxBins=MAX_BINS
     )
     assembler = VectorAssembler(inputCols=list(inputs), outputCol=estimator.getFeaturesCol())
-    return Pipeline(stages=[assembler, estimator]).fit(training)
+    weight = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
+    rows = sized_for_trees(training.select(*DAY, estimator.getLabelCol(), *weight, *inputs))
+    return Pipeline(stages=[assembler, estimator]).fit(rows)
 
 
 def fit_score_regressor(training: DataFrame) -> PipelineModel:

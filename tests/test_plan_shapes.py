@@ -10,18 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.config import HEART_RATE, SLEEP
+from nightledger.models import boosting
 from nightledger.operators.bundles import current_bundles
 from nightledger.operators.daily import build_daily, tally_signals
 from nightledger.operators.monitoring import model_change_impact
 from nightledger.operators.requests import check_requests
 from nightledger.operators.scoring import explain_predictions, score_requests
+from nightledger.operators.tallies import tally_samples
+from nightledger.plans.incremental import DAILY_TABLE
 from nightledger.queries import evaluation, profiles, serving, signals
 from nightledger.queries.catalog import QUERIES
-from nightledger.queries.data_folder import load
-from nightledger.schemas import BUNDLES, REQUESTS
+from nightledger.queries.data_folder import load, path_of
+from nightledger.schemas import BUNDLES, EXPORTS, REQUESTS
 from nightledger.sources import tables
+from nightledger.sources.store import Store
 from nightledger.streaming.runner import CATCH_UP, feed_store
-from tests.builders import ARRIVAL, at, body, bundle, deliver, frame, request
+from tests.builders import (
+    ARRIVAL,
+    at,
+    body,
+    bundle,
+    deliver,
+    frame,
+    request,
+    samples_frame,
+    whole_day,
+)
+from tests.compare import assert_same_rows
 
 ANALYTICAL = [
     name
@@ -157,3 +172,67 @@ def test_batches_of_a_stateful_stream_run_adaptively(spark, folder):
 
     feed_store(stream, f"{folder}/out", look, CATCH_UP).awaitTermination()
     assert "AdaptiveSparkPlan" in plans[0]
+
+
+def test_the_replay_of_requests_reads_them_once(spark, tiny_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        impact = QUERIES["model_change_impact"](spark, tiny_data)
+        assert plan_of(impact).count("FileScan") == 3 and shuffles(impact) <= 7
+
+
+def batches_read(execution) -> tuple[int, int]:
+    """The rows of the one scan in a query that has run, and the batches that they came in."""
+    node = execution.executedPlan()
+    while node.nodeName() != "ColumnarToRow":
+        node = node.children().head()
+    metric = node.metrics().apply
+    return metric("numOutputRows").value(), metric("numInputBatches").value()
+
+
+@pytest.mark.parametrize("table", ["health_exports", "sample_files", "health_samples"])
+def test_uploads_alone_are_decoded_one_at_a_time(spark, tiny_data, table):
+    rows = load(spark, tiny_data, table).select(F.hash("*"))
+    rows.collect()
+    n_rows, n_batches = batches_read(rows._jdf.queryExecution())
+    assert rows.sparkSession is spark and n_rows > 1
+    assert n_batches == (-(-n_rows // 4096) if table == "health_samples" else n_rows)
+
+
+def test_a_stream_of_uploads_is_decoded_one_at_a_time(spark, tiny_data):
+    stream = tables.read_table_stream(spark, path_of(tiny_data, "health_exports"), EXPORTS)
+    query = stream.writeStream.trigger(availableNow=True).start(format="noop")
+    query.awaitTermination()
+    n_rows, n_batches = batches_read(query._jsq.streamingQuery().lastExecution())
+    assert n_batches == n_rows > 1
+
+
+def test_an_update_of_many_people_opens_only_the_months_that_it_touches(spark, folder, monkeypatch):
+    def everyone(*days: int) -> DataFrame:
+        one = samples_frame(spark, (row for n in days for row in whole_day(n, bpm=50 + n)))
+        return one.withColumn("subject_id", F.explode(F.expr("sequence(1L, 1500L)")))
+
+    store, plans, write = Store(spark, folder), {}, Store.write
+    DAILY_TABLE.absorb(store, tally_samples(everyone(0, 40, 70)))
+
+    def look(self, table, rows, *args, **kwargs):
+        plans[table.name] = plan_of(rows, "formatted")
+        return write(self, table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Store, "write", look)
+    DAILY_TABLE.absorb(store, tally_samples(everyone(40, 41)))
+    assert re.search(r"PartitionFilters: .*part#\d+ = 202402", plans["measures"])
+    assert re.search(r"PartitionFilters: .*part#\d+ INSET", plans["daily"])
+    assert_same_rows(store.read(DAILY_TABLE.table), build_daily(everyone(0, 40, 70, 40, 41)))
+
+
+def test_trees_learn_from_the_same_partitions_in_any_session(spark, tiny_data, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TREE_TASK", 500)
+    history = load(spark, tiny_data, "daily_history")
+
+    def layout(n_before: int) -> list:
+        sized = boosting.sized_for_trees(history.repartition(n_before))
+        return sized.select(F.spark_partition_id(), "subject_id", "date").collect()
+
+    rows = layout(2)
+    assert rows == layout(200) and len(rows) == history.count()
+    assert len({row[0] for row in rows}) == len(rows) // 500 + 1
