@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Values this close, relative to their size, differ only by float rounding.
 CONSTANT_SPREAD = 1e-14
 
+# The relative error that one addition of doubles can bring.
+ROUNDING = 2.0**-52
+
 
 def differ(low: Column, high: Column) -> Column:
     """Whether a minimum and a maximum are distinct values."""
@@ -18,10 +21,13 @@ def varies(column: Column | str) -> Column:
 
 
 def feature_scale(column: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate or window: the population standard deviation, or 1 for a constant column."""
-    parts = F.min(column), F.max(column), F.stddev_pop(column)
-    low, high, deviation = parts if over is None else (part.over(over) for part in parts)
-    return F.when(differ(low, high), deviation).otherwise(1.0)
+    """Aggregate or window: the population standard deviation, or 1 for a constant column.
+
+    A column is constant if rounding, once for each of its rows, explains all its deviation.
+    """
+    parts = F.count(column), F.avg(column), F.stddev_pop(column)
+    n, mean, deviation = parts if over is None else (part.over(over) for part in parts)
+    return F.when(deviation > n * ROUNDING * F.abs(mean), deviation).otherwise(1.0)
 
 
 def small_median(column: Column | str) -> Column:

@@ -10,16 +10,16 @@ from collections.abc import Callable
 
 import numpy as np
 
-from nightledger.functions.statistics import CONSTANT_SPREAD
+from nightledger.functions.statistics import ROUNDING
 
 MAX_ITERATIONS = 4000
 # Convergence is quadratic, so taking a step this small leaves an error near its square.
 STEP_TOLERANCE = 1e-5
 
 
-def feature_scales(low: np.ndarray, high: np.ndarray, deviation: np.ndarray) -> np.ndarray:
-    """Each feature's population standard deviation, or 1 if its extremes show it to be constant."""
-    return np.where(high - low > np.abs(high) * CONSTANT_SPREAD, deviation, 1.0)
+def feature_scales(n: int, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+    """Each feature's population standard deviation, or 1 if rounding alone explains it."""
+    return np.where(deviation > n * ROUNDING * np.abs(mean), deviation, 1.0)
 
 
 def label_weights(n: int, n_good: int) -> tuple[float, float]:

@@ -63,7 +63,8 @@ def _fit(x: np.ndarray, labels: np.ndarray) -> dict | None:
     n_good = int(labels.sum())
     if n_good in (0, len(labels)):
         return None
-    means, scales = x.mean(axis=0), feature_scales(x.min(axis=0), x.max(axis=0), x.std(axis=0))
+    means = x.mean(axis=0)
+    scales = feature_scales(len(x), means, x.std(axis=0))
     scaled, weights = (x - means) / scales, label_weights(len(labels), n_good)
     (best,) = minimize(lambda at: loss_terms(scaled, labels, weights, at[0])[None], 1, x.shape[1])
     return {

@@ -27,7 +27,7 @@ MEDIAN_ACCURACY = 10_000
 
 def _describe(rows: DataFrame) -> list[dict]:
     """The size, scaling and label weights of every model whose rows hold both labels."""
-    moments = Summarizer.metrics("mean", "variance", "min", "max")
+    moments = Summarizer.metrics("mean", "variance")
     summaries = (
         rows.select("keys", "good_night", array_to_vector(F.array(*FEATURES)).alias("x"))
         .withColumn("key", F.explode("keys"))
@@ -37,7 +37,7 @@ def _describe(rows: DataFrame) -> list[dict]:
     models = []
     for key, n, n_good, summary in summaries.collect():
         if 0 < n_good < n:
-            mean, sample_variance, low, high = (vector.toArray() for vector in summary)
+            mean, sample_variance = (vector.toArray() for vector in summary)
             deviation = np.sqrt(sample_variance * (n - 1) / n)
             models.append(
                 {
@@ -45,7 +45,7 @@ def _describe(rows: DataFrame) -> list[dict]:
                     "n_train": n,
                     "label_weights": label_weights(n, n_good),
                     "means": mean.tolist(),
-                    "scales": feature_scales(low, high, deviation).tolist(),
+                    "scales": feature_scales(n, mean, deviation).tolist(),
                 }
             )
     return models
