@@ -53,9 +53,11 @@ JOBS: dict[str, Callable] = {
     "train-pooled": training.train_pooled_classifier,
     "evaluate-regressor": training.evaluate_score_regressor,
     "exports-to-models": end_to_end.exports_to_night_models,
+    "samples-to-answers": end_to_end.samples_to_predictions,
     "publish": serving.publish_models,
     "model-info": serving.describe_models,
     "score": serving.score_requests,
+    "explain-rejections": serving.explain_rejections,
     "forecast": serving.forecast_tonight,
     "stream-exports": samples.ingest_exports,
     "stream-samples": samples.maintain_rollup,
@@ -110,6 +112,9 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
 def _add_pace_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval", help="keep looking for input this often, as in '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
+    command.add_argument(
+        "--keep-versions", type=int, help="remove this run's store folders after so many versions"
+    )
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

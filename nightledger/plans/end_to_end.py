@@ -1,8 +1,7 @@
-"""From raw XML exports to saved personal models, in three stages that can be resumed.
+"""Jobs of several stages, each of which reads the files of the one before.
 
-Each stage reads the files of the one before. A journal in the output folder records which stages
-have finished for which input, so a stopped run carries on where it was, and new uploads or new
-rules start it over.
+From exports to models, a journal in the output folder records which stages have finished for which
+input, so a stopped run carries on where it was, and new uploads or new rules start it over.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.uploads import newest_exports
-from nightledger.plans.daily import daily_table_from_records
-from nightledger.plans.training import train_night_models
+from nightledger.plans.daily import build_daily_table, daily_table_from_records
+from nightledger.plans.serving import score_requests
+from nightledger.plans.training import models_path, train_night_models
 from nightledger.schemas import BIGINT, DOUBLE, EXPORTS, STRING, struct
 from nightledger.sources.daily_table import daily_path, read_daily
 from nightledger.sources.health_xml import check_exports, parse_exports, valid_records
@@ -94,3 +94,21 @@ def exports_to_night_models(
         finished, name = position + 1, STAGES[position]
         journal.commit(finished=finished, **{name: inputs[name]})
     return _summarize(spark, output, file_format) if finished == len(STAGES) else None
+
+
+def samples_to_predictions(
+    spark: SparkSession,
+    samples: str,
+    requests: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    file_format: str = "csv",
+) -> DataFrame:
+    """Build the daily table, train everyone on it, and answer requests with just those models.
+
+    A rerun replaces the table, the models and the answers, which it returns.
+    """
+    Location(spark, requests).require("table")
+    build_daily_table(spark, samples, output, rules, file_format)
+    train_night_models(spark, daily_path(output, file_format), output)
+    return score_requests(spark, requests, models_path(output), output)

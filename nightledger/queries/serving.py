@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators import bundles, monitoring, requests, scoring
-from nightledger.plans import serving
+from nightledger.plans import end_to_end, serving
 from nightledger.queries.data_folder import load, load_texts, path_of
 from nightledger.schemas import FEATURES
 from nightledger.session import scratch_folder
@@ -34,6 +34,11 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked(spark, data_dir).select("request_id", "status", "error_field")
 
 
+def request_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each rejected request was: the missing key, the bad value or the limits that it broke."""
+    return requests.rejection_reasons(load_texts(spark, data_dir, "prediction_requests"))
+
+
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 classifier features of each valid request."""
     valid = _checked(spark, data_dir).where(requests.IS_OK)
@@ -47,6 +52,12 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.score_requests(spark, deliveries, models, scratch_folder(spark))
 
 
+def samples_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One answer per request, from a model that is learned from the sender's own raw samples."""
+    inputs = path_of(data_dir, "health_samples"), path_of(data_dir, "prediction_requests")
+    return end_to_end.samples_to_predictions(spark, *inputs, scratch_folder(spark))
+
+
 def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature pushes each prediction toward a good or a bad night."""
     return scoring.explain_predictions(_checked(spark, data_dir), _current(spark, data_dir))

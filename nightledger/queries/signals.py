@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.config import Rules
-from nightledger.operators import activity, audits, heart_rate, samples, sketches, sleep
+from nightledger.operators import activity, audits, heart_rate, samples, sketches, sleep, staging
 from nightledger.queries.data_folder import load
 
 
@@ -41,6 +41,16 @@ def sleep_night_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep.sleep_detail(_samples(spark, data_dir))
 
 
+def detect_stage_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each person's devices began recording stages, and what the fixed era date gets wrong."""
+    return staging.stage_eras(sleep.sleep_daily(_samples(spark, data_dir)))
+
+
+def sleep_stage_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heart rate within each recorded stage of each night."""
+    return staging.stage_heart_rate(_samples(spark, data_dir))
+
+
 def night_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean night heart rate per calendar date, blanked where the sensor was stuck."""
     return heart_rate.night_hr_daily(_samples(spark, data_dir))
