@@ -25,6 +25,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
     return os.environ["TEST_DATA_DIR"]
 
 
