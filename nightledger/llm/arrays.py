@@ -14,7 +14,7 @@ LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Factors(NamedTuple):
-    """Ascending ``distinct`` values, an ``example`` place of each, and which is ``at`` each place."""
+    """Ascending ``distinct`` values, an ``example`` place of each, and the one ``at`` a place."""
 
     distinct: np.ndarray
     example: np.ndarray

@@ -51,8 +51,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class Band:
     """The limits of one ``measure``.
 
-    ``low`` and ``high`` hold where a group is too small for limits of its own. A fitted band reaches
-    at least ``below`` under the group's median and ``above`` over it, however uniform the group.
+    ``low`` and ``high`` hold where a group is too small for limits of its own. A fitted band
+    reaches at least ``below`` under the group's median and ``above`` over it, however uniform the
+    group.
     """
 
     measure: str

@@ -262,7 +262,7 @@ def predict(
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray, sloped: bool) -> np.ndarray:
-    """The log-probability of each column's chosen row. ``logits`` is used up, or becomes its slope."""
+    """The log-probability of each column's chosen row. If ``sloped``, ``logits`` become slopes."""
     cells = chosen * len(chosen) + np.arange(len(chosen))
     logits -= logits.max(axis=0)
     found = logits.take(cells)

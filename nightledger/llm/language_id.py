@@ -93,7 +93,7 @@ def fit_languages(
     labelled = labelled.filter(F.col("label").isNotNull())
     sizes = sorted(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"Column {label} has over {MAX_LANGUAGES} values, so it names no languages.")
+        raise ValueError(f"Column {label} has over {MAX_LANGUAGES} values: too many for languages.")
     languages = tuple(language for language, _ in sizes)
     bucket_bits = min(MAX_BUCKET_BITS, (MAX_CELLS // max(len(languages), 1)).bit_length() - 1)
 

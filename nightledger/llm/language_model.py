@@ -66,7 +66,7 @@ class Tokens(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """The frequent ``tokens`` in ascending order, and the log of each unit's share of all tokens."""
+    """The frequent ``tokens``, ascending, and the log of each unit's share of all tokens."""
 
     tokens: np.ndarray
     counts: np.ndarray
@@ -80,7 +80,8 @@ class Lexicon(NamedTuple):
         frequent = places >= 0
         units = self.shared_units[tokens.spellings % len(self.shared_units)]
         counts = np.zeros(len(places), np.int64)
-        units[frequent], counts[frequent] = self.units[places[frequent]], self.counts[places[frequent]]
+        units[frequent] = self.units[places[frequent]]
+        counts[frequent] = self.counts[places[frequent]]
         return units, counts
 
 
@@ -109,7 +110,9 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(distinct, spellings, at, words.counts + 1)
 
 
-def fit_language_model(docs: DataFrame, network: Network = Network(), seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, network: Network = Network(), seed: int = 0
+) -> LanguageModel:
     """Count the tokens of every whole ``text``, and train the network on all of them once.
 
     A null or empty text is the end token alone, a repeated row counts each time, and other columns
@@ -125,7 +128,9 @@ def fit_language_model(docs: DataFrame, network: Network = Network(), seed: int
             tokens, spellings, counts = map(np.concatenate, zip(*parts))
             distinct, example, at = factorize(tokens)
             totals = np.bincount(at, counts).astype(np.int64)
-            yield pa.record_batch({"token": distinct, "spelling": spellings[example], "count": totals})
+            yield pa.record_batch(
+                {"token": distinct, "spelling": spellings[example], "count": totals}
+            )
 
     partial = texts.mapInArrow(count, "token long, spelling int, count long")
     counts = stored(partial.groupBy("token", "spelling").agg(F.sum("count").alias("count")))
@@ -189,7 +194,8 @@ def _train(texts: DataFrame, network: Network, lexicon: Lexicon, seed: int) -> n
     weights, first = network.initial_weights(lexicon.log_shares, seed), 0
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(sum(share for share, _ in PHASES)))
     for share, learning_rate in PHASES:
-        weights = run_phase(texts.filter(draw.between(first, first + share - 1)), weights, learning_rate)
+        in_phase = draw.between(first, first + share - 1)
+        weights = run_phase(texts.filter(in_phase), weights, learning_rate)
         first += share
     shipped.unpersist()
     return weights

@@ -74,7 +74,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all documents for the whole text of every fiftieth one."""
     docs = read_documents(spark, data_dir)
-    queries = docs.filter(F.col("doc_id") % QUERY_EVERY == 0).selectExpr("doc_id AS query_id", "text")
+    queries = docs.filter(F.col("doc_id") % QUERY_EVERY == 0)
+    queries = queries.withColumnRenamed("doc_id", "query_id")
     return search(build_index(docs), queries, HITS_PER_QUERY)
 
 
@@ -130,7 +131,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document passes the base rules and the token bands of its language and script."""
+    """Whether each document passes the base rules, and the bands of its language and script."""
     vocabularies = [vocabulary_path(name) for name in FERTILITY_VOCABULARIES]
     docs = read_documents(spark, data_dir).select("doc_id", "lang", "text")
     measured = stored(measure_fertility(docs, vocabularies).drop("text"))
@@ -158,3 +159,20 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     found = identify_languages(docs, fit_languages(docs.filter(~in_fold(0))))
     return found.select("doc_id", in_fold(0).alias("held_out"), "lang_pred", "score")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        bm25_search,
+        jaccard_join,
+        quality_classifier,
+        source_mix,
+        best_fit_packing,
+        secret_scan,
+        language_model_scores,
+        fertility_rules,
+        url_filter,
+        language_id,
+    )
+}

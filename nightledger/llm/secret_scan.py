@@ -41,7 +41,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -88,7 +89,7 @@ def trigram_postings(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
 
 
 def candidate_texts(postings: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """Each ``text_key`` that satisfies a query, with ``admits``: for every query, whether it does."""
+    """Each ``text_key`` that satisfies a query, with ``admits``: per query, whether it does."""
 
     def holds(query: Query) -> Column:
         if isinstance(query, str):
@@ -128,7 +129,8 @@ def find_secrets(
         admitted = F.lit(True) if query == ANYTHING else F.col(name)["admits"][indexed.index(query)]
         matches = admitted.eqNullSafe(True) & whole_text().rlike(rule.pattern)
         found.append(F.when(matches, _spans(rule, number)).otherwise(nothing))
-    return docs.withColumn(column, evaluate_once(F.sort_array(F.concat(nothing, *found)))).drop(name)
+    spans = F.sort_array(F.concat(nothing, *found))
+    return docs.withColumn(column, evaluate_once(spans)).drop(name)
 
 
 def redact_secrets(
@@ -161,8 +163,8 @@ def _spans(rule: SecretRule, number: int) -> Column:
 
     def place(sizes: Column) -> Column:
         gaps = F.slice(F.split(whole_text(), rule.pattern), 1, F.size(sizes))
-        ends = _running(F.zip_with(gaps, sizes, lambda gap, size: F.length(gap) + size), operator.add)
-        return F.zip_with(ends, sizes, span)
+        strides = F.zip_with(gaps, sizes, lambda gap, size: F.length(gap) + size)
+        return F.zip_with(_running(strides, operator.add), sizes, span)
 
     def span(end: Column, size: Column) -> Column:
         fields = {"start": end - size, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
@@ -188,12 +190,12 @@ def _mask(wide: Column, spans: Column, mask: str) -> Column:
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running totals of non-negative ``values``, in passes that each reach twice as far back."""
+    """The running totals of non-negative ``values``, in passes that each reach twice as far."""
 
     def one_pass(totals: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0)))
+            totals, lambda total, at: combine(total, F.nvl(F.get(totals, at - reach), F.lit(0)))
         )
 
     def all_passes(bound: Column) -> Column:

@@ -100,7 +100,7 @@ def _descend(
 
 
 def may_be_similar(first: Level, second: Level, nodes: Pairs, percent: int) -> np.ndarray:
-    """Whether the greatest possible overlap below two nodes is enough for the least possible union."""
+    """Whether the greatest possible overlap below two nodes suffices for their least union."""
     ones, others = nodes
     common = np.bitwise_count(first.bitmaps[ones] & second.bitmaps[others])
     fitting = np.minimum(first.largest[ones], second.largest[others])

@@ -41,7 +41,7 @@ def count_characters(words: Words) -> dict[str, np.ndarray]:
 
 
 def count_lines(words: Words) -> dict[str, np.ndarray]:
-    """Per text, ``n_lines`` that hold a word, and ``n_dup_lines`` of them equal to an earlier one."""
+    """Per text, the ``n_lines`` that hold a word, and the ``n_dup_lines`` that repeat one."""
     ends = np.flatnonzero(words.data == ord("\n"))
     starts = np.concatenate([[0], ends + 1])[:-1]
     worded = words.starts.searchsorted(ends) > words.starts.searchsorted(starts)

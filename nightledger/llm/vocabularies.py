@@ -1,4 +1,4 @@
-"""Public tokenizer vocabularies, shipped to the executors and applied to each distinct word once."""
+"""Public tokenizer vocabularies, shipped to the executors and applied once per distinct word."""
 
 import base64
 import os
