@@ -5,7 +5,6 @@ result is written as Parquet and read again, so a lost executor never repeats an
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightledger.llm import queries
 from nightledger.llm.frames import stored
