@@ -13,7 +13,7 @@ from nightledger.session import scratch_folder
 from nightledger.sources.location import Location
 
 # A side of a join is broadcast only if it is measured to be within both limits.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]

@@ -4,10 +4,11 @@ One tree over a whole corpus would prune nothing, because the bitmaps of its upp
 So Spark first decides which trees to build and which of them have to meet:
 
 1. Equal texts collapse into one *node*.
-2. Shingles are ordered rarest first. Two similar sets must share a shingle of their *prefixes*,
-   the first quarter or so of each; a text whose prefix no other text touches is done.
-3. Every other text joins the *family* of its most widely shared prefix shingle. Two families
-   meet if their members' prefixes touch. A large family is cut into *cells* of bounded size.
+2. Shingles are ordered rarest first. Two similar sets must share several shingles of their
+   *prefixes*, the first three tenths or so of each. So each text can ignore all but one of that
+   many, and picks its most widely shared: stock phrases. A text that then touches no other is done.
+3. Every other text joins the *family* of the first text that it touches, and goes to meet each
+   family that it touches. Many texts going to one family are cut into *cells* of bounded size.
 4. For each meeting of two cells, or of a cell with itself, a task builds their signature trees and
    traverses them together. Each pair of texts belongs to exactly one meeting.
 5. A meeting reports one row per linked text rather than its pairs, and connected components turn
@@ -70,8 +71,17 @@ class Similarity:
                 yield tally(window_hashes(words, min(self.width, len(words))))[0]
 
     def prefix_size(self, size: int) -> int:
-        """So many shingles of a set that any similar set has one of them."""
-        return size * (100 - self.percent) // 100 + 1
+        """As many shingles of a set as a similar one may lack, one more, and a surplus."""
+        return size * (100 - self.percent) // 100 + 1 + _surplus(size)
+
+    def slack(self, size: int) -> int:
+        """A set shares more than this many prefix shingles with any similar one."""
+        least_overlap = -(-size * self.percent // 100)
+        return min(_surplus(least_overlap), least_overlap - 1)
+
+
+def _surplus(size: int) -> int:
+    return size // 25 + 4
 
 
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -148,65 +158,64 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link_nodes(keyed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per meeting and linked ``node``: an ``other`` one of its group, and its ``n_similar`` rows."""
-    shared = stored(_shared_prefixes(keyed.select("key", "text"), similarity))
-    widest = F.max(F.struct("holders", "shingle"))["shingle"]
-    members = stored(nodes.join(shared.groupBy("key").agg(widest.alias("family")), "key"))
-    weight = F.sum(F.col("n_shingles") + TEXT_WEIGHT)
-    n_cells = F.least(F.ceil(weight / similarity.cell_weight), F.count("*"))
-    families = lookup_side(
-        members.groupBy("family").agg(F.count("*").alias("n_texts"), n_cells.alias("n_cells"))
-    )
-
-    cell = F.struct("family", F.pmod("key", "n_cells").alias("number")).alias("cell")
-    seats = lookup_side(members.join(families, "family").select("digest", "node", "copies", cell))
-    texts = keyed.select("digest", "text").join(seats, "digest").dropDuplicates(["node"])
-    visits = lookup_side(_visits(_family_pairs(shared, members, families), families))
+    """Per meeting and linked ``node``: an ``other`` of its group, and its ``n_similar`` rows."""
+    telling = stored(_telling_shingles(keyed.select("key", "text"), similarity))
+    calls = stored(_calls(telling).join(nodes, "key"))
+    callers = lookup_side(calls.select("digest", "node", "copies").distinct())
+    texts = keyed.select("digest", "text").join(callers, "digest").dropDuplicates(["node"])
 
     def meet(visitors: pa.Table) -> pa.Table:
         return _meet(visitors.sort_by([("guest", "ascending"), ("node", "ascending")]), similarity)
 
     return (
-        texts.join(visits, "cell")
+        texts.join(lookup_side(_visits(calls, similarity)), "node")
         .select("meeting", "guest", "node", "copies", "text")
         .groupBy("meeting")
         .applyInArrow(meet, "node long, other long, n_similar long")
     )
 
 
-def _shared_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's ``key`` with the prefix shingles that others may have, and their ``holders``."""
+def _telling_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``key`` with a few of its shingles, such that similar texts have one in common.
+
+    Of the prefix shingles that two similar texts share, the rarest lies beyond the slack of both.
+    """
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = common.value
         counts = np.append(counts, 0)
         for portion in portions(_first_copies(batches)):
-            chosen, known = [], []
+            chosen, known, slacks = [], [], []
             for found in similarity.shingle_sets(portion["text"]):
                 count = counts[positions_in(shingles, found)]
                 rarest = count.argsort(kind="stable")[: similarity.prefix_size(len(found))]
                 chosen.append(found[rarest])
                 known.append(count[rarest])
-            keys = np.repeat(portion["key"].to_numpy(), [len(prefix) for prefix in chosen])
+                slacks.append(similarity.slack(len(found)))
+            sizes = [len(prefix) for prefix in chosen]
             yield pa.record_batch(
-                {"key": keys, "shingle": np.concatenate(chosen), "known": np.concatenate(known)}
+                {
+                    "key": np.repeat(portion["key"].to_numpy(), sizes),
+                    "slack": np.repeat(slacks, sizes),
+                    "known": np.concatenate(known),
+                    "shingle": np.concatenate(chosen),
+                }
             )
 
-    # A common shingle is shared for certain, so its many holders need not come together.
-    holding = Window.partitionBy("shingle", F.when(F.col("known") > 0, F.col("key")))
+    # A common shingle counts as shared, so that its many holders need not come together.
+    is_common = F.col("known") > 0
+    holding = Window.partitionBy("shingle", F.when(is_common, F.col("key")))
+    holders = F.when(is_common, F.col("known")).otherwise(F.count("*").over(holding))
+    widest_first = Window.partitionBy("key").orderBy(F.desc("holders"), "shingle")
     return (
-        texts.mapInArrow(prefixes, "key long, shingle long, known long")
-        .select(
-            "key",
-            "shingle",
-            F.greatest("known", F.count("*").over(holding)).alias("holders"),
-            (
-                (F.col("known") > 0) | (F.min("key").over(holding) < F.max("key").over(holding))
-            ).alias("shared"),
-        )
-        .filter("shared")
-        .drop("shared")
+        texts.mapInArrow(prefixes, "key long, slack long, known long, shingle long")
+        .select("key", "slack", "shingle", holders.alias("holders"))
+        .filter("holders > 1")
+        .withColumn("rank", F.dense_rank().over(widest_first))
+        .filter("rank > slack")
+        .select("key", "shingle")
+        .distinct()
     )
 
 
@@ -233,34 +242,38 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(np.unique(numbers, return_index=True)[1])
 
 
-def _family_pairs(shared: DataFrame, members: DataFrame, families: DataFrame) -> DataFrame:
-    """The families that have to meet, as ``host`` and ``guest``; with itself, if it has two texts.
+def _calls(telling: DataFrame) -> DataFrame:
+    """Each ``key`` with its ``family``, once for every ``other`` that it touches, its own included.
 
-    A shingle lies only in families named after shingles with at least as many holders. So the more
-    holders it has, the fewer families there are for it to pair.
+    The more texts hold a shingle, the lower their least key, and the fewer of them find a lower one
+    elsewhere. So the holders of a shingle fall into few families, however many they are.
     """
-    held = shared.join(members.select("key", "family"), "key").select("shingle", "family")
-    held = stored(held.distinct())
-    crossing = held.toDF("shingle", "host").join(held.toDF("shingle", "guest"), "shingle")
-    own = families.filter("n_texts > 1").selectExpr("family AS host", "family AS guest")
-    return crossing.filter("host < guest").select("host", "guest").distinct().union(own)
-
-
-def _visits(pairs: DataFrame, families: DataFrame) -> DataFrame:
-    """Which ``cell`` goes to which ``meeting``, and whether as the ``guest`` of another cell."""
-    for side in ("host", "guest"):
-        number = F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1))
-        pairs = (
-            pairs.join(families, F.col(side) == F.col("family"))
-            .withColumn("number", number)
-            .withColumn(side, F.struct("family", "number"))
-            .select("host", "guest")
+    firsts = telling.groupBy("shingle").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    family = F.min("first").over(Window.partitionBy("key")).alias("family")
+    touching = telling.join(stored(firsts.filter("n > 1")), "shingle")
+    touching = stored(touching.select("key", "shingle", family))
+    present = stored(touching.select("shingle", F.col("family").alias("other")).distinct())
+    return touching.join(present, "shingle").select("key", "family", "other").distinct()
+
+
+def _visits(calls: DataFrame, similarity: Similarity) -> DataFrame:
+    """Which ``node`` goes to which ``meeting`` of two cells, and whether with the ``guest`` one."""
+    weight = F.sum(F.least(F.col("n_shingles") + TEXT_WEIGHT, F.lit(similarity.cell_weight)))
+    n_cells = F.ceil(weight / similarity.cell_weight).alias("n_cells")
+    sides = lookup_side(calls.groupBy("family", "other").agg(n_cells))
+    own = F.struct("family", F.pmod("key", "n_cells").alias("cell"))
+    met = F.struct(F.col("other").alias("family"), "cell")
+    return (
+        calls.join(sides, ["family", "other"])
+        .join(sides.toDF("other", "family", "n_other_cells"), ["family", "other"])
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_other_cells") - 1)))
+        .select(
+            "node",
+            F.struct(F.least(own, met).alias("host"), F.greatest(own, met).alias("guest")),
+            own > met,
         )
-    visits = pairs.filter("host <= guest").select(
-        F.struct("host", "guest").alias("meeting"),
-        F.explode(F.array_distinct(F.array("host", "guest"))).alias("cell"),
+        .toDF("node", "meeting", "guest")
     )
-    return visits.withColumn("guest", F.col("cell") != F.col("meeting.host"))
 
 
 def _meet(visitors: pa.Table, similarity: Similarity) -> pa.Table:
