@@ -1,87 +1,24 @@
 """An exact n-gram Jaccard self-join by signature trees, giving each document its group.
 
-One tree over a whole corpus would prune nothing, because the bitmaps of its upper nodes fill up.
-So Spark first decides which trees to build and which of them have to meet:
+One tree over a whole corpus would prune nothing, because the bitmaps of its upper nodes fill up. So
+Spark first decides which trees to build and which of them have to be traversed together:
 
-1. Equal texts collapse into one *node*.
-2. Shingles are ordered rarest first. Two similar sets must share several shingles of their
-   *prefixes*, the first three tenths or so of each. So each text can ignore all but one of that
-   many, and picks its most widely shared: stock phrases. A text that then touches no other is done.
-3. Every other text joins the *family* of the first text that it touches, and goes to meet each
-   family that it touches. Many texts going to one family are cut into *cells* of bounded size.
-4. For each meeting of two cells, or of a cell with itself, a task builds their signature trees and
-   traverses them together. Each pair of texts belongs to exactly one meeting.
-5. A meeting reports one row per linked text rather than its pairs, and connected components turn
-   those rows into groups.
-
-Shingles are compared by 64-bit hashes and whole texts by 128-bit digests.
+1. Equal texts collapse into one *node*, by a 128-bit digest.
+2. ``families`` sets aside the texts that can be similar to no other, and gathers the rest.
+3. ``meetings`` runs the dual traversal of ``signature_tree`` for the families that touch.
+4. ``components`` turns the links into groups.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import positions_in, tally, window_hashes
-from nightledger.llm.components import connected_components, local_roots
-from nightledger.llm.frames import (
-    heavy_hitters,
-    lookup_side,
-    measure_texts,
-    stored,
-    unused_name,
-    whole_text,
-)
-from nightledger.llm.signature_tree import similar_pairs
-from nightledger.llm.words import Words, portion_slices, portions
-
-# A shingle is common if so many texts of one portion of this size hold it. These counts only order
-# the shingles: any order gives the same links, and a good one gives few candidates.
-COUNTING_PORTION_BYTES = 1 << 23
-COMMON_HOLDERS = 3
-MAX_COMMON_SHINGLES = 1 << 21
-
-# A text weighs this much besides its shingles, which bounds the texts and so the pairs of a cell.
-TEXT_WEIGHT = 512
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts link if their sets of ``width``-word shingles overlap by ``percent`` of their union.
-
-    ``cell_weight`` is the size of one signature tree in shingles. It does not affect the result.
-    """
-
-    width: int = 5
-    percent: int = 75
-    cell_weight: int = 1 << 19
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("A shingle needs a word at least, and percent runs from 1 to 100.")
-
-    def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ascending, distinct shingle hashes of each text."""
-        for rows in portion_slices(texts):
-            for words in Words(pc.ascii_lower(texts[rows])).hashes_by_text():
-                yield tally(window_hashes(words, min(self.width, len(words))))[0]
-
-    def prefix_size(self, size: int) -> int:
-        """As many shingles of a set as a similar one may lack, one more, and a surplus."""
-        return size * (100 - self.percent) // 100 + 1 + _surplus(size)
-
-    def slack(self, size: int) -> int:
-        """A set shares more than this many prefix shingles with any similar one."""
-        least_overlap = -(-size * self.percent // 100)
-        return min(_surplus(least_overlap), least_overlap - 1)
-
-
-def _surplus(size: int) -> int:
-    return size // 25 + 4
+from nightledger.llm.components import connected_components
+from nightledger.llm.families import find_families
+from nightledger.llm.frames import lookup_side, measure_texts, stored, unused_name, whole_text
+from nightledger.llm.meetings import link_texts
+from nightledger.llm.shingles import Similarity
 
 
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -139,7 +76,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    links = stored(_link_nodes(keyed, nodes, similarity))
+    calls = stored(find_families(keyed.select("key", "text"), similarity).join(nodes, "key"))
+    links = stored(link_texts(keyed.select("digest", "text"), calls, similarity))
     similar = links.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
     nodes = stored(
         nodes.join(similar, "node", "left")
@@ -157,146 +95,6 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _link_nodes(keyed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per meeting and linked ``node``: an ``other`` of its group, and its ``n_similar`` rows."""
-    telling = stored(_telling_shingles(keyed.select("key", "text"), similarity))
-    calls = stored(_calls(telling).join(nodes, "key"))
-    callers = lookup_side(calls.select("digest", "node", "copies").distinct())
-    texts = keyed.select("digest", "text").join(callers, "digest").dropDuplicates(["node"])
-
-    def meet(visitors: pa.Table) -> pa.Table:
-        return _meet(visitors.sort_by([("guest", "ascending"), ("node", "ascending")]), similarity)
-
-    return (
-        texts.join(lookup_side(_visits(calls, similarity)), "node")
-        .select("meeting", "guest", "node", "copies", "text")
-        .groupBy("meeting")
-        .applyInArrow(meet, "node long, other long, n_similar long")
-    )
-
-
-def _telling_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's ``key`` with a few of its shingles, such that similar texts have one in common.
-
-    Of the prefix shingles that two similar texts share, the rarest lies beyond the slack of both.
-    """
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = common.value
-        counts = np.append(counts, 0)
-        for portion in portions(_first_copies(batches)):
-            chosen, known, slacks = [], [], []
-            for found in similarity.shingle_sets(portion["text"]):
-                count = counts[positions_in(shingles, found)]
-                rarest = count.argsort(kind="stable")[: similarity.prefix_size(len(found))]
-                chosen.append(found[rarest])
-                known.append(count[rarest])
-                slacks.append(similarity.slack(len(found)))
-            sizes = [len(prefix) for prefix in chosen]
-            yield pa.record_batch(
-                {
-                    "key": np.repeat(portion["key"].to_numpy(), sizes),
-                    "slack": np.repeat(slacks, sizes),
-                    "known": np.concatenate(known),
-                    "shingle": np.concatenate(chosen),
-                }
-            )
-
-    # A common shingle counts as shared, so that its many holders need not come together.
-    is_common = F.col("known") > 0
-    holding = Window.partitionBy("shingle", F.when(is_common, F.col("key")))
-    holders = F.when(is_common, F.col("known")).otherwise(F.count("*").over(holding))
-    widest_first = Window.partitionBy("key").orderBy(F.desc("holders"), "shingle")
-    return (
-        texts.mapInArrow(prefixes, "key long, slack long, known long, shingle long")
-        .select("key", "slack", "shingle", holders.alias("holders"))
-        .filter("holders > 1")
-        .withColumn("rank", F.dense_rank().over(widest_first))
-        .filter("rank > slack")
-        .select("key", "shingle")
-        .distinct()
-    )
-
-
-def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest shingles of all texts in ascending order, and a lower bound of their counts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(_first_copies(batches), COUNTING_PORTION_BYTES):
-            shingles, holders = tally(np.concatenate([*similarity.shingle_sets(portion["text"])]))
-            common = holders >= COMMON_HOLDERS
-            yield pa.record_batch({"shingle": shingles[common], "count": holders[common]})
-
-    partial = texts.mapInArrow(count, "shingle long, count long")
-    counts = stored(partial.groupBy("shingle").agg(F.sum("count").alias("count")))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    found = heavy_hitters(counts, total, MAX_COMMON_SHINGLES).sort_by("shingle")
-    return found["shingle"].to_numpy(), found["count"].to_numpy()
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch without its repeated texts, so that a mass of copies shrinks before it moves."""
-    for batch in batches:
-        numbers = batch["text"].dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(numbers, return_index=True)[1])
-
-
-def _calls(telling: DataFrame) -> DataFrame:
-    """Each ``key`` with its ``family``, once for every ``other`` that it touches, its own included.
-
-    The more texts hold a shingle, the lower their least key, and the fewer of them find a lower one
-    elsewhere. So the holders of a shingle fall into few families, however many they are.
-    """
-    firsts = telling.groupBy("shingle").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-    family = F.min("first").over(Window.partitionBy("key")).alias("family")
-    touching = telling.join(stored(firsts.filter("n > 1")), "shingle")
-    touching = stored(touching.select("key", "shingle", family))
-    present = stored(touching.select("shingle", F.col("family").alias("other")).distinct())
-    return touching.join(present, "shingle").select("key", "family", "other").distinct()
-
-
-def _visits(calls: DataFrame, similarity: Similarity) -> DataFrame:
-    """Which ``node`` goes to which ``meeting`` of two cells, and whether with the ``guest`` one."""
-    weight = F.sum(F.least(F.col("n_shingles") + TEXT_WEIGHT, F.lit(similarity.cell_weight)))
-    n_cells = F.ceil(weight / similarity.cell_weight).alias("n_cells")
-    sides = lookup_side(calls.groupBy("family", "other").agg(n_cells))
-    own = F.struct("family", F.pmod("key", "n_cells").alias("cell"))
-    met = F.struct(F.col("other").alias("family"), "cell")
-    return (
-        calls.join(sides, ["family", "other"])
-        .join(sides.toDF("other", "family", "n_other_cells"), ["family", "other"])
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_other_cells") - 1)))
-        .select(
-            "node",
-            F.struct(F.least(own, met).alias("host"), F.greatest(own, met).alias("guest")),
-            own > met,
-        )
-        .toDF("node", "meeting", "guest")
-    )
-
-
-def _meet(visitors: pa.Table, similarity: Similarity) -> pa.Table:
-    """Join the texts of one meeting, hosts first, and sum up the links of each."""
-    meeting = visitors["meeting"][0].as_py()
-    sets = [*similarity.shingle_sets(visitors["text"].combine_chunks())]
-    n_hosts = len(sets) - pc.sum(visitors["guest"]).as_py()
-    if meeting["host"] == meeting["guest"]:
-        ones, others = similar_pairs(sets, None, similarity.percent)
-    elif 0 < n_hosts < len(sets):
-        ones, others = similar_pairs(sets[:n_hosts], sets[n_hosts:], similarity.percent)
-        others = others + n_hosts
-    else:
-        ones = others = np.empty(0, np.int64)
-
-    nodes, copies = visitors["node"].to_numpy(), visitors["copies"].to_numpy()
-    n_similar = np.zeros(len(nodes), np.int64)
-    np.add.at(n_similar, ones, copies[others])
-    np.add.at(n_similar, others, copies[ones])
-    roots = nodes[local_roots(len(nodes), ones, others)]
-    return pa.table({"node": nodes, "other": roots, "n_similar": n_similar}).filter(n_similar > 0)
-
-
 def _digest() -> Column:
     return F.unhex(F.md5(whole_text()))
 

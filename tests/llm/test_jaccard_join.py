@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nightledger.llm import frames, signature_tree
+from nightledger.llm import frames, meetings, signature_tree
 from nightledger.llm.components import connected_components, local_roots
-from nightledger.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_groups
+from nightledger.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from nightledger.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_ascii, prose, words_of
 
 SETS = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=25)
@@ -111,6 +112,22 @@ def test_groups_and_link_counts_equal_brute_force(spark, similarity, monkeypatch
     assert sorted(found.collect()) == brute_force(texts, similarity.width, similarity.percent)
 
 
+def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    n_visits, plan = [], meetings._plan_visits
+
+    def counting(*arguments):
+        n_visits.append((visits := plan(*arguments)).count())
+        return visits
+
+    monkeypatch.setattr(meetings, "_plan_visits", counting)
+    template = prose(0, 150)
+    texts = [edited(template, n, 1) for n in range(10_000)] + [edited(template, -1, 2)]
+    found = jaccard_groups(documents(spark, [*texts, prose(1, 150), texts[5]]))
+    groups = found.groupBy("component_id", "n_links").count().collect()
+    assert sorted(groups) == [(0, 10_001, 10_002), (10_001, 0, 1)]
+    assert n_visits[0] < 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
     rows = [(4, one), (4, one), (4, edited(one, 0, 1)), (9, one), (None, one), (9, other)]
