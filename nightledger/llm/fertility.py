@@ -140,9 +140,9 @@ def fit_bands(
 ) -> DataFrame:
     """For each ``group`` of the columns ``by``, the ``low`` and ``high`` limit of every measure.
 
-    All texts that pass the base rules count, and null is a value like any other. Groups with too
-    few of them get no row. Measures are rounded first, which keeps the state of the exact quartiles
-    to some thousand values however large a group is.
+    All texts that pass the base rules count, but copies only once, so that a mass of them cannot
+    shift a band. Null is a value like any other, and groups with too few texts get no row. Measures
+    are rounded, which keeps the state of the exact quartiles small however large a group is.
     """
     quartiles = [
         F.percentile(F.round(band.measure, 3), [0.25, 0.5, 0.75]).alias(band.measure)
@@ -158,7 +158,9 @@ def fit_bands(
 
     return (
         measured.filter(~rules.base_failed())
-        .groupBy(F.struct(*by).alias("group"))
+        .select(F.struct(*by).alias("group"), *(band.measure for band in rules.bands))
+        .distinct()
+        .groupBy("group")
         .agg(F.count("*").alias("n_texts"), *quartiles)
         .filter(F.col("n_texts") >= rules.min_group_texts)
         .select("group", "n_texts", *map(limits, rules.bands))

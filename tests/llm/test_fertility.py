@@ -87,7 +87,7 @@ def test_each_language_is_held_to_its_own_bands(spark):
         f"{prose(3, 80)} " * 2: None,
         None: "chars_per_token",
     }
-    texts, languages = zip(*clean, *((text, "en") for text in spoiled))
+    texts, languages = zip(*clean, *((text, "en") for text in [*spoiled, *[noise] * 200]))
     clashing = dict.fromkeys(("kept", "script", "_bands", "group"), [0] * len(texts))
     docs = documents(spark, texts, [None] * len(texts), lang=languages, **clashing)
     measured = stored(measure_fertility(docs, [vocabulary_path(PIECES)]))
