@@ -129,7 +129,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        verdicts = [_is_well_formed(text.as_buffer()) for text in batch["export_xml"]]
+        verdicts = [_is_well_formed(_chunks(text)) for text in batch["export_xml"]]
         yield batch.select(_UPLOAD).append_column("well_formed", pa.array(verdicts, pa.bool_()))
 
 
