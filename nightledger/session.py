@@ -4,8 +4,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.sources.location import Location
@@ -70,8 +71,11 @@ def read_with_settings(
     if not settings:
         return read(spark)
     own = spark.newSession()
-    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
-    for name, value in (*inherited, *settings.items()):
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # A session may list settings of the whole application, which no session can change.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    for name, value in settings.items():
         own.conf.set(name, value)
     view = f"scan_{uuid.uuid4().hex}"
     read(own).createGlobalTempView(view)

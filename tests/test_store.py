@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.schemas import BUNDLES, INT, STRING, struct
-from nightledger.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from nightledger.session import (
+    CHECKPOINT_SETTING,
+    get_session,
+    read_with_settings,
+    scratch_folder,
+    shared_folder,
+)
 from nightledger.sources import store as store_module
 from nightledger.sources.model_store import load_bundles, open_models, publish_bundles, save_bundles
 from nightledger.sources.store import Retention, Store, Table
@@ -140,6 +146,17 @@ def test_retention_removes_only_replaced_folders_of_its_own_run(spark, folder):
     assert committed(spark, folder) == {1: "d"} and Path(folder, "pairs/notes.txt").exists()
 
 
+def test_a_scan_with_its_own_settings_inherits_those_of_a_joined_session(spark):
+    get_session(settings={"spark.executor.memory": "3g", "fs.example.setting": "inherited"})
+
+    def read(own):
+        values = map(own.conf.get, ("fs.example.setting", "mine"))
+        return own.range(1).select(*map(F.lit, values))
+
+    assert read_with_settings(spark, {"mine": "own"}, read).collect() == [("inherited", "own")]
+    assert spark.conf.get("mine", None) is None
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
