@@ -167,10 +167,12 @@ class Shard:
         """What these whole lists add to the score of each document."""
         sizes = self.list_sizes[lists]
         places = ranges(self.list_starts[lists], sizes)
-        gains = self.impacts.take(places)
+        # All places exist. Clipping them is merely cheaper than checking them.
+        gains = self.impacts.take(places, mode="clip")
         gains *= weights.repeat(sizes)
-        np.ceil(gains, out=gains)
-        return np.bincount(self.postings.take(places), gains, len(self.doc_ids)).astype(float)
+        scores = np.zeros(len(self.doc_ids))
+        np.add.at(scores, self.postings.take(places, mode="clip"), np.ceil(gains, out=gains))
+        return scores
 
     def _seed(self, partial: np.ndarray, rows: np.ndarray, weights: np.ndarray, k: int) -> float:
         """The least full score among ``k`` documents with the best ``partial`` ones."""
@@ -185,4 +187,4 @@ def _weighted(
 ) -> np.ndarray:
     """For each of ``columns``, the score that the given rows of ``impacts`` add up to."""
     cells = rows.astype(np.int64)[:, None] * impacts.shape[1] + columns
-    return np.ceil(impacts.take(cells) * weights[:, None]).sum(axis=0)
+    return np.ceil(impacts.take(cells, mode="clip") * weights[:, None]).sum(axis=0)

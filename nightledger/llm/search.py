@@ -10,6 +10,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from nightledger.llm.block_max import (
     Shard,
     encode_shard,
 )
-from nightledger.llm.frames import measure_texts, stored, whole_text
+from nightledger.llm.frames import lookup_side, measure_texts, stored, whole_text
 from nightledger.llm.words import WHITE_SPACE, Words, byte_set, portions
 
 TERM_SEPARATORS = WHITE_SPACE | byte_set(string.punctuation.encode())
@@ -60,7 +61,7 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Search
 
     Terms are the lower-cased runs between white space and ASCII punctuation, compared by 64-bit
     hashes. A null or empty text counts in the statistics and matches nothing. A repeated row is a
-    document of its own. A row whose ``doc_id`` is null could not be named as a hit, and is left out.
+    document of its own. A row with a null ``doc_id`` could not be named as a hit, and is left out.
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +81,8 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Search
     shards = stored(shards.withColumn("shard", F.monotonically_increasing_id()))
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
     terms = stored(lists.groupBy("term").agg(F.sum("size").alias("holders")))
-    n_docs, n_tokens = (
-        shards.select(F.explode("lengths").alias("length")).agg(F.count("*"), F.sum("length")).first()
-    )
+    lengths = shards.select(F.explode("lengths").alias("length"))
+    n_docs, n_tokens = lengths.agg(F.count("*"), F.sum("length")).first()
     n_postings = terms.agg(F.sum("holders")).first()[0]
     return SearchIndex(shards, terms, shards.count(), n_docs, n_tokens or 0, n_postings or 0)
 
@@ -107,15 +107,19 @@ def search(
     formula = Bm25(index.n_docs, index.n_tokens / max(index.n_docs, 1), float(k1), float(b))
     asked = stored(_with_statistics(queries, index))
     n_terms = asked.agg(F.sum(F.size("asked"))).first()[0] or 1
-    n_blocks = -(-n_terms // block_terms)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_lanes = max(min(index.n_shards, -(-cores // n_blocks)), index.n_postings // LANE_POSTINGS, 1)
+    n_blocks = ceil(n_terms / block_terms)
+    at_once = ceil(queries.sparkSession.sparkContext.defaultParallelism / n_blocks)
+    n_waves = ceil(index.n_postings / (LANE_POSTINGS * at_once))
+    n_lanes = max(min(n_waves * at_once, index.n_shards), 1)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     blocks = asked.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
-    lanes = index.shards.withColumn("lane", F.pmod(F.hash("shard"), F.lit(n_lanes)))
+    # Ranges give every lane about as many shards, which hashing so few of them would not.
+    dealt = index.shards.select("shard").repartitionByRange(n_lanes, "shard")
+    dealt = lookup_side(dealt.withColumn("lane", F.spark_partition_id()))
+    lanes = index.shards.join(dealt, "shard")
     grid = blocks.withColumn("lane", every(n_lanes)).unionByName(
         lanes.withColumn("block", every(n_blocks)), allowMissingColumns=True
     )
