@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nightledger.llm.arrays import positions_in, tally
 from nightledger.llm.frames import heavy_hitters, stored
 from nightledger.llm.shingles import Similarity
-from nightledger.llm.words import portions
+from nightledger.llm.words import PORTION_BYTES, portion_slices
 
 # A shingle is common if so many texts of one portion of this size hold it. These counts only order
 # the shingles: any order gives the same links, and a good one gives few candidates.
@@ -51,7 +51,7 @@ def _telling_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = common.value
         counts = np.append(counts, 0)
-        for portion in portions(_first_copies(batches)):
+        for portion in _distinct_portions(batches):
             chosen, known, slacks = [], [], []
             for found in similarity.shingle_sets(portion["text"]):
                 count = counts[positions_in(shingles, found)]
@@ -89,7 +89,7 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     """The commonest shingles of all texts in ascending order, and a lower bound of their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(_first_copies(batches), COUNTING_PORTION_BYTES):
+        for portion in _distinct_portions(batches, COUNTING_PORTION_BYTES):
             shingles, holders = tally(np.concatenate([*similarity.shingle_sets(portion["text"])]))
             common = holders >= COMMON_HOLDERS
             yield pa.record_batch({"shingle": shingles[common], "count": holders[common]})
@@ -101,8 +101,13 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     return found["shingle"].to_numpy(), found["count"].to_numpy()
 
 
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch without its repeated texts, so that a mass of copies shrinks before it moves."""
+def _distinct_portions(
+    batches: Iterator[pa.RecordBatch], portion_bytes: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Portions without the texts that their batch repeats: copies shrink before they move."""
     for batch in batches:
-        numbers = batch["text"].dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(numbers, return_index=True)[1])
+        is_first = np.zeros(len(batch), bool)
+        is_first[np.unique(batch["key"].to_numpy(), return_index=True)[1]] = True
+        for rows in portion_slices(batch["text"], portion_bytes):
+            if is_first[rows].any():
+                yield batch[rows].filter(is_first[rows])
