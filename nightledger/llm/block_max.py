@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from nightledger.llm.arrays import offsets_of, ranges, run_lengths
+from nightledger.llm.arrays import offsets_of, owners_of, ranges, run_lengths
 
 SHARD_SCHEMA = (
     "doc_ids array<long>, lengths array<long>, terms array<long>, list_sizes array<int>, "
@@ -33,7 +33,7 @@ SKIPPABLE_LISTS = 512
 
 # The lists before the pivot may have bounds that add up to anything below the threshold. Stopping
 # at this share of it reads a few more lists, and leaves far fewer candidates to evaluate.
-PIVOT_SHARE = 0.45
+PIVOT_SHARE = 0.65
 
 
 class Document(NamedTuple):
@@ -71,14 +71,14 @@ class Bm25:
         return np.log1p((self.n_docs - holders + 0.5) / (holders + 0.5)) / SCORE_UNIT
 
     def damping(self, lengths: np.ndarray) -> np.ndarray:
-        """The frequency at which a term has half its greatest impact in documents so long."""
+        """The frequency at which a term has half its greatest gain in documents so long."""
         return self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
 
 
 def encode_shard(documents: Sequence[Document]) -> pa.RecordBatch:
     """Invert ``documents`` into one row of ``SHARD_SCHEMA``.
 
-    They are numbered by length, so that the impacts in a block are alike and its maximum is tight.
+    They are numbered by length, so that the gains in a block are alike and its maximum is tight.
     """
     documents = sorted(documents, key=lambda document: len(document.terms))
     doc_ids, terms, frequencies = zip(*documents)
@@ -101,42 +101,42 @@ def encode_shard(documents: Sequence[Document]) -> pa.RecordBatch:
 
 
 class Shard:
-    """A row of ``SHARD_SCHEMA`` that holds a term, ready to be searched."""
+    """A row of ``SHARD_SCHEMA`` that holds a term, ready to be searched.
 
-    def __init__(self, row: pa.StructScalar, formula: Bm25) -> None:
-        self.formula = formula
-        self.doc_ids, lengths, self.terms, self.list_sizes = (
-            row[name].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "list_sizes")
+    ``holders`` gives the documents of the whole corpus that have each of its terms. What a posting
+    adds to a score, its *gain*, is then the same for every query, and is computed once.
+    """
+
+    def __init__(self, row: pa.StructScalar, formula: Bm25, holders: np.ndarray) -> None:
+        self.doc_ids, lengths, self.list_sizes = (
+            row[name].values.to_numpy() for name in ("doc_ids", "lengths", "list_sizes")
         )
         self.list_starts = offsets_of(self.list_sizes)[:-1]
         self.postings = np.frombuffer(row["postings"].as_buffer(), "<u2")
         packed = row["frequencies"].as_buffer()
         frequencies = np.frombuffer(packed, f"<u{len(packed) // len(self.postings)}")
-        damping = formula.damping(lengths)[self.postings]
-        self.impacts = (formula.k1 + 1) * frequencies / (frequencies + damping)
+        self.gains = frequencies / (frequencies + formula.damping(lengths)[self.postings])
+        self.gains *= ((formula.k1 + 1) * formula.weights(holders)).repeat(self.list_sizes)
+        np.ceil(self.gains, out=self.gains)
         self.n_evaluated = 0
 
-        longest = np.argsort(-self.list_sizes, kind="stable")[:SKIPPABLE_LISTS]
-        self.skippable = longest
-        self.row_of = np.full(len(self.terms), -1, np.int16)
-        self.row_of[longest] = np.arange(len(longest))
-        self.impact_rows = np.zeros((len(longest), len(self.doc_ids)))
-        for impacts, start, size in zip(
-            self.impact_rows, self.list_starts[longest], self.list_sizes[longest]
-        ):
-            impacts[self.postings[start : start + size]] = self.impacts[start : start + size]
+        self.skippable = np.argsort(-self.list_sizes, kind="stable")[:SKIPPABLE_LISTS]
+        self.row_of = np.full(len(self.list_sizes), -1, np.int32)
+        self.row_of[self.skippable] = np.arange(len(self.skippable))
+        sizes = self.list_sizes[self.skippable]
+        places = ranges(self.list_starts[self.skippable], sizes)
+        self.gain_rows = np.zeros((len(sizes), len(self.doc_ids)))
+        self.gain_rows[owners_of(sizes), self.postings[places]] = self.gains[places]
         blocks = np.arange(0, len(self.doc_ids), BLOCK_DOCUMENTS)
-        self.block_maxima = np.maximum.reduceat(self.impact_rows, blocks, axis=1)
+        self.block_maxima = np.maximum.reduceat(self.gain_rows, blocks, axis=1)
         self.list_maxima = self.block_maxima.max(axis=1)
 
-    def search(self, lists: np.ndarray, weights: np.ndarray, hits: Hits, k: int) -> Hits:
-        """``hits``, improved by this shard. A query is its ``lists`` here and their ``weights``."""
-        rows = self.row_of[lists]
-        short = rows < 0
-        scores = self._read(lists[short], weights[short])
-        order = rows.argsort()[short.sum() :]
-        rows, weights = rows[order], weights[order]
-        reach = np.append(0, np.ceil(weights * self.list_maxima[rows]).cumsum())
+    def search(self, lists: np.ndarray, hits: Hits, k: int) -> Hits:
+        """``hits``, improved by this shard, for the query whose terms have these ``lists`` here."""
+        rows, scores = self.row_of[lists], np.zeros(len(self.doc_ids))
+        self._read(lists[rows < 0], scores)
+        rows = np.sort(rows[rows >= 0]).astype(np.intp)
+        reach = np.append(0, self.list_maxima[rows].cumsum())
 
         # The lists before the pivot cannot reach the threshold between them. They propose no
         # document, and are only looked into for the documents that the other lists propose. Until
@@ -145,46 +145,42 @@ class Shard:
         pivot, threshold = len(rows), LEAST_MATCH if seeding else hits.scores[-1]
         while True:
             if seeding:
-                threshold = max(threshold, self._seed(scores, rows[:pivot], weights[:pivot], k))
+                threshold = max(threshold, self._seed(scores, rows[:pivot], k))
             allowed = reach.searchsorted(PIVOT_SHARE * threshold) - 1
             if allowed >= pivot:
                 break
             passed = slice(max(allowed, pivot // 2 if seeding else 0), pivot)
-            scores += self._read(self.skippable[rows[passed]], weights[passed])
+            self._read(self.skippable[rows[passed]], scores)
             pivot = passed.start
-        rows, weights = rows[:pivot], weights[:pivot]
-        candidates = np.flatnonzero(scores >= threshold - reach[pivot])
+        skipped = rows[:pivot]
+        candidates = (scores >= threshold - reach[pivot]).nonzero()[0]
 
         # The maxima of a candidate's own block bound what the skipped lists add more tightly.
-        block_reach = _weighted(self.block_maxima, rows, weights, candidates // BLOCK_DOCUMENTS)
-        candidates = candidates[scores[candidates] + block_reach >= threshold]
+        needed = threshold - self.block_maxima.take(skipped, axis=0).sum(axis=0)
+        candidates = candidates[scores[candidates] >= needed[candidates // BLOCK_DOCUMENTS]]
         self.n_evaluated += len(candidates)
-        scores = scores[candidates] + _weighted(self.impact_rows, rows, weights, candidates)
+        scores = scores[candidates] + self._look_up(skipped, candidates)
         good = scores >= threshold
         return hits.merged(self.doc_ids[candidates[good]], scores[good], k) if good.any() else hits
 
-    def _read(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What these whole lists add to the score of each document."""
-        sizes = self.list_sizes[lists]
-        places = ranges(self.list_starts[lists], sizes)
+    def _read(self, lists: np.ndarray, scores: np.ndarray) -> None:
+        """Add the gains of these whole lists to the ``scores`` of the documents."""
+        places = ranges(self.list_starts[lists], self.list_sizes[lists])
         # All places exist. Clipping them is merely cheaper than checking them.
-        gains = self.impacts.take(places, mode="clip")
-        gains *= weights.repeat(sizes)
-        scores = np.zeros(len(self.doc_ids))
-        np.add.at(scores, self.postings.take(places, mode="clip"), np.ceil(gains, out=gains))
-        return scores
+        documents = self.postings.take(places, mode="clip")
+        np.add.at(scores, documents, self.gains.take(places, mode="clip"))
+
+    def _look_up(self, rows: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """What the skippable lists in these ``rows`` add to each of some ``documents``."""
+        cells = rows[:, None] * len(self.doc_ids) + documents
+        return self.gain_rows.take(cells, mode="clip").sum(axis=0)
 
-    def _seed(self, partial: np.ndarray, rows: np.ndarray, weights: np.ndarray, k: int) -> float:
+    def _seed(self, partial: np.ndarray, unread: np.ndarray, k: int) -> float:
         """The least full score among ``k`` documents with the best ``partial`` ones."""
         if len(partial) < k:
             return 0.0
-        likely = np.flatnonzero(partial >= np.partition(partial, -k)[-k])[:k]
-        return (partial[likely] + _weighted(self.impact_rows, rows, weights, likely)).min()
-
-
-def _weighted(
-    impacts: np.ndarray, rows: np.ndarray, weights: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """For each of ``columns``, the score that the given rows of ``impacts`` add up to."""
-    cells = rows.astype(np.int64)[:, None] * impacts.shape[1] + columns
-    return np.ceil(impacts.take(cells, mode="clip") * weights[:, None]).sum(axis=0)
+        # The least of the maxima of k stretches is reached k times at least, and by few others.
+        floor = partial[: len(partial) // k * k].reshape(k, -1).max(axis=1).min()
+        likely = (partial >= floor).nonzero()[0]
+        likely = likely[partial[likely].argsort()[-k:]]
+        return (partial[likely] + self._look_up(unread, likely)).min()

@@ -167,7 +167,7 @@ def _search_lane(
         block.add(batch[:n_queries])
         for row in batch[n_queries:].to_struct_array():
             if block.ids and len(row["terms"]):
-                block.search(Shard(row, formula), k)
+                block.search(row, formula, k)
     if block.ids:
         doc_ids, scores = map(np.concatenate, zip(*block.hits))
         query_ids = np.repeat(block.ids, [len(hits.scores) for hits in block.hits])
@@ -195,12 +195,17 @@ class _QueryBlock:
         self.ids += rows["query_id"].to_pylist()
         self.hits += [Hits()] * len(rows)
 
-    def search(self, shard: Shard, k: int) -> None:
-        """Improve the hits of every query by ``shard``."""
+    def search(self, row: pa.StructScalar, formula: Bm25, k: int) -> None:
+        """Improve the hits of every query by the shard in ``row``."""
+        indexed = row["terms"].values.to_numpy()
+        found = [positions_in(indexed, terms) for terms, *_ in self._parts]
+        # No query reads the lists whose holders stay unknown.
+        all_holders = np.zeros(len(indexed), np.int64)
+        for lists, (_, holders, *_) in zip(found, self._parts):
+            all_holders[lists[lists >= 0]] = holders[lists >= 0]
+        shard = Shard(row, formula, all_holders)
         earlier, self.hits = iter(self.hits), []
-        for terms, holders, numbers, offsets in self._parts:
-            lists, weights = positions_in(shard.terms, terms), shard.formula.weights(holders)
+        for lists, (*_, numbers, offsets) in zip(found, self._parts):
             for start, end in pairwise(offsets.tolist()):
-                own = numbers[start:end]
-                own = own[lists[own] >= 0]
-                self.hits.append(shard.search(lists[own], weights[own], next(earlier), k))
+                own = lists[numbers[start:end]]
+                self.hits.append(shard.search(own[own >= 0], next(earlier), k))

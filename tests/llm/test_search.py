@@ -65,11 +65,11 @@ def test_pruning_spares_most_documents_and_loses_no_hit():
     texts = [prose(n, 20 + n % 150) for n in range(1500)]
     counted = term_counts(pa.array(texts))
     row = encode_shard([Document(n, *each) for n, each in enumerate(counted)]).to_struct_array()[0]
-    shard = Shard(row, Bm25(len(texts), np.mean([counts.sum() for _, counts in counted])))
+    terms, holders = (row[name].values.to_numpy() for name in ("terms", "list_sizes"))
+    shard = Shard(row, Bm25(len(texts), np.mean([counts.sum() for _, counts in counted])), holders)
     for query in (texts[3], texts[700], "th er whouly"):
-        lists = positions_in(shard.terms, term_counts(pa.array([query]))[0][0])
-        lists = lists[lists >= 0]
-        hits = shard.search(lists, shard.formula.weights(shard.list_sizes[lists]), Hits(), 5)
+        lists = positions_in(terms, term_counts(pa.array([query]))[0][0])
+        hits = shard.search(lists[lists >= 0], Hits(), 5)
         expected = brute_force(range(len(texts)), texts, query, 5)
         assert list(zip(hits.doc_ids, hits.scores * SCORE_UNIT)) == expected
     assert shard.n_evaluated < 0.1 * 3 * len(texts)
