@@ -83,12 +83,12 @@ class Location:
         A failed write leaves the old content where it is. After a successful one it lies in the
         neighbouring folder ``_replaced``, for its owner to remove: no job deletes what it found.
         """
-        parent, name = self.path.rsplit("/", 1)
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
         tag = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        draft = Location(self.spark, f"{parent}/_unfinished-{tag}")
+        draft = Location(self.spark, f"{parent}{slash}_unfinished-{tag}")
         yield draft.path
         if self.exists():
-            self._move_to(Location(self.spark, f"{parent}/_replaced/{tag}"))
+            self._move_to(Location(self.spark, f"{parent}{slash}_replaced/{tag}"))
         draft._move_to(self)
 
     def _move_to(self, target: Location) -> None:
