@@ -46,6 +46,17 @@ def _telling_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     Of the prefix shingles that two similar texts share, the rarest lies beyond the slack of both.
     """
+    rank = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("holders"), "shingle"))
+    ranked = shared_prefixes(texts, similarity).withColumn("rank", rank)
+    return ranked.filter("rank > slack").select("key", "shingle")
+
+
+def shared_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``key`` and ``slack``, with every prefix ``shingle`` of several ``holders``.
+
+    The copies of a text collapse while they are spread by shingle. So a key has one prefix of rows
+    at most, however often the corpus repeats its text.
+    """
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,16 +82,13 @@ def _telling_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     # A common shingle counts as shared, so that its many holders need not come together.
     is_common = F.col("known") > 0
-    holding = Window.partitionBy("shingle", F.when(is_common, F.col("key")))
+    holding = Window.partitionBy("shingle", "salt")
     holders = F.when(is_common, F.col("known")).otherwise(F.count("*").over(holding))
-    widest_first = Window.partitionBy("key").orderBy(F.desc("holders"), "shingle")
     return (
         texts.mapInArrow(prefixes, "key long, slack long, known long, shingle long")
-        .select("key", "slack", "shingle", holders.alias("holders"))
+        .withColumn("salt", F.when(is_common, F.col("key")))
+        .select("key", "slack", "shingle", "salt", holders.alias("holders"))
         .filter("holders > 1")
-        .withColumn("rank", F.dense_rank().over(widest_first))
-        .filter("rank > slack")
-        .select("key", "shingle")
         .distinct()
     )
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from nightledger.llm import frames, meetings, signature_tree
 from nightledger.llm.components import connected_components, local_roots
+from nightledger.llm.families import shared_prefixes
 from nightledger.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from nightledger.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_ascii, prose, words_of
@@ -128,6 +129,12 @@ def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monk
     assert n_visits[0] < 2 * len(texts)
 
 
+def test_copies_in_many_partitions_leave_one_prefix(spark):
+    docs = documents(spark, [" ".join(f"word{n}" for n in range(104))] * 300).repartition(12)
+    shared = shared_prefixes(docs.selectExpr("xxhash64(text) AS key", "text"), Similarity())
+    assert shared.count() == Similarity().prefix_size(100)
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
     rows = [(4, one), (4, one), (4, edited(one, 0, 1)), (9, one), (None, one), (9, other)]
