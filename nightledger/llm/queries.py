@@ -65,9 +65,14 @@ def plan_source_mix(sized: DataFrame) -> DataFrame:
     return plan_mix(sized, cyclic_weights(sized, SOURCE_WEIGHTS), MIX_BUDGET_SHARE, MAX_EPOCHS)
 
 
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs``, in pieces that each fit into a training sequence."""
+    return cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The slot of every piece of ``docs``, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
+    pieces = cut_documents(docs)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
