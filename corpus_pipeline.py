@@ -2,16 +2,24 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
+
+As a command, it keeps every stage's table, resumes after a stop, and ends with the token ids.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.llm import queries
 from nightledger.llm.frames import stored
 from nightledger.llm.jaccard_join import drop_near_duplicates
 from nightledger.llm.mixing import repeat_documents
+from nightledger.llm.packing import assemble_sequences, place_pieces
 from nightledger.llm.quality_classifier import keep_good_documents
 from nightledger.llm.secret_scan import redact_secrets
+from nightledger.llm.stages import run_stages
+from nightledger.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +66,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``pack`` for a trainer: one row per sequence, with its token ids and where documents begin."""
+    return assemble_sequences(place_pieces(queries.cut_documents(docs), queries.SEQUENCE_TOKENS))
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write the documents after each stage and then the ``sequences``; see ``run_stages``."""
+    return run_stages(spark, [*STAGES[:-1], ("sequences", pack_sequences)], data_dir, output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and show how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("--data", required=True, help="folder holding the <table>.parquet files")
+    parser.add_argument("--output", required=True, help="folder for the tables of the stages")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options = parser.parse_args(argv)
+    prepare_corpus(get_session(options.master), options.data, options.output).show()
+
+
+if __name__ == "__main__":
+    main()
