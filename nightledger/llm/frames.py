@@ -4,18 +4,21 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import as_column
 from nightledger.llm.words import PORTION_BYTES, Words, portion_slices
-from nightledger.session import scratch_folder
+from nightledger.session import read_with_settings, scratch_folder
 from nightledger.sources.location import Location
 
 # A side of a join is broadcast only if it is measured to be within both limits.
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Spark decodes 4,096 rows into one buffer of at most 2 GB, which as many books would overflow.
+FEW_TEXTS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
 Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
 
@@ -24,6 +27,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(column).cast("string")), F.lit(""))
 
 
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of texts, however long. It is decoded a few rows at a time in any session."""
+    return read_with_settings(spark, FEW_TEXTS_AT_A_TIME, lambda own: own.read.parquet(path))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, as a table in the shared folder, safe from the loss of executors."""
     return _store_at(rows, f"{scratch_folder(rows.sparkSession)}/rows")
@@ -42,6 +50,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 def _store_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
+    if "text" in rows.columns:
+        return read_corpus(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.additive_model import AdditiveModel
 from nightledger.llm.fertility import COUNTS, apply_bands, fit_bands, measure_fertility
-from nightledger.llm.frames import stored, word_count
+from nightledger.llm.frames import read_corpus, stored, word_count
 from nightledger.llm.jaccard_join import jaccard_groups
 from nightledger.llm.language_id import fit_languages, identify_languages
 from nightledger.llm.language_model import fit_language_model, score_documents
@@ -41,7 +41,7 @@ SITES = (
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``, dealt out to all cores if its files alone would leave some idle."""
-    return spread(spark.read.parquet(path_of(data_dir, "documents")))
+    return spread(read_corpus(spark, path_of(data_dir, "documents")))
 
 
 def in_fold(fold: int) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.llm.frames import read_corpus
 from nightledger.llm.queries import read_documents
 from nightledger.queries.data_folder import path_of
 from nightledger.sources.location import Location
@@ -42,6 +43,6 @@ def run_stages(
             with table.replacing() as draft:
                 stage(spark, docs, data_dir).write.parquet(draft)
                 (Location(spark, draft) / NOTE_FILE).create(made_from)
-        docs, made_from = spark.read.parquet(table.path), f"{made_from}\n{table.fingerprint()}"
+        docs, made_from = read_corpus(spark, table.path), f"{made_from}\n{table.fingerprint()}"
         report.append((name, docs.count(), ran))
     return spark.createDataFrame(report, "stage string, rows long, ran boolean")
