@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``pack`` for a trainer: one row per sequence, with its token ids and where documents begin."""
+    """``pack`` for a trainer: a row per sequence, with its token ids and where documents begin."""
     return assemble_sequences(place_pieces(queries.cut_documents(docs), queries.SEQUENCE_TOKENS))
 
 
