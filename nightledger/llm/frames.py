@@ -42,10 +42,16 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
     A larger table is left to a shuffled join, whose hot keys adaptive execution splits.
     """
+    table, small = measured(rows)
+    return F.broadcast(table) if small else table
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``stored(rows)``, and whether it is small enough to be broadcast."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     table = _store_at(rows, path)
     small = Location(rows.sparkSession, path).size() <= MAX_BROADCAST_BYTES
-    return F.broadcast(table) if small and table.count() <= MAX_BROADCAST_ROWS else table
+    return table, small and table.count() <= MAX_BROADCAST_ROWS
 
 
 def _store_at(rows: DataFrame, path: str) -> DataFrame:

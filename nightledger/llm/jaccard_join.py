@@ -19,6 +19,7 @@ from nightledger.llm.families import find_families
 from nightledger.llm.frames import lookup_side, measure_texts, stored, unused_name, whole_text
 from nightledger.llm.meetings import link_texts
 from nightledger.llm.shingles import Similarity
+from nightledger.llm.sieve import look_up
 
 
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -43,19 +44,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
     leaders = linked.filter(leads).groupBy("root").agg(F.min("key").alias("leader"))
     stays = leads & (F.col("key") == F.col("leader"))
-    verdicts = (
+    verdicts = stored(
         linked.join(lookup_side(leaders), "root")
         .groupBy(F.struct("doc_id", "digest").alias("row"), stays.alias("stays"))
         .count()
         .filter("NOT stays OR count > 1")
     )
-    name = unused_name(docs, "verdict")
-    verdicts = lookup_side(verdicts.select(F.struct("row", "stays").alias(name)))
-    same_row = F.struct("doc_id", _digest().alias("digest")) == F.col(name)["row"]
-    kept, repeated = docs.join(verdicts, same_row, "anti"), verdicts.filter(F.col(name)["stays"])
-    if repeated.isEmpty():
-        return kept
-    return kept.union(docs.join(repeated, same_row).dropDuplicates([name]).drop(name))
+    name, row = unused_name(docs, "listed"), F.struct("doc_id", _digest().alias("digest"))
+    kept = look_up(docs, row, verdicts.select("row"), name).filter(F.col(name).isNull())
+    repeated = verdicts.filter("stays").select("row")
+    if not repeated.isEmpty():
+        repeats = look_up(docs, row, repeated, name).filter(F.col(name).isNotNull())
+        kept = kept.union(repeats.dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -20,6 +20,7 @@ from nightledger.llm.arrays import tally
 from nightledger.llm.components import local_roots
 from nightledger.llm.frames import lookup_side, stored
 from nightledger.llm.shingles import Similarity
+from nightledger.llm.sieve import sift
 from nightledger.llm.signature_tree import similar_pairs
 
 # A text weighs this much besides its shingles, which bounds the texts and so the pairs of a cell.
@@ -53,8 +54,9 @@ def link_texts(texts: DataFrame, calls: DataFrame, similarity: Similarity) -> Da
 
 
 def _one_text_each(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    digests = lookup_side(wanted.select("digest").distinct())
-    return texts.join(digests, "digest", "semi").dropDuplicates(["digest"])
+    """One row for each wanted digest, and for a few others. Copies collapse before they move."""
+    likely, _ = sift(texts, F.col("digest"), wanted.select("digest"))
+    return likely.dropDuplicates(["digest"])
 
 
 def _n_cells(similarity: Similarity) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import evaluate_once, named
-from nightledger.llm.frames import lookup_side, unused_name, whole_text
+from nightledger.llm.frames import unused_name, whole_text
+from nightledger.llm.sieve import look_up
 from nightledger.llm.trigram_query import ANYTHING, AllOf, Query, trigram_query, trigrams_of
 
 # Texts are indexed in stretches that overlap by two characters, so that no row of the trigram
@@ -120,8 +121,7 @@ def find_secrets(
     name = unused_name(docs, "candidate")
     if indexed:
         postings = trigram_postings(docs, set().union(*map(trigrams_of, indexed)))
-        candidates = candidate_texts(postings, indexed).select(F.struct("*").alias(name))
-        docs = docs.join(lookup_side(candidates), _text_key() == F.col(name)["text_key"], "left")
+        docs = look_up(docs, _text_key(), candidate_texts(postings, indexed), name)
 
     nothing = F.array().cast(SPANS_TYPE)
     found = []
