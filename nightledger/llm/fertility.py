@@ -3,7 +3,8 @@
 Public vocabularies were learned from ordinary text, so they tell how ordinary a text is: noise and
 broken encodings fall apart into short tokens and raw bytes, and padding or lists repeat the same
 tokens. What is ordinary differs from one language and script to the next, so each gets its own
-bands, from the medians and quartiles of all its texts.
+bands, from the medians and quartiles of all its texts. Where those are too few, the bands come from
+a wider pool of texts.
 """
 
 import sys
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import factorize, offsets_of, owners_of, ranges, segment_sums, tally
@@ -51,22 +52,19 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class Band:
     """The limits of one ``measure``.
 
-    ``low`` and ``high`` hold where a group is too small for limits of its own. A fitted band
-    reaches at least ``below`` under the group's median and ``above`` over it, however uniform the
-    group.
+    A fitted band reaches at least ``below`` under the group's median and ``above`` over it, however
+    uniform the group.
     """
 
     measure: str
-    low: float
-    high: float
     below: float
     above: float
 
 
 BANDS = (
-    Band("chars_per_token", low=0.3, high=8.0, below=0.6, above=1.5),
-    Band("byte_share", low=0.0, high=0.95, below=1.0, above=0.1),
-    Band("token_entropy", low=0.6, high=1.0, below=0.06, above=1.0),
+    Band("chars_per_token", below=0.6, above=1.5),
+    Band("byte_share", below=1.0, above=0.1),
+    Band("token_entropy", below=0.06, above=1.0),
 )
 
 
@@ -75,7 +73,8 @@ class FertilityRules:
     """A text needs ``min_words``, at most ``max_repeat_percent`` of them in repeated windows.
 
     A group of ``min_group_texts`` such texts gets bands that reach ``spreads`` interquartile ranges
-    from its medians.
+    from its medians. A pool needs ``min_pool_texts``; among five, one stray text moves no quartile.
+    The scripts of a language are those of at least ``min_script_percent`` of its texts.
     """
 
     min_words: int = 50
@@ -83,6 +82,8 @@ class FertilityRules:
     min_group_texts: int = 50
     spreads: float = 4.0
     bands: tuple[Band, ...] = BANDS
+    min_pool_texts: int = 5
+    min_script_percent: int = 10
 
     def base_failed(self) -> Column:
         """Whether a text is too short or too repetitive, whatever its tokens."""
@@ -140,49 +141,65 @@ def fit_bands(
 ) -> DataFrame:
     """For each ``group`` of the columns ``by``, the ``low`` and ``high`` limit of every measure.
 
-    All texts that pass the base rules count, but copies only once, so that a mass of them cannot
-    shift a band. Null is a value like any other, and groups with too few texts get no row. Measures
-    are rounded, which keeps the state of the exact quartiles small however large a group is.
+    The columns of ``by`` other than ``script`` name the language. All texts count that pass the
+    base rules and are in a script of their language, but copies only once, so that a mass of them
+    cannot shift a band. Null forms groups like any value, and groups with too few texts get no row.
     """
-    quartiles = [
-        F.percentile(F.round(band.measure, 3), [0.25, 0.5, 0.75]).alias(band.measure)
-        for band in rules.bands
-    ]
+    groups = _ordinary_texts(measured, by, rules).groupBy("group")
+    return _fit_limits(groups, rules).filter(F.col("n_texts") >= rules.min_group_texts)
 
-    def limits(band: Band) -> Column:
-        lower, median, upper = (F.col(band.measure)[at] for at in range(3))
-        reach = rules.spreads * (upper - lower)
-        low = median - F.greatest(reach, F.lit(band.below))
-        high = median + F.greatest(reach, F.lit(band.above))
-        return F.struct(low.alias("low"), high.alias("high")).alias(band.measure)
 
-    return (
-        measured.filter(~rules.base_failed())
-        .select(F.struct(*by).alias("group"), *(band.measure for band in rules.bands))
-        .distinct()
-        .groupBy("group")
-        .agg(F.count("*").alias("n_texts"), *quartiles)
-        .filter(F.col("n_texts") >= rules.min_group_texts)
-        .select("group", "n_texts", *map(limits, rules.bands))
-    )
+def pool_bands(
+    measured: DataFrame, by: Sequence[str] = ("script",), rules: FertilityRules = FertilityRules()
+) -> DataFrame:
+    """As ``fit_bands``, for each wider ``pool``: a ``language``, a ``script``, or the corpus.
+
+    ``scripts`` lists those of the pool's texts. The corpus has a row if it has any such text.
+    """
+    texts = _ordinary_texts(measured, by, rules)
+    pools = texts.groupingSets([["language"], ["script"], []], "language", "script")
+    pool = F.when(F.grouping("language") == 0, "language").when(F.grouping("script") == 0, "script")
+    labels = pool.otherwise("corpus").alias("pool"), F.collect_set("script").alias("scripts")
+    named = F.col("language").isNotNull() | F.col("script").isNotNull()
+    usable = named & (F.col("n_texts") >= rules.min_pool_texts)
+    return _fit_limits(pools, rules, *labels).filter(usable | (F.col("pool") == "corpus"))
 
 
 def apply_bands(
-    measured: DataFrame, bands: DataFrame, rules: FertilityRules = FertilityRules()
+    measured: DataFrame,
+    bands: DataFrame,
+    rules: FertilityRules = FertilityRules(),
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``base_failed``, ``kept``, and ``outside``: the first measure beyond its band, if any.
 
-    Limits are inclusive. A group without fitted bands is held to the fixed ones. All rows are kept,
-    repeated ones too, and columns of the added names are replaced.
+    A text whose group has no ``bands`` is held to one of the ``pools``: that of its language if it
+    is letterless or in none of that language's scripts, else that of its script, else the corpus.
+    By default these are the ``pool_bands`` of ``measured``; pass those of the corpus behind
+    ``bands`` to judge other texts by it. Without any band to lie in, a text is outside.
+
+    Limits are inclusive. All rows are kept, repeated ones too, and columns of the added names are
+    replaced.
     """
-    name = unused_name(measured, "bands")
-    group = F.struct(*bands.schema["group"].dataType.names)
-    fitted = lookup_side(bands.select(F.struct("*").alias(name)))
+    by = bands.schema["group"].dataType.names
+    pools = lookup_side(pool_bands(measured, by, rules) if pools is None else pools)
+    names = [unused_name(measured, stem) for stem in ("bands", "language", "script", "corpus")]
+    own, language, script, corpus = map(F.col, names)
+    lookups = (
+        (lookup_side(bands), own["group"] == F.struct(*by)),
+        (pools.filter("pool = 'language'"), language["language"] == _language(by)),
+        (pools.filter("pool = 'script'"), script["script"] == F.col("script")),
+        (pools.filter("pool = 'corpus'"), F.lit(True)),
+    )
+    joined = measured
+    for name, (table, matches) in zip(names, lookups):
+        joined = joined.join(table.select(F.struct("*").alias(name)), matches, "left")
+    if_off_script = F.when(~F.array_contains(language["scripts"], F.col("script")), language)
 
     def if_outside(band: Band) -> Column:
-        limits = F.col(name)[band.measure]
-        low, high = F.nvl(limits["low"], F.lit(band.low)), F.nvl(limits["high"], F.lit(band.high))
-        return F.when(~F.col(band.measure).between(low, high), F.lit(band.measure))
+        limits = F.coalesce(*(each[band.measure] for each in (own, if_off_script, script, corpus)))
+        inside = F.col(band.measure).between(limits["low"], limits["high"])
+        return F.when(~inside.eqNullSafe(True), F.lit(band.measure))
 
     outside = F.coalesce(*map(if_outside, rules.bands))
     verdict = F.struct(
@@ -190,8 +207,54 @@ def apply_bands(
         (~rules.base_failed() & outside.isNull()).alias("kept"),
         outside.alias("outside"),
     )
-    joined = measured.join(fitted, group == F.col(name)["group"], "left")
-    return with_fields(joined, verdict).drop(name)
+    return with_fields(joined, verdict).drop(*names)
+
+
+def _language(by: Sequence[str]) -> Column:
+    """The columns ``by`` other than the script as one value. It is null if none of them is set."""
+    names = [name for name in by if name != "script"]
+    if not names:
+        return F.lit(None).cast("string")
+    return F.when(F.array_contains(F.array(*map(F.isnotnull, names)), True), F.struct(*names))
+
+
+def _ordinary_texts(measured: DataFrame, by: Sequence[str], rules: FertilityRules) -> DataFrame:
+    """The ``group``, ``language``, ``script`` and measures of the distinct texts that shape bands.
+
+    Letterless and off-script texts do not, or enough of them would become their own standard. Texts
+    of an unknown language may be in any script.
+    """
+    keys = F.struct(*by).alias("group"), _language(by).alias("language"), "script"
+    texts = (
+        measured.filter(~rules.base_failed() & (F.col("script") != NO_SCRIPT))
+        .select(*keys, *(band.measure for band in rules.bands))
+        .distinct()
+    )
+    percent = 100 * F.col("count") / F.sum("count").over(Window.partitionBy("language"))
+    shares = texts.groupBy("language", "script").count().withColumn("percent", percent)
+    off_script = lookup_side(shares.filter(F.col("percent") < rules.min_script_percent))
+    return texts.join(off_script, ["language", "script"], "anti")
+
+
+def _fit_limits(texts: GroupedData, rules: FertilityRules, *labels: Column) -> DataFrame:
+    """The keys, ``labels``, ``n_texts`` and limits of each group of ``texts``.
+
+    Measures are rounded, which keeps the state of the exact quartiles small however large a group.
+    """
+    quartiles = [
+        F.percentile(F.round(band.measure, 3), [0.25, 0.5, 0.75]).alias(band.measure)
+        for band in rules.bands
+    ]
+
+    def limits(band: Band) -> Column:
+        lower, median, upper = (F.col(band.measure)[at] for at in range(3))
+        reach = rules.spreads * (upper - lower)
+        low = median - F.greatest(reach, F.lit(band.below))
+        high = median + F.greatest(reach, F.lit(band.above))
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    fitted = texts.agg(*labels, F.count("*").alias("n_texts"), *quartiles)
+    return fitted.withColumns({band.measure: limits(band) for band in rules.bands})
 
 
 def _entropy(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:

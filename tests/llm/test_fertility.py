@@ -12,13 +12,15 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from nightledger.llm import text_statistics
-from nightledger.llm.fertility import COUNTS, apply_bands, fit_bands, measure_fertility
+from nightledger.llm.fertility import COUNTS, apply_bands, fit_bands, measure_fertility, pool_bands
 from nightledger.llm.frames import stored
 from nightledger.llm.vocabularies import ship_vocabulary, vocabulary_path
 from nightledger.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 PIECES = "piece_bpe_32k.model"
+BY = "lang", "script"
+LATIN, CYRILLIC, DIGITS = "qxzjkv0123456789", "ъыэжфц0123456789", "0123456789+-/=:;"
 
 
 def plain_counts(text):
@@ -97,3 +99,63 @@ def test_each_language_is_held_to_its_own_bands(spark):
     assert len(rows) == len(texts)
     assert {row.text: row.outside for row in rows if not row.kept} == spoiled
     assert {row.text for row in rows if row.base_failed} == set([*spoiled][2:])
+
+
+def noise_of(characters, seed=0):
+    """Junk that is made up for the tests: long and varied enough to pass the base rules."""
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices(characters, k=8)) for _ in range(80))
+
+
+def measured_in(spark, pairs):
+    texts, languages = zip(*pairs)
+    docs = documents(spark, texts, lang=pa.array(languages, pa.string()))
+    return stored(measure_fertility(docs, [vocabulary_path(PIECES)]))
+
+
+def rejected_among(spark, pairs):
+    measured = measured_in(spark, pairs)
+    rows = apply_bands(measured, fit_bands(measured, BY)).collect()
+    assert len(rows) == len(pairs) and not any(row.base_failed for row in rows)
+    return {(row.text, row.lang) for row in rows if not row.kept}
+
+
+def labelled(n_texts, syllables, lang):
+    return [(prose(n, 150 + n % 50, syllables), lang) for n in range(n_texts)]
+
+
+@pytest.mark.parametrize("lang", ["de", None])
+def test_junk_is_rejected_among_ten_texts_of_a_rare_or_unknown_language(spark, lang):
+    junk = [(noise_of(characters), lang) for characters in (LATIN, DIGITS, CYRILLIC)]
+    clean = labelled(60, "en", "en") + labelled(7, "de", lang)
+    assert rejected_among(spark, clean + junk) == set(junk)
+
+
+@pytest.mark.parametrize("n_junk", [1, 55])
+def test_letterless_and_off_script_junk_sets_no_bands_of_its_own(spark, n_junk):
+    junk = [(noise_of(each, n), "en") for each in (DIGITS, CYRILLIC) for n in range(n_junk)]
+    assert rejected_among(spark, labelled(600, "en", "en") + junk) == set(junk)
+
+
+@pytest.mark.parametrize("lang", ["el", "en", None])
+def test_prose_in_a_rare_or_second_script_is_held_to_that_script(spark, lang):
+    greek = str.maketrans("theronaigdslywu", "τηερωναιγδσλυβο")
+    rare = [(text.translate(greek), lang) for text, _ in labelled(10, "en", lang)]
+    # This one is deliberately spoiled.
+    padded = " ".join(f"{word},ααααααααα" for word in rare[0][0].split()), lang
+    assert rejected_among(spark, [*labelled(60, "en", "en"), *rare, padded]) == {padded}
+
+
+def test_a_corpus_smaller_than_a_group_still_rejects_junk(spark):
+    junk = [(noise_of(DIGITS), "en"), (noise_of(LATIN), "en")]
+    assert rejected_among(spark, labelled(8, "en", "en") + junk) == set(junk)
+    assert rejected_among(spark, junk[:1]) == set(junk[:1])
+
+
+@pytest.mark.parametrize("by", [BY, ("script",), ("lang",)])
+def test_the_pools_of_one_corpus_judge_the_unseen_groups_of_another(spark, by):
+    corpus = measured_in(spark, labelled(60, "en", "en"))
+    junk = [(noise_of(each, n), "de") for each in (LATIN, CYRILLIC, DIGITS) for n in range(6)]
+    new = measured_in(spark, labelled(1, "de", "de") + junk)
+    found = by_id(apply_bands(new, fit_bands(corpus, by), pools=pool_bands(corpus, by)))
+    assert [found[n].kept for n in sorted(found)] == [True] + [False] * len(junk)
