@@ -55,10 +55,10 @@ class Trace(NamedTuple):
 class Network:
     """The shape of the network, and the ``window`` of steps at which gradients are cut off."""
 
-    classes: int = 32
+    classes: int = 64
     class_size: int = 64
     embedding: int = 16
-    hidden: int = 16
+    hidden: int = 24
     window: int = 16
 
     @property

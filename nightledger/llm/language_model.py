@@ -36,7 +36,8 @@ from nightledger.llm.words import Words, portion_slices, portions
 SMOOTHING = 0.5
 END_TOKEN = 0
 
-# Half of the units are for the tokens without one of their own, by so many of their first bytes.
+# A quarter of the units are for the tokens without one of their own, which go by their first bytes.
+SHARED_UNITS_DIVISOR = 4
 SPELLING_BYTES = 3
 
 MAX_FREQUENT_TOKENS = 1 << 22
@@ -134,7 +135,7 @@ def fit_language_model(
 
     partial = texts.mapInArrow(count, "token long, spelling int, count long")
     counts = stored(partial.groupBy("token", "spelling").agg(F.sum("count").alias("count")))
-    n_shared = max(network.n_units // 2, 1)
+    n_shared = max(network.n_units // SHARED_UNITS_DIVISOR, 1)
     totals = np.zeros((n_shared, 2), np.int64)
     by_unit = counts.groupBy(F.col("spelling") % n_shared).agg(F.sum("count"), F.count("*"))
     for unit, *sums in by_unit.collect():

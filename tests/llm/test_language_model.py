@@ -102,6 +102,12 @@ def test_word_order_is_learned_from_all_tasks_and_carries_over_to_new_texts(spar
     assert found[0].score > found[0].base_score / 3 and found[1].score < found[1].base_score
 
 
+def test_the_default_network_tells_three_thousand_words_apart_that_begin_alike(spark):
+    words = [f"word{n}" for n in range(3000)]
+    lexicon = fit_language_model(documents(spark, [" ".join(words)])).lexicon
+    assert len(set(lexicon.units) - set(lexicon.shared_units)) == len(words) + 1
+
+
 def test_an_untrained_model_odd_ids_and_clashing_columns(spark):
     model = fit_language_model(documents(spark, []), TINY)
     docs = documents(spark, ["a b", "a b", None], [1, 1, None], score=[9] * 3, row=[4, 5, 6])
