@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm.additive_model import AdditiveModel
+from nightledger.llm.conversation_repair import repair_conversations
+from nightledger.llm.decontamination import find_contamination, index_corpus, remove_spans
 from nightledger.llm.fertility import COUNTS, apply_bands, fit_bands, measure_fertility
 from nightledger.llm.frames import read_corpus, stored, word_count
 from nightledger.llm.jaccard_join import jaccard_groups
@@ -16,6 +18,7 @@ from nightledger.llm.search import build_index, search
 from nightledger.llm.secret_scan import BASE_RULES, find_secrets
 from nightledger.llm.url_filter import ALLOW, BLOCK, DEFAULT_RULES, filter_urls, site_rules
 from nightledger.llm.vocabularies import vocabulary_path
+from nightledger.llm.whitening import fit_whitening, whiten
 from nightledger.queries.data_folder import path_of
 from nightledger.sources.tables import spread
 
@@ -29,6 +32,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 QUERY_EVERY = 50
 HITS_PER_QUERY = 10
+WHITENED_COMPONENTS = 4
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 SITES = (
     (ALLOW, "org/"),
@@ -166,6 +170,59 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", in_fold(0).alias("held_out"), "lang_pred", "score")
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation after its cheapest repair, with its faults and the edits."""
+    return repair_conversations(read_corpus(spark, path_of(data_dir, "conversations")))
+
+
+def find_benchmark_passages(docs: DataFrame, data_dir: str) -> DataFrame:
+    """What each of ``docs`` shares with the folder's ``benchmark``."""
+    benchmark = read_corpus(docs.sparkSession, path_of(data_dir, "benchmark"))
+    return find_contamination(index_corpus(docs), benchmark)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and of which items."""
+    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return find_benchmark_passages(read_documents(spark, data_dir), data_dir).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without the passages that they share with the benchmark."""
+    docs = read_documents(spark, data_dir)
+    cleaned = remove_spans(docs, find_benchmark_passages(docs, data_dir))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per usable embedding and leading component, with the figures of the fit."""
+    vectors = spark.read.parquet(path_of(data_dir, "embeddings")).select("vec_id", "embedding")
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    coordinates = F.posexplode("whitened").alias("place", "coordinate")
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whiten(vectors, model)
+        .select("vec_id", "deviation", coordinates)
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            F.col("deviation").try_cast("long").alias("deviation"),
+            F.col("coordinate").alias("whitened"),
+            F.get(explained, "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+            F.col("deviation").alias("wide_deviation"),
+        )
+    )
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -179,5 +236,9 @@ QUERIES = {
         fertility_rules,
         url_filter,
         language_id,
+        repaired_conversations,
+        benchmark_contamination,
+        decontaminated_documents,
+        embedding_whitening,
     )
 }

@@ -1,4 +1,4 @@
-"""What two of the queries return, stated a second time in plain DuckDB SQL for the tests."""
+"""What some of the queries return, stated a second time in plain DuckDB SQL for the tests."""
 
 from nightledger.llm.url_filter import UNWANTED_HOST_WORDS
 
@@ -75,3 +75,42 @@ SELECT page_id, host, path, rule,
        pattern
 FROM judged
 """
+
+BENCHMARK_CONTAMINATION = r"""
+WITH worded AS (
+    SELECT is_item, id, row_number() OVER () AS row_no, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+),
+word AS (
+    SELECT is_item, id, row_no, len(words) AS n, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM worded
+),
+width AS (SELECT DISTINCT least(n, 10) AS width FROM word WHERE is_item),
+phrase AS (
+    SELECT is_item, id, place, width, string_agg(word, ' ') OVER (
+        PARTITION BY row_no, width ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS phrase
+    FROM word JOIN width ON NOT is_item OR width = least(n, 10)
+    QUALIFY place + width - 1 <= n
+),
+hit AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.place, doc.place + doc.width)) AS place
+    FROM phrase doc JOIN phrase item ON doc.phrase = item.phrase
+    WHERE item.is_item AND NOT doc.is_item
+),
+found AS (
+    SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM hit GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+       found.id IS NOT NULL AS contaminated
+FROM worded LEFT JOIN found USING (id)
+WHERE NOT is_item
+"""
