@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.functions.clock import local_date
 from nightledger.operators.bundles import by_feature, unpack_models
-from nightledger.operators.features import label_above_median
-from nightledger.operators.requests import FIELDS, IS_OK, check_requests, request_features
+from nightledger.operators.features import label_above_median, night_features
+from nightledger.operators.requests import (
+    FIELDS,
+    HR_FIELDS,
+    IS_OK,
+    check_requests,
+    request_features,
+)
 from nightledger.operators.scoring import predict, with_models
 from nightledger.operators.versions import join_in_force, with_validity
-from nightledger.schemas import DAY, FEATURES
+from nightledger.schemas import DAY, FEATURES, LAG_FEATURES
 
 # What each daily count counts.
 REQUEST_COUNTS = {
@@ -64,6 +70,39 @@ def request_outcomes(
     )
 
 
+def serving_skew(
+    checked: DataFrame, current: DataFrame, daily: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each served request against what its sender's devices recorded for that night.
+
+    A model learns from recorded values but serves typed ones. The differences are typed minus
+    recorded, and ``flipped`` tells whether the recorded ones give the other answer. All are null
+    unless the night is ``matched`` by a complete feature row.
+    """
+    night = local_date("sent_at", rules.time_zone, rules.sleep_cutoff_hour)
+    recorded = night_features(daily).select(*DAY, *FEATURES, F.lit(True).alias("matched"))
+    paired = checked.where(IS_OK).withColumn("date", night).join(recorded, DAY, "left")
+    errors = [f"abs({typed} - {lag})" for typed, lag in zip(HR_FIELDS, LAG_FEATURES)]
+    compared = {
+        "hr_mae": F.expr(f"({' + '.join(errors)}) / {len(errors)}"),
+        "steps_diff": F.expr("nanvl(steps, NULL) - steps_today"),
+        "kcal_diff": F.expr("nanvl(kcal, NULL) - kcal_today"),
+        "dow_differs": F.expr("if(matched, dow != weekday(date), NULL)"),
+        "recorded_probability": F.col("probability"),
+    }
+    as_recorded = predict(with_models(paired, current)).withColumns(
+        {**compared, "recorded_prediction": F.col("prediction")}
+    )
+    return predict(request_features(as_recorded)).selectExpr(
+        "request_id",
+        *DAY,
+        "probability AS served_probability",
+        "matched IS NOT NULL AS matched",
+        *compared,
+        "prediction != recorded_prediction AS flipped",
+    )
+
+
 def feature_drift(checked: DataFrame, current: DataFrame) -> DataFrame:
     """How many scales each feature's mean in a person's requests lies from their model's mean."""
     sent = request_features(checked.where(IS_OK)).groupBy("subject_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nightledger.operators import metrics
 from nightledger.operators.bundles import current_bundles
 from nightledger.operators.scoring import backtest
+from nightledger.operators.significance import model_skill
 from nightledger.operators.splits import IS_TEST, IS_VALIDATION
 from nightledger.queries.data_folder import load
 
@@ -49,6 +50,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(classification_metrics(spark, data_dir), ["subject_id"])
 
 
+def model_skill_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose saved model beats the majority guess by more than luck, given how many were tested."""
+    return model_skill(backtest_predictions(spark, data_dir).where(IS_TEST))
+
+
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the percentages that the saved models show come true that often on test nights."""
     return metrics.calibration(backtest_predictions(spark, data_dir).where(IS_TEST))

@@ -75,6 +75,12 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.request_outcomes(checked, _current(spark, data_dir), history)
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people typed into requests against what was recorded, and if that changed the answer."""
+    checked, history = _checked(spark, data_dir), load(spark, data_dir, "daily_history")
+    return monitoring.serving_skew(checked, _current(spark, data_dir), history)
+
+
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each person's requests have moved from the data that their model learned."""
     return monitoring.feature_drift(_checked(spark, data_dir), _current(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -16,16 +16,18 @@ from nightledger.operators.requests import (
 )
 from nightledger.plans.serving import score_requests
 from nightledger.queries.data_folder import path_of
-from nightledger.schemas import BUNDLES, REQUESTS
+from nightledger.schemas import BUNDLES, DAILY, REQUESTS
 from tests import brute_force
 from tests.builders import (
     ARRIVAL,
+    at,
     body,
     bundle,
     day,
     frame,
     literal_frame,
     model,
+    night,
     request,
     samples_frame,
     whole_day,
@@ -238,6 +240,27 @@ def test_a_request_meets_the_bundle_in_force_when_it_was_sent(spark):
     assert_same_rows(impact.select("request_id", "then_bundle_id", "now_bundle_id"), expected)
 
 
+def test_typed_values_are_held_against_those_of_the_same_night(spark):
+    recorded = frame(spark, [night(n, steps_total=7000.0) for n in range(8)], DAILY)
+    current = frame(spark, [bundle(1, model=model(intercept=-59, prev1_hr=1))], BUNDLES)
+    morning, noon = (datetime.fromtimestamp(at(8, hour), UTC) for hour in (11.99, 12))
+    requests = [
+        request(1, body(), sent_at=morning),
+        request(2, body(without=["kcal"], hr1=60, steps="nan", dow=7), sent_at=morning),
+        request(3, body(), sent_at=noon),
+        request(4, body(hr1=999), sent_at=morning),
+        request(5, body(), sent_at=morning, subject_id=2),
+    ]
+    low, high = (1 / (1 + math.exp(odds)) for odds in (1, -1))
+    sent = check_requests(frame(spark, requests * 2, REQUESTS))
+    expected = [
+        (1, 1, day(7), low, True, 2.0, 1000.0, 0.0, False, high, True),
+        (2, 1, day(7), high, True, 12 / 7, None, -400.0, True, high, False),
+        (3, 1, day(8), low, False, *[None] * 6),
+    ]
+    assert_same_rows(monitoring.serving_skew(sent, current, recorded), expected)
+
+
 def test_tonight_needs_seven_nights_before_today(spark):
     rows = [row for n in range(9) for row in whole_day(n, bpm=50 + n, steps=None)]
     rows += [row for n in range(7) for row in whole_day(n, bpm=50 + n, subject_id=2)]
