@@ -74,26 +74,24 @@ def stage_heart_rate(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         )
     )
     days = F.explode(F.sequence(day_of("ts_start"), day_of("ts_end")))
-    stretches = merged_sleep_intervals(samples, rules).withColumn("day", days)
+    intervals = merged_sleep_intervals(samples, rules)
+    stretches = intervals.withColumn("day", days)
     same_day = (F.col("subject_id") == F.col("wearer")) & (F.col("day") == day_of("read_at"))
     covered = F.expr("read_at >= ts_start AND read_at < ts_end")
-    per_interval = (
-        stretches.join(readings, same_day & covered, "left")
-        .groupBy(*_STAGE_OF_NIGHT, "ts_start", "minutes")
-        .agg(
-            F.count("bpm").alias("n"),
-            F.count_if(~F.col("is_night")).alias("n_daytime"),
-            F.sum("bpm").alias("total"),
-            F.min("bpm").alias("low"),
-            F.max("bpm").alias("high"),
-        )
-    )
+    # Adaptive execution splits a busy day of an inner join, but not the right side of a left one.
+    read_within = stretches.join(readings, same_day & covered)
+    lengths = intervals.select(*_STAGE_OF_NIGHT, "minutes")
     figures = (
         "sum(minutes) AS minutes",
-        "sum(n) AS n_readings",
-        "sum(n_daytime) AS n_daytime",
-        "try_divide(sum(total), sum(n)) AS hr_avg",
-        "min(low) AS hr_min",
-        "max(high) AS hr_max",
+        "count(bpm) AS n_readings",
+        "count_if(NOT is_night) AS n_daytime",
+        "avg(bpm) AS hr_avg",
+        "min(bpm) AS hr_min",
+        "max(bpm) AS hr_max",
+    )
+    return (
+        read_within.select(*_STAGE_OF_NIGHT, "bpm", "is_night")
+        .unionByName(lengths, allowMissingColumns=True)
+        .groupBy(*_STAGE_OF_NIGHT)
+        .agg(*map(F.expr, figures))
     )
-    return per_interval.groupBy(*_STAGE_OF_NIGHT).agg(*map(F.expr, figures))
