@@ -11,7 +11,7 @@ from nightledger.schemas import DAILY, SAMPLE_FILES, SAMPLES
 from nightledger.sources.daily_table import read_daily, write_daily
 from nightledger.sources.delimited import detect_dialects, parse_lines, read_delimited, read_headers
 from nightledger.sources.health_xml import valid_records
-from nightledger.sources.record_folders import read_records
+from nightledger.sources.record_folders import read_published, read_records
 from nightledger.sources.tables import (
     read_table,
     read_texts,
@@ -45,6 +45,19 @@ def daily_table_from_records(
     return write_daily(build_daily(in_document_order, rules), output, file_format)
 
 
+def daily_table_from_catalog(
+    spark: SparkSession,
+    table: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    file_format: str = "csv",
+) -> DataFrame:
+    """Build the daily table from an extraction that was published as a table of the catalog."""
+    samples = valid_records(read_published(spark, table, SIGNAL_TYPES))
+    in_document_order = samples.withColumnRenamed("record_no", "sample_id")
+    return write_daily(build_daily(in_document_order, rules), output, file_format)
+
+
 def daily_table_from_merged(
     spark: SparkSession,
     store_path: str,
@@ -94,7 +107,7 @@ def daily_table_from_folders(
 ) -> DataFrame:
     """Build the daily table from ``<subject_id>/<record_type>.csv`` files that lie in folders."""
     headers = write_table(read_headers(spark, folder, subject_id), output, "headers")
-    lines = read_delimited(folder, _newest_files(headers, output))
+    lines = read_delimited(spark, folder, subject_id, only=_newest_files(headers, output))
     samples = lines.withColumnRenamed("line_no", "sample_id")
     return write_daily(build_daily(samples, rules), output, file_format)
 

@@ -1,22 +1,25 @@
 """Delimited sample files whose delimiter and headers differ from file to file.
 
 Spark's CSV source takes one dialect per scan. Here the dialect is data: it is detected per file
-and applied by built-in expressions, so a table with any mix of files is read in one pass.
+and applied by built-in expressions, so any mix of files is read in one pass. A file in a folder is
+first cut into blocks of whole lines, which then go through the same expressions as a table's rows.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import starmap
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nightledger.functions.columns import evaluate_once, named
 from nightledger.functions.numbers import coerce_numeric, strip
-from nightledger.schemas import STRING, struct
-from nightledger.sources.location import Location
-from nightledger.sources.tables import spread
-from nightledger.sources.upload_folders import upload_columns, upload_id
+from nightledger.schemas import BIGINT, SAMPLE_FILES, STRING, extend
+from nightledger.sources.tables import no_rows, spread
+from nightledger.sources.upload_folders import Upload, UploadSource, read_uploads, require_uploads
 
 # Delimiters in the order in which they are tried, and the headers that one must give.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t"}
@@ -24,7 +27,13 @@ MIN_COLUMNS = 3
 
 ROLES = ("start", "end", "duration", "value", "source")
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# The statuses of a rejected file.
+FAULTS = ("no_delimiter", "missing_column")
+
+# A file in a folder is parsed in blocks of about this size, or of one longer line.
+BLOCK_BYTES = 1 << 20
+
+_BLOCKS = extend(SAMPLE_FILES, path=STRING, delimiter=STRING, block_no=BIGINT)
 
 # Only the first header that looks like an end is one; later ones may take another role.
 _HEADER_ROLES = """
@@ -40,7 +49,7 @@ _FIRST_END = """
         transform(headers, header -> header LIKE '%end%' AND header NOT LIKE '%start%'), true)"""
 
 # All quantifiers are possessive, so matching is linear and needs no stack, whatever the text.
-_PREAMBLE = r"\A\x{FEFF}?+(?:[ \t]*+[\r\n])*+"
+_PREAMBLE = "\\A(?:\N{BOM})?+(?:[ \t]*+[\r\n])*+"
 _QUOTED = r'(?:[^"]++|"")*+'
 
 
@@ -77,6 +86,7 @@ def detect_dialects(files: DataFrame) -> DataFrame:
     """Add each file's ``delimiter``, ``headers``, their ``roles``, and a ``status``.
 
     The status is ``ok``, ``no_delimiter``, or ``missing_column`` without a start or a value.
+    Where ``files`` already name a ``delimiter``, no other is tried.
     """
     first_lines = {
         name: F.regexp_extract("file_text", f"{_PREAMBLE}({_line_pattern(delimiter)})", 1)
@@ -88,6 +98,8 @@ def detect_dialects(files: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("name"), fields.alias("fields"))
 
     trials = F.array(*(header_as(name, delimiter) for name, delimiter in DELIMITERS.items()))
+    if "delimiter" in files.columns:
+        trials = F.filter(trials, lambda trial: trial["name"] == F.col("delimiter"))
     winner = F.get(F.filter(trials, lambda trial: F.size(trial["fields"]) >= MIN_COLUMNS), 0)
     headers = F.transform("winner.fields", lambda field: F.lower(strip(_unquote(field))))
     status = F.expr(
@@ -122,11 +134,10 @@ def describe_dialects(dialects: DataFrame) -> DataFrame:
     )
 
 
-def _canonical_samples(lines: DataFrame, quoted: bool, carry: Sequence[str] = ()) -> DataFrame:
+def _canonical_samples(lines: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Pick and type the ``fields`` of lines by the ``roles`` of their file's headers."""
     lines = lines.withColumns({role: _in_role("fields", role) for role in ROLES})
-    if quoted:
-        lines = lines.withColumns({role: _unquote(F.col(role)) for role in ROLES})
+    lines = lines.withColumns({role: _unquote(F.col(role)) for role in ROLES})
     sample = {
         "ts_start": coerce_numeric("start"),
         "ts_end": coerce_numeric("end"),
@@ -139,11 +150,14 @@ def _canonical_samples(lines: DataFrame, quoted: bool, carry: Sequence[str] = ()
     return parsed.select("file_id", "subject_id", "record_type", "line_no", "sample.*", *carry)
 
 
-def parse_lines(dialects: DataFrame, with_rejected: bool = False) -> DataFrame:
+def parse_lines(
+    dialects: DataFrame, with_rejected: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per data line of every accepted ``file_text``, under canonical column names.
 
     ``line_no`` rises in file order, and ``has_end`` tells whether the file has an end column.
     ``with_rejected`` adds the ``status``, and a row with the ``headers`` of each rejected file.
+    The file's columns in ``carry`` are passed along.
     """
     text = F.regexp_replace("file_text", _PREAMBLE, "")
     all_lines = _in_own_dialect(lambda d: F.regexp_extract_all(text, F.lit(_line_pattern(d)), 0))
@@ -155,46 +169,107 @@ def parse_lines(dialects: DataFrame, with_rejected: bool = False) -> DataFrame:
         .withColumn("fields", _in_own_dialect(lambda d: _split_fields(F.col("line"), d)))
         .withColumn("headers", F.when(~is_accepted, F.col("headers")))
     )
-    return _canonical_samples(lines, True, ("status", "headers") if with_rejected else ())
+    if "block_no" in dialects.columns:
+        lines = lines.withColumn("line_no", F.shiftleft("block_no", 32) + F.col("line_no"))
+    return _canonical_samples(lines, [*carry, "status", "headers"] if with_rejected else carry)
+
+
+def _find_header(start: bytes, is_whole: bool) -> tuple[str | None, int] | None:
+    """A file's delimiter, if any, and the end of its header; None if ``start`` is too short."""
+    for name, delimiter in DELIMITERS.items():
+        line = re.match(f"{_PREAMBLE}({_line_pattern(delimiter)})?".encode(), start)
+        if line.end() == len(start) and not is_whole:
+            return None
+        field = f"{delimiter}{_field_pattern(delimiter)}".encode()
+        if len(re.findall(field, delimiter.encode() + (line[1] or b""))) >= MIN_COLUMNS:
+            return name, line.end()
+    return None, 0
+
+
+def _read_header(chunks: Iterator[bytes]) -> tuple[str | None, bytes, bytes]:
+    """A file's delimiter and header, and what else had to be read to find them."""
+    start = b""
+    while True:
+        chunk = next(chunks, None)
+        start += chunk or b""
+        if found := _find_header(start, is_whole=chunk is None):
+            name, end = found
+            return name, start[:end], start[end:]
+
+
+def _cut_into_blocks(chunks: Iterator[bytes], delimiter: str, size: int) -> Iterator[bytes]:
+    """Lines in runs of about ``size`` bytes. A line break between quotes ends no line."""
+    whole_lines = re.compile(rf"(?:(?:{_line_pattern(delimiter)})?+[\r\n])*+".encode())
+    waiting, wanted = bytearray(), size
+    for chunk in chunks:
+        waiting += chunk
+        if len(waiting) >= wanted:
+            if b'"' in waiting:
+                end = whole_lines.match(waiting).end()
+            else:
+                end = max(waiting.rfind(b"\n"), waiting.rfind(b"\r")) + 1
+            yield bytes(waiting[:end])
+            waiting = waiting[end:]
+            wanted = max(size, 2 * len(waiting))
+    yield bytes(waiting)
+
+
+class DelimitedSource(UploadSource):
+    """The data source ``delimited_blocks``: files ``<record_type>.csv`` as rows of uploads.
+
+    Each ``file_text`` is a block of lines under the file's header. With the option ``block_bytes``
+    at 0 there is only the header. Of a file without a delimiter no more is ever read.
+    """
+
+    suffix, separator = ".csv", "\n"
+
+    @classmethod
+    def name(cls) -> str:
+        return "delimited_blocks"
+
+    def schema(self) -> StructType:
+        return _BLOCKS
+
+    def unpack(self, upload: Upload, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        name, header, rest = _read_header(chunks)
+        blocks = [b""]
+        if name and (size := int(self.options.get("block_bytes", BLOCK_BYTES))):
+            blocks = _cut_into_blocks(chain([rest], chunks), DELIMITERS[name], size)
+        file = upload.upload_id, upload.subject_id, upload.name, upload.received_at
+        for block_no, block in enumerate(blocks):
+            text = b"\n".join([header, block] if block else [header]).decode(errors="replace")
+            row = *file, text, upload.path, name, block_no
+            yield pa.record_batch([[value] for value in row], schema=to_arrow_schema(_BLOCKS))
 
 
 def read_headers(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
     """The files ``<record_type>.csv`` under ``path`` as uploads whose text is just their header.
 
-    See ``upload_columns`` for their owners.
+    Only the first few kilobytes of each are read. See ``describe_upload`` for their owners.
     """
-    Location(spark, path).require("sample files")
-    file = {
-        **upload_columns("file_id", subject_id),
-        "record_type": F.regexp_replace("_metadata.file_name", r"\.csv\z", ""),
-    }
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    lines = spark.read.options(**_CSV_FILES).text(path).select(*named(file), "value", line_no)
-    unless_blank = F.when(F.col("value").rlike(r"[^ \t\x{FEFF}]"), F.col("line_no"))
-    return lines.groupBy(*file).agg(F.min_by("value", unless_blank).alias("file_text"))
+    paths = require_uploads(spark, path, "sample files")
+    return read_uploads(spark, DelimitedSource, paths, subject_id=subject_id, block_bytes=0)
 
 
-def read_delimited(path: str, dialects: DataFrame) -> DataFrame:
-    """``parse_lines`` for files under ``path``, given the dialects of their ``read_headers``.
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    subject_id: int | None = None,
+    only: DataFrame | None = None,
+    with_rejected: bool = False,
+) -> DataFrame:
+    """``parse_lines`` for the files under ``path``, with their ``received_at`` and ``path``.
 
-    Spark's CSV source streams the files, so they may have any size. It scans the folder once for
-    each delimiter that is in use.
+    Each file is streamed once, whatever its dialect and size. Given ``only`` some of the
+    ``read_headers``, no other file is opened.
     """
-    accepted = dialects.where("status = 'ok'")
-    widths = dict(accepted.groupBy("delimiter").agg(F.max(F.array_size("roles"))).collect())
-
-    def lines_under(name: str, width: int) -> DataFrame:
-        reader = dialects.sparkSession.read.options(**_CSV_FILES, escape='"', multiLine=True)
-        columns = struct(**{f"field{position}": STRING for position in range(width)})
-        lines = reader.csv(path, columns, sep=DELIMITERS[name]).select(
-            upload_id().alias("file_id"),
-            F.lit(name).alias("delimiter"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.array(*columns.names).alias("fields"),
-        )
-        return spread(lines)
-
-    scans = starmap(lines_under, (widths or {"comma": MIN_COLUMNS}).items())
-    lines = reduce(DataFrame.union, scans).join(accepted, ["file_id", "delimiter"])
-    # A header has no number under its start, so it goes with the other lines that lack one.
-    return _canonical_samples(lines, quoted=False).where("ts_start IS NOT NULL")
+    if only is None:
+        paths = require_uploads(spark, path, "sample files")
+    else:
+        # Any scan is planned from a list of its files in this process.
+        paths = [file for (file,) in only.select("path").collect()]
+    blocks = no_rows(spark, _BLOCKS)
+    if paths:
+        options = {"subject_id": subject_id, "block_bytes": BLOCK_BYTES}
+        blocks = spread(read_uploads(spark, DelimitedSource, paths, **options))
+    return parse_lines(detect_dialects(blocks), with_rejected, carry=["received_at", "path"])

@@ -1,26 +1,31 @@
-"""XML health exports as rows: one per ``Record`` element, at any depth."""
+"""XML health exports as rows: one per ``Record`` element, at any depth.
 
-from codecs import BOM_UTF8
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+Spark's XML source misses a Record inside a Record and takes a cut-off file for a whole one,
+``from_xml`` needs to know where Records sit, and ``xpath`` fails the job on a broken document. So
+the standard library's streaming parser lists the attributes, of files and of table rows alike, and
+Spark does the rest. The parser never fetches external entities.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from xml.parsers import expat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nightledger.functions.clock import parse_offset_time
 from nightledger.functions.columns import evaluate_once, named
 from nightledger.functions.numbers import coerce_numeric
-from nightledger.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct
-from nightledger.session import checkpoint, read_with_settings
-from nightledger.sources.location import Location
-from nightledger.sources.tables import select_uploads, spread
-from nightledger.sources.upload_folders import upload_columns
+from nightledger.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, extend, struct
+from nightledger.sources.upload_folders import (
+    CHUNK_BYTES,
+    Upload,
+    UploadSource,
+    read_uploads,
+    require_uploads,
+)
 
 # The attributes of a Record that are read.
 ATTRIBUTES = ("type", "startDate", "endDate", "value", "unit", "sourceName", "device")
@@ -31,6 +36,7 @@ NO_TYPE = "no_type"
 BAD_DATE = "bad_date"
 NO_RECORDS = "no_records"
 ILL_FORMED = "ill_formed"
+FAULTS = (NO_TYPE, BAD_DATE, ILL_FORMED)
 
 _ATTRIBUTE_TYPES = dict.fromkeys(ATTRIBUTES, STRING)
 _ELEMENTS = struct(
@@ -44,15 +50,8 @@ _ELEMENTS = struct(
 _UPLOAD = ("export_id", "subject_id", "received_at")
 _NO_ATTRIBUTES = (None,) * len(ATTRIBUTES)
 
-_CHUNK_BYTES = 1 << 20
 _BATCH_ROWS = 20_000
 
-_XML_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.xml"}
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "256g",
-    "spark.sql.files.openCostInBytes": "256g",
-}
-
 
 def _is_well_formed(chunks: Iterable[bytes], on_element: Callable | None = None) -> bool:
     """Parse a document, showing ``on_element`` the name and own attributes of every element."""
@@ -70,61 +69,68 @@ def _is_well_formed(chunks: Iterable[bytes], on_element: Callable | None = None)
 
 def _chunks(text: pa.Scalar) -> Iterator[pa.Buffer]:
     document = text.as_buffer() or b""
-    return (document[at : at + _CHUNK_BYTES] for at in range(0, len(document), _CHUNK_BYTES))
+    return (document[at : at + CHUNK_BYTES] for at in range(0, len(document), CHUNK_BYTES))
 
 
 def _attribute_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], ATTRIBUTES)
 
 
-def _read_attributes(text: pa.Scalar) -> list[pa.RecordBatch] | None:
-    """The attributes of a document's Records, or None if it turns out to be ill-formed.
+def _compressed(batch: pa.RecordBatch) -> pa.Buffer:
+    sink, options = pa.BufferOutputStream(), {"compression": "zstd", "use_threads": False}
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(**options)) as writer:
+        writer.write(batch)
+    return sink.getvalue()
+
+
+def _read_elements(chunks: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    """A document's Records, or else one empty row, with ``well_formed`` and ``record_no``.
 
-    They are held back until its end, in Arrow form, which takes less room than the text does.
+    An ill-formed document has no Records, so they are held back until its end. Compressed, they
+    take a few percent of the room that the text does.
     """
     found: list[tuple] = []
-    batches = []
+    held: list[pa.Buffer] = []
 
     def on_element(name: str, attributes: dict[str, str]) -> None:
         if name == "Record":
-            found.append(tuple(map(attributes.get, ATTRIBUTES)))
             if len(found) == _BATCH_ROWS:
-                batches.append(_attribute_batch(found))
+                held.append(_compressed(_attribute_batch(found)))
                 found.clear()
+            found.append(tuple(map(attributes.get, ATTRIBUTES)))
 
-    if not _is_well_formed(_chunks(text), on_element):
-        return None
-    return [*batches, _attribute_batch(found)] if found else batches
-
+    def described(attributes: pa.RecordBatch, batch_no: int | None) -> pa.RecordBatch:
+        places = np.arange(1, len(attributes) + 1)
+        numbers = pa.nulls(1, pa.int64()) if batch_no is None else batch_no * _BATCH_ROWS + places
+        columns = np.full(len(attributes), well_formed), numbers, *attributes.columns
+        return pa.record_batch(list(columns), ("well_formed", "record_no", *ATTRIBUTES))
 
-def _element_batches(documents: pa.Array) -> Iterator[pa.RecordBatch]:
-    """The Records of the documents, each with the ``position`` of its own among them."""
-    for position, text in enumerate(documents):
-        found, n_before = _read_attributes(text), 0
-        for attributes in found or [_attribute_batch([_NO_ATTRIBUTES])]:
-            size = len(attributes)
-            numbers = n_before + np.arange(1, size + 1) if found else pa.nulls(1, pa.int64())
-            columns = np.full(size, position), np.full(size, found is not None), numbers
-            names = "position", "well_formed", "record_no", *ATTRIBUTES
-            yield pa.record_batch([*columns, *attributes.columns], names)
-            n_before += size
+    well_formed = _is_well_formed(chunks, on_element)
+    if not (well_formed and found):
+        yield described(_attribute_batch([_NO_ATTRIBUTES]), None)
+        return
+    for batch_no, packed in enumerate(held):
+        yield described(pa.ipc.open_stream(packed).read_next_batch(), batch_no)
+    yield described(_attribute_batch(found), len(held))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def with_uploads(uploads: pa.RecordBatch, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        positions, *parsed = pa.concat_batches(parts).columns
-        return pa.record_batch([*uploads.take(positions), *parsed], _ELEMENTS.names)
+    def with_uploads(uploads: pa.RecordBatch, waiting: list[tuple]) -> pa.RecordBatch:
+        positions, parts = zip(*waiting)
+        owners = uploads.select(_UPLOAD).take(np.repeat(positions, [*map(len, parts)]))
+        return pa.record_batch([*owners, *pa.concat_batches(parts)], _ELEMENTS.names)
 
     for batch in batches:
         waiting, n_waiting = [], 0
-        for elements in _element_batches(batch["export_xml"]):
-            waiting.append(elements)
-            n_waiting += len(elements)
-            if n_waiting >= _BATCH_ROWS:
-                yield with_uploads(batch.select(_UPLOAD), waiting)
-                waiting, n_waiting = [], 0
+        for position, text in enumerate(batch["export_xml"]):
+            for elements in _read_elements(_chunks(text)):
+                waiting.append((position, elements))
+                n_waiting += len(elements)
+                if n_waiting >= _BATCH_ROWS:
+                    yield with_uploads(batch, waiting)
+                    waiting, n_waiting = [], 0
         if waiting:
-            yield with_uploads(batch.select(_UPLOAD), waiting)
+            yield with_uploads(batch, waiting)
 
 
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,82 +146,46 @@ def check_exports(exports: DataFrame) -> DataFrame:
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
-    """The records of a table or stream of uploads, as described in ``normalize_records``.
-
-    ``from_xml`` needs to know where Records sit and ``xpath`` fails the job on a broken document,
-    so the standard library's streaming parser lists the attributes and Spark does the rest. It
-    never fetches external entities.
-    """
+    """The records of a table or stream of uploads, as described in ``normalize_records``."""
     return normalize_records(exports.select(*_UPLOAD, "export_xml").mapInArrow(_unpack, _ELEMENTS))
 
 
-def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
-    """Runs of the pieces of files that were cut at every ``>``, joined, each with its file."""
-    for batch in batches:
-        files = batch.drop_columns("piece").columns
-        ends = pc.run_end_encode(batch["export_id"]).run_ends.to_pylist()
-        for start, end in pairwise([0, *ends]):
-            file = tuple(column[start].as_py() for column in files)
-            yield file, b">".join(batch["piece"][start:end].to_pylist())
-
-
-def _file_content(chunks: Iterable[tuple[tuple, bytes]], size: int) -> Iterator[bytes]:
-    for number, (_, chunk) in enumerate(chunks):
-        yield (chunk := b">" + chunk if number else chunk)
-        size -= len(chunk)
-    # The reader has dropped the byte-order mark and the final separator, if there were any.
-    if size % len(BOM_UTF8):
-        yield b">"
+class HealthXmlSource(UploadSource):
+    """The data source ``health_xml``: the Records of ``.xml`` files, with their attributes as text.
 
+    A file without Records has one row, which alone holds its ``path``.
+    """
 
-def _find_ill_formed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_ELEMENTS[: len(_UPLOAD) + 1])
-    for (*upload, size), chunks in groupby(_file_chunks(batches), itemgetter(0)):
-        if not _is_well_formed(_file_content(chunks, size)):
-            yield pa.record_batch([[value] for value in (*upload, False)], schema=schema)
-
+    suffix, separator = ".xml", ">"
 
-def _ill_formed_files(spark: SparkSession, path: str, subject_id: int | None) -> DataFrame:
-    """The uploads under ``path`` that are not well-formed, found by streaming each file once."""
-    columns = {
-        **upload_columns("export_id", subject_id),
-        "size": "_metadata.file_size",
-        "piece": F.col("value").cast("binary"),
-    }
+    @classmethod
+    def name(cls) -> str:
+        return "health_xml"
 
-    def read_pieces(session: SparkSession) -> DataFrame:
-        return session.read.text(path, lineSep=">", **_XML_FILES).select(*named(columns))
+    def schema(self) -> StructType:
+        return extend(_ELEMENTS, path=STRING)
 
-    pieces = read_with_settings(spark, _ONE_TASK_PER_FILE, read_pieces)
-    return pieces.mapInArrow(_find_ill_formed, _ELEMENTS[: len(_UPLOAD) + 1])
+    def unpack(self, upload: Upload, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        arrival = pa.scalar(upload.received_at, pa.timestamp("us", "UTC"))
+        for elements in _read_elements(chunks):
+            path = pa.scalar(upload.path if elements["record_no"].null_count else None, pa.string())
+            known = upload.upload_id, upload.subject_id, arrival, path
+            *owners, paths = (pa.repeat(value, len(elements)) for value in known)
+            yield pa.record_batch([*owners, *elements, paths], [*_ELEMENTS.names, "path"])
 
 
 def read_health_xml(spark: SparkSession, path: str, subject_id: int | None = None) -> DataFrame:
-    """The records of the ``.xml`` files under ``path``; see ``upload_columns`` for their owners.
+    """``parse_exports`` for the ``.xml`` files under ``path``; see ``describe_upload``.
 
-    Spark's XML source streams each file, so an export may be gigabytes long. That source takes a
-    cut-off file for a whole one, so the files are checked first, when this is called, and the
-    ill-formed ones are set aside just as ``parse_exports`` would.
+    Each file is streamed once, so an export may be gigabytes long. The row of a file that is
+    ill-formed or has no Records also gives its ``path``.
     """
-    Location(spark, path).require("XML exports")
-    ill_formed = checkpoint(_ill_formed_files(spark, path, subject_id))
-    elements = (
-        spark.read.schema(struct(**{f"_{name}": STRING for name in ATTRIBUTES}))
-        .options(ignoreSurroundingSpaces=False, **_XML_FILES)
-        .xml(path, rowTag="Record")
-    )
-    columns = {
-        **upload_columns("export_id", subject_id),
-        "well_formed": F.lit(True),
-        "record_no": F.monotonically_increasing_id(),
-        **{name: f"_{name}" for name in ATTRIBUTES},
-    }
-    found = spread(elements.select(*named(columns)))
-    sound = select_uploads(found, ill_formed, "export_id", "anti")
-    return normalize_records(sound.unionByName(ill_formed, allowMissingColumns=True))
+    paths = require_uploads(spark, path, "XML exports")
+    elements = read_uploads(spark, HealthXmlSource, paths, subject_id=subject_id)
+    return normalize_records(elements, carry=["path"])
 
 
-def normalize_records(elements: DataFrame) -> DataFrame:
+def normalize_records(elements: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Type the attributes of Records and give each a ``status``.
 
     A Record is ``valid`` if it has a type and two real dates; otherwise its status is ``no_type``
@@ -246,7 +216,7 @@ def normalize_records(elements: DataFrame) -> DataFrame:
         "device": "device",
     }
     timed = elements.withColumn("times", evaluate_once(times)).withColumns(texts)
-    return timed.select(*_UPLOAD, "record_no", *named(columns))
+    return timed.select(*_UPLOAD, "record_no", *named(columns), *carry)
 
 
 def valid_records(records: DataFrame) -> DataFrame:

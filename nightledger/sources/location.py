@@ -2,18 +2,46 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# What Hadoop and Parquet say of content that is there but wrong.
+_DAMAGE = re.compile(
+    "ChecksumException|is not a Parquet file|corrupted file|can not read class"
+    "|ParquetDecodingException|FAILED_TO_UNCOMPRESS|could not decompress|EOFException"
+)
+
 
 class MissingInput(FileNotFoundError):
     """A job's input is not there."""
 
 
+def is_damage(error: Exception) -> bool:
+    """Whether a read failed on a file's content, rather than on access or configuration."""
+    return bool(_DAMAGE.search(str(error)))
+
+
+def unique_tag() -> str:
+    """A name for a new folder, which sorts by the time of its making."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def path_of_uri(uri: str) -> str:
+    """The path of a file that Spark names by its URI."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
+def without_globs(path: str) -> str:
+    """``path``, written so that Spark's readers take every character literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -38,15 +66,29 @@ class Location:
         """Whether the path names one folder."""
         return self._system.isDirectory(self._path)
 
-    def require(self, what: str, advice: str = "") -> None:
-        """Raise ``MissingInput`` unless the path exists."""
-        if not self.exists():
-            raise MissingInput(f"No {what} at {self.path}. {advice}".strip())
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
+    def require(self, what: str, advice: str = "") -> str:
+        """The path to read this input from. Raises ``MissingInput`` if there is none.
+
+        That is another path only if a job was stopped in the midst of ``replacing`` the folder.
+        """
+        if self.exists():
+            return self.path
+        if (ready := self._beside("_ready/{}")).exists():
+            return ready.path
+        raise MissingInput(f"No {what} at {self.path}. {advice}".strip())
 
     def names(self) -> list[str]:
         """The names that this glob matches, in ascending order."""
         return [found.getPath().getName() for found in self._system.globStatus(self._path) or ()]
 
+    def matches(self) -> list[str]:
+        """The qualified paths that this glob matches."""
+        return [found.getPath().toString() for found in self._system.globStatus(self._path) or ()]
+
     def size(self) -> int:
         """The bytes of this file, or of all files in this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -74,7 +116,7 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft._move_to(self)
+        draft.move_to(self)
 
     @contextmanager
     def replacing(self) -> Iterator[str]:
@@ -82,22 +124,39 @@ class Location:
 
         A failed write leaves the old content where it is. After a successful one it lies in the
         neighbouring folder ``_replaced``, for its owner to remove: no job deletes what it found.
+        Wherever a job stops, ``require`` finds either the old or the new content, whole.
         """
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        tag = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        draft = Location(self.spark, f"{parent}{slash}_unfinished-{tag}")
+        ready = self._beside("_ready/{}")
+        if ready.exists():
+            self._give_way_to(ready)
+        draft = self._beside(f"_unfinished-{{}}-{unique_tag()}")
         yield draft.path
         if self.exists():
-            self._move_to(Location(self.spark, f"{parent}{slash}_replaced/{tag}"))
-        draft._move_to(self)
+            draft.move_to(ready)
+            draft = ready
+        self._give_way_to(draft)
 
-    def _move_to(self, target: Location) -> None:
+    def _beside(self, pattern: str) -> Location:
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return Location(self.spark, f"{parent}{slash}{pattern.format(name)}")
+
+    def _give_way_to(self, successor: Location) -> None:
+        if self.exists():
+            self.move_to(self._beside(f"_replaced/{{}}-{unique_tag()}"))
+        successor.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. An existing ``target`` is never replaced."""
         if target.exists():
             raise FileExistsError(f"Another job has already written {target.path}.")
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
+    def make_folder(self) -> None:
+        """Make this folder, unless it is there."""
+        self._system.mkdirs(self._path)
+
     def remove(self) -> None:
         """Delete this folder, which the running job must have made itself."""
         self._system.delete(self._path, True)
@@ -107,6 +166,6 @@ class Location:
         child = self / name
         if child.exists():
             raise FileExistsError(child.path)
-        self._system.mkdirs(child._path)
+        child.make_folder()
         self._system.deleteOnExit(child._path)
         return child

@@ -1,19 +1,22 @@
 """Extracted records on disk: one folder per status and record type."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nightledger.schemas import BIGINT, DOUBLE, STRING, struct
-from nightledger.sources.location import Location
+from nightledger.schemas import BIGINT, DOUBLE, STRING, extend, struct
+from nightledger.sources.catalog import publishing
+from nightledger.sources.location import Location, MissingInput
 from nightledger.sources.tables import hand_over_path
 
 FOLDERS = ("status", "record_type")
 _MAX_NAME = 200
 _PLAIN_NAME = rf"\A[A-Za-z][\w.-]{{0,{_MAX_NAME - 1}}}\z"
 
-_STORED = struct(
+_RECORD_COLUMNS = struct(
     timestamp_start=DOUBLE,
     timestamp_end=DOUBLE,
     duration_sec=DOUBLE,
@@ -25,9 +28,6 @@ _STORED = struct(
     subject_id=BIGINT,
     export_id=BIGINT,
     record_no=BIGINT,
-    other_type=STRING,
-    status=STRING,
-    record_type=STRING,
 )
 
 # Standard CSV quoting, with every text kept exactly as it is.
@@ -44,9 +44,37 @@ _VERBATIM_CSV = {
 }
 
 
-def records_path(output: str, file_format: str) -> str:
+class Layout(NamedTuple):
+    """A table in such folders.
+
+    Attributes:
+        name: Its folder within a job's output.
+        schema: Its columns, which end with ``other_type`` and the ``FOLDERS``.
+        origin: The columns that tell where a row comes from.
+    """
+
+    name: str
+    schema: StructType
+    origin: Sequence[str]
+
+    @classmethod
+    def of(cls, name: str, columns: StructType, origin: Sequence[str]) -> "Layout":
+        """The layout for rows that have these ``columns``, a status and a record type."""
+        in_files = StructType([field for field in columns if field.name not in FOLDERS])
+        last = dict.fromkeys(["other_type", *FOLDERS], STRING)
+        return cls(name, extend(in_files, **last), origin)
+
+
+RECORDS = Layout.of("records", _RECORD_COLUMNS, ("subject_id", "export_id", "record_no"))
+
+
+class BadInput(ValueError):
+    """A strict job has met input that it would have to set aside."""
+
+
+def records_path(output: str, file_format: str, layout: Layout = RECORDS) -> str:
     """Where a job's output folder keeps extracted records."""
-    return hand_over_path(output, "records", file_format)
+    return hand_over_path(output, layout.name, file_format)
 
 
 def _folder_name(record_type: Column) -> Column:
@@ -60,7 +88,7 @@ def _folder_name(record_type: Column) -> Column:
     return F.when(F.length(encoded) > _MAX_NAME, shortened).otherwise(encoded)
 
 
-def lay_out(records: DataFrame) -> DataFrame:
+def lay_out(records: DataFrame, layout: Layout = RECORDS) -> DataFrame:
     """Records as they are written to ``status=…/record_type=…`` folders.
 
     A type that is no plain name is also spelled out in the column ``other_type``. Rows are
@@ -69,23 +97,66 @@ def lay_out(records: DataFrame) -> DataFrame:
     other_type = F.when(~F.col("record_type").rlike(_PLAIN_NAME), F.col("record_type"))
     folder = F.coalesce(_folder_name(F.col("other_type")), "record_type")
     named = records.withColumn("other_type", other_type).withColumn("record_type", folder)
-    return named.select(*_STORED.names).hint("rebalance", *FOLDERS)
+    return named.select(*layout.schema.names).hint("rebalance", *FOLDERS)
+
 
+def write_records(
+    records: DataFrame,
+    output: str,
+    file_format: str = "csv",
+    table: str | None = None,
+    refuse: Sequence[str] = (),
+    layout: Layout = RECORDS,
+) -> DataFrame:
+    """Write records as UTF-8 CSV with header, or as Parquet, and read them back.
 
-def write_records(records: DataFrame, output: str, file_format: str = "csv") -> None:
-    """Write records as UTF-8 CSV with header, or as Parquet. A rerun replaces them."""
-    writer = lay_out(records).write.options(**_VERBATIM_CSV).partitionBy(*FOLDERS)
-    with Location(records.sparkSession, records_path(output, file_format)).replacing() as draft:
-        writer.save(draft, file_format)
+    A rerun replaces them. Given a ``table``, they go to a new folder in ``versions`` and are
+    published in the catalog under that name.
+
+    Rows whose status is in ``refuse`` are counted as they are written. If there are any, the result
+    of the run before stays in force, and ``BadInput`` names the first of them.
+    """
+    spark, rows, faults = records.sparkSession, lay_out(records, layout), Observation()
+    if refuse:
+        is_refused = F.col("status").isin(*refuse)
+        first = F.min(F.when(is_refused, F.struct(*layout.origin, "status")))
+        rows = rows.observe(faults, F.count_if(is_refused).alias("n"), F.to_json(first).alias("at"))
+    if table:
+        versions = records_path(f"{output}/versions", file_format, layout)
+        shape = layout.schema, file_format, FOLDERS, _VERBATIM_CSV
+        target = publishing(spark, table, versions, *shape)
+    else:
+        target = Location(spark, records_path(output, file_format, layout)).replacing()
+    with target as draft:
+        rows.write.options(**_VERBATIM_CSV).partitionBy(*FOLDERS).save(draft, file_format)
+        if refuse and faults.get.get("n"):
+            raise BadInput("{n} faults in the input; the first is {at}.".format(**faults.get))
+    if table:
+        return read_published(spark, table)
+    return read_records(spark, output, file_format, layout=layout)
 
 
 def read_records(
-    spark: SparkSession, output: str, file_format: str = "csv", record_types: Sequence[str] = ()
+    spark: SparkSession,
+    output: str,
+    file_format: str = "csv",
+    record_types: Sequence[str] = (),
+    layout: Layout = RECORDS,
 ) -> DataFrame:
     """The records in a job's output folder; only those of ``record_types`` if any are named."""
-    path = records_path(output, file_format)
-    Location(spark, path).require("extracted records", "Run the extraction first.")
-    records = spark.read.load(path, file_format, _STORED, **_VERBATIM_CSV)
+    folder = Location(spark, records_path(output, file_format, layout))
+    path = folder.require("extracted records", "Run the extraction first.")
+    return _typed(spark.read.load(path, file_format, layout.schema, **_VERBATIM_CSV), record_types)
+
+
+def read_published(spark: SparkSession, table: str, record_types: Sequence[str] = ()) -> DataFrame:
+    """``read_records`` for a table of the catalog."""
+    if not spark.catalog.tableExists(table):
+        raise MissingInput(f"No table {table} in the catalog. Run the extraction first.")
+    return _typed(spark.table(table), record_types)
+
+
+def _typed(records: DataFrame, record_types: Sequence[str]) -> DataFrame:
     if record_types:
         folders = (_folder_name(F.lit(record_type)) for record_type in record_types)
         records = records.where(F.col("record_type").isin(*folders))

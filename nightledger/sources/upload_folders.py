@@ -1,29 +1,252 @@
-"""Uploads that lie in folders instead of a table: ``<anything>/<subject_id>/<file>``."""
+"""Uploads that lie in folders instead of a table: ``<anything>/<subject_id>/<file>``.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+A file may be called ``<name>@<arrival>@<id>.<suffix>``, with an ISO time such as
+``20240601T120000Z``. Otherwise it arrived when it was last modified, and its id is a hash of its
+path. Names that begin with a dot or an underscore are skipped, as by Spark's own readers.
 
+Each kind of upload is a Spark data source that streams every file once, in one task. Small files
+share a task.
+"""
 
-def upload_id() -> Column:
-    """The id of the file that a row was read from."""
-    return F.xxhash64("_metadata.file_path")
+import hashlib
+import json
+import re
+from abc import abstractmethod
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import UTC, datetime
+from functools import cache
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-def upload_columns(id_name: str, subject_id: int | None) -> dict[str, Column]:
-    """The id, owner and arrival time of the file that a row was read from.
+from nightledger.session import read_with_settings
+from nightledger.sources.location import Location, path_of_uri, without_globs
+
+# Reads start small, for readers that want only the top of a file, and double up to the limit.
+FIRST_CHUNK_BYTES = 4 << 10
+CHUNK_BYTES = 1 << 20
+
+_TASK_BYTES = 128 << 20
+_OPENING_COST_BYTES = 64 << 10
+_BATCH_BYTES = 4 << 20
+
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "256g",
+    "spark.sql.files.openCostInBytes": "256g",
+}
+
+
+class Upload(NamedTuple):
+    """What a file's path tells about it. Its ``name`` is percent-decoded."""
+
+    upload_id: int
+    subject_id: int
+    received_at: datetime | None
+    name: str
+    path: str
+
+
+def describe_upload(path: str, modified: datetime | None, subject_id: int | None) -> Upload:
+    """The upload at ``path``. A file without an owner fails the job.
 
     The owner is the number that names the file's folder (``42`` or ``subject_id=42``), unless
-    ``subject_id`` says that all files are one person's. A file without an owner fails the job.
+    ``subject_id`` says that all files are one person's.
     """
-    path = F.col("_metadata.file_path")
+    *_, folder, file = path.split("/")
     if subject_id is None:
-        folder = F.regexp_extract(path, r"/(?:subject_id=)?(-?\d+)/[^/]+\z", 1)
-        complaint = F.concat(path, F.lit(" is not in a folder named by a subject id"))
-        owner = F.coalesce(folder.try_cast("bigint"), F.raise_error(complaint))
-    else:
-        owner = F.lit(subject_id).cast("bigint")
-    return {
-        id_name: upload_id(),
-        "subject_id": owner,
-        "received_at": F.col("_metadata.file_modification_time"),
-    }
+        if not (owner := re.fullmatch(r"(?:subject_id=)?(-?[0-9]+)", folder)):
+            raise ValueError(f"{path} is not in a folder named by a subject id")
+        subject_id = int(owner[1])
+    stem = file.rpartition(".")[0]
+    try:
+        name, arrival, number = stem.split("@")
+        received_at, upload_id = datetime.fromisoformat(arrival), int(number)
+    except ValueError:
+        digest = hashlib.blake2b(path.encode(), digest_size=8).digest()
+        name, received_at, upload_id = stem, modified, int.from_bytes(digest, signed=True)
+    if received_at and not received_at.tzinfo:
+        received_at = received_at.replace(tzinfo=UTC)
+    return Upload(upload_id, subject_id, received_at, unquote(name), path)
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it."""
+    root, rest = re.fullmatch(r"(?s)([\w+.-]+:(?://[^/]*)?)(.*)", path).groups()
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), rest
+    system, top = fs.FileSystem.from_uri(f"{root}/")
+    return system, top.rstrip("/") + rest
+
+
+class UploadSource(DataSource):
+    """The files with one ``suffix`` under the paths given to ``load``.
+
+    The options are ``subject_id`` (see ``describe_upload``), and ``tasks``, the number of tasks to
+    aim for where the files are few. Paths name their file system, as in ``file:/uploads``.
+    """
+
+    suffix: str
+
+    # A byte that is never far away in such a file.
+    separator: str
+
+    @abstractmethod
+    def unpack(self, upload: Upload, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        """The rows of one file. Chunks that are not asked for are not read."""
+
+    def describe(self, path: str, modified: datetime | None) -> Upload:
+        """``describe_upload`` under this source's options."""
+        owner = self.options.get("subject_id")
+        return describe_upload(path, modified, None if owner is None else int(owner))
+
+    def reader(self, schema: object) -> DataSourceReader:
+        return _UploadReader(self)
+
+
+class _UploadReader(DataSourceReader):
+    def __init__(self, source: UploadSource) -> None:
+        self._source = source
+
+    def partitions(self) -> list[InputPartition]:
+        files = sorted(self._list_files(), key=itemgetter(0), reverse=True)
+        total = sum(size + _OPENING_COST_BYTES for size, _ in files)
+        limit = min(_TASK_BYTES, total // int(self._source.options.get("tasks", 1)))
+        tasks, room = [], 0
+        for size, upload in files:
+            if room <= 0:
+                tasks.append([])
+                room = limit
+            tasks[-1].append(upload)
+            room -= size + _OPENING_COST_BYTES
+        return [InputPartition(uploads) for uploads in tasks or [[]]]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        unpack = self._source.unpack
+        return _gathered(rows for up in partition.value for rows in unpack(up, _chunks(up.path)))
+
+    def _list_files(self) -> Iterator[tuple[int, Upload]]:
+        options = self._source.options
+        for path in json.loads(options["paths"]) if "paths" in options else [options["path"]]:
+            system, top = arrow_location(path := path.rstrip("/"))
+            found = [system.get_file_info(top)]
+            if not found[0].is_file:
+                found = system.get_file_info(fs.FileSelector(top, recursive=True))
+            for file in found:
+                below = file.path[len(top) :]
+                is_wanted = file.is_file and file.path.endswith(self._source.suffix)
+                if is_wanted and not re.search("/[._]", below):
+                    yield file.size, self._source.describe(path + below, file.mtime)
+
+
+def _chunks(path: str) -> Iterator[bytes]:
+    system, within = arrow_location(path)
+    with system.open_input_stream(within, compression=None) as stream:
+        size = FIRST_CHUNK_BYTES
+        while chunk := stream.read(size):
+            yield chunk
+            size = min(2 * size, CHUNK_BYTES)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def read_uploads(
+    spark: SparkSession, source: type[UploadSource], paths: Sequence[str], **options: object
+) -> DataFrame:
+    """The rows of ``source`` for qualified ``paths`` of one file system; at least one is needed.
+
+    On a file system that only Hadoop can open, Spark's text source streams the files to the same
+    parser instead. It reads each of them to its end.
+    """
+    options = {name: str(value) for name, value in options.items() if value is not None}
+    if not _is_within_reach(paths[0]):
+        return _read_through_spark(spark, source(options), paths)
+    register(spark, source)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return spark.read.load(list(paths), source.name(), tasks=tasks, **options)
+
+
+@cache
+def register(spark: SparkSession, source: type[UploadSource]) -> None:
+    """Make ``source`` known to the session by its name."""
+    spark.dataSource.register(source)
+
+
+def require_uploads(spark: SparkSession, path: str, what: str) -> list[str]:
+    """The qualified paths that ``path``, which may be a glob, stands for. There has to be one."""
+    return Location(spark, Location(spark, path).require(what)).matches()
+
+
+def _is_within_reach(path: str) -> bool:
+    try:
+        system, within = arrow_location(path)
+        return system.get_file_info(within).type != fs.FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _read_through_spark(
+    spark: SparkSession, source: UploadSource, paths: Sequence[str]
+) -> DataFrame:
+    separator = source.separator.encode()
+
+    def read_pieces(session: SparkSession) -> DataFrame:
+        reader = session.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{source.suffix}")
+        return reader.text([*map(without_globs, paths)], lineSep=source.separator).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_modification_time AS modified",
+            "_metadata.file_size AS size",
+            "binary(value) AS piece",
+        )
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["uri"]).run_ends.to_pylist()
+            for start, end in pairwise([0, *ends]):
+                file = tuple(batch[name][start].as_py() for name in ("uri", "modified", "size"))
+                yield file, separator.join(batch["piece"][start:end].to_pylist())
+
+    def content(own_runs: Iterable[tuple[tuple, bytes]], size: int) -> Iterator[bytes]:
+        for number, (_, chunk) in enumerate(own_runs):
+            yield (chunk := separator + chunk if number else chunk)
+            size -= len(chunk)
+        # The reader has dropped the byte-order mark and the final separator, if there were any.
+        if size % len(BOM_UTF8):
+            yield separator
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (uri, modified, size), own_runs in groupby(runs(batches), itemgetter(0)):
+            upload = source.describe(path_of_uri(uri), modified)
+            yield from source.unpack(upload, content(own_runs, size))
+
+    pieces = read_with_settings(spark, _ONE_TASK_PER_FILE, read_pieces)
+    # An empty file, or a mere byte-order mark, gives no piece but has to be accounted for too.
+    pieces = pieces.where(f"size > {len(BOM_UTF8)}")
+    empty = [(uri, None, 0, b"") for uri in _empty_files(spark, source.suffix, paths)]
+    every_piece = pieces.union(spark.createDataFrame(empty, pieces.schema.toNullable()))
+    return every_piece.mapInArrow(unpack, source.schema())
+
+
+def _empty_files(spark: SparkSession, suffix: str, paths: Sequence[str]) -> list[str]:
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    files = reader.load([*map(without_globs, paths)], "binaryFile")
+    longer = files.where(f"length > {len(BOM_UTF8)}").select("_metadata.file_path")
+    filled = {path_of_uri(uri) for (uri,) in longer.collect()}
+    return [uri for uri in files.inputFiles() if path_of_uri(uri) not in filled]

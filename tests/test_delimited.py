@@ -11,7 +11,7 @@ from nightledger.plans import daily as daily_jobs
 from nightledger.plans.ingest import load_sample_files
 from nightledger.queries import days, ingest, sql
 from nightledger.queries.data_folder import path_of
-from nightledger.sources.delimited import detect_dialects, read_delimited, read_headers
+from nightledger.sources.delimited import read_delimited
 from tests import brute_force
 from tests.builders import ARRIVAL, at, day, numbered, read_rows, write_tables
 from tests.compare import assert_same_rows, connect
@@ -45,17 +45,20 @@ def upload(file_id: int, text: str | None, record_type: str = STEPS, subject_id:
     }
 
 
-@pytest.fixture(scope="module")
-def odd_data(tmp_path_factory) -> str:
+def odd_files(n_scrambled: int) -> list[dict]:
     noise = random.Random(3)
     pieces = [*'1,,;\t"\n\r é', "25", '""', "\r\n", "start", "value"]
     scrambled = [
         noise.choice(["", "start,value,source\n", "value;start;end\r\n1;"])
         + "".join(noise.choices(pieces, k=60))
-        for _ in range(600)
+        for _ in range(n_scrambled)
     ]
-    files = [upload(i, text) for i, text in enumerate(ODD_TEXTS + scrambled)]
-    return write_tables(str(tmp_path_factory.mktemp("files")), sample_files=files)
+    return [upload(i, text) for i, text in enumerate(ODD_TEXTS + scrambled)]
+
+
+@pytest.fixture(scope="module")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(str(tmp_path_factory.mktemp("files")), sample_files=odd_files(600))
 
 
 @pytest.fixture(params=["odd_data", "small_data"])
@@ -139,8 +142,7 @@ def test_files_in_folders_give_the_same_lines(spark, small_data, tmp_path):
         path.mkdir(parents=True)
         (path / f"{file['record_type']}.csv").write_bytes((file["file_text"] or "").encode())
         expected += [list(row.values())[1:] for row in brute_force.file_samples(file)]
-    dialects = detect_dialects(read_headers(spark, str(tmp_path)))
-    samples = localize_time(read_delimited(str(tmp_path), dialects))
+    samples = localize_time(read_delimited(spark, str(tmp_path)).drop("received_at", "path"))
     assert_same_rows(samples.drop("file_id", "line_no", "has_end", "wall_sec"), expected)
 
 
