@@ -5,7 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +26,7 @@ from nightledger.session import get_session
 from nightledger.sources.location import MissingInput
 from nightledger.sources.tables import FILE_FORMATS, write_table
 from nightledger.streaming import requests, samples
-from nightledger.streaming.runner import Pace
+from nightledger.streaming.runner import Pace, Relay
 
 
 def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
@@ -37,12 +37,14 @@ def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFra
 JOBS: dict[str, Callable] = {
     "extract": ingest.extract_exports,
     "extract-folder": ingest.extract_export_files,
+    "ingest-folder": ingest.ingest_upload_folders,
     "merge-exports": ingest.merge_export_table,
     "load-files": ingest.load_sample_files,
     "daily": daily.build_daily_table,
     "daily-from-files": daily.daily_table_from_files,
     "daily-from-folder": daily.daily_table_from_folders,
     "daily-from-records": daily.daily_table_from_records,
+    "daily-from-catalog": daily.daily_table_from_catalog,
     "daily-from-merged": daily.daily_table_from_merged,
     "hand-over": daily.hand_over_daily,
     "refresh": history.refresh_daily_table,
@@ -51,11 +53,14 @@ JOBS: dict[str, Callable] = {
     "train": training.train_night_models,
     "retrain": training.retrain_stale_models,
     "train-pooled": training.train_pooled_classifier,
+    "train-pipeline": training.train_pipeline,
+    "apply-pipeline": training.apply_pipeline,
     "evaluate-regressor": training.evaluate_score_regressor,
     "exports-to-models": end_to_end.exports_to_night_models,
     "samples-to-answers": end_to_end.samples_to_predictions,
     "publish": serving.publish_models,
     "model-info": serving.describe_models,
+    "scrub-models": serving.scrub_models,
     "score": serving.score_requests,
     "explain-rejections": serving.explain_rejections,
     "forecast": serving.forecast_tonight,
@@ -66,12 +71,6 @@ JOBS: dict[str, Callable] = {
     "query": run_query,
 }
 
-
-def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 # How each job parameter is given on the command line.
 _OPTIONS = {
     "exports": {"help": "Parquet table of uploaded XML exports"},
@@ -84,12 +83,15 @@ _OPTIONS = {
     "requests": {"help": "Parquet table of scoring requests"},
     "bundles": {"help": "Parquet table of model bundles"},
     "models": {"help": "model store"},
+    "pipeline": {"help": "folder of a saved pipeline"},
+    "penalty": {"type": float, "default": 1.0, "help": "L2 penalty; default: %(default)s"},
     "data": {"help": "data folder holding the <table>.parquet files"},
     "output": {"help": "folder for the job's results"},
     "store_path": {"help": "folder of the stored table"},
     "subject_id": {"type": int, "help": "the one person whom all the input belongs to"},
-    "received_before": {"type": _instant, "help": "leave later arrivals out (ISO time, UTC)"},
     "file_format": {"choices": FILE_FORMATS, "default": "csv", "help": "default: %(default)s"},
+    "table": {"help": "name of a table in the session's catalog"},
+    "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "stage": {"choices": end_to_end.STAGES, "help": "run only this stage"},
     "rollup": {"choices": incremental.ROLLUPS, "help": "the table to keep current"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -112,9 +114,6 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
 def _add_pace_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval", help="keep looking for input this often, as in '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
-    command.add_argument(
-        "--keep-versions", type=int, help="remove this run's store folders after so many versions"
-    )
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -162,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except MissingInput as error:
         print(f"nightledger: {error}", file=sys.stderr)
         return 1
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery | Relay):
         result.awaitTermination()
     elif result is not None:
         result.show()

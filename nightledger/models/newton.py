@@ -46,15 +46,18 @@ def loss_terms(
 
 
 def minimize(
-    total_terms: Callable[[np.ndarray], np.ndarray], n_models: int, n_features: int
+    total_terms: Callable[[np.ndarray], np.ndarray],
+    n_models: int,
+    n_features: int,
+    strength: float = 1.0,
 ) -> np.ndarray:
     """The optimal parameters of several models, one row each.
 
     ``total_terms`` maps such rows to each model's ``loss_terms`` summed over all its nights. A
-    step that raises a model's objective is halved and tried again.
+    step that raises a model's objective is halved and tried again. ``strength`` scales the penalty.
     """
     size = n_features + 1
-    penalty = np.append(np.ones(n_features), 0.0)
+    penalty = np.append(np.full(n_features, strength), 0.0)
     best, step = np.zeros((2, n_models, size))
     best_objective = np.full(n_models, np.inf)
     for _ in range(MAX_ITERATIONS):

@@ -6,7 +6,8 @@ solver would take dozens for each. Only the sums, 241 numbers per model, leave t
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,12 @@ from nightledger.models.newton import feature_scales, label_weights, loss_terms,
 from nightledger.models.personal import feature_matrix
 from nightledger.schemas import BIGINT, FEATURES, MODEL, STRING, extend
 
-# An exact median of a population would gather all its distinct values in one task. The medians
-# only stand in for unknown inputs, so a rank error of one part in this many is harmless.
-MEDIAN_ACCURACY = 10_000
 
-
-def _describe(rows: DataFrame) -> list[dict]:
+def _describe(rows: DataFrame, features: Sequence[str]) -> list[dict]:
     """The size, scaling and label weights of every model whose rows hold both labels."""
     moments = Summarizer.metrics("mean", "variance")
     summaries = (
-        rows.select("keys", "good_night", array_to_vector(F.array(*FEATURES)).alias("x"))
+        rows.select("keys", "good_night", array_to_vector(F.array(*features)).alias("x"))
         .withColumn("key", F.explode("keys"))
         .groupBy("key")
         .agg(F.count("*"), F.sum("good_night"), moments.summary(F.col("x")))
@@ -51,13 +48,15 @@ def _describe(rows: DataFrame) -> list[dict]:
     return models
 
 
-def _total_terms(rows: DataFrame, models: list[dict], parameters: np.ndarray) -> np.ndarray:
+def _total_terms(
+    rows: DataFrame, features: Sequence[str], models: list[dict], parameters: np.ndarray
+) -> np.ndarray:
     """One pass over the rows: the ``loss_terms`` of every model at its parameters."""
 
     def partition_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = 0.0
         for batch in batches:
-            x, labels = feature_matrix(batch, FEATURES), batch["good_night"].to_numpy()
+            x, labels = feature_matrix(batch, features), batch["good_night"].to_numpy()
             keys = batch["keys"].flatten().to_numpy()
             owners = batch["keys"].value_parent_indices().to_numpy()
             terms = []
@@ -69,35 +68,32 @@ def _total_terms(rows: DataFrame, models: list[dict], parameters: np.ndarray) ->
         if np.ndim(totals):
             yield pa.record_batch({"position": np.arange(len(totals)), "term": totals})
 
-    partial = rows.mapInArrow(partition_terms, "position BIGINT, term DOUBLE")
-    sums = partial.groupBy("position").agg(F.sum("term").alias("term")).toArrow()
+    parts = rows.mapInArrow(partition_terms, "position BIGINT, term DOUBLE")
+    sums = parts.groupBy("position").agg(F.sum("term").alias("term")).toArrow()
     return sums.sort_by("position")["term"].to_numpy().reshape(len(models), -1)
 
 
-def fit_pooled(rows: DataFrame, keys: Column) -> dict[int, dict]:
+def fit_pooled(
+    rows: DataFrame, keys: Column, features: Sequence[str] = FEATURES, penalty: float = 1.0
+) -> dict[int, dict]:
     """Fit a few models at once on feature rows, which the caller should have cached.
 
     ``keys`` lists, per row, the integer keys of the models that learn from it. Each key maps to
     the fields of ``schemas.MODEL`` except the medians, and to ``n_train`` and ``label_weights``. A
     key whose rows have a single label is left out.
     """
-    learning = rows.select(keys.alias("keys"), "good_night", *FEATURES).where("size(keys) > 0")
-    models = _describe(learning)
+    learning = rows.select(keys.alias("keys"), "good_night", *features).where("size(keys) > 0")
+    models = _describe(learning, features)
     if not models:
         return {}
-    optima = minimize(lambda at: _total_terms(learning, models, at), len(models), len(FEATURES))
+    total_terms = partial(_total_terms, learning, features, models)
+    optima = minimize(total_terms, len(models), len(features), penalty)
     return {
         model["key"]: {**model, "coefficients": optimum[:-1], "intercept": optimum[-1]}
         for model, optimum in zip(models, optima.tolist())
     }
 
 
-def pooled_medians(rows: DataFrame) -> list[float]:
-    """The medians that a pooled model needs before it can serve requests with unknown activity."""
-    medians = (F.percentile_approx(name, 0.5, MEDIAN_ACCURACY) for name in FEATURES)
-    return rows.select(F.array(*medians)).first()[0]
-
-
 def with_pooled_model(rows: DataFrame, fits: dict[int, dict], key: Column) -> DataFrame:
     """Add the fields and ``n_train`` of the model with the row's ``key``; null if there is none."""
     by_key = F.from_json(F.lit(json.dumps(fits)), MapType(STRING, extend(MODEL, n_train=BIGINT)))

@@ -56,26 +56,27 @@ def join_in_force(events: DataFrame, dated: DataFrame, key: str, happened_at: st
     return joined.drop("version_key", "version_slot", "since", "until", "slots")
 
 
-def changed_rows(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 0.0
-) -> DataFrame:
-    """The keys whose rows differ, with the ``change`` and both rows as structs ``old`` and ``new``.
+def pair_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ, with both rows as structs ``old`` and ``new``, or null."""
+    row = F.struct(*new.drop(*keys).columns)
+    return (
+        old.select(*keys, row.alias("old"))
+        .join(new.select(*keys, row.alias("new")), list(keys), "full")
+        .where("old IS DISTINCT FROM new")
+    )
+
 
-    The change is ``insert``, ``update`` or ``delete``. Doubles within ``tolerance`` are equal.
+def name_changes(pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """Those ``pair_rows`` that differ by more than ``tolerance`` in doubles, with their ``change``.
+
+    The change is ``insert``, ``update`` or ``delete``.
     """
-    fields = [field for field in new.schema if field.name not in keys]
-    same = []
-    for field in fields:
+    same = ["isnull(old) = isnull(new)"]
+    for field in pairs.schema["new"].dataType:
         before, after = f"old.{field.name}", f"new.{field.name}"
         test = f"{before} <=> {after}"
         if tolerance and isinstance(field.dataType, DoubleType):
             test += f" OR (abs({before} - {after}) <= {tolerance}) IS TRUE"
         same.append(f"({test})")
-    row = F.struct(*(field.name for field in fields))
     change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    return (
-        old.select(*keys, row.alias("old"))
-        .join(new.select(*keys, row.alias("new")), list(keys), "full")
-        .where(f"old IS NULL OR new IS NULL OR NOT ({' AND '.join(same)})")
-        .withColumn("change", F.expr(change))
-    )
+    return pairs.where(f"NOT ({' AND '.join(same)})").withColumn("change", F.expr(change))

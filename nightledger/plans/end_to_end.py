@@ -15,9 +15,9 @@ from nightledger.plans.training import models_path, train_night_models
 from nightledger.schemas import BIGINT, DOUBLE, EXPORTS, STRING, struct
 from nightledger.sources.daily_table import daily_path, read_daily
 from nightledger.sources.health_xml import check_exports, parse_exports, valid_records
+from nightledger.sources.journal import Journal
 from nightledger.sources.location import Location, MissingInput
 from nightledger.sources.record_folders import read_records, write_records
-from nightledger.sources.store import Store
 from nightledger.sources.tables import read_table, read_texts, select_uploads, write_table
 
 STAGES = ("extract", "daily", "train")
@@ -71,15 +71,15 @@ def exports_to_night_models(
         lambda: daily_table_from_records(spark, output, output, rules, file_format),
         lambda: train_night_models(spark, daily_path(output, file_format), output),
     )
-    journal = Store(spark, f"{output}/journal")
-    finished = journal.progress.get("finished", 0)
-    inputs = {"extract": journal.progress.get("extract"), "daily": repr(rules), "train": None}
+    journal = Journal(spark, f"{output}/journal")
+    finished = journal.marks.get("finished", 0)
+    inputs = {"extract": journal.marks.get("extract"), "daily": repr(rules), "train": None}
     # Later stages can run without the uploads, for instance after those were archived.
     if (uploads := Location(spark, exports)).exists():
         inputs["extract"] = f"{uploads.fingerprint()} as {file_format}"
 
     if stage is None:
-        outdated = [i for i, s in enumerate(STAGES) if journal.progress.get(s) != inputs[s]]
+        outdated = [i for i, s in enumerate(STAGES) if journal.marks.get(s) != inputs[s]]
         due = range(min([finished, *outdated]), len(STAGES))
     elif stage not in STAGES:
         raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")

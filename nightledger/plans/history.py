@@ -1,52 +1,98 @@
 """Jobs that keep a stored daily table up to date."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.daily import build_daily
 from nightledger.operators.tallies import tally_samples
-from nightledger.operators.versions import changed_rows
-from nightledger.plans.incremental import DAILY_TABLE
-from nightledger.schemas import DAY, SAMPLES
-from nightledger.sources.arrivals import take_arrivals
-from nightledger.sources.daily_table import read_daily
-from nightledger.sources.store import Store
-from nightledger.sources.tables import read_table
+from nightledger.operators.versions import name_changes, pair_rows
+from nightledger.plans.incremental import DAILY_TABLE, rule_marks
+from nightledger.schemas import BIGINT, DAILY, DAY, SAMPLES, STRING, extend
+from nightledger.session import cached
+from nightledger.sources.daily_table import STORED_DAILY, read_daily
+from nightledger.sources.location import unique_tag
+from nightledger.sources.partitioned import Table, TableFolder, open_for_update
+from nightledger.sources.tables import read_table, read_table_stream
+from nightledger.streaming.runner import CATCH_UP, CHECKPOINT, feed_tables, is_due
 
 # Smaller differences are stored, but not listed as changes.
 CHANGE_TOLERANCE = 1e-6
 
+_KEYS, _MEASURES = DAILY[: len(DAY)], DAILY[len(DAY) :]
+_CHANGES = Table("last_changes", extend(_KEYS, old=_MEASURES, new=_MEASURES, load=BIGINT))
+_OUTCOMES = Table("last_outcomes", extend(_KEYS, outcome=STRING))
+
+_NUMBERED_LOADS = "the caller"
+
 
 def refresh_daily_table(
-    spark: SparkSession,
-    samples: str,
-    store_path: str,
-    rules: Rules = DEFAULT_RULES,
-    received_before: datetime | None = None,
+    spark: SparkSession, samples: str, store_path: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Bring a stored daily table up to date with the samples loaded since its last refresh.
+    """Bring a stored daily table up to date with the sample files added since its last refresh.
 
     The first run builds the table. Returns the nights that were inserted, updated or deleted, with
     their old and new score; a repeated run finds nothing new and changes nothing.
 
-    Progress is kept by file, so a sample counts however late it is loaded. Samples from
-    ``received_before`` on are left for a later run. If files that were already read have been
-    rewritten or removed, the table is built anew from what is there now.
+    Spark's file stream finds the new files, so a sample counts however late it is loaded. If older
+    files have been rewritten or removed, as by a compaction, the table is built anew.
     """
-    store = Store(spark, store_path)
-    before = store.read(DAILY_TABLE.table)
-    old = new = before.limit(0)
-    if arrivals := take_arrivals(store, samples, received_before):
-        if arrivals.replace:
-            DAILY_TABLE.clear(store)
-        written = DAILY_TABLE.absorb(store, tally_samples(arrivals.samples, rules), rules)
-        store.commit()
-        old = before if arrivals.replace else before.join(written, DAY, "semi")
-        new = written.where("NOT _deleted").drop("_deleted")
-    return changed_rows(old, new, DAY, CHANGE_TOLERANCE).selectExpr(
+    tallies = tally_samples(read_table_stream(spark, samples, SAMPLES), rules)
+    earlier, loads = TableFolder(spark, store_path).journal.marks, []
+    known, files = _digest_files(spark, samples, earlier.get("modified_until"))
+    goes_on = earlier.get("feed", "").startswith(CHECKPOINT) and known == earlier.get("digest")
+    checkpoint = earlier["feed"] if goes_on else f"{CHECKPOINT}-{unique_tag()}"
+
+    def take_in(folder: TableFolder, batch: DataFrame, load: int) -> None:
+        loads.append(load)
+        _take_in(folder, batch, rules, load, listed_from=loads[0])
+
+    marks = rule_marks(spark, store_path, rules) | files
+    feed_tables(tallies, store_path, take_in, CATCH_UP, checkpoint, **marks).awaitTermination()
+    changes = _last_changes(TableFolder(spark, store_path))
+    return changes if loads else changes.limit(0)
+
+
+def refresh_with_load(
+    samples: DataFrame, store_path: str, load: int, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``refresh_daily_table`` for a caller who picks the new samples, and numbers them from 0.
+
+    Repeating the latest load changes nothing, and lists its changes again.
+    """
+    marks = rule_marks(samples.sparkSession, store_path, rules)
+    folder = open_for_update(samples.sparkSession, store_path)
+    if is_due(folder, _NUMBERED_LOADS, load):
+        _take_in(folder, tally_samples(samples, rules), rules, load, listed_from=load)
+        folder.commit(feed=_NUMBERED_LOADS, load=load, **marks)
+    return _last_changes(folder)
+
+
+def _digest_files(spark: SparkSession, table: str, until: int | None) -> tuple[int, dict]:
+    """A digest of the files last modified by the microsecond ``until``, and marks for all files."""
+    files = spark.read.load(table, "binaryFile").select(
+        F.unix_micros("modificationTime").alias("modified"),
+        F.xxhash64("path", "length", "modificationTime").alias("file"),
+    )
+    of_older = F.bit_xor(F.when(F.col("modified") <= until, F.col("file")))
+    known, digest, latest = files.agg(of_older, F.bit_xor("file"), F.max("modified")).first()
+    return known or 0, {"digest": digest or 0, "modified_until": latest}
+
+
+def _take_in(
+    folder: TableFolder, tallies: DataFrame, rules: Rules, load: int, listed_from: int
+) -> None:
+    before, after = DAILY_TABLE.take_in(folder, tallies, rules, load)
+    changes = pair_rows(before, after, DAY).withColumn("load", F.lit(load).cast(BIGINT))
+    if load > listed_from:
+        changes = changes.union(folder.read(_CHANGES))
+    folder.replace(_CHANGES, changes)
+
+
+def _last_changes(folder: TableFolder) -> DataFrame:
+    ends = F.min_by("old", "load").alias("old"), F.max_by("new", "load").alias("new")
+    pairs = folder.read(_CHANGES).groupBy(*DAY).agg(*ends)
+    return name_changes(pairs, CHANGE_TOLERANCE).selectExpr(
         *DAY, "change", "old.sleep_score AS old_score", "new.sleep_score AS new_score"
     )
 
@@ -57,16 +103,18 @@ def upsert_daily_history(
     """Merge freshly built nights into the stored history that training reads.
 
     An empty store starts as a copy of ``history``, which is never changed. A fresh night replaces
-    a stored one whole, and nothing is deleted. Returns the merged history with each row's
-    ``outcome``: ``inserted``, ``replaced`` or ``kept``.
+    a stored one whole, and nothing is deleted. Only the partitions of people with fresh nights are
+    written. Returns the merged history with each row's ``outcome``: ``inserted``, ``replaced`` or
+    ``kept``.
     """
-    store, table = Store(spark, store_path), DAILY_TABLE.table
-    if not store.has(table):
-        store.write(table, read_daily(spark, history))
-    stored = store.read(table)
-    fresh = store.write(table, build_daily(read_table(spark, samples, SAMPLES), rules))
-    store.commit()
-
-    replaced = stored.select(*DAY, F.lit("replaced").alias("outcome"))
-    merged = fresh.join(replaced, DAY, "left").fillna({"outcome": "inserted"}).drop("_deleted")
-    return merged.unionByName(stored.join(fresh, DAY, "anti").withColumn("outcome", F.lit("kept")))
+    folder = open_for_update(spark, store_path)
+    if not folder.has(STORED_DAILY):
+        folder.replace(STORED_DAILY, read_daily(spark, history))
+        folder.commit()
+    with cached(build_daily(read_table(spark, samples, SAMPLES), rules)) as fresh:
+        nights = fresh.select(*DAY)
+        before, _ = folder.upsert(STORED_DAILY, nights, fresh)
+        replaced = before.select(*DAY, F.lit("replaced").alias("outcome"))
+        folder.replace(_OUTCOMES, nights.join(replaced, DAY, "left").fillna("inserted"))
+        folder.commit()
+    return folder.read(STORED_DAILY).join(folder.read(_OUTCOMES), DAY, "left").fillna("kept")

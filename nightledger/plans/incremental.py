@@ -1,34 +1,31 @@
 """Day-level tables that are kept current as samples arrive, however late.
 
-A store holds up to three tables: the tallies of all samples so far, the measures of each day, and
+A folder holds up to three tables: the tallies of all samples so far, the measures of each day, and
 the rows that depend on a person's whole history.
 
-New samples add their tallies. Only the days that they touch are measured again, only those days'
-people are cleaned again, and only the rows that changed are written. Raw samples are read once.
-Tallies are partitioned by month and the other tables by person, and an update opens only the
-partitions that it touches.
+New samples are merged into the tallies. Only the days that they touch are measured again, and only
+those days' people are cleaned again. Raw samples are read once. All tables are partitioned by
+person, the tallies also by year, and an update reads and overwrites only what it touches.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from nightledger.config import DEFAULT_RULES, ENERGY, HEART_RATE, SIGNAL_TYPES, SLEEP, STEPS, Rules
+from nightledger.config import ENERGY, HEART_RATE, SIGNAL_TYPES, SLEEP, STEPS, Rules
 from nightledger.operators.activity import activity_of_tallies
 from nightledger.operators.daily import daily_of_days, measure_days
 from nightledger.operators.heart_rate import heart_rate_days, night_hr_of_days
 from nightledger.operators.sleep import nights_of_tallies
 from nightledger.operators.tallies import TALLIES, merge_tallies
-from nightledger.operators.versions import changed_rows
 from nightledger.schemas import BIGINT, BOOLEAN, DATE, DAY, DOUBLE, INT, STRING, struct
-from nightledger.sources.daily_table import STORED_DAILY, SUBJECT_BUCKET
-from nightledger.sources.store import PARTITION, Store, Table
+from nightledger.session import cached
+from nightledger.sources.daily_table import STORED_DAILY
+from nightledger.sources.partitioned import Rewrite, Table, TableFolder
 
-_MONTH = "year(date) * 100 + month(date)"
-_TALLIES = Table("tallies", TALLIES, combine=merge_tallies, partition=_MONTH)
+_TALLIES = Table("tallies", TALLIES, period="year(date)")
 
 
 @dataclass(frozen=True)
@@ -59,67 +56,42 @@ class Rollup:
         return (self.per_person or self.per_day).table
 
     def read(self, spark: SparkSession, store_path: str) -> DataFrame:
-        """The results as last committed to the store."""
-        return Store(spark, store_path).read(self.table)
+        """The results as last committed."""
+        return TableFolder(spark, store_path).read(self.table)
 
-    def clear(self, store: Store) -> None:
-        """Make the store forget all samples, so that the next tallies start it over."""
-        store.clear(_TALLIES)
+    def build(self, folder: TableFolder, tallies: DataFrame, rules: Rules) -> Rewrite:
+        """Make the tables anew from the tallies of all samples. The caller commits."""
+        written = folder.replace(_TALLIES, merge_tallies(tallies))
         for layer in filter(None, (self.per_day, self.per_person)):
-            store.clear(layer.table)
-
-    def absorb(self, store: Store, tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """Add the tallies of samples that the store has not seen, and return the results written.
-
-        The caller commits, together with its own mark of progress.
-        """
-        if store.progress.setdefault("rules", repr(rules)) != repr(rules):
-            raise ValueError(f"The store was built with other rules: {store.progress['rules']}")
-        is_first = not store.has(_TALLIES)
-        added = store.write(_TALLIES, merge_tallies(tallies).sortWithinPartitions(*DAY))
-        if is_first:
-            written = added
-            for layer in filter(None, (self.per_day, self.per_person)):
-                written = store.write(layer.table, layer.derive(written, rules))
+            written = folder.replace(layer.table, layer.derive(written.after, rules))
+        return written
+
+    def absorb(self, folder: TableFolder, tallies: DataFrame, rules: Rules) -> Rewrite:
+        """Add the tallies of samples that the tables have not seen. The caller commits."""
+        with cached(merge_tallies(tallies)) as added:
+            days, people = added.select(*DAY).distinct(), added.select("subject_id").distinct()
+            written = folder.rewrite(_TALLIES, days, lambda old: merge_tallies(old.union(added)))
+            for layer, keys in (self.per_day, days), (self.per_person, people):
+                if layer:
+                    touched = written.after.join(keys, keys.columns, "semi")
+                    written = folder.upsert(layer.table, keys, layer.derive(touched, rules))
             return written
 
-        touched = _Touched(added)
-        days = self.per_day.derive(store.read(_TALLIES, touched.days), rules)
-        written = store.write(self.per_day.table, days)
-        if self.per_person is None:
-            return written
-        fresh = self.per_person.derive(store.read(self.per_day.table, touched.people), rules)
-        changes = changed_rows(store.read(self.table, touched.people), fresh, DAY)
-        rows = changes.select(*DAY, "new.*", "change")
-        return store.write(self.table, rows, deleted=F.col("change") == "delete")
-
-
-class _Touched:
-    """Narrows stored rows down to the days, or the people, that have new tallies."""
-
-    def __init__(self, added: DataFrame) -> None:
-        self._added = added
-        self._months, self._buckets, lowest, highest = added.selectExpr(
-            f"collect_set({_MONTH})",
-            f"collect_set({SUBJECT_BUCKET})",
-            "min(subject_id)",
-            "max(subject_id)",
-        ).first()
-        self._in_range = F.col("subject_id").between(lowest, highest)
-
-    def days(self, tallies: DataFrame) -> DataFrame:
-        return self._matching(tallies.where(F.col(PARTITION).isin(self._months)), DAY)
+    def take_in(self, folder: TableFolder, tallies: DataFrame, rules: Rules, load: int) -> Rewrite:
+        """``build`` from load 0 and ``absorb`` a later one. Returns the results' rewrite."""
+        return (self.absorb if load else self.build)(folder, tallies, rules)
 
-    def people(self, days: DataFrame) -> DataFrame:
-        return self._matching(days.where(F.col(PARTITION).isin(self._buckets)), ["subject_id"])
 
-    def _matching(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.where(self._in_range).join(self._added.select(*keys).distinct(), keys, "semi")
+def rule_marks(spark: SparkSession, store_path: str, rules: Rules) -> dict[str, str]:
+    """The marks that hold later runs to ``rules``. Fails if earlier runs had other rules."""
+    earlier = TableFolder(spark, store_path).journal.marks.get("rules", repr(rules))
+    if earlier != repr(rules):
+        raise ValueError(f"The tables at {store_path} were built with other rules: {earlier}")
+    return {"rules": earlier}
 
 
 def _day_table(name: str, **measures: DataType) -> Table:
-    schema = struct(subject_id=BIGINT, date=DATE, **measures)
-    return Table(name, schema, DAY, partition=SUBJECT_BUCKET)
+    return Table(name, struct(subject_id=BIGINT, date=DATE, **measures))
 
 
 _STEPS_AND_ENERGY = {"steps_total": DOUBLE, "active_kcal": DOUBLE}

@@ -5,34 +5,46 @@ from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.exports import MERGED_RECORDS, combine_merged, merge_records
+from nightledger.operators.readings import READINGS, UNREADABLE, distinct_readings
 from nightledger.operators.samples import localize_time
-from nightledger.schemas import BIGINT, EXPORTS, SAMPLE_FILES, struct
+from nightledger.schemas import BIGINT, EXPORTS, SAMPLE_FILES, STRING, extend, struct
+from nightledger.session import cached
 from nightledger.sources import delimited, health_xml
 from nightledger.sources.location import MissingInput
-from nightledger.sources.record_folders import read_records, write_records
-from nightledger.sources.store import Store, Table
+from nightledger.sources.partitioned import Table, TableFolder, open_for_update
+from nightledger.sources.record_folders import Layout, write_records
 from nightledger.sources.tables import read_texts, select_uploads, write_report, write_table
 
-_MERGED = Table("samples", MERGED_RECORDS, combine=combine_merged)
-_LOADED = Table("loaded_exports", struct(export_id=BIGINT))
+_MERGED = Table("samples", MERGED_RECORDS)
+_LOADED = Table("loaded_exports", struct(export_id=BIGINT), key="export_id")
 
+_READ = Layout.of("readings", extend(READINGS, path=STRING), ("subject_id", "upload_id", "path"))
 
-def _extract(records: DataFrame, output: str, file_format: str) -> DataFrame:
-    write_records(records, output, file_format)
-    samples = health_xml.valid_records(read_records(records.sparkSession, output, file_format))
-    return samples.select(*records.drop("received_at", "record_no", "status").columns)
+
+def _extract(
+    records: DataFrame, output: str, file_format: str, table: str | None, strict: bool
+) -> DataFrame:
+    stored = write_records(records, output, file_format, table, health_xml.FAULTS if strict else ())
+    columns = records.drop("received_at", "record_no", "status", "path").columns
+    return health_xml.valid_records(stored).select(*columns)
 
 
 def extract_exports(
-    spark: SparkSession, exports: str, output: str, file_format: str = "csv"
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    file_format: str = "csv",
+    table: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Unpack a table of XML exports into one CSV folder per record type.
 
-    Samples go to ``records/status=valid/record_type=<type>``. Ill-formed exports and invalid
-    Records are set aside under their own status in the same pass. Returns the samples.
+    Samples go to ``records/status=valid/record_type=<type>``, or to a new version of the catalog's
+    ``table``. Ill-formed exports and invalid Records are set aside under their own status in the
+    same pass; a ``strict`` run fails on them instead, and replaces nothing. Returns the samples.
     """
     records = health_xml.parse_exports(read_texts(spark, exports, EXPORTS))
-    return _extract(records, output, file_format)
+    return _extract(records, output, file_format, table, strict)
 
 
 def extract_export_files(
@@ -41,9 +53,36 @@ def extract_export_files(
     output: str,
     subject_id: int | None = None,
     file_format: str = "csv",
+    table: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Unpack XML exports that lie in folders, as ``extract_exports`` does for a table."""
-    return _extract(health_xml.read_health_xml(spark, folder, subject_id), output, file_format)
+    records = health_xml.read_health_xml(spark, folder, subject_id)
+    return _extract(records, output, file_format, table, strict)
+
+
+def ingest_upload_folders(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    subject_id: int | None = None,
+    table: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load folders of XML exports and delimited files into one table that holds each reading once.
+
+    Each file is read once, in its own format and dialect. Readings go to
+    ``readings.parquet/status=valid/record_type=<type>``, or to a new version of the catalog's
+    ``table``. Ill-formed and rejected files are listed in ``reports/unreadable_files``; a
+    ``strict`` run fails on them instead, and replaces nothing. Returns the readings.
+    """
+    records = health_xml.read_health_xml(spark, folder, subject_id)
+    lines = delimited.read_delimited(spark, folder, subject_id, with_rejected=True)
+    refuse = UNREADABLE if strict else ()
+    rows = write_records(distinct_readings(records, lines), output, "parquet", table, refuse, _READ)
+    unreadable = rows.where(F.col("status").isin(*UNREADABLE))
+    write_report(unreadable.select(*_READ.origin, "format", "status"), output, "unreadable_files")
+    return health_xml.valid_records(rows).select(*READINGS.names)
 
 
 def load_sample_files(
@@ -66,23 +105,28 @@ def load_sample_files(
 def merge_exports(exports: DataFrame, store_path: str) -> DataFrame:
     """Merge exports into a stored sample table in which each reading's newest version wins.
 
-    The store remembers which exports it holds, so loads may overlap, repeat and come in any
-    order. A load neither reads nor rewrites the samples already stored. Returns the stored table.
+    A second table lists the exports that are in it, so loads may overlap, repeat and come in any
+    order. A load overwrites only the partitions of its people. Returns the stored table.
     """
-    store = Store(exports.sparkSession, store_path)
-    unseen = select_uploads(exports, store.read(_LOADED), "export_id", "anti")
-    store.write(_MERGED, merge_records(health_xml.valid_records(health_xml.parse_exports(unseen))))
-    store.write(_LOADED, unseen)
-    store.commit()
-    return read_merged(store.spark, store_path)
+    folder = open_for_update(exports.sparkSession, store_path)
+    unseen = select_uploads(exports, folder.read(_LOADED), "export_id", "anti")
+    added = merge_records(health_xml.valid_records(health_xml.parse_exports(unseen)))
+    if folder.has(_MERGED):
+        with cached(added):
+            folder.rewrite(_MERGED, added, lambda stored: combine_merged(stored.union(added)))
+    else:
+        folder.replace(_MERGED, added)
+    folder.rewrite(_LOADED, unseen, lambda loaded: loaded.union(unseen.select("export_id")))
+    folder.commit()
+    return read_merged(folder.spark, store_path)
 
 
 def read_merged(spark: SparkSession, store_path: str) -> DataFrame:
     """The sample table that ``merge_exports`` has stored."""
-    store = Store(spark, store_path)
-    if not store.has(_MERGED):
+    folder = TableFolder(spark, store_path)
+    if not folder.has(_MERGED):
         raise MissingInput(f"No merged samples at {store_path}. Merge the exports first.")
-    return store.read(_MERGED).drop("received_at", "record_no")
+    return folder.read(_MERGED).drop("received_at", "record_no")
 
 
 def merge_export_table(spark: SparkSession, exports: str, store_path: str) -> DataFrame:

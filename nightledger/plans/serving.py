@@ -7,7 +7,7 @@ from nightledger.operators import scoring
 from nightledger.operators.bundles import model_info, model_parameters
 from nightledger.operators.requests import check_requests, rejection_reasons
 from nightledger.schemas import BUNDLES, REQUESTS, SAMPLES
-from nightledger.sources.model_store import load_bundles, publish_bundles
+from nightledger.sources.model_store import load_bundles, publish_bundles, set_damage_aside
 from nightledger.sources.tables import read_table, read_texts, write_table
 
 
@@ -23,6 +23,11 @@ def describe_models(spark: SparkSession, models: str) -> DataFrame:
     return model_info(current, people=current)
 
 
+def scrub_models(spark: SparkSession, models: str) -> DataFrame:
+    """Read a whole model store, and set its damaged files aside. Returns where they now lie."""
+    return spark.createDataFrame(list(zip(set_damage_aside(spark, models))), "set_aside STRING")
+
+
 def score_requests(spark: SparkSession, requests: str, models: str, output: str) -> DataFrame:
     """Answer a table of JSON requests with each sender's saved model, into the table ``answers``.
 

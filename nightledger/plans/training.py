@@ -2,24 +2,44 @@
 
 from datetime import UTC, datetime
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, Rules
-from nightledger.functions.classifier import log_odds, sigmoid
 from nightledger.functions.clock import local_date
 from nightledger.models import boosting, personal
-from nightledger.models.pooled import fit_pooled, pooled_medians, with_pooled_model
+from nightledger.models.estimator import (
+    GoodNightClassifier,
+    GoodNightModel,
+    NightFeatures,
+    OneClass,
+)
 from nightledger.operators import metrics
-from nightledger.operators.scoring import predict
-from nightledger.operators.splits import IS_SUB, IS_TEST, IS_TRAINING, IS_VALIDATION
-from nightledger.schemas import BIGINT, DAY, DOUBLE, MODEL
+from nightledger.operators.splits import IS_TEST
+from nightledger.schemas import BIGINT, DATE, DAY, DOUBLE, FEATURES, INT, STRING, struct
 from nightledger.session import cached
 from nightledger.sources.daily_table import read_daily
-from nightledger.sources.model_store import load_bundles, replace_bundles, save_bundles
-from nightledger.sources.tables import write_report, write_table
-
-_TUNING_FIT, _FINAL_FIT = 0, 1
+from nightledger.sources.location import Location
+from nightledger.sources.model_store import (
+    open_models,
+    replace_bundles,
+    report_damage,
+    save_bundles,
+    set_damage_aside,
+)
+from nightledger.sources.tables import no_rows, write_report, write_table
+
+PIPELINE_PREDICTIONS = struct(
+    subject_id=BIGINT,
+    date=DATE,
+    split=STRING,
+    good_night=INT,
+    probability=DOUBLE,
+    prediction=DOUBLE,
+)
+
+_TERMS = struct(feature=STRING, median=DOUBLE, mean=DOUBLE, scale=DOUBLE, coefficient=DOUBLE)
 _MODEL_FIGURES = ("boundary", "n_train", "n_test", "threshold", "accuracy")
 
 
@@ -54,10 +74,15 @@ def retrain_stale_models(
     """Retrain the people whose model is missing, unreadable or older than their latest night.
 
     Their bundles are replaced in the store ``models`` in one commit, and everyone else's stay.
+    Damaged files are set aside and listed in ``reports/damaged_models``; their people are missing.
     Returns each person's ``reason`` and ``outcome``, which are also kept in ``retraining``.
     """
     history = read_daily(spark, daily)
-    stored = load_bundles(spark, models).select(
+    bundles, damaged = open_models(spark, models)
+    report_damage(spark, damaged, output)
+    if damaged:
+        set_damage_aside(spark, models)
+    stored = bundles.select(
         "subject_id",
         F.col("bundle_id").alias("old_bundle_id"),
         F.col("saved_at").alias("old_saved_at"),
@@ -86,10 +111,10 @@ def retrain_stale_models(
     return results.select("subject_id", "old_bundle_id", "reason", "outcome", *_MODEL_FIGURES)
 
 
-def _tuned_threshold(rows: DataFrame, fits: dict[int, dict]) -> float:
-    validation = with_pooled_model(rows.where(IS_VALIDATION), fits, F.lit(_TUNING_FIT))
-    scored = validation.withColumn("probability", sigmoid(log_odds()))
-    return metrics.tune_threshold(scored, []).first().threshold
+def _test_nights(model: GoodNightModel, rows: DataFrame) -> DataFrame:
+    threshold = F.lit(model.getThreshold()).alias("threshold")
+    scored = model.transform(rows.where(IS_TEST))
+    return scored.select(*DAY, "good_night", "probability", threshold, scored.prediction.cast(INT))
 
 
 def train_pooled_classifier(spark: SparkSession, daily: str, output: str) -> DataFrame:
@@ -100,33 +125,52 @@ def train_pooled_classifier(spark: SparkSession, daily: str, output: str) -> Dat
     to ``reports/pooled_metrics``. Returns the scored test nights; none unless the sub rows have
     both labels.
     """
-    with cached(personal.split_features(read_daily(spark, daily))) as all_rows:
-        training = all_rows.where(IS_TRAINING)
-        learners = F.expr(f"if({IS_SUB}, array({_TUNING_FIT}, {_FINAL_FIT}), array({_FINAL_FIT}))")
-        fits = fit_pooled(training, learners)
-        if _TUNING_FIT in fits:
-            fits[_FINAL_FIT]["medians"] = pooled_medians(training)
-        rows = all_rows if _TUNING_FIT in fits else all_rows.limit(0)
-        threshold = F.lit(_tuned_threshold(rows, fits))
-
-        def with_final_model(part: DataFrame) -> DataFrame:
-            fitted = with_pooled_model(part, fits, F.lit(_FINAL_FIT))
-            return fitted.withColumn("threshold", threshold)
-
-        tested = predict(with_final_model(rows.where(IS_TEST)))
-        results = tested.select(*DAY, "good_night", "probability", "threshold", "prediction")
-        predictions = write_table(results, output, "pooled_predictions")
+    with cached(personal.split_features(read_daily(spark, daily))) as rows:
+        try:
+            model = GoodNightClassifier(splitCol="split").fit(rows)
+        except OneClass:
+            model, rows = GoodNightModel.undecided(), rows.limit(0)
+        predictions = write_table(_test_nights(model, rows), output, "pooled_predictions")
         quality = metrics.classification_metrics(predictions, [])
         write_report(quality, output, "pooled_metrics")
 
         accuracy, n_test = quality.select("accuracy", "n_test").first()
-        figures = {"accuracy": F.lit(accuracy).cast(DOUBLE), "n_test": F.lit(n_test).cast(BIGINT)}
-        people = with_final_model(rows.select("subject_id", "boundary").distinct())
-        shared = people.withColumns({"model": F.struct(*MODEL.names), **figures})
+        figures = {
+            "model": model.as_struct(),
+            "threshold": F.lit(model.getThreshold()),
+            "accuracy": F.lit(accuracy).cast(DOUBLE),
+            "n_train": F.lit(model.getOrDefault("trainingRows")).cast(BIGINT),
+            "n_test": F.lit(n_test).cast(BIGINT),
+        }
+        shared = rows.select("subject_id", "boundary").distinct().withColumns(figures)
         replace_bundles(personal.to_bundles(shared, _now()), f"{output}/pooled_models")
     return predictions
 
 
+def train_pipeline(spark: SparkSession, daily: str, output: str, penalty: float = 1.0) -> DataFrame:
+    """Fit features and the population's classifier as a Spark ML pipeline, and save it.
+
+    It goes to ``pipeline``, from where ``PipelineModel.load`` restores it. Returns its terms on the
+    standardised scale; none, and nothing is saved, unless the sub rows have both labels.
+    """
+    stages = [NightFeatures(), GoodNightClassifier(splitCol="split", penalty=penalty)]
+    try:
+        fitted = Pipeline(stages=stages).fit(read_daily(spark, daily))
+    except OneClass:
+        return no_rows(spark, _TERMS)
+    with Location(spark, f"{output}/pipeline").replacing() as draft:
+        fitted.save(draft)
+    lists = (fitted.stages[-1].getOrDefault(f"{name}s") for name in _TERMS.names[1:])
+    return spark.createDataFrame(list(zip(FEATURES, *lists)), _TERMS)
+
+
+def apply_pipeline(spark: SparkSession, pipeline: str, daily: str, output: str) -> DataFrame:
+    """Score the nights of a daily table with a saved pipeline, into ``pipeline_predictions``."""
+    fitted = PipelineModel.load(Location(spark, pipeline).require("pipeline", "Train it first."))
+    scored = fitted.transform(read_daily(spark, daily))
+    return write_table(scored.select(*PIPELINE_PREDICTIONS.names), output, "pipeline_predictions")
+
+
 def evaluate_score_regressor(spark: SparkSession, daily: str, output: str) -> DataFrame:
     """Check how well boosted trees recover the score from the other daily columns.
 

@@ -53,9 +53,10 @@ def night_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights that change when a stored daily table takes in the later arrivals."""
-    samples, store = path_of(data_dir, "health_samples"), scratch_folder(spark)
-    history.refresh_daily_table(spark, samples, store, received_before=FIRST_LOAD_BEFORE)
-    return history.refresh_daily_table(spark, samples, store)
+    samples, store = load(spark, data_dir, "health_samples"), scratch_folder(spark)
+    is_early = samples["received_at"] < FIRST_LOAD_BEFORE
+    history.refresh_with_load(samples.where(is_early), store, 0)
+    return history.refresh_with_load(samples.where(~is_early), store, 1)
 
 
 def upsert_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:

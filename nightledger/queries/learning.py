@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.models import boosting, experiments, personal
 from nightledger.operators import features, scaling
+from nightledger.operators.selection import exact_quantiles
 from nightledger.operators.splits import IS_TRAINING, validation_split
 from nightledger.plans import end_to_end, training
 from nightledger.queries.data_folder import load, path_of
-from nightledger.schemas import DAY
-from nightledger.session import scratch_folder
+from nightledger.schemas import DAY, FEATURES
+from nightledger.session import cached, scratch_folder
 from nightledger.sources.model_store import publish_bundles
+from nightledger.sources.tables import no_rows
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,22 @@ def pooled_night_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_pooled_classifier(spark, history, scratch_folder(spark))
 
 
+def pooled_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median and quartiles of each feature over everyone's training rows."""
+    with cached(_training_rows(spark, data_dir).select(*FEATURES)) as rows:
+        quartiles = exact_quantiles(rows, FEATURES, [0.25, 0.5, 0.75])
+    found = [(feature, *own) for feature, own in zip(FEATURES, quartiles) if None not in own]
+    return spark.createDataFrame(found, "feature STRING, q1 DOUBLE, median DOUBLE, q3 DOUBLE")
+
+
+def saved_pipeline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable night, scored by the population's ML pipeline after saving and loading it."""
+    history, output = path_of(data_dir, "daily_history"), scratch_folder(spark)
+    if training.train_pipeline(spark, history, output).isEmpty():
+        return no_rows(spark, training.PIPELINE_PREDICTIONS)
+    return training.apply_pipeline(spark, f"{output}/pipeline", history, output)
+
+
 def evaluate_score_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out nights with the score that boosted trees recover from the other columns."""
     history = path_of(data_dir, "daily_history")

@@ -6,7 +6,6 @@ from nightledger.operators.exports import record_coverage
 from nightledger.plans import incremental
 from nightledger.queries.data_folder import path_of
 from nightledger.session import scratch_folder
-from nightledger.sources.store import Store
 from nightledger.streaming import requests, samples
 
 
@@ -51,11 +50,11 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request of the request feed."""
     output = scratch_folder(spark)
     requests.score_request_stream(spark, *_requests_and_models(data_dir), output).awaitTermination()
-    return Store(spark, output).read(requests.ANSWERS)
+    return requests.read_answers(spark, output)
 
 
 def stream_request_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored, rejected and unserved requests per day, as counted from the request feed."""
     output = scratch_folder(spark)
     requests.monitor_requests(spark, *_requests_and_models(data_dir), output).awaitTermination()
-    return Store(spark, output).read(requests.DAILY_COUNTS)
+    return requests.read_daily_counts(spark, output)

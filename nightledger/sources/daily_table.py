@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from nightledger.schemas import DAILY, DAY
 from nightledger.sources.location import Location
-from nightledger.sources.store import Store, Table
+from nightledger.sources.partitioned import Table, TableFolder
 from nightledger.sources.tables import hand_over_path
 
-# How stored tables are partitioned that are read by person.
-SUBJECT_BUCKET = "pmod(hash(subject_id), 32)"
-
-STORED_DAILY = Table("daily", DAILY, DAY, partition=SUBJECT_BUCKET)
+STORED_DAILY = Table("daily", DAILY)
 
 
 def daily_path(output: str, file_format: str) -> str:
@@ -37,11 +34,11 @@ def read_daily(spark: SparkSession, path: str, subject_id: int | None = None) ->
     ``subject_id`` names the owner of a CSV file that has no such column. Wrong headers and
     malformed values fail the job rather than turn into nulls.
     """
-    Location(spark, path).require("daily table", "Run the daily build first.")
+    path = Location(spark, path).require("daily table", "Run the daily build first.")
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(DAILY).parquet(path)
-    if (store := Store(spark, path)).has(STORED_DAILY):
-        return store.read(STORED_DAILY)
+    if (folder := TableFolder(spark, path)).has(STORED_DAILY):
+        return folder.read(STORED_DAILY)
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
     if subject_id is None:
         return reader.schema(DAILY).csv(path)

@@ -1,14 +1,13 @@
-"""The store of saved models: one bundle per person.
+"""The store of saved models: a partitioned Parquet table ``bundles``, with one row per person.
 
-Every change rewrites the table instead of adding to it. Scoring runs far more often than training
-and then reads a plain table, and a damaged file cannot bring an older bundle back to life.
-
-Serving leaves damaged files out and names them. Saving reads strictly, so that it fails rather than
-commits a part of the store as the whole. Errors of access or configuration fail both.
+A save overwrites only the partitions of its people. Reads are strict, and damage is looked for only
+once one has failed. Serving then leaves the damaged files out and names them. Saving also moves
+them to the folder ``_damaged``: the sound bundles stay, and the others count as missing until they
+are published or trained again. Errors of access or configuration are never taken for damage.
 """
 
 import logging
-import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -18,19 +17,17 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.bundles import current_bundles
 from nightledger.schemas import BUNDLES
-from nightledger.sources.location import Location
-from nightledger.sources.store import Store, Table
-from nightledger.sources.tables import list_files, no_rows, read_files
+from nightledger.session import scratch_folder
+from nightledger.sources.location import Location, is_damage, path_of_uri, unique_tag
+from nightledger.sources.partitioned import Table, TableFolder, open_for_update
+from nightledger.sources.tables import no_rows, read_files
 
 _log = logging.getLogger(__name__)
 
-_TABLE = Table("bundles", BUNDLES)
+# Small buckets, of some thousand people, limit what one damaged file can take with it.
+STORED_BUNDLES = Table("bundles", BUNDLES, fineness=16)
 
-# What Hadoop and Parquet say of content that is there but wrong.
-_DAMAGE = re.compile(
-    "ChecksumException|is not a Parquet file|corrupted file|can not read class"
-    "|ParquetDecodingException|FAILED_TO_UNCOMPRESS|could not decompress|EOFException"
-)
+_SPARK_ERRORS = Py4JJavaError, PySparkException
 
 
 class Models(NamedTuple):
@@ -41,83 +38,72 @@ class Models(NamedTuple):
 
 
 def open_models(spark: SparkSession, path: str) -> Models:
-    """What can be loaded from a model store or from a plain Parquet table of bundles.
+    """A snapshot of what can be loaded from a model store, or from a Parquet table of bundles.
 
-    A missing store or a damaged file is not an error: the bundles in it are simply not there.
+    A missing store or a damaged file is not an error: the bundles in it are simply not there. Later
+    changes to the store do not reach the snapshot.
     """
-    try:
-        stored = Store(spark, path).folders(_TABLE)
-    except (Py4JJavaError, ValueError) as error:
-        if not isinstance(error, ValueError) and not _DAMAGE.search(str(error)):
-            raise
-        return Models(no_rows(spark, BUNDLES), [f"{path}/manifests"])
-    (table,) = stored or [path]
-    if not Location(spark, table).exists():
-        return Models(no_rows(spark, BUNDLES), stored)
-    sound, damaged = _sort_files(spark, table)
-    bundles = read_files(spark, table, sound, BUNDLES)
-    return Models(bundles if stored else current_bundles(bundles), damaged)
-
-
-def _sort_files(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:
-    """The files of ``table`` that can be read to their end, and those that are damaged."""
-    lenient = spark.read.schema(BUNDLES).option("ignoreCorruptFiles", True).parquet(table)
-    by_file = lenient.groupBy(F.col("_metadata.file_path").alias("uri"))
-    decoded = by_file.agg(F.count_if(F.hash(*BUNDLES.names) % 2 < 2).alias("count"))
-    whole = by_file.count().join(decoded, ["uri", "count"])
-    files = list_files(spark, table).join(whole, "uri", "left").select("path", "count").collect()
-    damaged = [path for path, count in files if not count and _is_damaged(spark, table, path)]
-    return sorted({path for path, _ in files} - set(damaged)), sorted(damaged)
+    folder = TableFolder(spark, path, lenient=True)
+    is_store = folder.has(STORED_BUNDLES)
+    scan = folder.read(STORED_BUNDLES) if is_store else _scan_plain_table(folder.root)
 
+    def snapshot(rows: DataFrame) -> DataFrame:
+        copy = f"{scratch_folder(spark)}/bundles"
+        (rows if is_store else current_bundles(rows)).write.parquet(copy)
+        return spark.read.schema(BUNDLES).parquet(copy)
 
-def _is_damaged(spark: SparkSession, table: str, path: str) -> bool:
-    """Whether a file that gave too few rows is damaged. It may be empty, or out of reach."""
     try:
-        read_files(spark, table, [path], BUNDLES).write.format("noop").mode("append").save()
-    except (Py4JJavaError, PySparkException) as error:
-        if _DAMAGE.search(str(error)):
-            return True
-        raise
-    return False
+        return Models(snapshot(scan), folder.journal.damaged)
+    except _SPARK_ERRORS as error:
+        if not is_damage(error):
+            raise
+    sound, damaged = _sort_files(scan)
+    # A plain table may keep columns in the names of its folders.
+    options = {} if is_store or not folder.root.is_folder() else {"basePath": path}
+    rows = read_files(spark, sound, BUNDLES, **options)
+    return Models(snapshot(rows), folder.journal.damaged + damaged)
 
 
 def load_bundles(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """The bundles of ``open_models``.
-
-    Damaged files are logged and, given a job's ``output``, listed in ``reports/damaged_models``.
-    """
+    """The bundles of ``open_models``, after ``report_damage``."""
     bundles, damaged = open_models(spark, path)
+    report_damage(spark, damaged, output)
+    return bundles
+
+
+def report_damage(spark: SparkSession, damaged: Sequence[str], output: str | None) -> None:
+    """Log damaged files and, given a job's ``output``, list them in ``reports/damaged_models``."""
     for file in damaged:
         _log.warning("No models loaded from %s, which is damaged.", file)
     if output:
         with Location(spark, f"{output}/reports/damaged_models").replacing() as draft:
             Location(spark, f"{draft}/files.txt").create("".join(f"{file}\n" for file in damaged))
-    return bundles
 
 
-def _read_strictly(spark: SparkSession, path: str) -> DataFrame:
-    store = Store(spark, path)
-    if store.has(_TABLE) or not Location(spark, path).exists():
-        return store.read(_TABLE)
-    return current_bundles(spark.read.schema(BUNDLES).parquet(path))
+def set_damage_aside(spark: SparkSession, path: str) -> list[str]:
+    """Move a model store's damaged files to its folder ``_damaged``, and say where they are."""
+    folder, tag, moved = open_for_update(spark, path, lenient=True), unique_tag(), []
+    _, damaged = _sort_files(folder.read(STORED_BUNDLES))
+    for file in damaged:
+        target = folder.root / "/".join(["_damaged", tag, *file.split("/")[-2:]])
+        Location(spark, file).move_to(target)
+        _log.warning("Set the damaged model file %s aside, as %s.", file, target.path)
+        moved.append(target.path)
+    if folder.journal.damaged:
+        folder.commit()
+    return moved
 
 
 def replace_bundles(bundles: DataFrame, path: str) -> None:
     """Make ``bundles``, one per person, the whole content of the store."""
-    store = Store(bundles.sparkSession, path)
-    store.replace(_TABLE, bundles)
-    store.commit()
+    folder = open_for_update(bundles.sparkSession, path, lenient=True)
+    folder.replace(STORED_BUNDLES, bundles)
+    folder.commit()
 
 
 def save_bundles(bundles: DataFrame, path: str) -> None:
-    """Store one bundle per person, in place of whatever those people had before.
-
-    If the other people's bundles cannot all be read, this fails and the store stays as it is.
-    """
-    store = Store(bundles.sparkSession, path)
-    others = _read_strictly(store.spark, path).join(bundles, "subject_id", "anti")
-    store.replace(_TABLE, others.unionByName(bundles))
-    store.commit()
+    """Store one bundle per person, in place of whatever those people had before."""
+    _upsert(bundles, path, lambda stored: bundles)
 
 
 def publish_bundles(bundles: DataFrame, path: str) -> None:
@@ -125,13 +111,66 @@ def publish_bundles(bundles: DataFrame, path: str) -> None:
 
     Bundles may come in any order and any number of times; with nothing newer, nothing is written.
     """
-    spark = bundles.sparkSession
-    newer = current_bundles(bundles)
-    if Location(spark, path).exists():
-        recency = F.struct("saved_at", "bundle_id")
-        stored = _read_strictly(spark, path).select("subject_id", recency.alias("stored"))
-        newer = newer.join(stored, "subject_id", "left")
-        newer = newer.where(F.isnull("stored") | (recency > F.col("stored"))).drop("stored")
-        if newer.isEmpty():
-            return
-    save_bundles(newer, path)
+    offered, recency = current_bundles(bundles), F.struct("saved_at", "bundle_id")
+
+    def newer_than(stored: DataFrame) -> DataFrame:
+        known = stored.select("subject_id", recency.alias("stored"))
+        compared = offered.join(known, "subject_id", "left")
+        return compared.where(F.isnull("stored") | (recency > F.col("stored"))).drop("stored")
+
+    _upsert(offered, path, newer_than)
+
+
+def _upsert(offered: DataFrame, path: str, choose: Callable[[DataFrame], DataFrame]) -> None:
+    """Store what ``choose`` picks of the ``offered`` bundles, given those of their partitions."""
+    spark = offered.sparkSession
+    folder = open_for_update(spark, path, lenient=True)
+    if not folder.has(STORED_BUNDLES):
+        # A store that begins in the folder of a plain table takes over that table's bundles.
+        earlier = load_bundles(spark, path) if folder.root.exists() else no_rows(spark, BUNDLES)
+        chosen = choose(earlier)
+        replace_bundles(earlier.join(chosen, "subject_id", "anti").unionByName(chosen), path)
+        return
+    stored = folder.read(STORED_BUNDLES, offered)
+    if folder.journal.damaged or _is_damaged(stored):
+        set_damage_aside(spark, path)
+        folder = open_for_update(spark, path)
+        stored = folder.read(STORED_BUNDLES, offered)
+    if not (chosen := choose(stored)).isEmpty():
+        folder.upsert(STORED_BUNDLES, chosen.select("subject_id"), chosen)
+        folder.commit()
+
+
+def _scan_plain_table(table: Location) -> DataFrame:
+    if not table.exists():
+        return no_rows(table.spark, BUNDLES)
+    return table.spark.read.schema(BUNDLES).parquet(table.path)
+
+
+def _is_damaged(scan: DataFrame) -> bool:
+    """Whether decoding all of ``scan`` meets wrong content. Any other failure is raised."""
+    try:
+        scan.write.format("noop").mode("append").save()
+    except _SPARK_ERRORS as error:
+        if is_damage(error):
+            return True
+        raise
+    return False
+
+
+def _sort_files(scan: DataFrame) -> tuple[list[str], list[str]]:
+    """The files of ``scan`` that are sound, and those that are proved to be damaged.
+
+    A lenient read clears the files that yield all their rows. The others may also be empty or out
+    of reach, so each is then read strictly.
+    """
+    spark, files = scan.sparkSession, set(map(path_of_uri, scan.inputFiles()))
+    if not files:
+        return [], []
+    lenient = read_files(spark, files, BUNDLES, ignoreCorruptFiles=True)
+    by_file = lenient.groupBy(F.col("_metadata.file_path").alias("uri"))
+    decoded = by_file.agg(F.count_if(F.hash(*BUNDLES.names) % 2 < 2).alias("count"))
+    whole = by_file.count().join(decoded, ["uri", "count"])
+    doubtful = files - {path_of_uri(uri) for uri, _ in whole.collect()}
+    damaged = {file for file in doubtful if _is_damaged(read_files(spark, [file], BUNDLES))}
+    return sorted(files - damaged), sorted(damaged)

@@ -1,7 +1,6 @@
 """Parquet tables and reports, read with declared schemas."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from nightledger.schemas import UPLOAD_TABLES
 from nightledger.session import read_with_settings
-from nightledger.sources.location import Location
+from nightledger.sources.location import Location, without_globs
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -38,29 +37,19 @@ def _scan_settings(schema: StructType) -> dict[str, str]:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder."""
-    Location(spark, path).require("table")
+    path = Location(spark, path).require("table")
     return read_with_settings(
         spark, _scan_settings(schema), lambda session: session.read.schema(schema).parquet(path)
     )
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The data files of a table, unread: ``path``, also as ``uri``, ``size`` and ``modified``."""
-    return spark.read.load(path, "binaryFile").selectExpr(
-        "path", "_metadata.file_path AS uri", "length AS size", "modificationTime AS modified"
-    )
-
-
 def read_files(
-    spark: SparkSession, table: str, paths: Sequence[str], schema: StructType
+    spark: SparkSession, paths: Collection[str], schema: StructType, **options: str | bool
 ) -> DataFrame:
-    """Those of the ``list_files`` of ``table`` that have these ``paths``."""
+    """Just these Parquet files or folders, if any."""
     if not paths:
         return no_rows(spark, schema)
-    reader = spark.read.schema(schema)
-    if Location(spark, table).is_folder():
-        reader = reader.option("basePath", table)
-    return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
+    return spark.read.load([*map(without_globs, paths)], "parquet", schema, **options)
 
 
 def read_table_stream(

@@ -16,35 +16,28 @@ from nightledger.operators.monitoring import REQUEST_COUNTS, daily_request_count
 from nightledger.operators.requests import parse_requests, validate_requests
 from nightledger.operators.scoring import answer, score_requests
 from nightledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, REQUESTS, STRING, struct
-from nightledger.session import cached, scratch_folder
+from nightledger.session import cached
 from nightledger.sources.model_store import load_bundles
-from nightledger.sources.store import Store, Table
-from nightledger.sources.tables import read_text_stream, write_table
-from nightledger.streaming.runner import CATCH_UP, Pace, feed_store
-
-ANSWERS = Table(
-    "answers",
-    struct(
-        request_id=BIGINT,
-        subject_id=BIGINT,
-        status=STRING,
-        error_field=STRING,
-        prediction=INT,
-        label=STRING,
-        probability=DOUBLE,
-        threshold=DOUBLE,
-        boundary=DOUBLE,
-    ),
+from nightledger.sources.partitioned import Table, TableFolder
+from nightledger.sources.tables import read_table, read_table_stream, read_text_stream
+from nightledger.streaming.runner import CATCH_UP, Pace, Relay, append_table, feed_tables
+
+_ANSWERS = struct(
+    request_id=BIGINT,
+    subject_id=BIGINT,
+    status=STRING,
+    error_field=STRING,
+    prediction=INT,
+    label=STRING,
+    probability=DOUBLE,
+    threshold=DOUBLE,
+    boundary=DOUBLE,
 )
-DAILY_COUNTS = Table(
-    "daily_counts", struct(date=DATE, **dict.fromkeys(REQUEST_COUNTS, BIGINT)), ["date"]
+_DAILY_COUNTS = Table(
+    "daily_counts", struct(date=DATE, **dict.fromkeys(REQUEST_COUNTS, BIGINT)), key="date"
 )
 
 
-def _model_snapshot(spark: SparkSession, models: str, output: str) -> DataFrame:
-    return write_table(load_bundles(spark, models, output), scratch_folder(spark), "models")
-
-
 def _is_first_nearby(ids: pa.Array) -> pa.Array:
     return pc.equal(pc.index_in(ids, ids), pa.array(np.arange(len(ids))))
 
@@ -59,15 +52,30 @@ def _new_requests(deliveries: DataFrame) -> DataFrame:
 
 def score_request_stream(
     spark: SparkSession, requests: str, models: str, output: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Answer requests as they arrive, each once, into the store table ``ANSWERS``."""
-    current = _model_snapshot(spark, models, output)
-
-    def append_answers(store: Store, batch: DataFrame) -> None:
-        store.write(ANSWERS, score_requests(batch, current))
-
-    deliveries = read_text_stream(spark, requests, REQUESTS, pace.files_per_batch)
-    return feed_store(_new_requests(deliveries), output, append_answers, pace)
+) -> Relay:
+    """Answer requests as they arrive, each once, and append the answers to the table ``answers``.
+
+    One stream drops repeated deliveries and appends the rest to the table ``requests``. A second
+    joins those to the models. They are apart because only a stream without state runs adaptively,
+    and so splits the requests of a sender who dominates a batch, whenever that sender appears.
+    """
+    current = load_bundles(spark, models, output)
+    accepted = _new_requests(read_text_stream(spark, requests, REQUESTS, pace.files_per_batch))
+    intake = append_table(accepted, output, "requests", pace)
+    try:
+        if not pace.interval:
+            intake.awaitTermination()
+        waiting = read_table_stream(spark, f"{output}/requests", accepted.schema)
+        answers = score_requests(waiting, current)
+        return Relay(intake, append_table(answers, output, "answers", pace))
+    except BaseException:
+        intake.stop()
+        raise
+
+
+def read_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The answers that ``score_request_stream`` has committed so far."""
+    return read_table(spark, f"{output}/answers", _ANSWERS)
 
 
 def monitor_requests(
@@ -78,25 +86,26 @@ def monitor_requests(
     rules: Rules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Count scored, rejected and unserved requests per day, in the store table ``DAILY_COUNTS``."""
-    current = _model_snapshot(spark, models, output)
+    """Count scored, rejected and unserved requests per day, in the table ``daily_counts``."""
+    current = load_bundles(spark, models, output)
+    sums = [F.sum(count).alias(count) for count in REQUEST_COUNTS]
 
-    def add_counts(store: Store, batch: DataFrame) -> None:
+    def add_counts(folder: TableFolder, batch: DataFrame, number: int) -> None:
         with cached(batch):
             answers = answer(batch.where("is_new"), current)
             added = daily_request_counts(batch.where("NOT is_new"), answers, rules)
-            sums = (F.sum(count).alias(count) for count in REQUEST_COUNTS)
-            totals = (
-                added.withColumn("touched", F.lit(True))
-                .unionByName(store.read(DAILY_COUNTS), allowMissingColumns=True)
-                .groupBy("date")
-                .agg(F.max("touched").alias("touched"), *sums)
+            folder.rewrite(
+                _DAILY_COUNTS, added, lambda old: old.union(added).groupBy("date").agg(*sums)
             )
-            store.write(DAILY_COUNTS, totals.where("touched"))
 
     # A batch holds the requests not seen before, and a bare receipt for every delivery.
     deliveries = read_text_stream(spark, requests, REQUESTS, pace.files_per_batch)
     new_requests = _new_requests(deliveries).withColumn("is_new", F.lit(True))
     receipts = deliveries.select("sent_at", F.lit(False).alias("is_new"))
     stream = new_requests.unionByName(receipts, allowMissingColumns=True)
-    return feed_store(stream, output, add_counts, pace)
+    return feed_tables(stream, output, add_counts, pace)
+
+
+def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that ``monitor_requests`` has committed so far."""
+    return TableFolder(spark, output).read(_DAILY_COUNTS)

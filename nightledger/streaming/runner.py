@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightledger.session import STATE_ON_DISK, default_settings
-from nightledger.sources.store import Retention, Store
+from nightledger.sources.partitioned import TableFolder, open_for_update
 from nightledger.sources.tables import no_rows
 
+CHECKPOINT = "checkpoint"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -19,52 +22,97 @@ class Pace:
         interval: Look for new files this often, such as ``"1 minute"``. By default the stream
             works off what has arrived and then stops.
         files_per_batch: The most files in one batch; by default all that are waiting.
-        keep_versions: If given, a stream removes those of the store folders that it wrote in this
-            run which none of so many latest versions uses. By default it removes nothing.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    keep_versions: int | None = None
 
 
 CATCH_UP = Pace()
 
 
-def checkpointed_writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWriter:
+@dataclass(frozen=True)
+class Relay:
+    """Two streams that are handled as one, the ``second`` reading what the ``first`` writes."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def processAllAvailable(self) -> None:
+        """Wait until all input so far has passed through both."""
+        self.first.processAllAvailable()
+        self.second.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait for the end of the second. If either fails, the other is stopped."""
+        try:
+            while not self.second.awaitTermination(1):
+                if error := self.first.exception():
+                    raise error
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop both."""
+        self.first.stop()
+        self.second.stop()
+
+
+def checkpointed_writer(
+    stream: DataFrame, output: str, pace: Pace, checkpoint: str = CHECKPOINT
+) -> DataStreamWriter:
     """A writer that keeps its offsets next to its output, so that a restart finds them."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/checkpoint")
+    return writer.option("checkpointLocation", f"{output}/{checkpoint}")
+
+
+def append_table(stream: DataFrame, output: str, name: str, pace: Pace) -> StreamingQuery:
+    """Append ``stream`` to the Parquet table ``name``, exactly once, through Spark's file sink."""
+    writer = checkpointed_writer(stream, output, pace, f"{CHECKPOINT}/{name}")
+    # A stream copies the session's settings as it starts, and keeps them in its checkpoint.
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
+        return writer.start(f"{output}/{name}", "parquet")
 
 
-def feed_store(
-    stream: DataFrame, output: str, absorb: Callable[[Store, DataFrame], object], pace: Pace
+def is_due(folder: TableFolder, feed: str, load: int) -> bool:
+    """Whether the numbered ``load`` of a ``feed`` comes next, rather than being the last one done.
+
+    A load is committed with the marks ``feed`` and ``load``. Any other number is an error.
+    """
+    marks = folder.journal.marks
+    done = marks["load"] if marks.get("feed") == feed else -1
+    if load not in (done, done + 1):
+        raise RuntimeError(f"{folder.root.path} is at load {done}, but {feed} is at {load}.")
+    return load > done
+
+
+def feed_tables(
+    stream: DataFrame,
+    output: str,
+    take_in: Callable[[TableFolder, DataFrame, int], object],
+    pace: Pace,
+    checkpoint: str = CHECKPOINT,
+    **marks: Any,
 ) -> StreamingQuery:
-    """Let ``absorb`` apply every batch of ``stream`` to the store at ``output`` exactly once.
+    """Let ``take_in`` apply every numbered batch to the tables at ``output`` exactly once.
 
-    A batch's changes are committed together with its number. Spark repeats the last batch after a
-    stop, and the store then either lacks all of it or knows that it is done.
+    A batch's changes are committed together with its number and ``marks``. Spark repeats the last
+    batch after a stop, and the tables then either lack all of it or know that it is done.
     """
     spark = stream.sparkSession
-    retention = None if pace.keep_versions is None else Retention(pace.keep_versions)
-
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(spark, output)
-        done = store.progress.get("batch_id", -1)
-        if batch_id == done:
+    folder = open_for_update(spark, output)
+
+    def commit_batch(batch: DataFrame, number: int) -> None:
+        if is_due(folder, checkpoint, number):
+            # The union moves the batch to the caller's session. A stateful stream's own session
+            # has adaptive execution, and with it the splitting of skewed joins, switched off.
+            take_in(folder, no_rows(spark, batch.schema).unionByName(batch), number)
+            folder.commit(feed=checkpoint, load=number, **marks)
+        else:
             # The stream's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        if batch_id != done + 1:
-            raise RuntimeError(f"{output} is at batch {done}, but its checkpoint is at {batch_id}.")
-        # The union moves the batch to the caller's session. A stateful stream's own session has
-        # adaptive execution, and with it the splitting of skewed joins, switched off.
-        absorb(store, no_rows(spark, batch.schema).unionByName(batch))
-        store.commit(batch_id=batch_id)
-        if retention:
-            retention.tidy(store)
 
-    # A stream copies the session's settings as it starts, and keeps them in its checkpoint.
+    writer = checkpointed_writer(stream, output, pace, checkpoint).foreachBatch(commit_batch)
     with default_settings(spark, STATE_ON_DISK):
-        return checkpointed_writer(stream, output, pace).foreachBatch(commit_batch).start()
+        return writer.start()

@@ -5,12 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.tallies import tally_samples
-from nightledger.plans.incremental import Rollup
+from nightledger.plans.incremental import Rollup, rule_marks
 from nightledger.schemas import EXPORTS, SAMPLES
 from nightledger.sources.health_xml import parse_exports, valid_records
+from nightledger.sources.partitioned import TableFolder
 from nightledger.sources.record_folders import FOLDERS, lay_out, read_records, records_path
 from nightledger.sources.tables import read_table_stream, read_text_stream
-from nightledger.streaming.runner import CATCH_UP, Pace, checkpointed_writer, feed_store
+from nightledger.streaming.runner import CATCH_UP, Pace, checkpointed_writer, feed_tables
 
 
 def ingest_exports(
@@ -40,9 +41,13 @@ def maintain_rollup(
 ) -> StreamingQuery:
     """Keep a day-level table equal to its batch version over the samples seen so far.
 
-    Samples come more than a year late, so there is no watermark, and the state lives in the
-    store's tables instead of executor memory. ``rollup.read`` gives the table.
+    Samples come more than a year late, so there is no watermark, and the state lives in Parquet
+    tables instead of executor memory. ``rollup.read`` gives the table.
     """
+
+    def take_in(folder: TableFolder, batch: DataFrame, number: int) -> None:
+        rollup.take_in(folder, batch, rules, number)
+
     stream = read_table_stream(spark, samples, SAMPLES, pace.files_per_batch)
     tallies = tally_samples(stream, rules, rollup.record_types)
-    return feed_store(tallies, output, lambda store, new: rollup.absorb(store, new, rules), pace)
+    return feed_tables(tallies, output, take_in, pace, **rule_marks(spark, output, rules))

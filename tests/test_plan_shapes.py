@@ -4,7 +4,9 @@ import io
 import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from functools import reduce
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +18,16 @@ from nightledger.operators.daily import build_daily, tally_signals
 from nightledger.operators.monitoring import model_change_impact
 from nightledger.operators.requests import check_requests
 from nightledger.operators.scoring import explain_predictions, score_requests
-from nightledger.operators.tallies import tally_samples
+from nightledger.operators.staging import stage_heart_rate
+from nightledger.plans.history import refresh_with_load
 from nightledger.plans.incremental import DAILY_TABLE
 from nightledger.queries import evaluation, profiles, serving, signals
 from nightledger.queries.catalog import QUERIES
 from nightledger.queries.data_folder import load, path_of
 from nightledger.schemas import BUNDLES, EXPORTS, REQUESTS
-from nightledger.sources import tables
-from nightledger.sources.store import Store
-from nightledger.streaming.runner import CATCH_UP, feed_store
+from nightledger.sources import partitioned, tables
+from nightledger.streaming.requests import score_request_stream
+from nightledger.streaming.runner import CATCH_UP, Pace, feed_tables
 from tests.builders import (
     ARRIVAL,
     at,
@@ -34,9 +37,11 @@ from tests.builders import (
     frame,
     request,
     samples_frame,
+    segment,
     whole_day,
 )
 from tests.compare import assert_same_rows
+from tests.stops import data_files
 
 ANALYTICAL = [
     name
@@ -44,6 +49,14 @@ ANALYTICAL = [
     if query.__module__ in {module.__name__ for module in (signals, profiles, evaluation, serving)}
 ]
 
+AS_ON_A_LARGE_TABLE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
@@ -121,6 +134,19 @@ def test_a_million_samples_of_one_night_collapse_before_any_sort(spark):
     assert tally_signals(samples).count() < 300
 
 
+def skewed_requests(spark) -> tuple[DataFrame, DataFrame]:
+    """Requests of which a third come from one sender, and a model for everyone."""
+    # Skew is measured in compressed bytes, so the requests have to differ as real ones do.
+    rates = (F.expr(f"60 + 10 * sin(id * {night}) AS hr{night}") for night in range(1, 8))
+    deliveries = spark.range(0, 9000, numPartitions=8).select(
+        F.col("id").alias("request_id"),
+        F.expr("if(id % 3 = 0, 1, id) AS subject_id"),
+        F.lit(ARRIVAL).alias("sent_at"),
+        F.to_json(F.struct(*rates, F.lit(0).alias("dow"))).alias("body"),
+    )
+    return deliveries, frame(spark, (bundle(i, subject_id=i) for i in range(9000)), BUNDLES)
+
+
 @pytest.mark.parametrize(
     ("job", "n_joins"),
     [
@@ -130,29 +156,42 @@ def test_a_million_samples_of_one_night_collapse_before_any_sort(spark):
     ],
 )
 def test_a_dominant_sender_is_split_over_tasks(spark, job, n_joins):
-    # Skew is measured in compressed bytes, so the requests have to differ as real ones do.
-    rates = (F.expr(f"60 + 10 * sin(id * {night}) AS hr{night}") for night in range(1, 8))
-    deliveries = spark.range(0, 9000, numPartitions=8).select(
-        F.col("id").alias("request_id"),
-        F.expr("if(id % 3 = 0, 1, id) AS subject_id"),
-        F.lit(ARRIVAL).alias("sent_at"),
-        F.to_json(F.struct(*rates, F.lit(0).alias("dow"))).alias("body"),
-    )
-    saved = frame(spark, (bundle(i, subject_id=i) for i in range(9000)), BUNDLES)
-    as_on_a_large_table = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, as_on_a_large_table):
-        result = job(deliveries, saved).withColumn("task", F.spark_partition_id())
+    with settings(spark, AS_ON_A_LARGE_TABLE):
+        result = job(*skewed_requests(spark)).withColumn("task", F.spark_partition_id())
         rows_per_task = Counter(row.task for row in result.collect())
         assert max(rows_per_task.values()) < rows_per_task.total() / 10
         assert plan_of(result).count("Join(skew=true)") >= n_joins
 
 
+def test_a_sender_who_floods_a_running_stream_is_split_over_tasks(spark, folder):
+    deliveries, saved = skewed_requests(spark)
+    saved.write.parquet(f"{folder}/models")
+    feed = deliver(folder, "prediction_requests", [request(-1, body(), subject_id=2)])
+    with settings(spark, AS_ON_A_LARGE_TABLE):
+        relay = score_request_stream(spark, feed, f"{folder}/models", folder, Pace("1 second"))
+        try:
+            deliver(folder, "prediction_requests", deliveries.toArrow().to_pylist())
+            relay.processAllAvailable()
+        finally:
+            relay.stop()
+    per_task = [pq.read_metadata(file).num_rows for file in data_files(folder, "answers")]
+    assert sum(per_task) == 9001 and max(per_task) < 900
+
+
+def test_a_million_readings_of_one_night_meet_its_stages_in_many_tasks(spark):
+    readings = spark.range(0, 1_000_000, numPartitions=16).select(
+        F.lit(1).alias("subject_id"),
+        F.lit(HEART_RATE).alias("record_type"),
+        (at(0, 22) + F.rand(1) * 3600).alias("timestamp_start"),
+        F.lit("60").alias("value"),
+    )
+    samples = samples_frame(spark, [segment("deep", 0, 60), segment("rem", 60, 90)])
+    with settings(spark, AS_ON_A_LARGE_TABLE):
+        stages = stage_heart_rate(samples.unionByName(readings, allowMissingColumns=True))
+        assert {row.stage: row.n_readings for row in stages.collect()} == {"deep": 10**6, "rem": 0}
+        assert "Join(skew=true)" in plan_of(stages)
+
+
 @pytest.mark.parametrize("n_ids", [3, 4])
 def test_upload_ids_are_broadcast_only_up_to_their_limit(spark, monkeypatch, n_ids):
     monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", 3)
@@ -165,12 +204,12 @@ def test_batches_of_a_stateful_stream_run_adaptively(spark, folder):
     feed, plans = deliver(folder, "prediction_requests", [request(1, body())]), []
     stream = tables.read_table_stream(spark, feed, REQUESTS).dropDuplicates(["request_id"])
 
-    def look(store, batch: DataFrame) -> None:
+    def look(folder, batch: DataFrame, number: int) -> None:
         senders = batch.groupBy("subject_id").count()
         senders.collect()
         plans.append(plan_of(senders))
 
-    feed_store(stream, f"{folder}/out", look, CATCH_UP).awaitTermination()
+    feed_tables(stream, f"{folder}/out", look, CATCH_UP).awaitTermination()
     assert "AdaptiveSparkPlan" in plans[0]
 
 
@@ -206,23 +245,25 @@ def test_a_stream_of_uploads_is_decoded_one_at_a_time(spark, tiny_data):
     assert n_batches == n_rows > 1
 
 
-def test_an_update_of_many_people_opens_only_the_months_that_it_touches(spark, folder, monkeypatch):
-    def everyone(*days: int) -> DataFrame:
-        one = samples_frame(spark, (row for n in days for row in whole_day(n, bpm=50 + n)))
-        return one.withColumn("subject_id", F.explode(F.expr("sequence(1L, 1500L)")))
-
-    store, plans, write = Store(spark, folder), {}, Store.write
-    DAILY_TABLE.absorb(store, tally_samples(everyone(0, 40, 70)))
-
-    def look(self, table, rows, *args, **kwargs):
-        plans[table.name] = plan_of(rows, "formatted")
-        return write(self, table, rows, *args, **kwargs)
-
-    monkeypatch.setattr(Store, "write", look)
-    DAILY_TABLE.absorb(store, tally_samples(everyone(40, 41)))
-    assert re.search(r"PartitionFilters: .*part#\d+ = 202402", plans["measures"])
-    assert re.search(r"PartitionFilters: .*part#\d+ INSET", plans["daily"])
-    assert_same_rows(store.read(DAILY_TABLE.table), build_daily(everyone(0, 40, 70, 40, 41)))
+def test_an_update_overwrites_only_its_years_and_people(spark, folder, monkeypatch):
+    def samples_of(n_people: int, *days: int) -> DataFrame:
+        one = samples_frame(spark, (row for n in days for row in whole_day(n, bpm=50 + n % 9)))
+        return one.withColumn("subject_id", F.explode(F.expr(f"sequence(1L, {n_people}L)")))
+
+    def overwritten_by(samples: DataFrame, load: int) -> list[str]:
+        before = data_files(folder, "tallies") | data_files(folder, "daily")
+        refresh_with_load(samples, folder, load)
+        return sorted(str(file.parent.relative_to(folder)) for file in before - data_files(folder))
+
+    loads = samples_of(1500, -400, -40, 40), samples_of(1500, 40, 41), samples_of(1, -39)
+    with monkeypatch.context() as patch:
+        patch.setattr(partitioned, "BUCKET_BYTES", 8000)
+        refresh_with_load(loads[0], folder, 0)
+    tallies = [name for name in overwritten_by(loads[1], 1) if name.startswith("tallies")]
+    assert tallies and all(name.startswith("tallies/part=2024-") for name in tallies)
+    daily, tallies = overwritten_by(loads[2], 2)
+    assert re.fullmatch(r"daily/part=\d+-of-\d+", daily) and "part=2023-" in tallies
+    assert_same_rows(DAILY_TABLE.read(spark, folder), build_daily(reduce(DataFrame.union, loads)))
 
 
 def test_trees_learn_from_the_same_partitions_in_any_session(spark, tiny_data, monkeypatch):

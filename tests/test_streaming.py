@@ -1,6 +1,7 @@
 """Streams give the batch results, in any batching and across stops."""
 
 import random
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,14 @@ from nightledger.plans import incremental
 from nightledger.queries import streams
 from nightledger.queries.data_folder import path_of
 from nightledger.session import STATE_ON_DISK
-from nightledger.sources import store as store_module
-from nightledger.sources.store import Store
+from nightledger.sources import partitioned
+from nightledger.sources.journal import Journal
 from nightledger.streaming import requests, samples
 from nightledger.streaming.runner import Pace
 from tests import brute_force
 from tests.builders import at, day, deliver, numbered, read_rows, sample, segment, whole_day
 from tests.compare import assert_same_rows, by_sql
+from tests.stops import data_files
 
 
 def shuffled_thirds(rows: list[dict]) -> list[list[dict]]:
@@ -28,15 +30,15 @@ def shuffled_thirds(rows: list[dict]) -> list[list[dict]]:
 
 def run_with_a_crash(start, monkeypatch, after_commit: bool) -> None:
     """Run a stream that dies just before or just after its commit, and then restart it."""
-    commit = Store.commit
+    commit = Journal.commit
 
-    def crash(store: Store, **progress) -> None:
+    def crash(journal: Journal, **marks) -> None:
         if after_commit:
-            commit(store, **progress)
+            commit(journal, **marks)
         raise RuntimeError("crashed on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        patch.setattr(Store, "commit", crash)
+        patch.setattr(Journal, "commit", crash)
         start().awaitTermination()
     start().awaitTermination()
 
@@ -53,7 +55,7 @@ def run_with_a_crash(start, monkeypatch, after_commit: bool) -> None:
 def test_a_rollup_is_right_after_every_batch(
     spark, tiny_data, folder, monkeypatch, rollup, equivalent
 ):
-    monkeypatch.setattr(store_module, "FAN_IN", 3)
+    monkeypatch.setattr(partitioned, "BUCKET_BYTES", 20_000)
     feed, output = path_of(folder, "health_samples"), f"{folder}/out"
     for i, rows in enumerate(shuffled_thirds(read_rows(tiny_data, "health_samples"))):
         deliver(folder, "health_samples", rows)
@@ -93,20 +95,44 @@ def test_nights_that_become_invalid_or_spare_disappear(spark, folder):
     assert_same_rows(days.select("date"), [(day(2),), (day(3),)])
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "equivalent"),
-    [
-        (requests.score_request_stream, requests.ANSWERS, "score_requests"),
-        (requests.monitor_requests, requests.DAILY_COUNTS, "stream_request_monitor"),
-    ],
-)
-def test_a_request_counts_once(spark, tiny_data, folder, monkeypatch, job, table, equivalent):
-    models = deliver(folder, "model_bundles", read_rows(tiny_data, "model_bundles"))
-    feed, output = path_of(folder, "prediction_requests"), f"{folder}/out"
-    for i, rows in enumerate(shuffled_thirds(read_rows(tiny_data, "prediction_requests") * 2)):
-        deliver(folder, "prediction_requests", rows)
-        run_with_a_crash(lambda: job(spark, feed, models, output), monkeypatch, i == 1)
-        assert_same_rows(Store(spark, output).read(table), by_sql(equivalent, folder))
+def deliveries(data: str, folder: str) -> Iterator[tuple[str, str, str]]:
+    """A request job's arguments after each of three deliveries, which bring every request twice."""
+    models = deliver(folder, "model_bundles", read_rows(data, "model_bundles"))
+    for rows in shuffled_thirds(read_rows(data, "prediction_requests") * 2):
+        yield deliver(folder, "prediction_requests", rows), models, f"{folder}/out"
+
+
+def test_a_request_counts_once(spark, tiny_data, folder, monkeypatch):
+    for i, paths in enumerate(deliveries(tiny_data, folder)):
+        run_with_a_crash(lambda: requests.monitor_requests(spark, *paths), monkeypatch, i == 1)
+        counts = requests.read_daily_counts(spark, paths[-1])
+        assert_same_rows(counts, by_sql("stream_request_monitor", folder))
+
+
+def test_a_request_is_answered_once(spark, tiny_data, folder):
+    # As if the streams had died after writing a batch, before these notes of it.
+    unwritten = [
+        ["checkpoint/answers/commits", "answers/_spark_metadata"],
+        ["checkpoint/answers/commits"],
+        ["checkpoint/requests/commits"],
+    ]
+    for i, (*inputs, output) in enumerate(deliveries(tiny_data, folder)):
+        requests.score_request_stream(spark, *inputs, output).awaitTermination()
+        notes = [note for log in unwritten[i] for note in Path(output, log).glob(f"*{i}*")]
+        assert notes
+        for note in notes:
+            note.unlink()
+        requests.score_request_stream(spark, *inputs, output).awaitTermination()
+        assert_same_rows(spark.read.parquet(f"{output}/answers"), by_sql("score_requests", folder))
+
+
+def test_a_failed_intake_ends_the_scoring_too(spark, tiny_data, folder):
+    paths = next(deliveries(tiny_data, folder))
+    relay = requests.score_request_stream(spark, *paths, Pace("1 second"))
+    Path(paths[0], "part-9.parquet").write_text("damaged on purpose for this test")
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        relay.awaitTermination()
+    assert not relay.second.isActive
 
 
 def test_a_running_stream_keeps_the_models_that_it_started_with(spark, tiny_data, folder):
@@ -123,7 +149,7 @@ def test_a_running_stream_keeps_the_models_that_it_started_with(spark, tiny_data
         query.processAllAvailable()
     finally:
         query.stop()
-    answers = Store(spark, f"{folder}/out").read(requests.ANSWERS)
+    answers = requests.read_answers(spark, f"{folder}/out")
     assert_same_rows(answers, by_sql("score_requests", tiny_data))
 
 
@@ -131,7 +157,7 @@ def test_request_ids_are_kept_on_disk_without_changing_the_session(spark, tiny_d
     inputs = path_of(tiny_data, "prediction_requests"), path_of(tiny_data, "model_bundles")
     query = requests.score_request_stream(spark, *inputs, folder)
     query.awaitTermination()
-    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "rocksdbPutCount" in query.first.lastProgress.stateOperators[0].customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
 
 
@@ -142,13 +168,12 @@ def test_a_stream_does_not_start_if_its_models_are_out_of_reach(spark, tiny_data
     assert not any(tmp_path.iterdir())
 
 
-def test_a_stream_can_remove_the_folders_that_it_has_replaced(spark, folder, monkeypatch):
-    monkeypatch.setattr(store_module, "FAN_IN", 2)
+def test_a_stream_leaves_no_copies_of_its_own_batches(spark, folder):
     for n in range(2):
         feed = deliver(folder, "health_samples", numbered([sample(STEPS, at(0, 9), 5)], n))
-    rollup, output, pace = incremental.ACTIVITY, f"{folder}/out", Pace(None, 1, keep_versions=1)
+    rollup, output, pace = incremental.ACTIVITY, f"{folder}/out", Pace(files_per_batch=1)
     samples.maintain_rollup(spark, rollup, feed, output, pace=pace).awaitTermination()
-    assert Store(spark, output).unused_folders() == []
+    assert data_files(output) == data_files(output, "tallies") | data_files(output, "activity")
     assert_same_rows(rollup.read(spark, output), [(1, day(0), None, 10.0, None)])
 
 
