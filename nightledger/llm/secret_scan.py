@@ -51,12 +51,21 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
 
+_KEY_LABEL = "[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+_TO_THE_END_LINE = f"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+
+# A key that is cut off runs over headers, long runs of base64, and lines of nothing but base64.
+# Its line breaks may be escaped, as in JSON.
+_BREAK = r"(?:[\r\n]|\\[nr])"
+_KEY_LINES = (
+    r"(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset): [^\r\n\\]*+"
+    r"|(?:\s|\\[nr])*+[A-Za-z0-9+/=]{24,}+"
+    rf"""|(?:[ \t]*+{_BREAK})++[ \t]*+[A-Za-z0-9+/=]++(?=[ \t]*+(?:{_BREAK}|["']|\.\.\.|$)))*+"""
+)
+
 # The published formats of widely used credentials.
 FORMAT_RULES = (
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_TO_THE_END_LINE}|{_KEY_LINES})"),
     SecretRule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}|\bgithub_pat_[A-Za-z0-9_]{22,}"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
@@ -114,7 +123,7 @@ def find_secrets(
     A span is a whole match in the whole text, in code points from 0, its end exclusive. Spans are
     sorted by start and then by rule, and those of different rules may overlap. A null or empty text
     has none. Only ``text`` is read; all rows are kept, repeated ones too, and a column of the added
-    name is replaced.
+    name is replaced. No rows give no rows.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     indexed = [query for query in queries if query != ANYTHING]

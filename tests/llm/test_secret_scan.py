@@ -93,6 +93,44 @@ def test_spans_equal_those_of_a_full_scan(spark):
     assert all(brute_force(text)[0][-1] == kind for kind, text in MADE_UP.items())
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    body = "bWFkZSB1cA" * 6 + "\n" + "bWFkZSB1cA" * 6 + "\nbWFkZQ=="
+    encrypted = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00AA\n\n{body}"
+
+    def armoured(label, content, is_whole=True):
+        return f"-----BEGIN {label}-----\n{content}" + f"\n-----END {label}-----" * is_whole
+
+    keys = [
+        armoured(label, content, is_whole).replace("\n", line_break)
+        for label, content in [
+            ("PRIVATE KEY", body),
+            ("RSA PRIVATE KEY", encrypted),
+            ("PGP PRIVATE KEY BLOCK", f"Version: Made-Up 1.0\n\n{body}\n=AbCd"),
+        ]
+        for is_whole in (True, False)
+        for line_break in ("\n", "\r\n  ", "\\n")
+    ]
+    before, after = "Žofie sent ", "\nThat is all - for now.\n" + armoured("PUBLIC KEY", body)
+    docs = documents(spark, [f"{before}{key}{after}" for key in [*keys, keys[3] + "\nAA" * 50_000]])
+    assert {row.text for row in redact_secrets(docs).collect()} == {f"{before}[SECRET]{after}"}
+    found = by_id(find_secrets(docs))
+    assert [found[n].secrets for n in range(len(keys))] == [
+        [(11, 3, 11 + len(key), "private_key")] for key in keys
+    ]
+
+
+def test_the_base_spans_worked_out_by_hand(spark):
+    expected = {
+        "😀 PassWd': 'abcd.efg' token=1234567": [(2, 20, "assign")],
+        "apikey = a/b+c=d_e-f api-key=abcdefgh": [(0, 20, "assign")],
+        "xAKIAMADEUPMADEUP0x AKIAMADEUPMADEU": [(1, 18, "access")],
+        f"G{HEX}0G {HEX[1:]} {HEX.upper()}": [(1, 34, "hex")],
+    }
+    found = by_id(find_secrets(documents(spark, expected), BASE_RULES))
+    spans = [[(span.start, span.end, span.kind) for span in found[n].secrets] for n in range(4)]
+    assert spans == list(expected.values())
+
+
 def test_only_texts_with_all_trigrams_are_candidates(spark):
     queries = [trigram_query("secret"), trigram_query("AKIA")]
     docs = documents(spark, ["SECRET", "sec ecr cre ret", "secre", "akia", "plain", "akia"])
