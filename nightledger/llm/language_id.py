@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,8 @@ from nightledger.llm.words import portions
 
 UNDETERMINED = "und"
 
-# The matrix has at most this many cells (64 MB): many languages get fewer buckets each.
-MAX_CELLS = 1 << 24
-MAX_LANGUAGES = 1 << 12
+# The matrix is broadcast, and so may have at most this many cells (128 MB).
+MAX_CELLS = 1 << 25
 MAX_BUCKET_BITS = 18
 
 # Languages are scored so many at a time, which bounds the product's temporary array.
@@ -33,6 +33,7 @@ LANGUAGES_PER_PASS = 16
 # The odd multiplier of 32-bit Fibonacci hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
 GAP = ord(" ")
+FIRST_MARK = ord("\N{COMBINING GRAVE ACCENT}")
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,35 @@ class LanguageModel:
 
 
 class NgramHasher:
-    """Finds the character n-grams of lower-cased texts. A run of non-letters counts as one gap."""
+    """Finds the character n-grams of lower-cased texts.
+
+    The combining marks on a letter, such as vowel signs, are kept. Any other run of non-letters
+    counts as one gap.
+    """
 
     def __init__(self, max_order: int, bucket_bits: int) -> None:
         self.max_order, self.bucket_bits = max_order, bucket_bits
         points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
         self.letter_or_gap = np.where(np.strings.isalpha(points.view("U1")), points, GAP)
+        self.is_mark = np.zeros(len(points), bool)
+        everything = points.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        for run in regex.finditer(r"\p{M}+", everything):
+            self.is_mark[run.start() : run.end()] = True
+
+    def _spell(self, given: np.ndarray) -> np.ndarray:
+        points = self.letter_or_gap.take(given)
+        marks = np.flatnonzero(given >= FIRST_MARK)
+        marks = marks[self.is_mark.take(given[marks])]
+        bearers = np.maximum.accumulate(np.where(np.diff(marks, prepend=-1) > 1, marks - 1, 0))
+        attached = marks[points[bearers] != GAP]
+        points[attached] = given[attached]
+        return points
 
     def buckets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order, the text and the bucket of every n-gram that holds a letter."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
         points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32)
-        points = self.letter_or_gap.take(points)
+        points = self._spell(points)
         owners = np.repeat(np.arange(len(texts), dtype=np.uint32), pc.utf8_length(padded))
         kept = points != GAP
         kept[1:] |= (points[:-1] != GAP) | (owners[1:] != owners[:-1])
@@ -81,21 +99,27 @@ class NgramHasher:
 
 
 def fit_languages(
-    docs: DataFrame, label: str = "lang", max_order: int = 4, smoothing: float = 0.1
+    docs: DataFrame,
+    label: str = "lang",
+    max_order: int = 4,
+    smoothing: float = 0.1,
+    bucket_bits: int = MAX_BUCKET_BITS,
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row whose ``label`` is not null.
 
     A repeated row counts as often as it occurs, and a text without letters adds only to the prior
-    of its language. No labelled rows give a model without languages. More than ``MAX_LANGUAGES``
-    distinct labels are refused.
+    of its language. No labelled rows give a model without languages. Every language has two to the
+    ``bucket_bits`` buckets, and more languages than fit into ``MAX_CELLS`` are refused.
     """
+    if not 1 <= bucket_bits <= MAX_BUCKET_BITS:
+        raise ValueError(f"bucket_bits runs from 1 to {MAX_BUCKET_BITS}.")
     labelled = docs.select(F.col(label).cast("string").alias("label"), whole_text().alias("text"))
     labelled = labelled.filter(F.col("label").isNotNull())
-    sizes = sorted(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"Column {label} has over {MAX_LANGUAGES} values: too many for languages.")
+    most = MAX_CELLS >> bucket_bits
+    sizes = sorted(labelled.groupBy("label").count().limit(most + 1).collect())
+    if len(sizes) > most:
+        raise ValueError(f"Column {label} has over {most} values, which needs fewer bucket_bits.")
     languages = tuple(language for language, _ in sizes)
-    bucket_bits = min(MAX_BUCKET_BITS, (MAX_CELLS // max(len(languages), 1)).bit_length() - 1)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = NgramHasher(max_order, bucket_bits)
@@ -115,7 +139,8 @@ def fit_languages(
     counts = np.full((1 << bucket_bits, len(languages)), smoothing, np.float64)
     counts.ravel()[found["cell"].to_numpy()] += found["count"].to_numpy()
     texts = np.array([size for _, size in sizes], np.float64)
-    log_likelihoods = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    counts /= counts.sum(axis=0)
+    log_likelihoods = np.log(counts, out=counts).astype(np.float32)
     return LanguageModel(
         languages, np.log(texts / texts.sum()), log_likelihoods, max_order, bucket_bits
     )

@@ -75,3 +75,18 @@ def test_ties_many_languages_and_none(spark):
 
     assert prediction([("same", f"l{n:03}") for n in range(100)]) == ("l000", pytest.approx(0.01))
     assert prediction([("same", None)]) == ("und", 0)
+
+
+def test_vowel_signs_tell_words_apart_but_are_no_letters(spark):
+    texts = ["का मी तो", "की मे ता", "ा ी \ufe0f 1\u20e3"]
+    model = fitted(spark, [(texts[0], "one"), (texts[1], "other")])
+    found = by_id(identify_languages(documents(spark, texts), model))
+    assert [found[n].lang_pred for n in range(3)] == ["one", "other", "und"]
+    assert found[0].score > 0.99
+
+
+def test_a_matrix_that_is_too_large_is_refused_rather_than_shrunk(spark):
+    docs = documents(spark, ["word"] * 129, lang=[f"l{n}" for n in range(129)])
+    with pytest.raises(ValueError, match="fewer bucket_bits"):
+        fit_languages(docs)
+    assert fit_languages(docs, bucket_bits=10).log_likelihoods.shape == (1024, 129)
