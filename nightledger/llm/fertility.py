@@ -2,44 +2,36 @@
 
 Public vocabularies were learned from ordinary text, so they tell how ordinary a text is: noise and
 broken encodings fall apart into short tokens and raw bytes, and padding or lists repeat the same
-tokens. What is ordinary differs from one language and script to the next, so each gets its own
-bands, from the medians and quartiles of all its texts. Where those are too few, the bands come from
-a wider pool of texts.
+tokens. What is ordinary differs from one script and language to the next. So each script has fixed
+*limits*, which follow from a sample of its prose and do not depend on the corpus. Within them, the
+*bands* of a language close in on its own medians and quartiles, the further the more texts it has.
+
+For scripts that the vocabularies spell letter by letter (Greek, Hebrew, Arabic and those of Asia),
+tokens do not tell random letters from prose. There only noise with digits in it is caught.
 """
 
+import json
 import sys
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import factorize, offsets_of, owners_of, ranges, segment_sums, tally
 from nightledger.llm.frames import Measure, lookup_side, measure_texts, unused_name, with_fields
+from nightledger.llm.scripts import ORDINARY_PROSE
 from nightledger.llm.text_statistics import count_characters, count_lines, count_repeat_words
 from nightledger.llm.vocabularies import ENCODING_PORTION_BYTES, ship_vocabulary
 from nightledger.llm.words import Words
 
-# Unicode script names. A text is "Other" if most of its letters are of none of these.
-SCRIPTS = (
-    "Latin",
-    "Greek",
-    "Cyrillic",
-    "Hebrew",
-    "Arabic",
-    "Devanagari",
-    "Bengali",
-    "Tamil",
-    "Thai",
-    "Hangul",
-    "Hiragana",
-    "Katakana",
-    "Han",
-)
+# A text is "Other" if most of its letters are of none of these.
+SCRIPTS = tuple(ORDINARY_PROSE)
 NO_SCRIPT, OTHER_SCRIPT = "None", "Other"
 
 # Entropy is averaged over windows of about this many tokens, so that it does not grow with length.
@@ -50,21 +42,31 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 @dataclass(frozen=True)
 class Band:
-    """The limits of one ``measure``.
+    """How one ``measure`` is bounded.
 
-    A fitted band reaches at least ``below`` under the group's median and ``above`` over it, however
-    uniform the group.
+    Attributes:
+        limits: The limits of a script, given the measure of its ordinary prose.
+        otherwise: The limits of a script of which there is no sample.
+        below, above: How far a band reaches from a group's median, however uniform the group.
     """
 
     measure: str
+    limits: Callable[[float], tuple[float, float]]
+    otherwise: tuple[float, float]
     below: float
     above: float
 
 
+def _token_length_limits(usual: float) -> tuple[float, float]:
+    """Even a language that a vocabulary hardly knows gains a sixth of what its best one does."""
+    return min(0.7 * usual, 1 + (usual - 1) / 6), 2 * usual + 1
+
+
 BANDS = (
-    Band("chars_per_token", below=0.6, above=1.5),
-    Band("byte_share", below=1.0, above=0.1),
-    Band("token_entropy", below=0.06, above=1.0),
+    Band("chars_per_token", _token_length_limits, (0.2, 9.0), below=0.6, above=1.5),
+    Band("byte_share", lambda usual: (0.0, usual + 0.4), (0.0, 1.0), below=1.0, above=0.1),
+    Band("token_entropy", lambda usual: (0.6 * usual, 1.0), (0.4, 1.0), below=0.06, above=1.0),
+    Band("digit_switches", lambda usual: (0.0, 0.2), (0.0, 0.2), below=1.0, above=1.0),
 )
 
 
@@ -72,18 +74,15 @@ BANDS = (
 class FertilityRules:
     """A text needs ``min_words``, at most ``max_repeat_percent`` of them in repeated windows.
 
-    A group of ``min_group_texts`` such texts gets bands that reach ``spreads`` interquartile ranges
-    from its medians. A pool needs ``min_pool_texts``; among five, one stray text moves no quartile.
-    The scripts of a language are those of at least ``min_script_percent`` of its texts.
+    The bands of a group tend toward ``spreads`` interquartile ranges around its medians. Every
+    ``halving_texts`` texts take them half of the remaining way there from the limits.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_group_texts: int = 50
     spreads: float = 4.0
+    halving_texts: float = 3.0
     bands: tuple[Band, ...] = BANDS
-    min_pool_texts: int = 5
-    min_script_percent: int = 10
 
     def base_failed(self) -> Column:
         """Whether a text is too short or too repetitive, whatever its tokens."""
@@ -91,19 +90,23 @@ class FertilityRules:
         return (F.col("n_words") < self.min_words) | repetitive
 
 
-def measure_fertility(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
-    """Add the ``COUNTS``, the dominant ``script`` and three token measures of each whole text.
+def measure_fertility(
+    docs: DataFrame, vocabularies: Sequence[str], rules: FertilityRules = FertilityRules()
+) -> DataFrame:
+    """Add the ``COUNTS`` of each whole text, its measures, its ``script`` and their ``limits``.
 
     ``vocabularies`` are paths of tokenizer files, and each measure is the mean over them. Words are
     encoded one by one, so the layout of white space plays no part. ``chars_per_token`` counts the
     characters in words, ``byte_share`` is the share of tokens that are raw bytes, and
     ``token_entropy`` runs from 0, for one token repeated, to 1, for no token twice in a window.
+    ``digit_switches`` counts, per character, where a digit meets a letter and so breaks a token.
 
-    A null or wordless text has 0 throughout and the script ``None``. All rows are kept, repeated
-    ones too, and columns of the added names are replaced.
+    A null or wordless text has 0 throughout, the script ``None`` and no limits. All rows are kept,
+    repeated ones too, and columns of the added names are replaced. No rows give no rows.
     """
     loaders = [ship_vocabulary(docs.sparkSession, path) for path in vocabularies]
     script_table = docs.sparkSession.sparkContext.broadcast(_script_table())
+    of_tokens = "chars_per_token", "byte_share", "token_entropy"
 
     def prepare() -> Measure:
         loaded = [(vocabulary := load(), vocabulary.byte_tokens()) for load in loaders]
@@ -122,139 +125,88 @@ def measure_fertility(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame
                 ids, sizes = vocabulary.encode_by_word(words, factors)
                 sums = counts["word_chars"], segment_sums(is_byte[ids], sizes), _entropy(ids, sizes)
                 measures.append(np.stack(sums) / np.maximum(sizes, 1))
+            scripts, n_switches = _read_letters(texts, script_table.value)
             return {
                 **{name: counts[name] for name in COUNTS},
-                "script": _dominant_scripts(texts, script_table.value),
-                **{band.measure: mean for band, mean in zip(BANDS, np.mean(measures, axis=0))},
+                "script": scripts,
+                **dict(zip(of_tokens, np.mean(measures, axis=0))),
+                "digit_switches": n_switches / np.maximum(counts["word_chars"], 1),
             }
 
         return measure
 
+    usual, limits = prepare()(pa.array(ORDINARY_PROSE.values())), defaultdict(dict)
+    for band in rules.bands:
+        own = [*map(band.limits, usual[band.measure].tolist()), band.otherwise]
+        for script, (low, high) in zip([*SCRIPTS, OTHER_SCRIPT], own):
+            limits[script][band.measure] = {"low": low, "high": high}
+    bounds = ", ".join(f"{band.measure} struct<low double, high double>" for band in rules.bands)
+    by_script = F.from_json(F.lit(json.dumps(limits)), f"map<string, struct<{bounds}>>")
+
     fields = [*(f"{name} long" for name in COUNTS), "script string"]
-    fields += [f"{band.measure} double" for band in BANDS]
+    fields += [f"{name} double" for name in (*of_tokens, "digit_switches")]
     found = measure_texts(prepare, ", ".join(fields), portion_bytes=ENCODING_PORTION_BYTES)
-    return with_fields(docs, found)
+    return with_fields(docs, found).withColumn("limits", F.try_element_at(by_script, "script"))
 
 
 def fit_bands(
     measured: DataFrame, by: Sequence[str] = ("script",), rules: FertilityRules = FertilityRules()
 ) -> DataFrame:
-    """For each ``group`` of the columns ``by``, the ``low`` and ``high`` limit of every measure.
+    """For each ``group`` of the columns ``by`` and the script, the band of every measure.
 
-    The columns of ``by`` other than ``script`` name the language. All texts count that pass the
-    base rules and are in a script of their language, but copies only once, so that a mass of them
-    cannot shift a band. Null forms groups like any value, and groups with too few texts get no row.
+    All texts count that pass the base rules and lie within their limits, so junk never sets its own
+    standard. Copies count once, so a mass of them cannot shift a band. Null forms groups like any
+    value. Measures are rounded, which keeps the state of the exact quartiles small.
     """
-    groups = _ordinary_texts(measured, by, rules).groupBy("group")
-    return _fit_limits(groups, rules).filter(F.col("n_texts") >= rules.min_group_texts)
-
-
-def pool_bands(
-    measured: DataFrame, by: Sequence[str] = ("script",), rules: FertilityRules = FertilityRules()
-) -> DataFrame:
-    """As ``fit_bands``, for each wider ``pool``: a ``language``, a ``script``, or the corpus.
+    group = F.struct(*dict.fromkeys([*by, "script"])).alias("group")
+    measures = [band.measure for band in rules.bands]
+    is_ordinary = ~rules.base_failed() & _first_outside(F.col("limits"), rules).isNull()
+    texts = measured.filter(is_ordinary).select(group, "limits", *measures).distinct()
+    quartiles = (F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in measures)
+    remaining = F.pow(0.5, F.col("n_texts") / rules.halving_texts)
+
+    def fitted(band: Band) -> Column:
+        lower, median, upper = (F.col(band.measure)[at] for at in range(3))
+        reach, limits = rules.spreads * (upper - lower), F.col("limits")[band.measure]
+        own = {
+            "low": F.greatest(median - F.greatest(reach, F.lit(band.below)), limits["low"]),
+            "high": F.least(median + F.greatest(reach, F.lit(band.above)), limits["high"]),
+        }
+        bounds = ((at + remaining * (limits[end] - at)).alias(end) for end, at in own.items())
+        return F.struct(*bounds)
 
-    ``scripts`` lists those of the pool's texts. The corpus has a row if it has any such text.
-    """
-    texts = _ordinary_texts(measured, by, rules)
-    pools = texts.groupingSets([["language"], ["script"], []], "language", "script")
-    pool = F.when(F.grouping("language") == 0, "language").when(F.grouping("script") == 0, "script")
-    labels = pool.otherwise("corpus").alias("pool"), F.collect_set("script").alias("scripts")
-    named = F.col("language").isNotNull() | F.col("script").isNotNull()
-    usable = named & (F.col("n_texts") >= rules.min_pool_texts)
-    return _fit_limits(pools, rules, *labels).filter(usable | (F.col("pool") == "corpus"))
+    groups = texts.groupBy("group", "limits").agg(F.count("*").alias("n_texts"), *quartiles)
+    return groups.withColumns({band.measure: fitted(band) for band in rules.bands}).drop("limits")
 
 
 def apply_bands(
-    measured: DataFrame,
-    bands: DataFrame,
-    rules: FertilityRules = FertilityRules(),
-    pools: DataFrame | None = None,
+    measured: DataFrame, bands: DataFrame, rules: FertilityRules = FertilityRules()
 ) -> DataFrame:
     """Add ``base_failed``, ``kept``, and ``outside``: the first measure beyond its band, if any.
 
-    A text whose group has no ``bands`` is held to one of the ``pools``: that of its language if it
-    is letterless or in none of that language's scripts, else that of its script, else the corpus.
-    By default these are the ``pool_bands`` of ``measured``; pass those of the corpus behind
-    ``bands`` to judge other texts by it. Without any band to lie in, a text is outside.
-
-    Limits are inclusive. All rows are kept, repeated ones too, and columns of the added names are
-    replaced.
+    A text whose group has no ``bands`` is held to the limits of its script, and one without letters
+    is outside. Bounds are inclusive. All rows are kept, repeated ones too, and columns of the added
+    names are replaced. No rows give no rows.
     """
-    by = bands.schema["group"].dataType.names
-    pools = lookup_side(pool_bands(measured, by, rules) if pools is None else pools)
-    names = [unused_name(measured, stem) for stem in ("bands", "language", "script", "corpus")]
-    own, language, script, corpus = map(F.col, names)
-    lookups = (
-        (lookup_side(bands), own["group"] == F.struct(*by)),
-        (pools.filter("pool = 'language'"), language["language"] == _language(by)),
-        (pools.filter("pool = 'script'"), script["script"] == F.col("script")),
-        (pools.filter("pool = 'corpus'"), F.lit(True)),
-    )
-    joined = measured
-    for name, (table, matches) in zip(names, lookups):
-        joined = joined.join(table.select(F.struct("*").alias(name)), matches, "left")
-    if_off_script = F.when(~F.array_contains(language["scripts"], F.col("script")), language)
-
-    def if_outside(band: Band) -> Column:
-        limits = F.coalesce(*(each[band.measure] for each in (own, if_off_script, script, corpus)))
-        inside = F.col(band.measure).between(limits["low"], limits["high"])
-        return F.when(~inside.eqNullSafe(True), F.lit(band.measure))
-
-    outside = F.coalesce(*map(if_outside, rules.bands))
+    by, name = bands.schema["group"].dataType.names, unused_name(measured, "bands")
+    own = F.struct(*(band.measure for band in rules.bands)).alias("bounds")
+    known = lookup_side(bands.select(F.struct("group", own).alias(name)))
+    joined = measured.join(known, F.col(name)["group"] == F.struct(*by), "left")
+    outside = _first_outside(F.coalesce(F.col(name)["bounds"], "limits"), rules)
     verdict = F.struct(
         rules.base_failed().alias("base_failed"),
         (~rules.base_failed() & outside.isNull()).alias("kept"),
         outside.alias("outside"),
     )
-    return with_fields(joined, verdict).drop(*names)
-
-
-def _language(by: Sequence[str]) -> Column:
-    """The columns ``by`` other than the script as one value. It is null if none of them is set."""
-    names = [name for name in by if name != "script"]
-    if not names:
-        return F.lit(None).cast("string")
-    return F.when(F.array_contains(F.array(*map(F.isnotnull, names)), True), F.struct(*names))
-
+    return with_fields(joined, verdict).drop(name)
 
-def _ordinary_texts(measured: DataFrame, by: Sequence[str], rules: FertilityRules) -> DataFrame:
-    """The ``group``, ``language``, ``script`` and measures of the distinct texts that shape bands.
 
-    Letterless and off-script texts do not, or enough of them would become their own standard. Texts
-    of an unknown language may be in any script.
-    """
-    keys = F.struct(*by).alias("group"), _language(by).alias("language"), "script"
-    texts = (
-        measured.filter(~rules.base_failed() & (F.col("script") != NO_SCRIPT))
-        .select(*keys, *(band.measure for band in rules.bands))
-        .distinct()
-    )
-    percent = 100 * F.col("count") / F.sum("count").over(Window.partitionBy("language"))
-    shares = texts.groupBy("language", "script").count().withColumn("percent", percent)
-    off_script = lookup_side(shares.filter(F.col("percent") < rules.min_script_percent))
-    return texts.join(off_script, ["language", "script"], "anti")
+def _first_outside(bounds: Column, rules: FertilityRules) -> Column:
+    def if_outside(measure: str) -> Column:
+        inside = F.col(measure).between(bounds[measure]["low"], bounds[measure]["high"])
+        return F.when(~inside.eqNullSafe(True), F.lit(measure))
 
-
-def _fit_limits(texts: GroupedData, rules: FertilityRules, *labels: Column) -> DataFrame:
-    """The keys, ``labels``, ``n_texts`` and limits of each group of ``texts``.
-
-    Measures are rounded, which keeps the state of the exact quartiles small however large a group.
-    """
-    quartiles = [
-        F.percentile(F.round(band.measure, 3), [0.25, 0.5, 0.75]).alias(band.measure)
-        for band in rules.bands
-    ]
-
-    def limits(band: Band) -> Column:
-        lower, median, upper = (F.col(band.measure)[at] for at in range(3))
-        reach = rules.spreads * (upper - lower)
-        low = median - F.greatest(reach, F.lit(band.below))
-        high = median + F.greatest(reach, F.lit(band.above))
-        return F.struct(low.alias("low"), high.alias("high"))
-
-    fitted = texts.agg(*labels, F.count("*").alias("n_texts"), *quartiles)
-    return fitted.withColumns({band.measure: limits(band) for band in rules.bands})
+    return F.coalesce(*(if_outside(band.measure) for band in rules.bands))
 
 
 def _entropy(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -279,13 +231,20 @@ def _script_table() -> np.ndarray:
     return table * np.strings.isalpha(points.view("U1"))
 
 
-def _dominant_scripts(texts: pa.Array, table: np.ndarray) -> pa.Array:
-    """The script with the most letters in each text; of equals, the first of ``SCRIPTS``."""
-    names = [NO_SCRIPT, *SCRIPTS, OTHER_SCRIPT]
-    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-    n_cells = len(texts) * len(names)
-    cells = np.repeat(np.arange(0, n_cells, len(names)), pc.utf8_length(texts))
-    cells += table.take(points)
+def _read_letters(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Per text, the script with the most letters, and how often a digit meets a letter.
+
+    Of scripts with as many letters, the first of ``SCRIPTS`` wins.
+    """
+    names, sizes = [NO_SCRIPT, *SCRIPTS, OTHER_SCRIPT], pc.utf8_length(texts).to_numpy() + 1
+    points = np.frombuffer(" ".join([*texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+    scripts, n_cells = table.take(points), len(texts) * len(names)
+    cells = np.repeat(np.arange(0, n_cells, len(names)), sizes)
+    cells += scripts
     letters = np.bincount(cells, minlength=n_cells).reshape(len(texts), -1)
     letters[:, 0] = 0
-    return pa.array(names).take(letters.argmax(axis=1))
+
+    digits = np.flatnonzero(points - ord("0") < 10)
+    meets = (scripts.take(digits - 1) > 0).astype(int) + (scripts.take(digits + 1) > 0)
+    n_switches = np.bincount(cells[digits] // len(names), meets, len(texts))
+    return pa.array(names).take(letters.argmax(axis=1)), n_switches

@@ -2,17 +2,19 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from nightledger.llm import text_statistics
-from nightledger.llm.fertility import COUNTS, apply_bands, fit_bands, measure_fertility, pool_bands
+from nightledger.llm.fertility import BANDS, COUNTS, apply_bands, fit_bands, measure_fertility
 from nightledger.llm.frames import stored
 from nightledger.llm.vocabularies import ship_vocabulary, vocabulary_path
 from nightledger.llm.words import Words
@@ -94,7 +96,8 @@ def test_each_language_is_held_to_its_own_bands(spark):
     docs = documents(spark, texts, [None] * len(texts), lang=languages, **clashing)
     measured = stored(measure_fertility(docs, [vocabulary_path(PIECES)]))
     bands = fit_bands(measured, by=("lang", "script"))
-    assert sorted(row.group for row in bands.collect()) == [("en", "Latin"), ("ru", "Cyrillic")]
+    sizes = {row.group: row.n_texts for row in bands.collect()}
+    assert sizes == {("en", "Latin"): 60, ("ru", "Cyrillic"): 60, (None, "Latin"): 1}
     rows = apply_bands(measured, bands).collect()
     assert len(rows) == len(texts)
     assert {row.text: row.outside for row in rows if not row.kept} == spoiled
@@ -153,9 +156,54 @@ def test_a_corpus_smaller_than_a_group_still_rejects_junk(spark):
 
 
 @pytest.mark.parametrize("by", [BY, ("script",), ("lang",)])
-def test_the_pools_of_one_corpus_judge_the_unseen_groups_of_another(spark, by):
+def test_the_bands_of_one_corpus_judge_the_unseen_groups_of_another(spark, by):
     corpus = measured_in(spark, labelled(60, "en", "en"))
     junk = [(noise_of(each, n), "de") for each in (LATIN, CYRILLIC, DIGITS) for n in range(6)]
     new = measured_in(spark, labelled(1, "de", "de") + junk)
-    found = by_id(apply_bands(new, fit_bands(corpus, by), pools=pool_bands(corpus, by)))
+    found = by_id(apply_bands(new, fit_bands(corpus, by)))
     assert [found[n].kept for n in sorted(found)] == [True] + [False] * len(junk)
+
+
+EVERYDAY_WORDS = {
+    "hi": "यह एक घर है और मैं उस में रहता हूँ आज मौसम बहुत अच्छा बच्चे स्कूल जाते पानी खाना किताब",
+    "ru": "это дом и я в нём живу сегодня погода очень хорошая дети ходят школу вода книга город",
+    "ar": "هذا بيت وأنا أسكن فيه اليوم الطقس جميل جدا الأطفال يذهبون إلى المدرسة ماء كتاب مدينة",
+    "ka": "ეს სახლი არის და მე აქ ვცხოვრობ დღეს ამინდი ძალიან კარგია ბავშვები სკოლა წყალი წიგნი",
+}
+
+
+@pytest.mark.parametrize("size", [1, 4, 5, 49, 50])
+def test_verdicts_do_not_flip_with_the_size_of_a_group(spark, size):
+    clean, junk = labelled(60, "en", "en"), []
+    for (lang, words), seed in product(EVERYDAY_WORDS.items(), range(size)):
+        text = " ".join(random.Random(seed).choices(words.split(), k=150))
+        noise = noise_of([*sorted(set(filter(str.isalpha, words))), *"0123456789"], seed)
+        clean += [(text, lang), (text, None)]
+        junk += [(noise, lang), (noise, None), (noise, "of junk alone")]
+    assert rejected_among(spark, clean + junk) == set(junk)
+
+
+def test_bands_and_verdicts_equal_plain_python(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    in_small_groups = docs.withColumn("lang", F.expr("lang || if(doc_id < 300, doc_id % 9, 9)"))
+    measured = stored(measure_fertility(in_small_groups, [vocabulary_path(PIECES)]).drop("text"))
+    rows, groups = apply_bands(measured, fit_bands(measured, BY)).collect(), defaultdict(set)
+
+    def passes(row, bounds):
+        inside = all(low <= row[band.measure] <= high for band, (low, high) in zip(BANDS, bounds))
+        return inside and row.n_words >= max(50, 2 * row.n_repeat_words)
+
+    def bands_of(row):
+        by_measure = zip(*groups[row.lang, row.script])
+        for band, (lowest, highest), own in zip(BANDS, row.limits, by_measure):
+            lower, median, upper = np.quantile(np.round(own, 3), [0.25, 0.5, 0.75])
+            low = max(lowest, median - max(4 * (upper - lower), band.below))
+            high = min(highest, median + max(4 * (upper - lower), band.above))
+            gone = 1 - 2 ** (-len(own) / 3)
+            yield lowest + gone * (low - lowest), highest + gone * (high - highest)
+
+    ordinary = [row for row in rows if row.limits and passes(row, row.limits)]
+    for row in ordinary:
+        groups[row.lang, row.script].add(tuple(row[band.measure] for band in BANDS))
+    expected = {row.doc_id for row in ordinary if passes(row, bands_of(row))}
+    assert {row.doc_id for row in rows if row.kept} == expected and len(expected) < len(ordinary)
