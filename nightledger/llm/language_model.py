@@ -12,7 +12,7 @@ Tokens are compared by 64-bit hashes.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import log, log10
+from math import ceil, log, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -49,10 +49,18 @@ NETWORK_PORTION_BYTES = 1 << 23
 COUNTING_PORTION_BYTES = 1 << 25
 
 # One pass over the training texts, in phases: each one's share of the texts and its learning rate.
-# Tasks train on their own within a phase and are averaged after it. The early phases are short,
+# Shards train on their own within a phase and are averaged after it. The early phases are short,
 # because copies of a young network drift apart quickly.
 PHASES = ((1, 0.03), (3, 0.03), (8, 0.02), (20, 0.008))
 
+# A phase of so many tokens has one shard. Shards then grow in number as this power of its size, and
+# so grow in length too: a larger corpus gets more updates in sequence, and not only side by side.
+SHARD_TOKENS = 1 << 20
+SHARD_GROWTH = 0.75
+
+# A shard is learned in stretches of about this length.
+STRETCH_TOKENS = 1 << 22
+
 # So many copies of the weights are added up by one task, or by the caller.
 FAN_IN = 32
 
@@ -117,8 +125,8 @@ def fit_language_model(
     """Count the tokens of every whole ``text``, and train the network on all of them once.
 
     A null or empty text is the end token alone, a repeated row counts each time, and other columns
-    are ignored. No rows give a model that knows no token. The counts are the same in every run; the
-    weights also depend on how the rows are partitioned.
+    are ignored. No rows give a model that knows no token. The model depends on the texts and
+    the ``seed`` alone, and not on their order, their partitions or the cluster.
     """
     texts = docs.select(whole_text().alias("text"))
 
@@ -143,7 +151,7 @@ def fit_language_model(
     n_tokens, n_distinct = totals.sum(axis=0).tolist()
 
     lexicon = _build_lexicon(heavy_hitters(counts, n_tokens, MAX_FREQUENT_TOKENS), totals, network)
-    weights = _train(texts, network, lexicon, seed)
+    weights = _train(texts, network, lexicon, n_tokens, seed)
     return LanguageModel(network, weights, lexicon, counts.drop("spelling"), n_tokens, n_distinct)
 
 
@@ -170,38 +178,65 @@ def _build_lexicon(frequent: pa.Table, totals: np.ndarray, network: Network) ->
     return Lexicon(tokens, counts, numbers[units], numbers[: len(totals)], log_shares)
 
 
-def _train(texts: DataFrame, network: Network, lexicon: Lexicon, seed: int) -> np.ndarray:
-    """The weights after one pass over ``texts``, by local training and averaging."""
+def _train(
+    texts: DataFrame, network: Network, lexicon: Lexicon, n_tokens: int, seed: int
+) -> np.ndarray:
+    """The weights after one pass over ``texts``, by training in shards and averaging.
+
+    A seeded hash gives each text its phase, its shard and its place there.
+    """
     context = texts.sparkSession.sparkContext
     shipped = context.broadcast(tuple(lexicon))
 
-    def run_phase(share: DataFrame, weights: np.ndarray, learning_rate: float) -> np.ndarray:
-        start = context.broadcast(weights)
+    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        read = _read(texts, Lexicon(*shipped.value))
+        units = np.split(read["units"], read["n_tokens"].cumsum()[:-1])
+        return {"units": pa.array([own.tobytes() for own in units], pa.binary())}
+
+    def run_phase(share: DataFrame, n_shards: int, weights: np.ndarray, rate: float) -> np.ndarray:
+        start, unit_type = context.broadcast(weights), lexicon.shared_units.dtype
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer, n_tokens = Trainer(network, start.value, learning_rate), 0
-            for portion in portions(batches, NETWORK_PORTION_BYTES):
-                read = _read(portion["text"], Lexicon(*shipped.value))
-                trainer.learn(read["units"], read["n_tokens"])
-                n_tokens += len(read["units"])
-            if n_tokens:
-                yield _weighted_row(trainer.flat.astype(np.float64) * n_tokens, n_tokens)
-
-        mean = _mean_weights(share.mapInArrow(learn, "total binary, n_tokens long"), n_tasks)
+            trainer, n_learned = Trainer(network, start.value, rate), 0
+            for stretch in _stretches(batches, unit_type):
+                sizes = np.fromiter(map(len, stretch), np.int64)
+                trainer.learn(np.concatenate(stretch), sizes)
+                n_learned += int(sizes.sum())
+            if n_learned:
+                yield _weighted_row(trainer.flat.astype(np.float64) * n_learned, n_learned)
+
+        shards = share.repartitionById(n_shards, F.pmod(F.hash("draw"), F.lit(n_shards)))
+        in_order = shards.sortWithinPartitions("draw")
+        mean = _mean_weights(in_order.mapInArrow(learn, "total binary, n_tokens long"), n_shards)
         start.unpersist()
         return weights if mean is None else mean
 
-    n_tasks = texts.rdd.getNumPartitions()
+    units = measure_texts(lambda: encode, "units binary")["units"].alias("units")
+    encoded = stored(texts.select(F.xxhash64(F.lit(seed), "text").alias("draw"), units))
+    shipped.unpersist()
     weights, first = network.initial_weights(lexicon.log_shares, seed), 0
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(sum(share for share, _ in PHASES)))
+    n_shares = sum(share for share, _ in PHASES)
     for share, learning_rate in PHASES:
-        in_phase = draw.between(first, first + share - 1)
-        weights = run_phase(texts.filter(in_phase), weights, learning_rate)
+        in_phase = F.pmod("draw", F.lit(n_shares)).between(first, first + share - 1)
+        n_shards = ceil((n_tokens * share / n_shares / SHARD_TOKENS) ** SHARD_GROWTH) or 1
+        weights = run_phase(encoded.filter(in_phase), n_shards, weights, learning_rate)
         first += share
-    shipped.unpersist()
     return weights
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], unit_type: np.dtype) -> Iterator[list]:
+    """The units of each text, in runs of texts that do not depend on where batches end."""
+    stretch, size = [], 0
+    for units in (units for batch in batches for units in batch["units"].to_pylist()):
+        stretch.append(np.frombuffer(units, unit_type))
+        size += len(stretch[-1])
+        if size >= STRETCH_TOKENS:
+            yield stretch
+            stretch, size = [], 0
+    if stretch:
+        yield stretch
+
+
 def _weighted_row(total: np.ndarray, n_tokens: int) -> pa.RecordBatch:
     return pa.record_batch({"total": [total.tobytes()], "n_tokens": [n_tokens]})
 
@@ -255,7 +290,8 @@ def score_documents(
     training tokens, V of them distinct. ``n_tokens`` counts the text's tokens, ``n_known`` those
     seen in training, and ``train_tokens`` is N. A null or empty text is the end token alone. Rows
     are scored one by one, so null and repeated ids do no harm. A kept column that has the name of
-    an added one is replaced.
+    an added one is replaced. A text that outweighs its whole portion has no others to run beside,
+    and takes about nine times as long per token.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((model.weights, tuple(model.lexicon)))
     network = model.network

@@ -90,6 +90,7 @@ def test_counts_and_base_scores_equal_brute_force(spark, max_frequent, monkeypat
 
 def test_word_order_is_learned_from_all_tasks_and_carries_over_to_new_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FAN_IN", 2)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 8000)
 
     def counting(start):
         return [f"w{(start + step) % 20}" for step in range(30 + start % 47)]
@@ -102,6 +103,13 @@ def test_word_order_is_learned_from_all_tasks_and_carries_over_to_new_texts(spar
     assert found[0].score > found[0].base_score / 3 and found[1].score < found[1].base_score
 
 
+def test_the_model_does_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
+    docs = documents(spark, [prose(n % 150, 40) for n in range(200)])
+    one, many = (fit_language_model(docs.repartition(n), SMALL).weights for n in (1, 32))
+    assert (one == many).all()
+
+
 def test_the_default_network_tells_three_thousand_words_apart_that_begin_alike(spark):
     words = [f"word{n}" for n in range(3000)]
     lexicon = fit_language_model(documents(spark, [" ".join(words)])).lexicon
