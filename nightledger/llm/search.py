@@ -1,21 +1,23 @@
 """Exact top-k BM25 search: block-max WAND in each shard, with global statistics, then a merge.
 
 Every task inverts the documents that it reads into shards, so texts are never shuffled. For a
-search, the shards are dealt into *lanes* and the queries into *blocks*. One task runs one block
-against one lane, a shard at a time, and carries each query's threshold from shard to shard. Neither
-side is broadcast, and both may be of any size.
+search, the shards stay where they are stored, and the queries come to them in *blocks* of bounded
+size, one broadcast after another. A task runs the block against its *lane* of shards, and carries
+each query's threshold from shard to shard. Only the best hits of each lane are shuffled.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import offsets_of, positions_in, tally
@@ -29,8 +31,9 @@ from nightledger.llm.block_max import (
     Shard,
     encode_shard,
 )
-from nightledger.llm.frames import lookup_side, measure_texts, stored, whole_text
+from nightledger.llm.frames import measure_texts, stored, whole_text
 from nightledger.llm.words import WHITE_SPACE, Words, byte_set, portions
+from nightledger.session import scratch_folder
 
 TERM_SEPARATORS = WHITE_SPACE | byte_set(string.punctuation.encode())
 
@@ -105,34 +108,33 @@ def search(
     if k < 1:
         raise ValueError("k must be 1 or more.")
     formula = Bm25(index.n_docs, index.n_tokens / max(index.n_docs, 1), float(k1), float(b))
-    asked = stored(_with_statistics(queries, index))
-    n_terms = asked.agg(F.sum(F.size("asked"))).first()[0] or 1
-    n_blocks = ceil(n_terms / block_terms)
-    at_once = ceil(queries.sparkSession.sparkContext.defaultParallelism / n_blocks)
-    n_waves = ceil(index.n_postings / (LANE_POSTINGS * at_once))
-    n_lanes = max(min(n_waves * at_once, index.n_shards), 1)
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    blocks = asked.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
-    # Ranges give every lane about as many shards, which hashing so few of them would not.
-    dealt = index.shards.select("shard").repartitionByRange(n_lanes, "shard")
-    dealt = lookup_side(dealt.withColumn("lane", F.spark_partition_id()))
-    lanes = index.shards.join(dealt, "shard")
-    grid = blocks.withColumn("lane", every(n_lanes)).unionByName(
-        lanes.withColumn("block", every(n_blocks)), allowMissingColumns=True
-    )
-    hits = (
-        grid.repartitionById(n_lanes * n_blocks, F.col("lane") * n_blocks + F.col("block"))
-        .sortWithinPartitions(F.col("shard").asc_nulls_first())
-        .mapInArrow(
-            lambda batches: _search_lane(batches, formula, k),
-            "query_id long, doc_id long, score double",
-        )
-    )
+    spark = queries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    lanes = index.shards.coalesce(cores * max(ceil(index.n_postings / (LANE_POSTINGS * cores)), 1))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return hits.select("query_id", rank.alias("rank"), "doc_id", "score").filter(F.col("rank") <= k)
+    results = scratch_folder(spark)
+    for number, block in enumerate(_blocks(_with_statistics(queries, index), block_terms)):
+        shipped = spark.sparkContext.broadcast(block)
+        hits = lanes.mapInArrow(
+            partial(_search_lane, shipped, formula, k), "query_id long, doc_id long, score double"
+        )
+        best = hits.withColumn("rank", rank).filter(F.col("rank") <= k)
+        best.write.parquet(f"{results}/{number}")
+        shipped.destroy()
+    reader = spark.read.schema("query_id long, rank int, doc_id long, score double")
+    return reader.parquet(results, recursiveFileLookup=True)
+
+
+def _blocks(asked: DataFrame, block_terms: int) -> Iterator[pa.Table]:
+    """The queries in blocks of at most ``block_terms`` terms and one query more."""
+    asked, size = stored(asked), F.size("asked")
+    # Hashing fills the buckets a little unevenly, and one that overflows is cut in two.
+    n_buckets = ceil(1.1 * (asked.agg(F.sum(size)).first()[0] or 1) / block_terms)
+    before = F.sum(size).over(Window.partitionBy("bucket").orderBy("query_id")) - size
+    dealt = asked.withColumn("bucket", F.pmod(F.hash("query_id"), F.lit(n_buckets)))
+    dealt = stored(dealt.withColumn("cut", F.floor(before / block_terms)))
+    for bucket, cut in dealt.select("bucket", "cut").distinct().collect():
+        yield dealt.filter((F.col("bucket") == bucket) & (F.col("cut") == cut)).toArrow()
 
 
 def _named_texts(rows: DataFrame, name: str) -> DataFrame:
@@ -158,14 +160,14 @@ def _with_statistics(queries: DataFrame, index: SearchIndex) -> DataFrame:
 
 
 def _search_lane(
-    batches: Iterator[pa.RecordBatch], formula: Bm25, k: int
+    queries: Broadcast, formula: Bm25, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The best hits in one lane. The rows are a block of queries, followed by the lane's shards."""
+    """The best hits of a block of ``queries`` in one lane of shards."""
     block = _QueryBlock()
+    for rows in queries.value.combine_chunks().to_batches():
+        block.add(rows)
     for batch in batches:
-        n_queries = batch["shard"].null_count
-        block.add(batch[:n_queries])
-        for row in batch[n_queries:].to_struct_array():
+        for row in batch.to_struct_array():
             if block.ids and len(row["terms"]):
                 block.search(row, formula, k)
     if block.ids:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from nightledger.llm import search as search_module
 from nightledger.llm.arrays import positions_in
 from nightledger.llm.block_max import SCORE_UNIT, Bm25, Document, Hits, Shard, encode_shard
 from nightledger.llm.search import build_index, search, term_counts
@@ -61,6 +62,13 @@ def test_hits_equal_brute_force_however_the_work_is_cut(spark, shard_postings, b
         assert found.get(number, []) == brute_force(range(len(texts)), texts, query, 7)
 
 
+def test_blocks_of_queries_are_bounded_and_hold_each_query_once(spark):
+    asked = spark.range(200).selectExpr("id AS query_id", "sequence(0, id % 20) AS asked")
+    blocks = list(search_module._blocks(asked, 250))
+    assert sorted(n for block in blocks for n in block["query_id"].to_pylist()) == [*range(200)]
+    assert max(sum(map(len, block["asked"].to_pylist())) for block in blocks) < 250 + 20
+
+
 def test_pruning_spares_most_documents_and_loses_no_hit():
     texts = [prose(n, 20 + n % 150) for n in range(1500)]
     counted = term_counts(pa.array(texts))
