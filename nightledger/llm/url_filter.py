@@ -2,34 +2,48 @@
 
 A *token* is a whole run of ASCII letters and digits, in lower case. Spark counts how many URLs hold
 each token of the rules, and every rule is filed under the rarest token that its matches must have.
-A URL's tokens then fetch its few candidate rules, and only those run their regular expressions.
-The index has one entry per rule, whatever the number of URLs, and no URL is shuffled.
+A join of each URL's tokens with that index fetches its few candidate rules, and only those run
+their regular expressions. The index has one entry per rule, and all work on URLs stays in the JVM.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.frames import Measure, lookup_side, measure_texts, unused_name, whole_text
+from nightledger.functions.columns import evaluate_once
+from nightledger.llm.frames import lookup_side, unused_name, whole_text
+from nightledger.llm.sieve import look_up
 
 ALLOW, BLOCK = "allow", "block"
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
-TOKEN = re.compile("[A-Za-z0-9]+")
+TOKEN = "[A-Za-z0-9]+"
 
 # Rules that have no token of their own are filed under this one, which every URL fetches.
 EVERY_URL = ""
 
 # In an address, what precedes the host or one of its parent domains.
 SUBDOMAINS = r"\A(?:[^/?#]*\.)?"
-SEPARATOR = r"(?:[^A-Za-z0-9]|\Z)"
+END = r"(?![\s\S])"
+SEPARATOR = f"(?:[^A-Za-z0-9]|{END})"
+
+# What ad-block lists can say, but cannot be decided from an address.
+UNSUPPORTED = {
+    r"\A(?:[!#\[]|\s*\Z)": "a comment",
+    r"#[@?$%]?#": "a rule for page elements",
+    r"\$~?[\w-]+(?:=|,|\Z)": "a rule with options",
+    r"\A(?:@@)?\|(?!\|)": "a rule anchored at the scheme",
+    r"\A(?:@@)?/.*[\\\[({+].*/\Z": "a regular expression",
+    r"\s": "text with white space",
+}
+HOSTS_FILE_LINE = re.compile(r"(?:0\.0\.0\.0|127\.0\.0\.1)\s+([^#]*)")
 
 # Words that mark a host as gambling, adult content, drug sales, spam or advertising.
 UNWANTED_HOST_WORDS = (
@@ -46,7 +60,7 @@ UNWANTED_PATHS = ("/wp-admin/", "/wp-login.php^", "/cgi-bin/", "/checkout/*?", "
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A ``verdict`` for every *address* in which ``regex`` is found.
+    """A ``verdict`` for every *address* in which the Java ``regex`` is found.
 
     The address is the URL from its lower-cased host on. Each match must hold all ``tokens``.
     """
@@ -75,23 +89,47 @@ def pattern_rule(pattern: str) -> UrlRule:
 
     It blocks, or with a leading ``@@`` allows. ``||`` anchors it at the host or a parent domain and
     a final ``|`` at the end. ``*`` is any text, and ``^`` the end or any character but a letter or
-    digit.
+    digit. Notation that is ``UNSUPPORTED`` raises ``ValueError``.
     """
+    for notation, what in UNSUPPORTED.items():
+        if re.search(notation, pattern):
+            raise ValueError(f"{pattern!r} is {what}, which is not supported.")
     body = pattern.removeprefix("@@")
     start, end = body.startswith("||"), body.endswith("|")
     body = body.removeprefix("||").removesuffix("|")
     first, *later = (SEPARATOR.join(map(re.escape, part.split("^"))) for part in body.split("*"))
     steps = [(SUBDOMAINS if start else r"\A.*?") + first, *(f".*?{part}" for part in later)]
-    steps[-1] += r"\Z" if end else ""
+    steps[-1] += END if end else ""
     # The earliest place for each part is never worse than a later one, so none is tried twice.
-    regex = "(?ais)" + "".join(f"(?>{step})" for step in steps)
+    regex = "(?is)" + "".join(f"(?>{step})" for step in steps)
     tokens = _whole_tokens(("" if start else "*") + body + ("" if end else "*"))
     return UrlRule(pattern, ALLOW if pattern.startswith("@@") else BLOCK, regex, tokens)
 
 
+class RuleList(NamedTuple):
+    """The ``rules`` of a list, and for each line that was ``skipped``, its number and why."""
+
+    rules: list[UrlRule]
+    skipped: dict[int, str]
+
+
+def read_rule_list(text: str) -> RuleList:
+    """The rules of an ad-block list or a hosts file. Those that allow come first, and so win."""
+    rules, skipped = [], {}
+    for number, line in enumerate(map(str.strip, text.lstrip("\N{BOM}").splitlines()), 1):
+        if hosts := HOSTS_FILE_LINE.match(line):
+            rules += site_rules((BLOCK, host) for host in hosts[1].split())
+        elif line and not re.match(r"[!\[]|#(?![@?$%]?#)", line):
+            try:
+                rules.append(pattern_rule(line))
+            except ValueError as error:
+                skipped[number] = str(error)
+    return RuleList(sorted(rules, key=lambda rule: rule.verdict != ALLOW), skipped)
+
+
 def host_word_rule(word: str) -> UrlRule:
     """A rule that blocks the hosts that have ``word`` as a whole token."""
-    regex = rf"(?ai)\A[^/?#]*?(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])"
+    regex = rf"(?i)\A[^/?#]*?(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])"
     return UrlRule(f"host:{word}", BLOCK, regex, _whole_tokens(word))
 
 
@@ -114,8 +152,7 @@ def count_tokens(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -
     """How many of all URLs hold each token of ``rules``."""
     tokens = pa.array(sorted(set().union(*(rule.tokens for rule in rules))), pa.string())
     wanted = pages.sparkSession.createDataFrame(pa.table({"token": tokens}))
-    found = F.regexp_extract_all(F.lower(_address(url)), F.lit(TOKEN.pattern), 0)
-    held = pages.select(F.explode(F.array_distinct(found)).alias("token"))
+    held = pages.select(F.explode(_tokens(_address(url))).alias("token"))
     return dict(held.join(lookup_side(wanted), "token", "semi").groupBy("token").count().collect())
 
 
@@ -131,10 +168,19 @@ def index_rules(rules: Sequence[UrlRule], url_counts: Mapping[str, int]) -> dict
     return dict(index)
 
 
-def candidate_rules(address: str, index: Mapping[str, list[int]]) -> list[int]:
-    """The numbers of the rules that ``address`` may fit, in ascending order."""
-    tokens = {EVERY_URL, *map(str.lower, TOKEN.findall(address))}
-    return sorted(number for token in tokens for number in index.get(token, ()))
+def candidate_rules(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
+    """Each URL's ``address``, with the ``number`` and the fields of every rule that it may fit."""
+    index = index_rules(rules, count_tokens(pages, rules, url))
+    entries = [
+        (token, number, rules[number].name, rules[number].verdict, rules[number].regex)
+        for token, numbers in index.items()
+        for number in numbers
+    ]
+    columns = "token string, number int, name string, verdict string, regex string"
+    filed = lookup_side(pages.sparkSession.createDataFrame(entries, columns))
+    addresses = pages.select(evaluate_once(_address(url)).alias("address"))
+    token = F.explode(F.array_append(_tokens(F.col("address")), EVERY_URL))
+    return addresses.withColumn("token", token).join(filed, "token").drop("token")
 
 
 def filter_urls(
@@ -148,38 +194,25 @@ def filter_urls(
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, and the path from there
     to ``?``, ``#`` or the end. Where no rule fits, ``rule`` is null and the verdict is ``default``,
     except that a URL without a host, null included, is blocked. All rows are kept, repeated ones
-    too, and columns of the added names are replaced.
+    too, and columns of the added names are replaced. No rows give no rows.
     """
-    index = index_rules(rules, count_tokens(pages, rules, url))
-    plain = [(rule.regex, (rule.name, rule.verdict)) for rule in rules]
-    shipped = pages.sparkSession.sparkContext.broadcast((index, plain))
-
-    def prepare() -> Measure:
-        filed, listed = shipped.value
-        compiled = cache(re.compile)
-
-        def decide(address: str) -> tuple[str | None, str]:
-            for regex, decision in (listed[number] for number in candidate_rules(address, filed)):
-                if compiled(regex).search(address):
-                    return decision
-            return None, BLOCK if address[:1] in ("", "/", "?", "#") else default
-
-        def judge(addresses: pa.Array) -> dict[str, pa.Array]:
-            names, verdicts = zip(*map(decide, addresses.to_pylist()))
-            return {"rule": pa.array(names, pa.string()), "verdict": pa.array(verdicts)}
-
-        return judge
-
-    parts = url_parts(url)
-    name = unused_name(pages, "judged")
-    decision = measure_texts(prepare, "rule string, verdict string", _address(url))
+    fitting = candidate_rules(pages, rules, url).filter(F.regexp_like("address", F.col("regex")))
+    first = F.min(F.struct("number", "name", "verdict")).alias("rule")
+    parts, name = url_parts(url), unused_name(pages, "judged")
+    judged = look_up(pages, _address(url), fitting.groupBy("address").agg(first), name)
+    rule, unmatched = F.col(name)["rule"], F.when(parts["host"] == "", BLOCK).otherwise(default)
     added = {
         "host": parts["host"],
         "path": parts["path"],
-        "rule": F.col(name)["rule"],
-        "verdict": F.col(name)["verdict"],
+        "rule": rule["name"],
+        "verdict": F.coalesce(rule["verdict"], unmatched),
     }
-    return pages.withColumn(name, decision).withColumns(added).drop(name)
+    return judged.withColumns(added).drop(name)
+
+
+def _tokens(address: Column) -> Column:
+    found = F.regexp_extract_all(address, F.lit(TOKEN), 0)
+    return F.array_distinct(F.transform(found, lambda token: F.lower(token)))
 
 
 def _address(url: str) -> Column:

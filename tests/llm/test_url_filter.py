@@ -1,5 +1,6 @@
 """URL rules by hand, and the index against trying every rule. All addresses are made up."""
 
+import random
 import re
 
 import pytest
@@ -14,6 +15,7 @@ from nightledger.llm.url_filter import (
     filter_urls,
     index_rules,
     pattern_rule,
+    read_rule_list,
     site_rules,
 )
 
@@ -76,7 +78,35 @@ def test_the_index_never_hides_a_fitting_rule(patterns, sites, addresses):
     index = index_rules(rules, {"a": 9})
     for address in addresses:
         fitting = {number for number, rule in enumerate(rules) if re.search(rule.regex, address)}
-        assert fitting <= set(candidate_rules(address, index))
+        tokens = ["", *re.findall("[a-z0-9]+", address.lower())]
+        assert fitting <= {number for token in tokens for number in index.get(token, ())}
+
+
+def test_verdicts_equal_trying_every_rule(spark):
+    chance = random.Random(6)
+
+    def spelled(letters, most):
+        return "".join(chance.choices(letters, k=chance.randint(3, most)))
+
+    starts, ends = ["", "||", "@@", "@@||"] * 3, ["", "", "|"]
+    patterns = [start + spelled("abcA./^*", 7) + end for start in starts for end in ends]
+    rules, addresses = [*map(pattern_rule, patterns)], {spelled("abc./?", 12) for _ in range(2000)}
+    judged = filter_urls(pages_of(spark, [f"http://{address}" for address in addresses]), rules)
+    assert {row.url[7:]: row.rule for row in judged.collect()} == {
+        address: next((rule.name for rule in rules if re.search(rule.regex, address)), None)
+        for address in addresses
+    }
+
+
+def test_a_rule_list_is_read_and_what_it_cannot_say_is_reported(spark):
+    lines = ["[Adblock Plus 2.0]", "! A comment", "", "||ads.example^", "@@||ads.example/fair/"]
+    lines += ["# Another", "0.0.0.0 bad.example worse.example # and a third"]
+    unsupported = ["||x.example^$script,third-party", "|https://y.", "a.example##.ad", "/ad\\d+/"]
+    rules, skipped = read_rule_list("\n".join(lines + unsupported))
+    assert list(skipped) == [8, 9, 10, 11] and "options" in skipped[8]
+    urls = ["ads.example/x", "ads.example/fair/x", "www.worse.example", "x.example/"]
+    judged = filter_urls(pages_of(spark, [f"https://{url}" for url in urls]), rules)
+    assert [row.verdict for row in judged.collect()] == ["block", "allow", "block", "allow"]
 
 
 def test_rules_are_filed_under_the_token_that_fewest_urls_hold(spark):
@@ -84,7 +114,8 @@ def test_rules_are_filed_under_the_token_that_fewest_urls_hold(spark):
     pages = pages_of(spark, [f"http://shop{n}.example.com/com" for n in range(3)])
     counts = count_tokens(pages, rules)
     assert counts == {"example": 3, "com": 3, "shop0": 1, "shop1": 1, "shop2": 1}
-    assert candidate_rules("shop7.example.com/", index_rules(rules, counts)) == [7]
+    fetched = candidate_rules(pages, rules).select("address", "number")
+    assert sorted(fetched.collect()) == [(f"shop{n}.example.com/com", n) for n in range(3)]
 
 
 def test_very_long_urls_no_rules_and_no_rows(spark):
