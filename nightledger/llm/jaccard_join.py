@@ -22,7 +22,9 @@ from nightledger.llm.shingles import Similarity
 from nightledger.llm.sieve import look_up
 
 
-def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are lower-cased in A to Z. A text with fewer words than a shingle has them all as its one
@@ -30,8 +32,12 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     ``doc_id`` that links lead to, and ``n_links`` the number of other rows that are similar, copies
     and repeated rows included. Rows are linked by their texts alone, so a null or repeated
     ``doc_id`` changes no link. Other columns are ignored, and no rows give no rows.
+
+    Counting the links of a loose mass of near copies costs the square of its size. Without
+    ``count_links`` there is no ``n_links``, and the same groups are found in about linear time.
     """
-    return _grouped_rows(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    grouped = _grouped_rows(docs, similarity, count_links)
+    return grouped.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -40,7 +46,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Exactly one row of a group stays, also where that id is null or repeated. Rows that link with
     nothing all stay, wordless ones among them.
     """
-    linked = stored(_grouped_rows(docs, similarity).filter("n_links > 0"))
+    linked = stored(_grouped_rows(docs, similarity, count_links=False).filter("n_links > 0"))
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
     leaders = linked.filter(leads).groupBy("root").agg(F.min("key").alias("leader"))
     stays = leads & (F.col("key") == F.col("leader"))
@@ -59,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.drop(name)
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """``jaccard_groups``, with each text's ``digest`` and ``key`` and the ``root`` of its group."""
 
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -78,7 +84,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
     calls = stored(find_families(keyed.select("key", "text"), similarity).join(nodes, "key"))
-    links = stored(link_texts(keyed.select("digest", "text"), calls, similarity))
+    links = link_texts(keyed.select("digest", "text"), calls, similarity, count_links)
     similar = links.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
     nodes = stored(
         nodes.join(similar, "node", "left")

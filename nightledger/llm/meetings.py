@@ -6,6 +6,10 @@ a row per linked text and never its pairs.
 
 A family that is too large for one cell is mostly a mass of near copies. Its *core* is the texts so
 close to its typical content that they are certain to be similar, and they need not meet each other.
+
+A looser mass still has a meeting for every two cells, if its links have to be counted. If only its
+groups are wanted, every cell first meets just itself and the first cell opposite. That links most
+of a mass, and the texts of its largest group then need not meet each other either.
 """
 
 from collections.abc import Iterator
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import tally
-from nightledger.llm.components import local_roots
+from nightledger.llm.components import connected_components, local_roots
 from nightledger.llm.frames import lookup_side, stored
 from nightledger.llm.shingles import Similarity
 from nightledger.llm.sieve import sift
@@ -27,30 +31,53 @@ from nightledger.llm.signature_tree import similar_pairs
 TEXT_WEIGHT = 512
 
 
-def link_texts(texts: DataFrame, calls: DataFrame, similarity: Similarity) -> DataFrame:
+def link_texts(
+    texts: DataFrame, calls: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
     """Rows of a ``node``, an ``other`` of its group, and ``n_similar``, which adds up to its links.
 
     ``texts`` has the ``digest`` and ``text`` of all rows. ``calls`` is ``find_families``, with the
-    ``digest``, ``node``, ``copies`` and ``n_shingles`` of each text.
+    ``digest``, ``node``, ``copies`` and ``n_shingles`` of each text. Without ``count_links`` the
+    groups are the same, but ``n_similar`` tells only whether a text has any link.
     """
     core = lookup_side(_find_cores(texts, calls.filter("family = other"), similarity))
     totals = core.groupBy("family").agg(F.min("node").alias("other"), F.sum("copies").alias("n"))
     within_cores = core.join(lookup_side(totals), "family")
-
+    within_cores = within_cores.select("node", "other", F.col("n") - F.col("copies"))
+    in_core = core.select("node", F.col("family").alias("other"), F.lit(True).alias("core"))
+    calls = calls.join(in_core, ["node", "other"], "left").fillna({"core": False})
+    sides = _count_cells(calls, similarity)
+    visits = _plan_visits(calls, sides, count_links)
+    links = stored(_hold_meetings(texts, visits, similarity).union(within_cores))
+    if count_links:
+        return links
+
+    several = sides.filter("n_cells > 1")
+    passed_over = _opposed(several, several).select("family", "other").distinct()
+    if passed_over.isEmpty():
+        return links
+    calls = _with_largest_group(calls.join(passed_over, ["family", "other"]), links)
+    visits = _plan_visits(calls, _count_cells(calls, similarity), True)
+    return links.union(stored(_hold_meetings(texts, visits, similarity)))
+
+
+def _with_largest_group(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """``calls``, where the ``core`` of two families is the largest group that ``links`` form."""
+    pair = F.sort_array(F.array("family", "other"))
+    grouped = calls.join(connected_components(links), "node", "left")
+    grouped = stored(grouped.withColumns({"root": F.coalesce("root", "node"), "pair": pair}))
+    sizes = grouped.groupBy("pair", "root").count()
+    largest = sizes.groupBy("pair").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    return grouped.join(lookup_side(largest), "pair").withColumn("core", F.expr("root = largest"))
+
+
+def _hold_meetings(texts: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
     def meet(visitors: pa.Table) -> pa.Table:
         return _meet(visitors.sort_by([("guest", "ascending"), ("node", "ascending")]), similarity)
 
-    in_core = core.select("node", F.col("family").alias("other"), F.lit(True).alias("core"))
-    calls = calls.join(in_core, ["node", "other"], "left").fillna({"core": False})
-    visits = lookup_side(_plan_visits(calls, similarity))
-    return (
-        _one_text_each(texts, visits)
-        .join(visits, "digest")
-        .drop("digest")
-        .groupBy("meeting")
-        .applyInArrow(meet, "node long, other long, n_similar long")
-        .union(within_cores.select("node", "other", F.col("n") - F.col("copies")))
-    )
+    visits = lookup_side(visits)
+    visitors = _one_text_each(texts, visits).join(visits, "digest").drop("digest")
+    return visitors.groupBy("meeting").applyInArrow(meet, "node long, other long, n_similar long")
 
 
 def _one_text_each(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -100,18 +127,28 @@ def _find_cores(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     )
 
 
-def _plan_visits(calls: DataFrame, similarity: Similarity) -> DataFrame:
-    """Which text goes to which ``meeting`` of two cells, and whether with the ``guest`` one."""
-    sides = lookup_side(calls.groupBy("family", "other", "core").agg(_n_cells(similarity)))
+def _count_cells(calls: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``n_cells`` of each side: the texts that one family sends another, in its core or not."""
+    return lookup_side(calls.groupBy("family", "other", "core").agg(_n_cells(similarity)))
+
+
+def _opposed(rows: DataFrame, sides: DataFrame) -> DataFrame:
+    """``rows`` with each of the ``sides`` that they have to meet."""
     opposite = sides.toDF("other", "family", "other_core", "n_other_cells")
-    own = F.struct("family", "core", F.pmod("key", "n_cells").alias("cell"))
+    return rows.join(opposite, ["family", "other"]).filter("NOT (core AND other_core)")
+
+
+def _plan_visits(calls: DataFrame, sides: DataFrame, all_cells: bool) -> DataFrame:
+    """Which text goes to which ``meeting`` of two cells, and whether with the ``guest`` one."""
+    cell = F.pmod("key", "n_cells")
+    own = F.struct("family", "core", cell.alias("cell"))
     met = F.struct(F.col("other").alias("family"), F.col("other_core").alias("core"), "cell")
     meeting = F.struct(F.least(own, met).alias("host"), F.greatest(own, met).alias("guest"))
+    itself = F.when(F.expr("family = other AND core = other_core"), cell)
+    cells = F.when((cell == 0) | all_cells, F.sequence(F.lit(0), F.col("n_other_cells") - 1))
     return (
-        calls.join(sides, ["family", "other", "core"])
-        .join(opposite, ["family", "other"])
-        .filter("NOT (core AND other_core)")
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_other_cells") - 1)))
+        _opposed(calls.join(sides, ["family", "other", "core"]), sides)
+        .withColumn("cell", F.explode(cells.otherwise(F.array_compact(F.array(F.lit(0), itself)))))
         .select("digest", "node", "copies", meeting.alias("meeting"), (own > met).alias("guest"))
     )
 

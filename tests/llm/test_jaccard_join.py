@@ -113,14 +113,37 @@ def test_groups_and_link_counts_equal_brute_force(spark, similarity, monkeypatch
     assert sorted(found.collect()) == brute_force(texts, similarity.width, similarity.percent)
 
 
-def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    n_visits, plan = [], meetings._plan_visits
+def test_groups_alone_equal_brute_force_where_most_cells_do_not_meet_at_first(spark, n_visits):
+    template = prose(0, 150)
+    texts = difficult_texts() + [edited(template, n, 2 + n % 5) for n in range(200)]
+    found = jaccard_groups(documents(spark, texts), Similarity(cell_weight=3000), count_links=False)
+    assert sorted(found.collect()) == [row[:3] for row in brute_force(texts, 5, 75)]
+    assert len(n_visits) == 2
+
+
+def test_a_loose_mass_moves_each_text_a_few_times(spark, n_visits):
+    texts = [edited(" ".join(f"word{n}" for n in range(150)), n, 2) for n in range(3000)]
+    in_many_cells = Similarity(cell_weight=40_000)
+    found = jaccard_groups(documents(spark, texts), in_many_cells, count_links=False)
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    # A text meets its own cell and two first cells, each of which meets all the 50 or so others.
+    assert sum(n_visits) < (3 + 2) * len(texts)
+
+
+@pytest.fixture
+def n_visits(monkeypatch):
+    """How many copies of texts each round of meetings has moved."""
+    counts, plan = [], meetings._plan_visits
 
     def counting(*arguments):
-        n_visits.append((visits := plan(*arguments)).count())
+        counts.append((visits := plan(*arguments)).count())
         return visits
 
     monkeypatch.setattr(meetings, "_plan_visits", counting)
+    return counts
+
+
+def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, n_visits):
     template = prose(0, 150)
     texts = [edited(template, n, 1) for n in range(10_000)] + [edited(template, -1, 2)]
     found = jaccard_groups(documents(spark, [*texts, prose(1, 150), texts[5]]))
