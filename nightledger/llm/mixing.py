@@ -15,6 +15,9 @@ from nightledger.llm.frames import lookup_side, stored, unused_name, with_fields
 # which its fractional epoch ends is ever sorted, so a dominant source is no hot key.
 RANGE_BITS = 12
 
+# The room at a cut is filled from a seeded choice of documents that could fill it so many times.
+SPARE_FACTOR = 16
+
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each distinct ``source`` with a ``weight``: ``pattern``, repeated in code point order.
@@ -62,18 +65,20 @@ def plan_mix(
 ) -> DataFrame:
     """Plan a mix of ``budget_share`` times the size of all documents.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size``, and is read three times; ``weights`` has
-    ``source`` and ``weight``. Per source, the plan gives ``source_size``, ``target``, the whole
-    ``epochs`` that all its documents get, and ``last_draw``: documents whose seeded draw is no
-    higher get one more. The cut is placed so that the size taken is as near the target as a cut
-    can be, which is within half a document.
+    ``sized`` has ``doc_id``, ``source`` and ``size``, and is read several times; ``weights`` has
+    ``source`` and ``weight``. Per source, the plan gives ``source_size``, ``target`` and the whole
+    ``epochs`` that all its documents get. Those whose seeded draw lies below a ``cut`` get one
+    more, as do ``n_taken`` of the ``n_cut`` rows at the cut. A long document there would miss the
+    target, so a few ``flipped`` ones from one side of the cut make up the difference.
 
-    Null is a source like any other, and a null size is 0. A source without size or without a
-    positive weight gets nothing, and weights listed twice add up. Rows that share a ``doc_id``,
-    null included, share a draw and so count as one document for the cut.
+    A document is drawn by its id and its ``text``, or the ``text_hash`` that stands for it, or else
+    its size. Null is a source like any other, and a null size is 0. A source without size or
+    without a positive weight gets nothing, and weights listed twice add up. Repeated rows are
+    documents of their own, and no rows give an empty plan.
     """
-    size = F.greatest(F.col("size"), F.lit(0)).cast("long")
-    docs = sized.select(_key().alias("key"), size.alias("size"), _draw(F.lit(seed)).alias("draw"))
+    by_text = F.lit(bool({"text", "text_hash"} & set(sized.columns)))
+    draw = _draw(sized, F.lit(seed), by_text)
+    docs = sized.select(_key().alias("key"), _size().alias("size"), draw.alias("draw"))
     docs = docs.withColumn("range", F.shiftright("draw", 64 - RANGE_BITS))
     ranges = stored(docs.groupBy("key", "range").agg(F.sum("size").alias("size")))
 
@@ -86,55 +91,114 @@ def plan_mix(
     targets = water_fill(sources, budget_share * total, max_epochs).withColumn("epochs", epochs)
 
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    cuts = _last_draws(docs, ranges, targets.select("key", rest.alias("rest")))
+    cuts = _even_out(docs, _find_cuts(docs, ranges, targets.select("key", rest.alias("rest"))))
+    drawn = F.lit(seed).alias("seed"), by_text.alias("by_text")
     return targets.join(cuts, "key", "left").select(
-        "key.source", "source_size", "target", "epochs", "last_draw", F.lit(seed).alias("seed")
+        "key.source", "source_size", "target", "epochs", *cuts.drop("key").columns, *drawn
     )
 
 
-def _last_draws(docs: DataFrame, ranges: DataFrame, rests: DataFrame) -> DataFrame:
-    """Per source, the draw up to which its documents' sizes come nearest to its ``rest``."""
+def _find_cuts(docs: DataFrame, ranges: DataFrame, rests: DataFrame) -> DataFrame:
+    """Per source, the draw at which its ``rest`` runs out, with the rows there and what is left."""
 
-    def size_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
+    def running_out(sums: DataFrame, order: str) -> DataFrame:
+        before = F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
+        return sums.withColumn("rest", F.col("rest") - before).filter("rest > 0 AND rest <= size")
 
-    last_ranges = (
-        ranges.join(rests, "key")
-        .withColumn("rest", F.col("rest") - size_before("range"))
-        .filter((F.col("rest") > 0) & (F.col("rest") <= F.col("size")))
-        .drop("size")
+    last_ranges = running_out(ranges.join(rests, "key"), "range").drop("size")
+    draws = (
+        docs.join(lookup_side(last_ranges), ["key", "range"])
+        .groupBy("key", "rest", F.col("draw").alias("cut"))
+        .agg(F.sum("size").alias("size"), F.count("*").alias("n_cut"))
     )
-    draws = docs.join(lookup_side(last_ranges), ["key", "range"])
-    draws = draws.groupBy("key", "rest", "draw").agg(F.sum("size").alias("size"))
-    draws = draws.withColumn("fits", size_before("draw") + F.col("size") / 2 <= F.col("rest"))
-    last_draw = F.coalesce(F.max(F.when(F.col("fits"), F.col("draw"))), F.min("draw") - 1)
-    return draws.groupBy("key").agg(last_draw.alias("last_draw"))
+    return running_out(draws, "cut")
+
+
+def _even_out(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Settle the document that overshoots at each cut.
+
+    Either it is left and later documents fill the room, or it is taken and earlier ones make room.
+    Each way is tried by first fit, largest first, and the one that comes nearer wins.
+    """
+    n_taken = F.floor(F.expr("rest * n_cut / size")) + F.expr("int(NOT later)")
+    ways = lookup_side(
+        cuts.withColumn("later", F.explode(F.lit([True, False])))
+        .withColumn("n_taken", F.least(n_taken, "n_cut"))
+        .withColumn("room", F.expr("abs(rest - size / n_cut * n_taken)"))
+        .drop("rest", "size")
+    )
+    fitting = stored(
+        docs.join(ways, "key")
+        .filter("size > 0 AND size <= room AND if(later, draw > cut, draw < cut)")
+        .groupBy("key", "later", "room", "draw")
+        .agg(F.sum("size").alias("size"))
+        .filter("size <= room")
+    )
+    totals = lookup_side(fitting.groupBy("key", "later").agg(F.sum("size").alias("total")))
+    is_offered = F.pmod("draw", 1 << 40) / (1 << 40) < SPARE_FACTOR * F.expr("room / total")
+    offers = F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False).alias("offers")
+    offered = fitting.join(totals, ["key", "later"]).filter(is_offered).groupBy("key", "later")
+    first_fit = """aggregate(
+        nvl(offers, array()), named_struct('room', room, 'flipped', cast(array() AS array<long>)),
+        (fit, offer) -> if(offer.size > fit.room, fit, named_struct(
+            'room', fit.room - offer.size,
+            'flipped', array_append(fit.flipped, offer.draw)))) AS fit"""
+    tried = ways.join(offered.agg(offers), ["key", "later"], "left").selectExpr("*", first_fit)
+    best = F.min(F.struct("fit.room", "cut", "n_cut", "n_taken", "fit.flipped")).alias("best")
+    return tried.groupBy("key").agg(best).select("key", "best.*").drop("room")
 
 
 def assign_repeats(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the ``source_size`` and ``target`` of each document's source, and its ``repeats``.
 
     All rows are kept, and columns of these names are replaced. A source that the plan does not
-    know has no size, no target and no repeats. Reruns agree however the rows are partitioned.
+    know has no size, no target and no repeats. Reruns agree however the rows are partitioned,
+    except in which of several rows with one id and text is the one to be repeated.
     """
-    name = unused_name(docs, "plan")
+    name = unused_name(docs, "mix")
+    return with_fields(_with_mix(docs, plan, name), F.col(name)).drop(name)
+
+
+def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The mixed corpus: each row of ``docs``, unchanged, as often as the plan takes it."""
+    name = unused_name(docs, "mix")
+    copy = F.explode(F.array_repeat(F.lit(True), F.col(name)["repeats"]))
+    return _with_mix(docs, plan, name).withColumn(name, copy).drop(name)
+
+
+def _with_mix(docs: DataFrame, plan: DataFrame, name: str) -> DataFrame:
     planned = F.col(name)
+    draw = _draw(docs, planned["seed"], planned["by_text"])
     sources = lookup_side(plan.select(F.struct("*").alias(name)))
     joined = docs.join(sources, F.col("source").eqNullSafe(planned["source"]), "left")
-    extra = F.when(_draw(planned["seed"]) <= planned["last_draw"], 1).otherwise(0)
-    added = F.struct(
-        planned["source_size"].alias("source_size"),
-        planned["target"].alias("target"),
-        F.coalesce(planned["epochs"] + extra, F.lit(0)).cast("int").alias("repeats"),
-    )
-    return with_fields(joined, added).drop(name)
 
+    def mixed(rows: DataFrame, copy_no: Column) -> DataFrame:
+        elsewhere = (draw < planned["cut"]) != F.array_contains(planned["flipped"], draw)
+        extra = F.when(draw == planned["cut"], copy_no <= planned["n_taken"]).otherwise(elsewhere)
+        repeats = F.nvl(planned["epochs"], F.lit(0)) + F.when(extra, 1).otherwise(0)
+        known = (planned[field].alias(field) for field in ("source_size", "target"))
+        return rows.withColumn(name, F.struct(*known, repeats.cast("int").alias("repeats")))
 
-def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``docs``, unchanged, as often as the plan takes it."""
-    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    copy = F.explode(F.array_repeat(F.lit(True), F.col("repeats")))
-    return assign_repeats(rows, plan).select("row", copy).select("row.*")
+    parts_copies = planned["n_taken"].between(1, planned["n_cut"] - 1)
+    if sources.filter(parts_copies).isEmpty():
+        return mixed(joined, F.lit(1))
+
+    # Only the copies at a cut are numbered, each task's on their own, so that they are no hot key.
+    is_parted = (parts_copies & (draw == planned["cut"])).eqNullSafe(True)
+    lane, before = unused_name(docs, "lane"), unused_name(docs, "before")
+    own_lane = F.struct("source", F.spark_partition_id().alias("task"))
+    copies = stored(joined.filter(is_parted).withColumn(lane, own_lane))
+    earlier = Window.partitionBy(f"{lane}.source").orderBy(f"{lane}.task")
+    n_before = (F.sum("count").over(earlier) - F.col("count")).alias(before)
+    numbered = copies.join(lookup_side(copies.groupBy(lane).count().select(lane, n_before)), lane)
+    copy_no = F.col(before) + F.row_number().over(Window.partitionBy(lane).orderBy(lane))
+    others = mixed(joined.filter(~is_parted), F.lit(1))
+    return others.union(mixed(numbered, copy_no).drop(lane, before))
+
+
+def text_hash() -> Column:
+    """What stands for the ``text`` in a table of sizes."""
+    return F.xxhash64("text").alias("text_hash")
 
 
 def _key() -> Column:
@@ -142,5 +206,13 @@ def _key() -> Column:
     return F.struct("source")
 
 
-def _draw(seed: Column) -> Column:
-    return F.xxhash64(seed.cast("long"), F.col("doc_id"))
+def _size() -> Column:
+    return F.greatest(F.col("size").try_cast("long"), F.lit(0))
+
+
+def _draw(docs: DataFrame, seed: Column, by_text: Column) -> Column:
+    lacking = F.raise_error(F.lit("The documents lack the text or size that the plan draws by."))
+    hashed = F.col("text_hash") if "text_hash" in docs.columns else lacking
+    content = F.when(by_text, text_hash() if "text" in docs.columns else hashed)
+    content = content.when(~by_text, _size() if "size" in docs.columns else lacking)
+    return F.xxhash64(seed.cast("long"), F.col("doc_id"), content)

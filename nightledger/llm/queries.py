@@ -11,7 +11,7 @@ from nightledger.llm.frames import read_corpus, stored, word_count
 from nightledger.llm.jaccard_join import jaccard_groups
 from nightledger.llm.language_id import fit_languages, identify_languages
 from nightledger.llm.language_model import fit_language_model, score_documents
-from nightledger.llm.mixing import assign_repeats, cyclic_weights, plan_mix
+from nightledger.llm.mixing import assign_repeats, cyclic_weights, plan_mix, text_hash
 from nightledger.llm.packing import cut_pieces, place_pieces
 from nightledger.llm.quality_classifier import fit_quality_model, score_quality
 from nightledger.llm.search import build_index, search
@@ -61,7 +61,7 @@ def fit_to_labels(docs: DataFrame, data_dir: str) -> AdditiveModel:
 
 def size_documents(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, ``source`` and ``size`` in words of each document, as a stored table."""
-    return stored(docs.select("doc_id", "source", word_count().alias("size")))
+    return stored(docs.select("doc_id", "source", text_hash(), word_count().alias("size")))
 
 
 def plan_source_mix(sized: DataFrame) -> DataFrame:
@@ -89,6 +89,11 @@ def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return jaccard_groups(read_documents(spark, data_dir), count_links=False)
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and its number of links."""
     return jaccard_groups(read_documents(spark, data_dir))
 
@@ -228,6 +233,7 @@ QUERIES = {
     for query in (
         bm25_search,
         jaccard_join,
+        jaccard_link_counts,
         quality_classifier,
         source_mix,
         best_fit_packing,

@@ -2,7 +2,7 @@
 
 from nightledger.llm.url_filter import UNWANTED_HOST_WORDS
 
-NEAR_DUPLICATE_GROUPS = r"""
+NEAR_DUPLICATE_LINKS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -37,6 +37,8 @@ SELECT doc_id,
 FROM documents
 """
 
+NEAR_DUPLICATE_GROUPS = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_DUPLICATE_LINKS})"
+
 URL_VERDICTS = rf"""
 WITH address AS (
     SELECT page_id,

@@ -70,6 +70,23 @@ def test_the_seed_alone_decides_which_documents_are_repeated(spark):
     assert first == taken(sized.repartition(7), 1) != taken(sized, 2)
 
 
+def test_long_documents_and_shared_ids_do_not_miss_the_target(spark):
+    chance, rows = random.Random(3), []
+    for source in range(30):
+        sizes = [3000, 2500, *(chance.randint(5, 300) for _ in range(48))]
+        rows += [(100 * source + n, f"long {source}", size) for n, size in enumerate(sizes)]
+    rows += [(7, "one row", 4)] * 1000 + [(None, "no ids", n % 9) for n in range(1000)]
+    sized = spark.createDataFrame(rows, SIZED)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("weight"))
+    plan = plan_mix(sized, sizes, budget_share=1.5)
+    mixed, taken = assign_repeats(sized, plan).collect(), Counter()
+    for row in mixed:
+        taken[row.source] += row.size * row.repeats
+    assert taken == pytest.approx({row.source: row.target for row in mixed}, rel=0.002)
+    assert taken["one row"] == 6000 and {row.repeats for row in mixed} == {1, 2}
+    assert Counter(assign_repeats(sized.repartition(5), plan).collect()) == Counter(mixed)
+
+
 def test_odd_sources_rows_and_columns(spark):
     rows = [(1, "empty", None), (2, "empty", 0), (3, "unlisted", 9), (4, "zero", 9)]
     rows += [(5, "a", 4), (5, "a", 4), (None, "a", 2)]
