@@ -23,27 +23,48 @@ from nightledger.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, fitted to the folder's labels, accepts."""
+    """The documents that a classifier, fitted to the folder's labels, accepts.
+
+    Every text is scored whole, however long, and a null text as an empty one. Repeated rows share
+    their verdict, further columns pass through, and no rows give no rows.
+    """
     return keep_good_documents(docs, queries.fit_to_labels(docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact and near copies: that with the least id."""
+    """One document of each group of exact and near copies: that with the least id.
+
+    Texts are compared whole. Repeated rows are copies, and one stays even if their id is null. Null
+    and wordless texts all stay, further columns pass through, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and ``n_chars`` brought up to date."""
+    """All documents, with their secrets masked and ``n_chars`` brought up to date.
+
+    Texts are scanned whole. One without secrets, or null, stays as it is. Repeated rows and further
+    columns pass through, and no rows give no rows.
+    """
     return redact_secrets(docs, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from never to twice. Copies keep their id."""
+    """Each document as often as the mix takes it, from never to twice. Copies keep their id.
+
+    A text is never cut, and a null text has no size. Null is a source, and repeated rows count as
+    documents of their own. Further columns pass through, and no rows give no rows.
+    """
     return repeat_documents(docs, queries.plan_source_mix(queries.size_documents(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The slot in a training sequence of every piece of every copy."""
+    """The slot in a training sequence of every piece of every copy.
+
+    Only a text that is longer than a sequence is cut, and a null or empty one is the end token
+    alone. Repeated rows and null ids get slots of their own. Further columns are dropped, and no
+    rows give no rows.
+    """
     return queries.pack_documents(docs)
 
 
