@@ -132,7 +132,7 @@ def test_a_loose_mass_moves_each_text_a_few_times(spark, n_visits):
 
 @pytest.fixture
 def n_visits(monkeypatch):
-    """How many copies of texts each round of meetings has moved."""
+    """How many copies of texts each plan of meetings has moved."""
     counts, plan = [], meetings._plan_visits
 
     def counting(*arguments):

@@ -1,4 +1,7 @@
-"""The additive model and the quality classifier, by held-out accuracy."""
+"""The additive model and the quality classifier, by brute force and held-out accuracy."""
+
+import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,50 @@ def model(spark, corpus):
     return fit_quality_model(corpus, labels_of(spark, ((n, int(n % 4 > 0)) for n in range(300))))
 
 
+def boosted_row_by_row(rows, labels, boosting):
+    """The probabilities after boosting two features and their pair, trying every possible tree."""
+    log_odds = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(rows)
+    everyone, cuts = range(len(rows)), sorted({value for row in rows for value in row})
+
+    def step_and_gain(leaf):
+        chances = {n: 1 / (1 + math.exp(-log_odds[n])) for n in leaf}
+        slope = sum(labels[n] - p for n, p in chances.items())
+        step = slope / (sum(p * (1 - p) for p in chances.values()) + boosting.ridge)
+        return step, step * slope
+
+    def best(trees):
+        return max(trees, key=lambda leaves: sum(step_and_gain(leaf)[1] for leaf in leaves))
+
+    def split(leaf, feature, cut):
+        return [[n for n in leaf if (rows[n][feature] > cut) == side] for side in (False, True)]
+
+    def halves(leaf, feature):
+        return best([*filter(all, (split(leaf, feature, cut) for cut in cuts))] or [[leaf]])
+
+    def add(leaves):
+        for leaf, (step, _) in [(leaf, step_and_gain(leaf)) for leaf in leaves]:
+            for n in leaf:
+                log_odds[n] += boosting.learning_rate * step
+
+    for _, feature in product(range(boosting.cycles), (0, 1)):
+        add([leaf for half in halves(everyone, feature) for leaf in halves(half, feature)])
+    quadrants = [
+        [leaf for half in split(everyone, 0, one) for leaf in split(half, 1, other)]
+        for one, other in product(cuts, cuts)
+    ]
+    for _ in range(boosting.pair_cycles):
+        add(best(quadrants))
+    return [1 / (1 + math.exp(-odds)) for odds in log_odds]
+
+
+def test_the_lookup_tables_equal_boosting_row_by_row():
+    chance, boosting = np.random.default_rng(2), Boosting(cycles=6, pair_cycles=4)
+    rows = chance.integers(0, 6, (240, 2)).astype(float)
+    labels = (rows[:, 0] * (rows[:, 1] - 2) + chance.normal(0, 3, 240) > 1).astype(float)
+    expected = boosted_row_by_row(rows.tolist(), labels.tolist(), boosting)
+    assert fit_additive_model(rows, labels, boosting).probability(rows) == pytest.approx(expected)
+
+
 def test_a_pair_term_learns_what_no_single_feature_shows():
     rows = np.random.default_rng(0).uniform(-1, 1, (3000, 4))
     labels = (rows[:, 1] * rows[:, 3] > 0).astype(float)
