@@ -8,10 +8,11 @@ contiguous.
 
 import heapq
 from dataclasses import dataclass
-from math import prod
+from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from nightledger.llm.arrays import offsets_of, ranges, run_lengths, segment_sums
 
@@ -30,6 +31,11 @@ MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.99, 1e-5
 # The log-probability with which a unit starts that no token has.
 UNUSED = -30.0
 
+# Powers of two up to this one, and their inverses, can be added up in single precision as they are.
+SAFE_EXPONENT = 60
+
+CACHE_LINE_BYTES = 64
+
 
 class Weights(NamedTuple):
     """Views of one flat vector. The last column of each input and output matrix is its bias."""
@@ -46,8 +52,9 @@ class Trace(NamedTuple):
 
     embedded: np.ndarray
     before: np.ndarray
-    gates: np.ndarray
+    switches: np.ndarray
     recalled: np.ndarray
+    proposals: np.ndarray
     states: np.ndarray
 
 
@@ -109,6 +116,7 @@ class Network:
         """
         weights = self.views(flat)
         n_lanes = int(np.clip(len(units) // sizes.max(), 1, MAX_LANES))
+        n_lanes -= n_lanes % min(n_lanes, CACHE_LINE_BYTES // flat.itemsize)
         lanes, first_steps = _fill_lanes(sizes, n_lanes)
         places = ranges(first_steps, sizes) * n_lanes + lanes.repeat(sizes)
         inputs, targets = np.zeros((2, (first_steps + sizes).max(), n_lanes), units.dtype)
@@ -129,8 +137,10 @@ class Trainer:
     """Improves a copy of some weights by truncated backpropagation through time, with Adam."""
 
     def __init__(self, network: Network, flat: np.ndarray, learning_rate: float) -> None:
-        self.network, self.flat, self.learning_rate = network, flat.copy(), learning_rate
-        self._gradient, self._momentum, self._variance = np.zeros((3, len(flat)), flat.dtype)
+        self.network, self.learning_rate = network, learning_rate
+        self.flat, self._gradient, self._momentum, self._variance = (
+            _aligned(flat.shape, flat.dtype, content) for content in (flat, 0, 0, 0)
+        )
         self._updates = 0
 
     def learn(self, units: np.ndarray, sizes: np.ndarray) -> None:
@@ -171,53 +181,66 @@ class Trainer:
 
 def run_forward(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> Trace:
     """Advance ``state`` through ``inputs`` (steps by lanes). The start of a sequence clears it."""
-    (steps, n_lanes), hidden = inputs.shape, len(state)
-    embedded = np.ones((steps, weights.from_input.shape[1], n_lanes), state.dtype)
+    (steps, n_lanes), hidden, kind = inputs.shape, len(state), state.dtype
+    # The logistic function of x is (1 + tanh(x / 2)) / 2.
+    to_switches = np.hstack([weights.from_state, weights.from_input])[: 2 * hidden] / 2
+    to_recalled, half = weights.from_state[2 * hidden :], np.array(0.5, kind)
+    seen = _aligned((steps, to_switches.shape[1], n_lanes), kind)
+    before, embedded = seen[:, :hidden], seen[:, hidden:]
     embedded[:, :-1] = weights.embeddings.take(inputs, axis=0).transpose(0, 2, 1)
-    continuing = (inputs != len(weights.embeddings) - 1).astype(state.dtype)
-    gates = weights.from_input @ embedded
-    before, recalled, states = np.empty((3, steps, hidden, n_lanes), state.dtype)
-    for step in range(steps):
-        state = np.multiply(state, continuing[step], out=before[step])
-        echo = weights.from_state @ state
-        switches, proposal = gates[step, : 2 * hidden], gates[step, 2 * hidden :]
-        switches += echo[: 2 * hidden]
-        _logistic_in_place(switches)
-        update, reset = switches[:hidden], switches[hidden:]
-        proposal += np.multiply(reset, echo[2 * hidden :], out=recalled[step])
-        np.tanh(proposal, out=proposal)
-        state = np.add(state, update * (proposal - state), out=states[step])
-    return Trace(embedded, before, gates, recalled, states)
+    embedded[:, -1] = 1
+    continuing = _continuing(weights, inputs)
+    switches = _aligned((steps, 2 * hidden, n_lanes), kind)
+    recalled, proposals, states = _aligned((3, steps, hidden, n_lanes), kind)
+    np.matmul(weights.from_input[2 * hidden :], embedded, out=proposals)
+    for step, (opened, echo, proposal) in enumerate(zip(switches, recalled, proposals)):
+        earlier = np.multiply(state, continuing[step], out=before[step])
+        np.tanh(np.matmul(to_switches, seen[step], out=opened), out=opened)
+        opened *= half
+        opened += half
+        update, reset = opened[:hidden], opened[hidden:]
+        np.matmul(to_recalled, earlier, out=echo)
+        echo *= reset
+        proposal += echo
+        state = np.subtract(np.tanh(proposal, out=proposal), earlier, out=states[step])
+        state *= update
+        state += earlier
+    return Trace(embedded, before, switches, recalled, proposals, states)
 
 
 def run_backward(
     weights: Weights, inputs: np.ndarray, trace: Trace, state_errors: np.ndarray, gradient: Weights
 ) -> None:
     """Set the recurrent and input parts of ``gradient``, given the loss's slope in each state."""
-    hidden = trace.states.shape[1]
-    continuing = (inputs != len(weights.embeddings) - 1).astype(state_errors.dtype)
-    gate_errors = np.empty_like(trace.gates)
-    carried = np.zeros_like(state_errors[0])
+    (steps, hidden, n_lanes), kind = trace.states.shape, state_errors.dtype
+    continuing = _continuing(weights, inputs)
+    # In this order, the slopes that reach the input adjoin, and so do those that reach the state.
+    slopes = _aligned((4 * hidden, n_lanes), kind)
+    at_proposal, at_update, at_reset, at_echo = np.split(slopes, 4)
+    at_input, at_state = slopes[: 3 * hidden], slopes[hidden:]
+    to_embedded = np.roll(weights.from_input, hidden, axis=0)[:, :-1].T
+    carried, spare = _aligned((2, hidden, n_lanes), kind, 0)
+    input_errors = _aligned((steps, len(to_embedded), n_lanes), kind)
+    from_input = np.zeros_like(weights.from_input)
     gradient.from_state[:] = 0
-    for step in reversed(range(len(inputs))):
-        update, reset, proposal = trace.gates[step].reshape(3, hidden, -1)
-        at_update, at_reset, at_proposal = gate_errors[step].reshape(3, hidden, -1)
+    for step in reversed(range(steps)):
+        update, reset = trace.switches[step].reshape(2, hidden, -1)
         carried += state_errors[step]
-        replaced = carried * update
-        carried -= replaced
-        np.multiply(carried, trace.states[step] - trace.before[step], out=at_update)
-        np.multiply(replaced, 1 - proposal * proposal, out=at_proposal)
-        np.multiply(at_proposal * trace.recalled[step], 1 - reset, out=at_reset)
-        echo_errors = gate_errors[step].copy()
-        echo_errors[2 * hidden :] *= reset
-        gradient.from_state[:] += echo_errors @ trace.before[step].T
-        carried += weights.from_state.T @ echo_errors
+        carried -= np.multiply(carried, update, out=at_proposal)
+        np.subtract(trace.states[step], trace.before[step], out=at_update)
+        at_update *= carried
+        at_proposal *= np.subtract(1, np.square(trace.proposals[step], out=spare), out=spare)
+        np.subtract(at_proposal, np.multiply(at_proposal, reset, out=at_echo), out=at_reset)
+        at_reset *= trace.recalled[step]
+        gradient.from_state[:] += at_state @ trace.before[step].T
+        from_input += at_input @ trace.embedded[step].T
+        np.matmul(to_embedded, at_input, out=input_errors[step])
+        carried += np.matmul(weights.from_state.T, at_state, out=spare)
         carried *= continuing[step]
 
-    gradient.from_input[:] = (gate_errors @ trace.embedded.transpose(0, 2, 1)).sum(axis=0)
-    input_errors = (weights.from_input[:, :-1].T @ gate_errors).transpose(1, 0, 2)
+    gradient.from_input[:] = np.roll(from_input, -hidden, axis=0)
     units = inputs.astype(np.intp).ravel()
-    for column, errors in zip(gradient.embeddings.T, input_errors):
+    for column, errors in zip(gradient.embeddings.T, input_errors.transpose(1, 0, 2)):
         column[:] = np.bincount(units, errors.ravel(), len(column))
 
 
@@ -227,57 +250,78 @@ def predict(
     """The log-probability of each target, and with ``gradient`` the loss's slope in each state.
 
     The output parts of ``gradient`` are set as well. Targets are sorted by class, so that only the
-    members of a target's own class are ever computed, in one product per class.
+    members of a target's own class are ever computed, in one product of adjoining rows per class.
     """
-    steps, hidden, n_lanes = states.shape
-    order = targets.ravel().argsort(kind="stable")
-    classes, members = np.divmod(targets.ravel()[order].astype(np.intp), weights.to_member.shape[1])
-    features = np.ones((steps, n_lanes, hidden + 1), states.dtype)
-    features[:, :, :-1] = states.transpose(0, 2, 1)
-    features = features.reshape(len(order), -1).take(order, axis=0)
-    present, sizes = run_lengths(classes)
+    (steps, hidden, n_lanes), kind = states.shape, states.dtype
+    n_classes, class_size, _ = weights.to_member.shape
+    classes, members = np.divmod(targets.ravel(), class_size)
+    order = classes.argsort(kind="stable")
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    present, sizes = run_lengths(classes[order])
     edges = offsets_of(sizes).tolist()
-    runs = [(number, slice(*edges[at : at + 2])) for at, number in enumerate(present.tolist())]
-
-    by_class = weights.to_class @ features.T
-    by_member = np.empty((weights.to_member.shape[1], len(order)), states.dtype)
+    runs = [*zip(present.tolist(), map(slice, edges, edges[1:]))]
+
+    by_step = _aligned((steps, hidden + 1, n_lanes), kind)
+    by_step[:, :-1], by_step[:, -1] = states, 1
+    unsorted = by_step.transpose(0, 2, 1).reshape(len(order), -1)
+    features = unsorted.take(order, axis=0)
+    by_class = _aligned((steps, n_classes, n_lanes), kind)
+    np.matmul(weights.to_class / log(2), by_step, out=by_class)
+    found, class_totals = _softmax(by_class, classes.reshape(targets.shape))
+    by_member = _aligned((len(order), class_size), kind)
+    to_member = _aligned((n_classes, hidden + 1, class_size), kind, weights.to_member.mT)
+    to_member /= log(2)
     for number, run in runs:
-        np.matmul(weights.to_member[number], features[run].T, out=by_member[:, run])
-    found = np.empty(len(order), states.dtype)
-    sloped = gradient is not None
-    found[order] = _softmax(by_class, classes, sloped) + _softmax(by_member, members, sloped)
-    if not sloped:
-        return found.reshape(targets.shape), None
-
-    gradient.to_class[:] = by_class @ features
+        np.matmul(features[run], to_member[number], out=by_member[run])
+    in_class, member_totals = _softmax(by_member[:, :, None], members[order, None])
+    found += in_class.take(places).reshape(targets.shape)
+    if gradient is None:
+        return found, None
+
+    features /= member_totals
+    member_errors = _aligned(features.shape, kind)
     gradient.to_member[:] = 0
-    sorted_errors = by_class.T @ weights.to_class
     for number, run in runs:
-        np.matmul(by_member[:, run], features[run], out=gradient.to_member[number])
-        sorted_errors[run] += by_member[:, run].T @ weights.to_member[number]
-    errors = np.empty_like(sorted_errors)
-    errors[order] = sorted_errors
-    errors = errors.reshape(steps, n_lanes, -1)[:, :, :-1].transpose(0, 2, 1)
-    return found.reshape(targets.shape), np.ascontiguousarray(errors)
-
-
-def _softmax(logits: np.ndarray, chosen: np.ndarray, sloped: bool) -> np.ndarray:
-    """The log-probability of each column's chosen row. If ``sloped``, ``logits`` become slopes."""
-    cells = chosen * len(chosen) + np.arange(len(chosen))
-    logits -= logits.max(axis=0)
-    found = logits.take(cells)
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    if sloped:
-        logits *= 1 / totals
-        logits.ravel()[cells] -= 1
-    return found - np.log(totals)
-
-
-def _logistic_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+        np.matmul(by_member[run].T, features[run], out=gradient.to_member[number])
+        np.matmul(by_member[run], weights.to_member[number], out=member_errors[run])
+    member_errors /= member_totals
+    by_class *= 1 / class_totals[:, None]
+    gradient.to_class[:] = (by_class @ unsorted.reshape(steps, n_lanes, -1)).sum(axis=0)
+    errors = np.matmul(weights.to_class[:, :-1].T, by_class, out=_aligned(states.shape, kind))
+    errors += member_errors.take(places, axis=0).reshape(steps, n_lanes, -1).mT[:, :-1]
+    return found, errors
+
+
+def _softmax(exponents: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each choice along the middle axis, and the total of the odds there.
+
+    The odds are two to the ``exponents``, which become the loss's slopes times their total.
+    """
+    n_outer, n_options, n_inner = exponents.shape
+    cells = (np.arange(n_outer)[:, None] * n_options + chosen) * n_inner + np.arange(n_inner)
+    found = exponents.take(cells)
+    if exponents.max() > SAFE_EXPONENT or found.min() < -SAFE_EXPONENT:
+        exponents -= exponents.max(axis=1, keepdims=True)
+        found = exponents.take(cells)
+    odds, ones = np.exp2(exponents, out=exponents), np.ones(n_options, exponents.dtype)
+    totals = ones @ odds if n_inner > 1 else odds[:, :, 0] @ ones[:, None]
+    odds.ravel()[cells] -= totals
+    return found * log(2) - np.log(totals), totals
+
+
+def _continuing(weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    """0 where a sequence starts, and 1 elsewhere."""
+    return (inputs != len(weights.embeddings) - 1).astype(weights.embeddings.dtype, order="C")
+
+
+def _aligned(shape: tuple, kind: np.dtype, content: ArrayLike | None = None) -> np.ndarray:
+    """A new array that begins on a cache line, so that no vector instruction straddles two."""
+    room = np.empty(prod(shape) * kind.itemsize + CACHE_LINE_BYTES, np.uint8)
+    array = np.ndarray(shape, kind, room, -room.ctypes.data % CACHE_LINE_BYTES)
+    if content is not None:
+        array[:] = content
+    return array
 
 
 def _fill_lanes(sizes: np.ndarray, n_lanes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -47,6 +47,17 @@ def test_the_state_is_carried_through_every_window_of_a_sequence(monkeypatch):
     assert TINY.log_likelihoods(flat, units, sizes) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("offset", [-200, 0, 200])
+def test_logits_beyond_the_range_of_single_precision_odds_change_no_score(offset):
+    flat, sizes = random_weights(), np.arange(1, 41)
+    units = np.random.default_rng(1).integers(0, TINY.n_units, sizes.sum())
+    expected = [step_by_step(flat, part) for part in np.split(units, sizes.cumsum()[:-1])]
+    TINY.views(flat).to_class[:, -1] += offset
+    TINY.views(flat).to_member[1, :, -1] += offset
+    found = TINY.log_likelihoods(flat.astype(np.float32), units, sizes)
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
 def test_the_probabilities_of_all_sequences_of_two_units_add_up_to_one():
     pairs = np.indices((TINY.n_units, TINY.n_units)).reshape(2, -1).T
     found = TINY.log_likelihoods(random_weights(), pairs.ravel(), np.full(len(pairs), 2))
