@@ -84,11 +84,19 @@ class TableFolder:
     def rewrite(
         self, table: Table, touched_by: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> Rewrite:
-        """Overwrite the partitions where ``touched_by`` would lie with a change of their rows."""
+        """Overwrite the partitions where ``touched_by`` would lie with a change of their rows.
+
+        A changed row that belongs elsewhere is refused: it would displace all that is stored there.
+        """
         stored = self._partitions(table)
         names = _touched(table, stored, touched_by)
         before = self._scan(table, [stored[name] for name in names if name in stored])
-        return Rewrite(before, self._write(table, change(before), names, _n_buckets(stored)))
+        after = self._write(table, change(before), names, _n_buckets(stored))
+        drafted = (self.root / f"_drafts/{self._draft}/{table.name}/{PARTITION}=*").names()
+        if strays := set(drafted) - {f"{PARTITION}={name}" for name in names}:
+            self._draft, self._changed = uuid.uuid4().hex, []
+            raise ValueError(f"A change of {table.name} reaches the untouched {min(strays)}.")
+        return Rewrite(before, after)
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> Rewrite:
         """Put ``rows`` in place of all stored rows with these ``keys``, which cover ``rows``."""

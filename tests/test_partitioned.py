@@ -71,6 +71,16 @@ def test_an_upsert_reads_and_overwrites_only_the_partition_it_touches(spark, fol
     assert committed(spark, folder) == FIRST | {7: "new"}
 
 
+def test_rows_beyond_their_keys_cannot_displace_other_partitions(spark, folder, monkeypatch):
+    cut_into_buckets(spark, folder, monkeypatch)
+    tables = open_for_update(spark, folder)
+    rows = pairs_frame(spark, dict.fromkeys(range(9), "new"))
+    with pytest.raises(ValueError, match="untouched"):
+        tables.upsert(PAIRS, rows.where("key = 7").select("key"), rows)
+    tables.commit()
+    assert committed(spark, folder) == FIRST
+
+
 def test_buckets_follow_the_size_of_the_table(spark, folder, monkeypatch):
     monkeypatch.setattr(partitioned, "BUCKET_BYTES", 10_000)
     n_partitions = []
