@@ -34,6 +34,8 @@ def exact_quantiles(
     Nulls and NaN are left out, and a column without other values has None. ``rows`` is read once
     per pass, so it should be cached or stored.
     """
+    if not all(0 <= share <= 1 for share in shares):
+        raise ValueError(f"Shares run from 0 to 1, unlike {list(shares)}.")
     numbers = (F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in columns)
     values = rows.select(*numbers).toDF(*(f"v{column}" for column in range(len(columns))))
     extents = values.selectExpr(*(f"(count({v}), min({v}), max({v}))" for v in values.columns))

@@ -41,3 +41,9 @@ def test_unknown_and_extreme_values(spark):
     rows = spark.createDataFrame(pa.table(columns))
     assert exact_medians(rows, list(columns)) == [1.5, None, 3.0, 1.2e308, 5e-324]
     assert exact_medians(rows.limit(0), ["holes"]) == [None]
+
+
+@pytest.mark.parametrize("share", [-0.5, 50, math.nan])
+def test_an_impossible_share_is_refused(spark, share):
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        exact_quantiles(spark.range(9), ["id"], [0.5, share])
