@@ -1,5 +1,7 @@
 """What all streaming jobs share: pacing, checkpoints and exactly-once commits."""
 
+import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -43,14 +45,23 @@ class Relay:
         self.first.processAllAvailable()
         self.second.processAllAvailable()
 
-    def awaitTermination(self) -> None:
-        """Wait for the end of the second. If either fails, the other is stopped."""
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Wait for the end of the second. If either fails, the other is stopped.
+
+        Returns False, and leaves both running, if about ``timeout`` seconds pass first.
+        """
+        deadline = math.inf if timeout is None else time.monotonic() + timeout
         try:
             while not self.second.awaitTermination(1):
                 if error := self.first.exception():
                     raise error
-        finally:
+                if time.monotonic() >= deadline:
+                    return False
+        except BaseException:
             self.stop()
+            raise
+        self.stop()
+        return True
 
     def stop(self) -> None:
         """Stop both."""

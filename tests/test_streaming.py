@@ -143,6 +143,7 @@ def test_a_running_stream_keeps_the_models_that_it_started_with(spark, tiny_data
     query = requests.score_request_stream(spark, feed, models, f"{folder}/out", pace)
     try:
         query.processAllAvailable()
+        assert query.awaitTermination(1) is False and query.first.isActive and query.second.isActive
         next(Path(models).iterdir()).write_text("overwritten on purpose for this test")
         for rows in later:
             deliver(folder, "prediction_requests", rows)
