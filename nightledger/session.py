@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, suppress
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[Location]] = ContextVar("scoped_folders")
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -112,9 +115,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared space. It is removed when the application ends."""
+    """Make a new folder in the shared space, for a ``scratch_scope`` or else the application."""
     parent = Location(spark, shared_folder(spark))
-    return parent.make_temporary_child(f"nightledger-{uuid.uuid4().hex}").path
+    folder = parent.make_temporary_child(f"nightledger-{uuid.uuid4().hex}")
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread made inside it.
+
+    An application that runs one job after another then needs room for the largest only. Whatever is
+    to outlast the block has to be written elsewhere within it.
+    """
+    folders: list[Location] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from nightledger.session import (
     get_session,
     read_with_settings,
     scratch_folder,
+    scratch_scope,
     shared_folder,
 )
+from nightledger.sources.location import Location
 
 
 def test_a_scan_with_its_own_settings_inherits_those_of_a_joined_session(spark):
@@ -31,6 +33,21 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert second.startswith(shared_folder(spark))
 
 
+def test_a_scope_removes_just_its_own_scratch_folders_even_after_a_failure(spark):
+    def still_there():
+        return [Location(spark, path).exists() for path in made]
+
+    made = [scratch_folder(spark)]
+    with scratch_scope():
+        made.append(scratch_folder(spark))
+        with pytest.raises(RuntimeError), scratch_scope():
+            made.append(scratch_folder(spark))
+            raise RuntimeError("failed on purpose")
+        made.append(scratch_folder(spark))
+        assert still_there() == [True, True, False, True]
+    assert still_there() == [True, False, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
