@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.llm.frames import read_corpus
 from nightledger.llm.queries import read_documents
 from nightledger.queries.data_folder import path_of
+from nightledger.session import scratch_scope
 from nightledger.sources.location import Location
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -28,7 +29,8 @@ def run_stages(
 
     The first stage gets the folder's documents, and every other the table before it. A stage runs
     unless an earlier run finished it on the same input, so new documents or labels start the job
-    over. A change to a stage's code or settings is not noticed, and needs another ``output``.
+    over. A change to a stage's code or settings is not noticed, and needs another ``output``. A
+    stage's intermediate tables are removed as soon as its result is written.
     """
     inputs = [Location(spark, path_of(data_dir, table)) for table in INPUT_TABLES]
     for table in inputs:
@@ -40,7 +42,7 @@ def run_stages(
         note = table / NOTE_FILE
         ran = ran or not note.is_file() or note.read_text() != made_from
         if ran:
-            with table.replacing() as draft:
+            with scratch_scope(), table.replacing() as draft:
                 stage(spark, docs, data_dir).write.parquet(draft)
                 (Location(spark, draft) / NOTE_FILE).create(made_from)
         docs, made_from = read_corpus(spark, table.path), f"{made_from}\n{table.fingerprint()}"

@@ -9,10 +9,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from nightledger.llm.frames import stored
 from nightledger.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
 from nightledger.llm.stages import INPUT_TABLES, run_stages
 from nightledger.llm.vocabularies import vocabulary_path
-from nightledger.sources.location import MissingInput
+from nightledger.sources.location import Location, MissingInput
 
 
 def write_inputs(folder, n_docs):
@@ -38,6 +39,20 @@ def test_a_stopped_job_resumes_and_new_input_starts_it_over(spark, folder):
     assert report("doc_id > 3") == [("even", 2, True), ("late", 0, True)]
 
 
+def test_intermediate_tables_are_gone_before_the_next_stage_begins(spark, folder):
+    files, left_over = [], []
+
+    def storing(spark, docs, data_dir):
+        left_over.extend(file for file in files if Location(spark, file).exists())
+        files.extend((docs := stored(docs)).inputFiles())
+        return docs
+
+    write_inputs(folder, 10)
+    report = run_stages(spark, [("one", storing), ("two", storing)], folder, f"{folder}/out")
+    assert report.collect() == [("one", 10, True), ("two", 10, True)]
+    assert files and not left_over
+
+
 def test_missing_input_is_named(spark, folder):
     with pytest.raises(MissingInput, match="documents"):
         run_stages(spark, corpus_pipeline.STAGES, folder, f"{folder}/out")
