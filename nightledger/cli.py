@@ -65,6 +65,8 @@ JOBS: dict[str, Callable] = {
     "explain-rejections": serving.explain_rejections,
     "forecast": serving.forecast_tonight,
     "stream-exports": samples.ingest_exports,
+    "stream-export-folder": samples.ingest_export_folder,
+    "stream-sample-folder": samples.ingest_sample_folder,
     "stream-samples": samples.maintain_rollup,
     "stream-score": requests.score_request_stream,
     "stream-monitor": requests.monitor_requests,

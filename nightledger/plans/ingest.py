@@ -85,6 +85,13 @@ def ingest_upload_folders(
     return health_xml.valid_records(rows).select(*READINGS.names)
 
 
+def localized_lines(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The samples of delimited files, and a row with the ``headers`` of each rejected file."""
+    lines = delimited.parse_lines(delimited.detect_dialects(files), with_rejected=True)
+    localized = localize_time(lines, rules, unless=F.col("status") != "ok")
+    return localized.drop("line_no", "has_end", "wall_sec")
+
+
 def load_sample_files(
     spark: SparkSession, files: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -93,10 +100,9 @@ def load_sample_files(
     Samples go to ``samples/status=ok``. Files that cannot be read are set aside under their own
     status in the same pass, and listed in ``reports/rejected_files``. Returns the samples.
     """
-    dialects = delimited.detect_dialects(read_texts(spark, files, SAMPLE_FILES))
+    lines = localized_lines(read_texts(spark, files, SAMPLE_FILES), rules)
+    lines = write_table(lines, output, "samples", ["status"])
     is_rejected = F.col("status") != "ok"
-    lines = localize_time(delimited.parse_lines(dialects, with_rejected=True), rules, is_rejected)
-    lines = write_table(lines.drop("line_no", "has_end", "wall_sec"), output, "samples", ["status"])
     file = "file_id", "subject_id", "record_type", "status", "headers"
     write_report(lines.where(is_rejected).select(*file), output, "rejected_files")
     return lines.where(~is_rejected).drop("status", "headers")

@@ -52,6 +52,15 @@ def read_files(
     return spark.read.load([*map(without_globs, paths)], "parquet", schema, **options)
 
 
+def arrival_options(files_per_batch: int | None) -> dict[str, str]:
+    """The options of a file stream that takes in every file, however old it claims to be."""
+    # By default, a file whose modification time is a week behind the newest one is skipped.
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    return options
+
+
 def read_table_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -62,10 +71,7 @@ def read_table_stream(
         # A file stream watches folders and globs only, so name the file by a glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    # By default, a file whose modification time is a week behind the newest one is skipped.
-    options = {"maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
+    options = arrival_options(files_per_batch)
     return read_with_settings(
         spark,
         _scan_settings(schema),

@@ -29,6 +29,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from nightledger.session import read_with_settings
 from nightledger.sources.location import Location, path_of_uri, without_globs
+from nightledger.sources.tables import arrival_options
 
 # Reads start small, for readers that want only the top of a file, and double up to the limit.
 FIRST_CHUNK_BYTES = 4 << 10
@@ -38,6 +39,9 @@ _TASK_BYTES = 128 << 20
 _OPENING_COST_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
 
+# The columns of Spark's source of binary files.
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "256g",
     "spark.sql.files.openCostInBytes": "256g",
@@ -155,6 +159,10 @@ def _chunks(path: str) -> Iterator[bytes]:
             size = min(2 * size, CHUNK_BYTES)
 
 
+def _chunks_of(content: pa.Buffer) -> Iterator[bytes]:
+    return (bytes(content[at : at + CHUNK_BYTES]) for at in range(0, len(content), CHUNK_BYTES))
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:
@@ -175,7 +183,7 @@ def read_uploads(
     On a file system that only Hadoop can open, Spark's text source streams the files to the same
     parser instead. It reads each of them to its end.
     """
-    options = {name: str(value) for name, value in options.items() if value is not None}
+    options = _as_texts(options)
     if not _is_within_reach(paths[0]):
         return _read_through_spark(spark, source(options), paths)
     register(spark, source)
@@ -183,6 +191,38 @@ def read_uploads(
     return spark.read.load(list(paths), source.name(), tasks=tasks, **options)
 
 
+def stream_uploads(
+    spark: SparkSession,
+    source: type[UploadSource],
+    folder: str,
+    files_per_batch: int | None = None,
+    **options: object,
+) -> DataFrame:
+    """The rows of ``source`` for the files under ``folder``, as a stream that takes each once.
+
+    Spark's file stream finds and remembers the files, but hands on only their paths, so a file may
+    have any size. On a file system that only Hadoop can open it hands on their content, of at most
+    2 GB each. A file has to appear whole, as by dropping a leading dot. An empty one gives no row.
+    """
+    parser = source(_as_texts(options))
+    top = require_uploads(spark, folder, "uploads")[0]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, modified, *content in (row for batch in batches for row in zip(*batch.columns)):
+            upload = parser.describe(path.as_py(), modified.as_py())
+            chunks = _chunks_of(content[0].as_buffer()) if content else _chunks(upload.path)
+            yield from parser.unpack(upload, chunks)
+
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{source.suffix}")
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, **arrival_options(files_per_batch))
+    arrivals = files.drop("length", "content") if _is_within_reach(top) else files.drop("length")
+    return arrivals.mapInArrow(lambda batches: _gathered(unpack(batches)), parser.schema())
+
+
+def _as_texts(options: dict[str, object]) -> dict[str, str]:
+    return {name: str(value) for name, value in options.items() if value is not None}
+
+
 @cache
 def register(spark: SparkSession, source: type[UploadSource]) -> None:
     """Make ``source`` known to the session by its name."""

@@ -6,11 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 from nightledger.config import DEFAULT_RULES, Rules
 from nightledger.operators.tallies import tally_samples
 from nightledger.plans.incremental import Rollup, rule_marks
-from nightledger.schemas import EXPORTS, SAMPLES
-from nightledger.sources.health_xml import parse_exports, valid_records
+from nightledger.plans.ingest import localized_lines
+from nightledger.schemas import EXPORTS, SAMPLE_FILES, SAMPLES
+from nightledger.sources.delimited import DelimitedSource
+from nightledger.sources.health_xml import (
+    HealthXmlSource,
+    normalize_records,
+    parse_exports,
+    valid_records,
+)
 from nightledger.sources.partitioned import TableFolder
 from nightledger.sources.record_folders import FOLDERS, lay_out, read_records, records_path
-from nightledger.sources.tables import read_table_stream, read_text_stream
+from nightledger.sources.tables import no_rows, read_table, read_table_stream, read_text_stream
+from nightledger.sources.upload_folders import stream_uploads
 from nightledger.streaming.runner import CATCH_UP, Pace, checkpointed_writer, feed_tables
 
 
@@ -22,6 +30,27 @@ def ingest_exports(
     The folders are those of the batch extraction, but hold Parquet; see ``read_ingested``.
     """
     records = parse_exports(read_text_stream(spark, exports, EXPORTS, pace.files_per_batch))
+    return _append_records(records, output, pace)
+
+
+def ingest_export_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    subject_id: int | None = None,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Unpack XML exports as they appear in folders, as ``ingest_exports`` does for a table.
+
+    A restart opens only the files that are new. See ``stream_uploads`` for how they must arrive.
+    """
+    elements = stream_uploads(
+        spark, HealthXmlSource, folder, pace.files_per_batch, subject_id=subject_id
+    )
+    return _append_records(normalize_records(elements), output, pace)
+
+
+def _append_records(records: DataFrame, output: str, pace: Pace) -> StreamingQuery:
     writer = checkpointed_writer(lay_out(records), output, pace).partitionBy(*FOLDERS)
     return writer.start(records_path(output, "parquet"), "parquet")
 
@@ -31,6 +60,33 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return valid_records(read_records(spark, output, "parquet"))
 
 
+def ingest_sample_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    subject_id: int | None = None,
+    rules: Rules = DEFAULT_RULES,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Read delimited files of any dialect as they appear in folders, each exactly once.
+
+    Samples are appended to ``samples/status=ok``, and a rejected file is set aside under its own
+    status. The stream may share its ``output`` with one of exports. See ``read_loaded``.
+    """
+    blocks = stream_uploads(
+        spark, DelimitedSource, folder, pace.files_per_batch, subject_id=subject_id
+    )
+    writer = checkpointed_writer(localized_lines(blocks, rules), output, pace, "samples_checkpoint")
+    return writer.start(f"{output}/samples", "parquet", partitionBy="status")
+
+
+def read_loaded(spark: SparkSession, output: str) -> DataFrame:
+    """The samples that ``ingest_sample_folder`` has committed so far."""
+    schema = localized_lines(no_rows(spark, SAMPLE_FILES)).schema
+    lines = read_table(spark, f"{output}/samples", schema)
+    return lines.where("status = 'ok'").drop("status", "headers")
+
+
 def maintain_rollup(
     spark: SparkSession,
     rollup: Rollup,
