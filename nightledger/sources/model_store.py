@@ -4,6 +4,8 @@ A save overwrites only the partitions of its people. Reads are strict, and damag
 once one has failed. Serving then leaves the damaged files out and names them. Saving also moves
 them to the folder ``_damaged``: the sound bundles stay, and the others count as missing until they
 are published or trained again. Errors of access or configuration are never taken for damage.
+
+Every page is held to its checksum, so a changed byte is damage too, and not a different model.
 """
 
 import logging
@@ -20,7 +22,7 @@ from nightledger.schemas import BUNDLES
 from nightledger.session import scratch_folder
 from nightledger.sources.location import Location, is_damage, path_of_uri, unique_tag
 from nightledger.sources.partitioned import Table, TableFolder, open_for_update
-from nightledger.sources.tables import no_rows, read_files
+from nightledger.sources.tables import VERIFY_PAGES, no_rows, read_files
 
 _log = logging.getLogger(__name__)
 
@@ -144,7 +146,7 @@ def _upsert(offered: DataFrame, path: str, choose: Callable[[DataFrame], DataFra
 def _scan_plain_table(table: Location) -> DataFrame:
     if not table.exists():
         return no_rows(table.spark, BUNDLES)
-    return table.spark.read.schema(BUNDLES).parquet(table.path)
+    return table.spark.read.load(table.path, "parquet", BUNDLES, **VERIFY_PAGES)
 
 
 def _is_damaged(scan: DataFrame) -> bool:

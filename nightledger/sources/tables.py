@@ -18,6 +18,9 @@ MAX_BROADCAST_IDS = 4_000_000
 # Spark decodes 4,096 rows into one buffer of at most 2 GB, which as many whole uploads overflow.
 _ONE_ROW_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
 
+# Parquet writes a checksum with every page, but by default decodes a page without looking at it.
+VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
@@ -46,10 +49,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_files(
     spark: SparkSession, paths: Collection[str], schema: StructType, **options: str | bool
 ) -> DataFrame:
-    """Just these Parquet files or folders, if any."""
+    """Just these Parquet files or folders, if any. A page that fails its checksum is an error."""
     if not paths:
         return no_rows(spark, schema)
-    return spark.read.load([*map(without_globs, paths)], "parquet", schema, **options)
+    reader = spark.read.options(**VERIFY_PAGES, **options)
+    return reader.load([*map(without_globs, paths)], "parquet", schema)
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """The model store: saving, loading, and healing after damage."""
 
+import struct
 from datetime import timedelta
 from pathlib import Path
 
@@ -95,6 +96,25 @@ def test_serving_leaves_damage_where_it_is_and_publishing_heals_it(spark, store)
     assert [kept.read_text() for kept in data_files(store, "_damaged")] == [DAMAGE]
 
 
+@pytest.mark.parametrize("kind", ["store", "plain table"])
+def test_a_changed_number_in_a_readable_file_is_damage_and_not_another_model(spark, folder, kind):
+    right, wrong, models = 0.4123456789, 0.6987654321, f"{folder}/models"
+    bundles = frame(spark, [bundle(1, threshold=right)], BUNDLES).coalesce(1)
+    if kind == "store":
+        publish_bundles(bundles, models)
+    else:
+        bundles.write.parquet(models)
+    for file in data_files(models):
+        # Corrupted on purpose, as on an object store, where no file has a checksum beside it.
+        numbers = (struct.pack("<d", number) for number in (right, wrong))
+        file.write_bytes(file.read_bytes().replace(*numbers, 1))
+        file.with_name(f".{file.name}.crc").unlink()
+    loaded, damaged = open_models(spark, models)
+    assert loaded.select("threshold").collect() == [] and len(damaged) == 1
+    publish_bundles(bundles, models)
+    assert load_bundles(spark, models).select("threshold").collect() == [(right,)]
+
+
 def test_a_scrub_sets_damage_aside_once(spark, store):
     file, lost = damage_the_file_of(store, 3)
     ((moved,),) = serving.scrub_models(spark, store).collect()
