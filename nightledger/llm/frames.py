@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import as_column
 from nightledger.llm.words import PORTION_BYTES, Words, portion_slices
-from nightledger.session import read_with_settings, scratch_folder
+from nightledger.session import read_with_settings, scratch_folder, scratch_scope
 from nightledger.sources.location import Location
 
 # A side of a join is broadcast only if it is measured to be within both limits.
@@ -37,6 +37,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return _store_at(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``stored(job())``, without the intermediate tables that the job stores on its way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        return _store_at(job(), path)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """``stored(rows)``, marked for broadcast if it turns out small, to spare texts a shuffle.
 

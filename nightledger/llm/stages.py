@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.llm.frames import read_corpus
+from nightledger.llm.frames import read_corpus, stored_result
 from nightledger.llm.queries import read_documents
 from nightledger.queries.data_folder import path_of
 from nightledger.session import scratch_scope
@@ -22,6 +22,22 @@ INPUT_TABLES = ("documents", "labels")
 NOTE_FILE = "_made_from"
 
 
+def apply_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
+    """The folder's documents after all ``stages``, each written and read again by the next.
+
+    Only the last table outlasts the call. Once a stage is written, its input and its intermediate
+    tables are removed, so the shared folder needs room for one stage at a time.
+    """
+    if not stages:
+        return read_documents(spark, data_dir)
+    *earlier, (_, last) = stages
+    return stored_result(
+        spark, lambda: last(spark, apply_stages(spark, earlier, data_dir), data_dir)
+    )
+
+
 def run_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from nightledger.llm.frames import stored
 from nightledger.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
-from nightledger.llm.stages import INPUT_TABLES, run_stages
+from nightledger.llm.stages import INPUT_TABLES, apply_stages, run_stages
 from nightledger.llm.vocabularies import vocabulary_path
 from nightledger.sources.location import Location, MissingInput
 
@@ -53,6 +53,25 @@ def test_intermediate_tables_are_gone_before_the_next_stage_begins(spark, folder
     assert files and not left_over
 
 
+def test_applied_stages_keep_only_the_table_that_is_still_to_be_read(spark, folder):
+    tables, n_left = [], []
+
+    def count_left():
+        n_left.append(sum(Location(spark, file).exists() for file in tables))
+
+    def dropping_one(spark, docs, data_dir):
+        tables.append(docs.inputFiles()[0])
+        count_left()
+        tables.append((docs := stored(docs)).inputFiles()[0])
+        return docs.where(f"doc_id != {len(n_left)}")
+
+    write_inputs(folder, 5)
+    result = apply_stages(spark, [("drop", dropping_one)] * 3, folder)
+    count_left()
+    assert sorted(result.collect()) == [(0,), (4,)]
+    assert n_left == [1, 2, 2, 1] and Location(spark, tables[0]).exists()
+
+
 def test_missing_input_is_named(spark, folder):
     with pytest.raises(MissingInput, match="documents"):
         run_stages(spark, corpus_pipeline.STAGES, folder, f"{folder}/out")
