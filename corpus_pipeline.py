@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.llm import queries
-from nightledger.llm.frames import stored
 from nightledger.llm.jaccard_join import drop_near_duplicates
 from nightledger.llm.mixing import repeat_documents
 from nightledger.llm.packing import assemble_sequences, place_pieces
 from nightledger.llm.quality_classifier import keep_good_documents
 from nightledger.llm.secret_scan import redact_secrets
-from nightledger.llm.stages import run_stages
+from nightledger.llm.stages import apply_stages, run_stages
 from nightledger.session import get_session
 
 
@@ -83,10 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Null texts count as empty and a null source is a source. Repeated rows are copies, of which one
     stays. Further columns pass through all stages but the last, and no rows give no rows.
     """
-    docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return apply_stages(spark, STAGES, sf_dir)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
