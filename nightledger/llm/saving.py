@@ -19,6 +19,7 @@ from nightledger.llm.additive_model import AdditiveModel, Term
 from nightledger.llm.gru import Network
 from nightledger.llm.quality_classifier import FEATURES
 from nightledger.llm.search import SearchIndex
+from nightledger.llm.whitening import Whitening
 from nightledger.sources.location import Location
 
 SETTINGS_FILE = "settings.json"
@@ -128,6 +129,33 @@ def load_language_model(spark: SparkSession, path: str) -> language_model.Langua
     )
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Save the result of ``fit_whitening``, so that later vectors get the same axes and signs."""
+    starts = np.arange(len(model.components) + 1) * len(model.sums)
+    columns = {
+        "variance": model.variances,
+        "explained": model.explained,
+        "direction": pa.ListArray.from_arrays(starts, model.components.ravel()),
+    }
+    # The sums may outgrow 64 bits, which JSON keeps exactly.
+    names = "grid_steps", "n", "sums", "identity_error"
+    settings = {name: getattr(model, name) for name in names}
+    _save(spark, path, "whitening", settings, components=pa.table(columns))
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that ``save_whitening`` left at ``path``."""
+    saved = _Saved(spark, path, "whitening")
+    rows = saved.in_memory("components")
+    entries = rows["direction"].combine_chunks().flatten().to_numpy()
+    return Whitening(
+        components=entries.reshape(len(rows), len(saved.settings["sums"])),
+        variances=rows["variance"].to_numpy(),
+        explained=rows["explained"].to_numpy(),
+        **saved.settings,
+    )
+
+
 def _save(
     spark: SparkSession,
     path: str,

@@ -1,5 +1,6 @@
 """Saved models and indexes give exactly the results of the ones that were fitted."""
 
+import numpy as np
 import pytest
 
 from nightledger.llm import saving
@@ -8,6 +9,7 @@ from nightledger.llm.language_id import fit_languages, identify_languages
 from nightledger.llm.language_model import fit_language_model, score_documents
 from nightledger.llm.quality_classifier import fit_quality_model, score_quality
 from nightledger.llm.search import build_index, search
+from nightledger.llm.whitening import fit_whitening, whiten
 from nightledger.sources.location import MissingInput
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
@@ -52,6 +54,17 @@ def test_a_saved_language_model_gives_the_same_scores(spark, docs, training, fol
     assert by_id(score_documents(docs, loaded)) == by_id(score_documents(docs, model))
 
 
+@pytest.mark.parametrize(("n_fitted", "scale"), [(30, 1.0), (30, 3e16), (1, 1.0), (0, 1.0)])
+def test_a_saved_whitening_gives_new_vectors_the_same_coordinates(spark, folder, n_fitted, scale):
+    entries = np.random.default_rng(0).uniform(0, scale, (40, 6))
+    vectors = spark.createDataFrame(enumerate(entries.tolist()), ["vec_id", "embedding"])
+    model = fit_whitening(vectors.where(f"vec_id < {n_fitted}"), 3)
+    saving.save_whitening(spark, model, f"{folder}/model")
+    loaded = saving.load_whitening(spark, f"{folder}/model")
+    np.testing.assert_equal(vars(loaded), vars(model))
+    assert by_id(whiten(vectors, loaded), "vec_id") == by_id(whiten(vectors, model), "vec_id")
+
+
 def test_saving_again_sets_the_earlier_model_aside(spark, tmp_path):
     for intercept in (1.0, 2.0):
         saving.save_quality_model(spark, AdditiveModel(intercept, ()), f"{tmp_path}/model/")
