@@ -20,13 +20,13 @@ from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from nightledger.llm import repair_search as search
-from nightledger.llm.frames import measured, stored, whole_text
+from nightledger.llm.frames import lookup_side, measured, stored, whole_text
 from nightledger.llm.repair_search import BLANK, DUPLICATE, EMPTY, FAULTS, TRUNCATED, Costs, Move
 from nightledger.schemas import BIGINT, BOOLEAN, INT, STRING, struct
 
@@ -105,6 +105,26 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     return repaired.groupBy("conv_id").agg(*totals, F.array_join(audits, "").alias("audit"))
 
 
+def renumbered_turns(repaired: DataFrame) -> DataFrame:
+    """The ``repair_conversations`` as a table of turns again, each numbered from 0 without gaps.
+
+    ``old_turn`` is the number that a turn had, and ``edit`` what was done to it. A conversation of
+    which nothing is left has no rows. Only the sizes of a long one's parts meet in one task.
+    """
+    parts = stored(repaired.select("conv_id", "part", "turns", F.size("turns").alias("size")))
+    so_far = F.sum("size").over(Window.partitionBy("conv_id").orderBy("part"))
+    firsts = parts.where("part IS NOT NULL").select("part", (so_far - F.col("size")).alias("first"))
+    placed = parts.join(lookup_side(firsts), "part", "left").fillna({"first": 0})
+    return placed.select("conv_id", "first", F.posexplode("turns").alias("place", "left")).select(
+        "conv_id",
+        (F.col("first") + F.col("place")).alias("turn"),
+        "left.role",
+        "left.text",
+        F.col("left.turn").alias("old_turn"),
+        "left.edit",
+    )
+
+
 def _by_part(turns: DataFrame) -> DataFrame:
     grouped = turns.select(*_Turn._fields).repartition("conv_id", "part")
     return grouped.sortWithinPartitions("conv_id", "part", "turn", "role", "text", "seen")

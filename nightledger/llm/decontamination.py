@@ -119,6 +119,19 @@ def remove_spans(docs: DataFrame, found: DataFrame, filler: str = "") -> DataFra
     return joined.withColumn("text", F.coalesce(cleaned, "text")).drop(name)
 
 
+def item_exposure(found: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """For every item of ``benchmark``, where ``find_contamination`` has ``found`` its phrases.
+
+    It tells which items to leave out in evaluating a model that has already seen the corpus.
+    ``n_documents`` counts rows, repeated ones too, and ``first_doc_id`` is their least id. A clean
+    item has 0 and null, as all have for an empty corpus. Items without an id are left out.
+    """
+    hits = found.select(F.explode("item_ids").alias("item_id"), "doc_id", F.lit(1).alias("hit"))
+    items = benchmark.select("item_id").dropna()
+    by_item = hits.unionByName(items, allowMissingColumns=True).groupBy("item_id")
+    return by_item.agg(F.count("hit").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+
+
 def _doc_key() -> Column:
     return F.xxhash64("doc_id", "text")
 

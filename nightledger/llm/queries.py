@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm.additive_model import AdditiveModel
-from nightledger.llm.conversation_repair import repair_conversations
-from nightledger.llm.decontamination import find_contamination, index_corpus, remove_spans
+from nightledger.llm.conversation_repair import renumbered_turns, repair_conversations
+from nightledger.llm.decontamination import (
+    find_contamination,
+    index_corpus,
+    item_exposure,
+    remove_spans,
+)
 from nightledger.llm.fertility import COUNTS, apply_bands, fit_bands, measure_fertility
 from nightledger.llm.frames import read_corpus, stored, word_count
 from nightledger.llm.jaccard_join import jaccard_groups
@@ -180,6 +185,11 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_conversations(read_corpus(spark, path_of(data_dir, "conversations")))
 
 
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of conversations after their repair, with a row per turn and fresh numbers."""
+    return renumbered_turns(repaired_conversations(spark, data_dir))
+
+
 def find_benchmark_passages(docs: DataFrame, data_dir: str) -> DataFrame:
     """What each of ``docs`` shares with the folder's ``benchmark``."""
     benchmark = read_corpus(docs.sparkSession, path_of(data_dir, "benchmark"))
@@ -199,6 +209,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many documents every benchmark item has a passage, and the first of them."""
+    found = find_benchmark_passages(read_documents(spark, data_dir), data_dir)
+    return item_exposure(found, read_corpus(spark, path_of(data_dir, "benchmark")))
+
+
 def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, without the passages that they share with the benchmark."""
     docs = read_documents(spark, data_dir)
@@ -243,7 +259,9 @@ QUERIES = {
         url_filter,
         language_id,
         repaired_conversations,
+        repaired_turns,
         benchmark_contamination,
+        benchmark_exposure,
         decontaminated_documents,
         embedding_whitening,
     )

@@ -3,14 +3,18 @@
 import heapq
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
 
 from nightledger.llm import repair_search
-from nightledger.llm.conversation_repair import repair_conversations, repair_report
+from nightledger.llm.conversation_repair import (
+    renumbered_turns,
+    repair_conversations,
+    repair_report,
+)
 from nightledger.llm.repair_search import Costs
 from tests.llm.corpus import ODD_TEXTS, by_id
 
@@ -126,6 +130,21 @@ def test_reports_and_repaired_turns_equal_brute_force(spark, part_turns):
     assert actual == {conv_id: brute_force(own) for conv_id, own in conversations.items()}
 
 
+def test_renumbered_turns_run_on_across_the_parts_of_a_conversation(spark):
+    rows, conversations = messy_turns(), defaultdict(list)
+    for conv_id, *turn in rows:
+        conversations[conv_id].append(turn)
+    expected = [
+        (conv_id, number, *turn)
+        for conv_id, own in conversations.items()
+        for number, turn in enumerate(brute_force(own)[1])
+    ]
+    found = renumbered_turns(repair_conversations(turns_frame(spark, rows), part_turns=7)).collect()
+    assert Counter(row[:4] for row in found) == Counter(expected)
+    given = {(conv_id, turn, text) for conv_id, turn, _, text in rows}
+    assert all((row.conv_id, row.old_turn, row.text) in given for row in found if row.edit != "I")
+
+
 def test_no_turns_give_no_rows_and_free_edits_are_refused(spark):
     assert repair_report(repair_conversations(turns_frame(spark, []))).collect() == []
     with pytest.raises(ValueError, match="must cost"):

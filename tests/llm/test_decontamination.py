@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightledger.llm import fm_index
-from nightledger.llm.decontamination import find_contamination, index_corpus, remove_spans
+from nightledger.llm.decontamination import (
+    find_contamination,
+    index_corpus,
+    item_exposure,
+    remove_spans,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, plan_of, prose
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -133,3 +138,13 @@ def test_empty_tables(spark):
     assert sorted(found.collect()) == [(0, 2, 0, [], []), (1, 0, 0, [], [])]
     nothing = index_corpus(documents(spark, []))
     assert find_contamination(nothing, benchmark_of(spark, ITEMS)).collect() == []
+
+
+def test_every_item_is_listed_once_with_the_documents_that_expose_it(spark):
+    items = [(1, "red fox"), (1, "blue jay"), (2, "grey owl"), (3, None), (4, "jay"), (None, "red")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = ["A red fox, a blue jay.", "RED FOX", "RED FOX", "red-fox", "owl grey", None]
+    docs = documents(spark, texts, [8, 5, 5, None, 1, 2])
+    found = find_contamination(index_corpus(docs), benchmark)
+    expected = [(1, 4, 5), (2, 0, None), (3, 0, None), (4, 1, 8)]
+    assert sorted(item_exposure(found, benchmark).collect()) == expected
