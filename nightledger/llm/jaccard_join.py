@@ -21,6 +21,9 @@ from nightledger.llm.meetings import link_texts
 from nightledger.llm.shingles import Similarity
 from nightledger.llm.sieve import look_up
 
+# Up to so many of the most copied texts are cut into shingles only once.
+MAX_HOT_TEXTS = 1 << 16
+
 
 def jaccard_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
@@ -83,7 +86,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    calls = stored(find_families(keyed.select("key", "text"), similarity).join(nodes, "key"))
+    texts = _without_hot_copies(keyed, nodes, rows.count()).select("key", "text")
+    calls = stored(find_families(texts, similarity).join(nodes, "key"))
     links = link_texts(keyed.select("digest", "text"), calls, similarity, count_links)
     similar = links.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
     nodes = stored(
@@ -102,6 +106,18 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
     )
 
 
+def _without_hot_copies(keyed: DataFrame, nodes: DataFrame, n_rows: int) -> DataFrame:
+    """``keyed``, with only the first document of each text that has a large share of its rows.
+
+    A text that is repeated everywhere would otherwise send each of its shingles from every batch to
+    one task. Fewer than ``MAX_HOT_TEXTS`` can have such a share, whatever the size of the table.
+    """
+    hot = nodes.filter(F.col("copies") > max(n_rows // MAX_HOT_TEXTS, 1))
+    firsts = F.broadcast(hot.select(F.col("digest").alias("hot"), "first_id"))
+    is_later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    return keyed.join(firsts, (F.col("digest") == F.col("hot")) & is_later, "anti")
+
+
 def _digest() -> Column:
     return F.unhex(F.md5(whole_text()))
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nightledger.llm import frames, meetings, signature_tree
+from nightledger.llm import frames, jaccard_join, meetings, signature_tree
 from nightledger.llm.components import connected_components, local_roots
 from nightledger.llm.families import shared_prefixes
 from nightledger.llm.jaccard_join import drop_near_duplicates, jaccard_groups
@@ -158,6 +158,22 @@ def test_copies_in_many_partitions_leave_one_prefix(spark):
     assert shared.count() == Similarity().prefix_size(100)
 
 
+def test_a_text_repeated_everywhere_is_shingled_once_and_keeps_its_links(spark, monkeypatch):
+    n_texts, find_families = [], jaccard_join.find_families
+
+    def counting(texts, similarity):
+        n_texts.append(texts.count())
+        return find_families(texts, similarity)
+
+    monkeypatch.setattr(jaccard_join, "find_families", counting)
+    monkeypatch.setattr(jaccard_join, "MAX_HOT_TEXTS", 10)
+    hot, other = prose(1, 100), prose(2, 100)
+    texts = [edited(hot, 0, 1), *[hot] * 60, *[other] * 3]
+    found = jaccard_groups(documents(spark, texts).repartition(12))
+    assert sorted(found.collect()) == brute_force(texts, 5, 75)
+    assert n_texts == [1 + 1 + 3]
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
     rows = [(4, one), (4, one), (4, edited(one, 0, 1)), (9, one), (None, one), (9, other)]
