@@ -1,21 +1,18 @@
-"""Boosted trees on the daily table, for the whole population (MLlib) and for each person."""
+"""Boosted trees on the daily table, for the whole population and for each person."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.models.personal import feature_matrix
+from nightledger.models.pooled_trees import Growth, fit_trees
 from nightledger.models.small_trees import boost
 from nightledger.operators.impute import impute_median, looks_imputed
 from nightledger.operators.metrics import regression_metrics
 from nightledger.operators.splits import IS_TEST, holdout_split
 from nightledger.schemas import DAILY, DAY, FEATURES
-from nightledger.session import shared_folder
 
 N_TREES = 200
 DEPTH = 4
@@ -28,7 +25,7 @@ SCORE_INPUTS = tuple(name for name in DAILY.names if name not in (*DAY, "sleep_s
 # Tasks per core for the personal fits, which take long and unevenly for the bytes that they read.
 _TASKS_PER_CORE = 2
 
-# MLlib runs a job for every level of every tree, so a task must have enough rows to be worth it.
+# A task packs this many rows into one block, of which a core then works through many in each pass.
 ROWS_PER_TREE_TASK = 50_000
 
 
@@ -46,28 +43,22 @@ def sized_for_trees(training: DataFrame) -> DataFrame:
 
 
 def _fit_trees(
-    estimator: GBTRegressor | GBTClassifier, training: DataFrame, inputs: tuple[str, ...]
+    training: DataFrame, label: str, inputs: tuple[str, ...], prediction: str, classifies: bool
 ) -> PipelineModel:
-    # MLlib cuts the lineage of its residuals every few trees, provided there is a folder for it.
-    shared_folder(training.sparkSession)
-    estimator.setParams(
-        maxIter=N_TREES, maxDepth=DEPTH, stepSize=LEARNING_RATE, seed=SEED, maxBins=MAX_BINS
-    )
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol=estimator.getFeaturesCol())
-    weight = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
-    rows = sized_for_trees(training.select(*DAY, estimator.getLabelCol(), *weight, *inputs))
-    return Pipeline(stages=[assembler, estimator]).fit(rows)
+    rows = sized_for_trees(training.select(*DAY, label, "weight", *inputs)).drop(*DAY)
+    growth = Growth(N_TREES, DEPTH, LEARNING_RATE, MAX_BINS, SEED)
+    return PipelineModel([fit_trees(rows, growth, classifies, prediction)])
 
 
 def fit_score_regressor(training: DataFrame) -> PipelineModel:
     """A model that adds ``predicted_score`` to ``score_rows``."""
-    regressor = GBTRegressor(labelCol="sleep_score", predictionCol="predicted_score")
-    return _fit_trees(regressor, training, SCORE_INPUTS)
+    rows = training.withColumn("weight", F.lit(1.0))
+    return _fit_trees(rows, "sleep_score", SCORE_INPUTS, "predicted_score", classifies=False)
 
 
 def fit_boosted_classifier(training: DataFrame) -> PipelineModel:
     """A model of ``good_night`` from feature rows with a ``weight``."""
-    return _fit_trees(GBTClassifier(labelCol="good_night", weightCol="weight"), training, FEATURES)
+    return _fit_trees(training, "good_night", FEATURES, "prediction", classifies=True)
 
 
 def _forecast_person(nights: pa.Table) -> pa.Table:
