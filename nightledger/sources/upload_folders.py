@@ -35,14 +35,14 @@ from nightledger.sources.tables import arrival_options
 FIRST_CHUNK_BYTES = 4 << 10
 CHUNK_BYTES = 1 << 20
 
-_TASK_BYTES = 128 << 20
-_OPENING_COST_BYTES = 64 << 10
+TASK_BYTES = 128 << 20
+OPENING_COST_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
 
 # The columns of Spark's source of binary files.
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-_ONE_TASK_PER_FILE = {
+ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "256g",
     "spark.sql.files.openCostInBytes": "256g",
 }
@@ -121,15 +121,15 @@ class _UploadReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         files = sorted(self._list_files(), key=itemgetter(0), reverse=True)
-        total = sum(size + _OPENING_COST_BYTES for size, _ in files)
-        limit = min(_TASK_BYTES, total // int(self._source.options.get("tasks", 1)))
+        total = sum(size + OPENING_COST_BYTES for size, _ in files)
+        limit = min(TASK_BYTES, total // int(self._source.options.get("tasks", 1)))
         tasks, room = [], 0
         for size, upload in files:
             if room <= 0:
                 tasks.append([])
                 room = limit
             tasks[-1].append(upload)
-            room -= size + _OPENING_COST_BYTES
+            room -= size + OPENING_COST_BYTES
         return [InputPartition(uploads) for uploads in tasks or [[]]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -204,8 +204,15 @@ def stream_uploads(
     have any size. On a file system that only Hadoop can open it hands on their content, of at most
     2 GB each. A file has to appear whole, as by dropping a leading dot. An empty one gives no row.
     """
+    unneeded = ("length", "content") if tasks_can_open(spark, folder) else ("length",)
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{source.suffix}")
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, **arrival_options(files_per_batch))
+    return unpack_uploads(files.drop(*unneeded), source, **options)
+
+
+def unpack_uploads(arrivals: DataFrame, source: type[UploadSource], **options: object) -> DataFrame:
+    """The rows of ``source`` for files given by path, modification time and perhaps content."""
     parser = source(_as_texts(options))
-    top = require_uploads(spark, folder, "uploads")[0]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, modified, *content in (row for batch in batches for row in zip(*batch.columns)):
@@ -213,9 +220,6 @@ def stream_uploads(
             chunks = _chunks_of(content[0].as_buffer()) if content else _chunks(upload.path)
             yield from parser.unpack(upload, chunks)
 
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{source.suffix}")
-    files = reader.load(folder, "binaryFile", _BINARY_FILES, **arrival_options(files_per_batch))
-    arrivals = files.drop("length", "content") if _is_within_reach(top) else files.drop("length")
     return arrivals.mapInArrow(lambda batches: _gathered(unpack(batches)), parser.schema())
 
 
@@ -234,6 +238,11 @@ def require_uploads(spark: SparkSession, path: str, what: str) -> list[str]:
     return Location(spark, Location(spark, path).require(what)).matches()
 
 
+def tasks_can_open(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow, and not only Hadoop, can open the uploads at ``folder``, which must exist."""
+    return _is_within_reach(require_uploads(spark, folder, "uploads")[0])
+
+
 def _is_within_reach(path: str) -> bool:
     try:
         system, within = arrow_location(path)
@@ -276,7 +285,7 @@ def _read_through_spark(
             upload = source.describe(path_of_uri(uri), modified)
             yield from source.unpack(upload, content(own_runs, size))
 
-    pieces = read_with_settings(spark, _ONE_TASK_PER_FILE, read_pieces)
+    pieces = read_with_settings(spark, ONE_TASK_PER_FILE, read_pieces)
     # An empty file, or a mere byte-order mark, gives no piece but has to be accounted for too.
     pieces = pieces.where(f"size > {len(BOM_UTF8)}")
     empty = [(uri, None, 0, b"") for uri in _empty_files(spark, source.suffix, paths)]

@@ -15,10 +15,12 @@ from nightledger.sources.health_xml import (
     parse_exports,
     valid_records,
 )
+from nightledger.sources.location import Location
 from nightledger.sources.partitioned import TableFolder
 from nightledger.sources.record_folders import FOLDERS, lay_out, read_records, records_path
 from nightledger.sources.tables import no_rows, read_table, read_table_stream, read_text_stream
 from nightledger.sources.upload_folders import stream_uploads
+from nightledger.streaming.folders import Watch, follow_folder
 from nightledger.streaming.runner import CATCH_UP, Pace, checkpointed_writer, feed_tables
 
 
@@ -67,17 +69,20 @@ def ingest_sample_folder(
     subject_id: int | None = None,
     rules: Rules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
-) -> StreamingQuery:
+) -> StreamingQuery | Watch:
     """Read delimited files of any dialect as they appear in folders, each exactly once.
 
     Samples are appended to ``samples/status=ok``, and a rejected file is set aside under its own
     status. The stream may share its ``output`` with one of exports. See ``read_loaded``.
     """
-    blocks = stream_uploads(
-        spark, DelimitedSource, folder, pace.files_per_batch, subject_id=subject_id
-    )
-    writer = checkpointed_writer(localized_lines(blocks, rules), output, pace, "samples_checkpoint")
-    return writer.start(f"{output}/samples", "parquet", partitionBy="status")
+    name = "samples_checkpoint"
+
+    def start(blocks: DataFrame) -> StreamingQuery:
+        writer = checkpointed_writer(localized_lines(blocks, rules), output, pace, name)
+        return writer.start(f"{output}/samples", "parquet", partitionBy="status")
+
+    checkpoint = Location(spark, output) / name
+    return follow_folder(DelimitedSource, folder, checkpoint, pace, start, subject_id=subject_id)
 
 
 def read_loaded(spark: SparkSession, output: str) -> DataFrame:
