@@ -19,9 +19,14 @@ from nightledger.sources.location import Location
 from nightledger.sources.partitioned import TableFolder
 from nightledger.sources.record_folders import FOLDERS, lay_out, read_records, records_path
 from nightledger.sources.tables import no_rows, read_table, read_table_stream, read_text_stream
-from nightledger.sources.upload_folders import stream_uploads
 from nightledger.streaming.folders import Watch, follow_folder
-from nightledger.streaming.runner import CATCH_UP, Pace, checkpointed_writer, feed_tables
+from nightledger.streaming.runner import (
+    CATCH_UP,
+    CHECKPOINT,
+    Pace,
+    checkpointed_writer,
+    feed_tables,
+)
 
 
 def ingest_exports(
@@ -41,15 +46,17 @@ def ingest_export_folder(
     output: str,
     subject_id: int | None = None,
     pace: Pace = CATCH_UP,
-) -> StreamingQuery:
+) -> StreamingQuery | Watch:
     """Unpack XML exports as they appear in folders, as ``ingest_exports`` does for a table.
 
     A restart opens only the files that are new. See ``stream_uploads`` for how they must arrive.
     """
-    elements = stream_uploads(
-        spark, HealthXmlSource, folder, pace.files_per_batch, subject_id=subject_id
-    )
-    return _append_records(normalize_records(elements), output, pace)
+
+    def start(elements: DataFrame) -> StreamingQuery:
+        return _append_records(normalize_records(elements), output, pace)
+
+    checkpoint = Location(spark, output) / CHECKPOINT
+    return follow_folder(HealthXmlSource, folder, checkpoint, pace, start, subject_id=subject_id)
 
 
 def _append_records(records: DataFrame, output: str, pace: Pace) -> StreamingQuery:

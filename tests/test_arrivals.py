@@ -7,10 +7,16 @@ from nightledger.sources import upload_folders
 from nightledger.sources.arrivals import note_arrivals
 from nightledger.sources.location import Location
 from nightledger.streaming.runner import Pace
-from nightledger.streaming.samples import ingest_sample_folder, read_loaded
+from nightledger.streaming.samples import (
+    ingest_export_folder,
+    ingest_sample_folder,
+    read_ingested,
+    read_loaded,
+)
 from tests.compare import assert_same_rows
 from tests.test_delimited import upload
-from tests.test_upload_folders import save
+from tests.test_exports import record
+from tests.test_upload_folders import export, save
 
 ONE_SAMPLE = "start;end;value\n1704146400;1704146460;12\n"
 
@@ -72,3 +78,12 @@ def test_a_checkpoint_that_names_the_files_themselves_is_continued(spark, tmp_pa
     save(tmp_path, files=[upload(1, ONE_SAMPLE)])
     ingest_sample_folder(spark, uploads, output).awaitTermination()
     assert loaded_ids(spark, output) == [0, 1]
+
+
+def test_a_stream_remembers_a_few_lists_and_not_every_export(spark, tmp_path):
+    cores, output = spark.sparkContext.defaultParallelism, f"{tmp_path}/out"
+    uploads = save(tmp_path, [export(n, record(), subject_id=n % 7) for n in range(20 * cores)])
+    ingest_export_folder(spark, uploads, output).awaitTermination()
+    found = sorted(row.export_id for row in read_ingested(spark, output).collect())
+    assert found == list(range(20 * cores))
+    assert n_remembered(f"{output}/checkpoint") <= cores
