@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -67,3 +68,20 @@ def test_a_level_of_the_regressor_takes_a_task_per_core(spark, nights, monkeypat
 def test_an_infinite_score_is_refused(nights):
     with pytest.raises(Exception, match="finite values only"):
         boosting.fit_score_regressor(nights.withColumn("sleep_score", F.lit(float("inf"))))
+
+
+def test_the_classifier_is_that_of_mllib(nights, monkeypatch):
+    monkeypatch.setattr(boosting, "N_TREES", 12)
+    mllib = fitted_by_mllib(
+        GBTClassifier(labelCol="good_night", weightCol="weight"), nights, FEATURES
+    )
+    own = boosting.fit_boosted_classifier(nights)
+    for name in ("probability", "rawPrediction", "prediction"):
+        found, expected = (outputs(model, nights, name) for model in (own, mllib))
+        np.testing.assert_allclose(found, expected, rtol=0, atol=1e-9)
+
+
+def test_a_level_of_the_classifier_takes_a_task_per_core(spark, nights, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = tasks_per_tree(boosting.fit_boosted_classifier, nights, cores + 5, monkeypatch)
+    assert n_tasks == boosting.DEPTH * cores
