@@ -2,20 +2,20 @@
 
 The model is that of MLlib's ``GBTRegressor`` and ``GBTClassifier``, with their bins, losses and
 splits. MLlib keeps several objects per row and visits them all for every level of every tree. Here
-the rows are cached as blocks with a byte per value, and a level is one distributed sum of
+the rows stay on the executors as blocks of bins, and a level is one distributed sum of
 histograms, in a task per core. It counts only the smaller child of each split, since the other is
 the rest of their parent. What leaves the cluster does not depend on the number of rows.
 """
 
+import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -24,6 +24,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.models.working_copies import Block, Total, passes_in_task, passes_on_cluster
 from nightledger.session import shared_folder
 
 # As in MLlib, the edges of the bins come from about this many rows. The trees learn from all.
@@ -32,8 +33,8 @@ _ROWS_FOR_EDGES = 10_000
 # Up to this many blocks, a pass is less work than starting a job, and one task makes all passes.
 _BLOCKS_FOR_ONE_TASK = 4
 
-# The cached predictions are renewed after this many trees; each pass adds those grown since.
-_TREES_PER_RENEWAL = 10
+# Neighbouring columns are counted together, in a table of at most this many combinations of bins.
+_CELLS_PER_TABLE = 8192
 
 # Bins and the nodes of a level are numbered in a byte. A split after this bin sends all rows left.
 _LAST_BIN = 255
@@ -44,9 +45,6 @@ Splits = list[list[tuple[int, int]]]
 # The splits, and what each leaf adds to a prediction.
 Tree = tuple[Splits, list[float]]
 
-# One pass: adds up what a function gives for each block with its predictions.
-Total = Callable[[Callable[[tuple], np.ndarray]], np.ndarray]
-
 
 class Growth(NamedTuple):
     """The size of a model, at most 8 levels and 256 bins, and the seed for its bins."""
@@ -135,7 +133,31 @@ def _compact(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places.astype(np.min_scalar_type(len(distinct)))
 
 
-def _blocks(rows: DataFrame, edges: list[list[float]]) -> RDD:
+def _tables(n_bins: list[int]) -> list[slice]:
+    """The runs of columns that share a table."""
+    starts = [0]
+    for column in range(1, len(n_bins)):
+        if math.prod(n_bins[starts[-1] : column + 1]) > _CELLS_PER_TABLE:
+            starts.append(column)
+    return list(map(slice, starts, [*starts[1:], len(n_bins)]))
+
+
+def _block(codes: np.ndarray, labels: np.ndarray, weights: np.ndarray, n_bins: list[int]) -> Block:
+    """The bins, the distinct labels, the distinct weights, and a record per row.
+
+    That holds the place of its label, of its weight, and of its combination of bins in each table.
+    """
+    (labels, label_places), (weights, weight_places) = _compact(labels), _compact(weights)
+    places = [label_places, weight_places]
+    for columns in _tables(n_bins):
+        cells = np.zeros(codes.shape[1], dtype=np.uint16)
+        for column, n in zip(codes[columns], n_bins[columns]):
+            cells = cells * n + column
+        places.append(cells)
+    return codes, labels, weights, np.column_stack(places)
+
+
+def _blocks(rows: DataFrame, edges: list[list[float]], n_bins: list[int]) -> RDD:
     """Each partition as one block of bins, labels and weights, dealt out evenly to the cores."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,36 +165,57 @@ def _blocks(rows: DataFrame, edges: list[list[float]]) -> RDD:
             labels, weights, *inputs = values = np.hstack(parts)
             if not np.isfinite(values).all():
                 raise ValueError("Boosted trees learn from finite values only.")
-            block = _bin_codes(inputs, edges), _compact(labels), _compact(weights)
+            block = _block(_bin_codes(inputs, edges), labels, weights, n_bins)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    n_blocks, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    # The sample for the edges came from this RDD; rows.rdd would shuffle all rows once more.
+    n_blocks = rows._jdf.javaRDD().getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_blocks, cores) if n_blocks > _BLOCKS_FOR_ONE_TASK else 1
     packed = rows.mapInArrow(pack, "block BINARY").withColumn("number", F.spark_partition_id())
     dealt = packed.repartitionById(n_tasks, F.col("number") % n_tasks)
     return dealt.sortWithinPartitions("number").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _nodes(codes: np.ndarray, splits: Splits) -> np.ndarray:
-    """The node that each row reaches below ``splits``; node n has the children 2n and 2n + 1."""
-    nodes = np.zeros(codes.shape[1], dtype=np.uint8)
-    for level in splits:
-        goes_right = np.zeros(len(nodes), dtype=bool)
-        for node, (column, last_left) in enumerate(level):
-            goes_right |= (nodes == node) & (codes[column] > last_left)
-        nodes = nodes + nodes + goes_right.view(np.uint8)
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # All places are in range, and this mode spares the check that they are.
+    return values.take(places, axis=0, mode="wrap")
+
+
+def _nodes(codes: np.ndarray, forest: Sequence[Splits]) -> np.ndarray:
+    """Per tree, the node that each row reaches; node n has the children 2n and 2n + 1.
+
+    All trees take each level together, on a bit per row, and share the splits that they repeat.
+    """
+    n_rows, numbers = codes.shape[1], {}
+    levels = [
+        [[numbers.setdefault(tuple(split), len(numbers)) for split in own] for own in level]
+        for level in zip(*forest)
+    ]
+    goes_right = np.array([np.packbits(codes[column] > last_left) for column, last_left in numbers])
+    nodes, turns = np.zeros((len(forest), n_rows), dtype=np.uint8), []
+    for level in levels:
+        choices = goes_right[np.transpose(level)]
+        for turn in turns:
+            left, right = choices.reshape(2, len(choices) // 2, *turn.shape)
+            choices = left ^ ((left ^ right) & turn)
+        turns.append(choices[0])
+        nodes += nodes
+        nodes += np.unpackbits(choices[0], axis=1, count=n_rows)
     return nodes
 
 
-def _predict(codes: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
-    predictions = np.zeros(codes.shape[1])
-    for splits, leaves in trees:
-        predictions += np.take(leaves, _nodes(codes, splits))
+def _predict(
+    codes: np.ndarray, trees: Sequence[Tree], earlier: np.ndarray | float = 0.0
+) -> np.ndarray:
+    predictions = np.full(codes.shape[1], earlier)
+    for (_, leaves), nodes in zip(trees, _nodes(codes, [splits for splits, _ in trees])):
+        predictions += _pick(np.array(leaves), nodes)
     return predictions
 
 
-def _with_predictions(trees: Sequence[Tree], block: tuple) -> tuple:
-    return *block, _predict(block[0], trees)
+def _advance(block: Block, trees: Sequence[Tree], earlier: np.ndarray | float) -> np.ndarray:
+    return _predict(block[0], trees, earlier)
 
 
 def _labels(labels: np.ndarray, predictions: np.ndarray) -> np.ndarray:
@@ -184,41 +227,59 @@ def _squared_error_descent(labels: np.ndarray, predictions: np.ndarray) -> np.nd
 
 
 def _log_loss_descent(signs: np.ndarray, predictions: np.ndarray) -> np.ndarray:
-    return 4 * signs / (1 + np.exp(2 * signs * predictions))
+    # This is 4 * signs / (1 + exp(2 * signs * predictions)), within a single new array.
+    descent = signs * predictions
+    descent *= 2
+    np.exp(descent, out=descent)
+    descent += 1
+    np.divide(signs, descent, out=descent)
+    descent *= 4
+    return descent
 
 
 def _histograms(
-    total: Total,
     n_bins: list[int],
-    recent: Sequence[Tree],
     target: Callable[[np.ndarray, np.ndarray], np.ndarray],
     splits: Splits,
     wanted: list[int],
+    weighs: bool,
+    scored: Iterable[tuple[Block, np.ndarray]],
 ) -> np.ndarray:
-    """One pass: the sums of weights and of weighted targets, by ``wanted`` node and by bin.
+    """A task's sums of weights and of weighted targets, by ``wanted`` node and by bin.
 
     Those nodes are the root, or one child of each of the last splits. Bins are numbered through
-    all columns. The ``recent`` trees are not yet part of the blocks' predictions.
+    all columns. Unless it ``weighs``, the sums of weights are left at 0.
     """
-
-    def of_block(block: tuple) -> np.ndarray:
-        codes, *compact, predictions = block
-        nodes, rows = _nodes(codes, splits), slice(None)
+    tables = _tables(n_bins)
+    sizes = [math.prod(n_bins[columns]) for columns in tables]
+    sums = np.zeros((len(tables), len(wanted), max(sizes)), dtype=complex if weighs else float)
+    for (codes, labels, weights, records), predictions in scored:
         if splits:
+            (nodes,) = _nodes(codes, [splits])
             rows = np.flatnonzero(np.any([nodes == node for node in wanted], axis=0))
-            codes = codes.take(rows, axis=1)
-        labels, weights = (distinct.take(places[rows]) for distinct, places in compact)
-        targets = target(labels, predictions[rows] + _predict(codes, recent))
-        # As the two halves of a complex number, both terms of a row are added in one step.
-        terms = np.column_stack([weights, weights * targets]).view(complex).ravel()
-        starts = (nodes[rows] // 2).astype(np.intp) * max(n_bins)
-        sums = np.zeros((len(codes), len(wanted), max(n_bins)), dtype=complex)
-        for own, column in zip(sums, codes):
-            np.add.at(own.ravel(), starts + column, terms)
-        return np.hstack([own[:, :n] for own, n in zip(sums, n_bins)])
-
-    sums = total(of_block)
-    return np.stack([sums.real, sums.imag], axis=-1)
+            records, predictions = _pick(records, rows), _pick(predictions, rows)
+            starts = (_pick(nodes, rows) // 2).astype(np.intp) * max(sizes)
+        label_places, weight_places, *cells = records.T
+        weights = _pick(weights, weight_places)
+        terms = weights * target(_pick(labels, label_places), predictions)
+        if weighs:
+            # As the two halves of a complex number, both terms of a row are added in one step.
+            terms = terms.astype(complex)
+            terms.imag = weights
+        for own, places in zip(sums.reshape(len(tables), -1), cells):
+            places = places.astype(np.intp)
+            if len(wanted) > 1:
+                places += starts
+            np.add.at(own, places, terms)
+    margins = []
+    for own, size, columns in zip(sums, sizes, tables):
+        rest = own[:, :size]
+        for n in n_bins[columns]:
+            table = rest.reshape(len(wanted), n, -1)
+            margins.append(table.sum(axis=2))
+            rest = table.sum(axis=1)
+    by_bin = np.hstack(margins)
+    return np.stack([by_bin.imag, by_bin.real], axis=-1)
 
 
 def _best_split(
@@ -260,41 +321,27 @@ def _boost(
     n_bins: list[int],
     least_weight: float,
     descent: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    scored_by: Callable[[Sequence[Tree]], AbstractContextManager[Total]],
+    total: Total,
 ) -> list[Tree]:
     choose = partial(_best_split, n_bins=n_bins, least_weight=least_weight)
     trees: list[Tree] = []
-    for known in range(0, growth.n_trees, _TREES_PER_RENEWAL):
-        with scored_by(trees[:known]) as total:
-            for _ in range(min(_TREES_PER_RENEWAL, growth.n_trees - known)):
-                # The first tree fits the labels themselves, and counts in full.
-                target, rate = (descent, growth.learning_rate) if trees else (_labels, 1.0)
-                count = partial(_histograms, total, n_bins, trees[known:], target)
-                trees.append(_grow(count, choose, growth.depth, rate))
+    # The weights below given splits are the same in every tree, so they are counted once.
+    weights: dict[tuple, np.ndarray] = {}
+
+    def count(target: Callable, splits: Splits, wanted: list[int]) -> np.ndarray:
+        nodes = tuple(map(tuple, [*splits, wanted]))
+        of_task = partial(_histograms, n_bins, target, splits, wanted, nodes not in weights)
+        histograms = total(trees, of_task)
+        histograms[..., 0] = weights.setdefault(nodes, histograms[..., 0].copy())
+        return histograms
+
+    for _ in range(growth.n_trees):
+        # The first tree fits the labels themselves, and counts in full.
+        target, rate = (descent, growth.learning_rate) if trees else (_labels, 1.0)
+        trees.append(_grow(partial(count, target), choose, growth.depth, rate))
     return trees
 
 
-@contextmanager
-def _kept(blocks: RDD) -> Iterator[RDD]:
-    # Python's usual storage level would have every pass decompress the blocks again.
-    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield blocks
-    finally:
-        blocks.unpersist()
-
-
-@contextmanager
-def _on_cluster(blocks: RDD, trees: Sequence[Tree]) -> Iterator[Total]:
-    with _kept(blocks.map(partial(_with_predictions, trees))) as scored:
-        yield lambda of_block: scored.map(of_block).reduce(np.add)
-
-
-def _in_task(blocks: list[tuple], trees: Sequence[Tree]) -> AbstractContextManager[Total]:
-    scored = [_with_predictions(trees, block) for block in blocks]
-    return nullcontext(lambda of_block: sum(map(of_block, scored)))
-
-
 def fit_trees(rows: DataFrame, growth: Growth, classifies: bool, prediction: str) -> BoostedTrees:
     """Fit ``rows`` of a label, a weight and the inputs, for a model that adds ``prediction``.
 
@@ -312,17 +359,18 @@ def fit_trees(rows: DataFrame, growth: Growth, classifies: bool, prediction: str
         rows = rows.withColumn(label, 2 * F.col(label) - 1)
     edges = _bin_edges(rows, n_rows, total_weight, growth)
     descent = _log_loss_descent if classifies else _squared_error_descent
-    boost = partial(_boost, growth, [len(own) + 1 for own in edges], least_weight, descent)
-    blocks = _blocks(rows, edges)
+    n_bins = [len(own) + 1 for own in edges]
+    boost = partial(_boost, growth, n_bins, least_weight, descent)
+    blocks = _blocks(rows, edges, n_bins)
     if blocks.getNumPartitions() == 1:
-        trees = blocks.mapPartitions(lambda own: boost(partial(_in_task, list(own)))).collect()
+        trees = blocks.glom().flatMap(lambda own: boost(passes_in_task(own, _advance))).collect()
     else:
         shared_folder(rows.sparkSession)
-        with _kept(blocks):
-            # Otherwise every task of every pass would carry the plan that made the rows.
-            blocks.checkpoint()
-            blocks.count()
-            trees = boost(partial(_on_cluster, blocks))
+        # Otherwise every task of every pass would carry the plan that made the rows.
+        blocks.checkpoint()
+        blocks.count()
+        with passes_on_cluster(blocks, _advance) as total:
+            trees = boost(total)
     return BoostedTrees()._set(
         inputCols=inputs, predictionCol=prediction, edges=edges, trees=trees, classifies=classifies
     )

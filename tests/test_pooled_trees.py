@@ -1,5 +1,7 @@
 """The population's boosted trees against MLlib's, and the work that they take. Rows are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.models import boosting
+from nightledger.models import boosting, pooled_trees
 from nightledger.schemas import DAY, FEATURES
 from tests.tasks import tasks_of
 
@@ -85,3 +87,69 @@ def test_a_level_of_the_classifier_takes_a_task_per_core(spark, nights, monkeypa
     cores = spark.sparkContext.defaultParallelism
     n_tasks = tasks_per_tree(boosting.fit_boosted_classifier, nights, cores + 5, monkeypatch)
     assert n_tasks == boosting.DEPTH * cores
+
+
+def before_each_tree(monkeypatch, action) -> None:
+    """Have the next fits grow three trees over several tasks, and call ``action`` before each."""
+    grow = pooled_trees._grow
+
+    def act_and_grow(*arguments):
+        action()
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosting, "N_TREES", 3)
+    monkeypatch.setattr(boosting, "ROWS_PER_TREE_TASK", 5_000)
+    monkeypatch.setattr(pooled_trees, "_grow", act_and_grow)
+
+
+def working_copies(spark) -> list[Path]:
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return [copy for disk in disks for copy in Path(disk.getPath()).glob("blocks-*")]
+
+
+def test_a_pass_does_not_send_the_rows_from_the_cache_again(spark, nights, monkeypatch):
+    def cached_bytes() -> dict[int, int]:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in stored}
+
+    earlier, seen = cached_bytes(), {}
+    before_each_tree(monkeypatch, lambda: seen.update(cached_bytes()))
+    boosting.fit_boosted_classifier(nights)
+    assert 0 < sum(size for rdd, size in seen.items() if rdd not in earlier) < nights.count()
+    assert not working_copies(spark)
+
+
+def test_a_lost_working_copy_does_not_change_the_model(spark, nights, monkeypatch):
+    losses = []
+
+    def lose_a_copy() -> None:
+        if not losses and (copies := working_copies(spark)):
+            losses.append(copies[0] / "arrays")
+            losses[0].unlink()
+
+    before_each_tree(monkeypatch, lose_a_copy)
+    disturbed, sound = (boosting.fit_boosted_classifier(nights).stages[0] for _ in range(2))
+    assert losses and disturbed.getOrDefault("trees") == sound.getOrDefault("trees")
+    assert not working_copies(spark)
+
+
+@pytest.mark.parametrize("n_bins", [[65, 65, 65, 7, 7, 2, 1, 64], [256, 256, 32], [1, 1]])
+@pytest.mark.parametrize("depth", [0, 1, 3, 7])
+def test_columns_counted_together_have_their_own_histograms(n_bins, depth):
+    noise, n = np.random.default_rng(5), 1_003
+    codes = np.array([noise.integers(size, size=n) for size in n_bins], dtype=np.uint8)
+    labels, weights, predictions = noise.random((3, n))
+    splits, nodes = [], np.zeros(n, dtype=int)
+    for level in range(depth):
+        columns = noise.integers(len(n_bins), size=2**level)
+        last_left = noise.integers(np.take(n_bins, columns))
+        splits.append(list(zip(columns.tolist(), last_left.tolist())))
+        nodes = 2 * nodes + (codes[columns[nodes], np.arange(n)] > last_left[nodes])
+    wanted = [node + node // 2 % 2 for node in range(0, 2**depth, 2)]
+    expected = np.zeros((2**depth, sum(n_bins), 2))
+    for row, node in enumerate(nodes):
+        bins = np.cumsum([0, *n_bins[:-1]]) + codes[:, row]
+        expected[node, bins] += weights[row], weights[row] * (labels[row] - predictions[row])
+    scored = [(pooled_trees._block(codes, labels, weights, n_bins), predictions)]
+    found = pooled_trees._histograms(n_bins, np.subtract, splits, wanted, True, scored)
+    np.testing.assert_allclose(found, expected[wanted], rtol=0, atol=1e-9)
