@@ -42,7 +42,7 @@ class Rollup:
 
     Attributes:
         record_types: The samples that it is made of.
-        per_day: What follows from the merged tallies of a single day.
+        per_day: What follows from the tallies of a single day, however far they are merged.
         per_person: What follows from all of a person's days, if anything does.
     """
 
@@ -67,14 +67,20 @@ class Rollup:
         return written
 
     def absorb(self, folder: TableFolder, tallies: DataFrame, rules: Rules) -> Rewrite:
-        """Add the tallies of samples that the tables have not seen. The caller commits."""
-        with cached(merge_tallies(tallies)) as added:
-            days, people = added.select(*DAY).distinct(), added.select("subject_id").distinct()
-            written = folder.rewrite(_TALLIES, days, lambda old: merge_tallies(old.union(added)))
-            for layer, keys in (self.per_day, days), (self.per_person, people):
-                if layer:
-                    touched = written.after.join(keys, keys.columns, "semi")
-                    written = folder.upsert(layer.table, keys, layer.derive(touched, rules))
+        """Add the tallies of samples that the tables have not seen. The caller commits.
+
+        A day's measures are the same whether or not its earlier and added tallies are merged. So
+        the added ones, which are at hand, are not read back from the table or joined to their days.
+        """
+        with cached(merge_tallies(tallies)) as added, cached(added.select(*DAY).distinct()) as days:
+            earlier, _ = folder.rewrite(_TALLIES, days, lambda old: merge_tallies(old.union(added)))
+            # A null key matches no stored row, so a row derived for it would never be replaced.
+            touched = earlier.join(days, DAY, "semi").union(added.dropna(subset=DAY))
+            written = folder.upsert(self.per_day.table, days, self.per_day.derive(touched, rules))
+            if layer := self.per_person:
+                people = days.select("subject_id").distinct()
+                histories = written.after.join(people, "subject_id", "semi")
+                written = folder.upsert(layer.table, people, layer.derive(histories, rules))
             return written
 
     def take_in(self, folder: TableFolder, tallies: DataFrame, rules: Rules, load: int) -> Rewrite:

@@ -266,6 +266,19 @@ def test_an_update_overwrites_only_its_years_and_people(spark, folder, monkeypat
     assert_same_rows(DAILY_TABLE.read(spark, folder), build_daily(reduce(DataFrame.union, loads)))
 
 
+def test_an_update_does_not_read_back_the_tallies_that_it_wrote(spark, folder, monkeypatch):
+    upsert, sources = partitioned.TableFolder.upsert, {}
+
+    def note_sources(store, table, keys: DataFrame, rows: DataFrame):
+        sources[table.name] = rows.inputFiles()
+        return upsert(store, table, keys, rows)
+
+    refresh_with_load(samples_frame(spark, whole_day(0)), folder, 0)
+    monkeypatch.setattr(partitioned.TableFolder, "upsert", note_sources)
+    refresh_with_load(samples_frame(spark, whole_day(0) + whole_day(1)), folder, 1)
+    assert sources["measures"] and not any("_drafts" in file for file in sources["measures"])
+
+
 def test_trees_learn_from_the_same_partitions_in_any_session(spark, tiny_data, monkeypatch):
     monkeypatch.setattr(boosting, "ROWS_PER_TREE_TASK", 500)
     history = load(spark, tiny_data, "daily_history")
