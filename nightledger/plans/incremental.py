Reuse each load's tallies in refresh_daily_table

Symptom: refresh_daily_table read back the tallies it had just written, shuffled new ones three times, and wrote them twice whenever the table needed more buckets.
Evidence: On 8.0M samples it read 11,409,416 rows, 8.25M of them samples, and shuffled 418 MB, at 640 CPU seconds a GB and at most 111 MB in a task.
Fix: A load's tallies are partitioned by day once and counted; the stored table, its number of buckets and the day measures all follow from that one copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1777 -> 1640 s, shuffle 7.03 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 6.98 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 726 -> 537 MB; at 6 GB of input CPU 6850 -> 5580 s, shuffle 44.87 -> 32.11 GB, spill 0.00 -> 0.25 GB, read 71.46 -> 42.62 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1041 -> 1209 MB; with hot keys, at 1 GB of input CPU 1624 -> 1534 s, shuffle 6.21 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 6.30 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 659 -> 537 MB.

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from nightledger.config import ENERGY, HEART_RATE, SIGNAL_TYPES, SLEEP, STEPS, Rules
@@ -21,10 +22,13 @@ from nightledger.operators.heart_rate import heart_rate_days, night_hr_of_days
 from nightledger.operators.sleep import nights_of_tallies
 from nightledger.operators.tallies import TALLIES, merge_tallies
 from nightledger.schemas import BIGINT, BOOLEAN, DATE, DAY, DOUBLE, INT, STRING, struct
-from nightledger.session import cached
+from nightledger.session import cached, kept_on_disk
 from nightledger.sources.daily_table import STORED_DAILY
 from nightledger.sources.partitioned import Rewrite, Table, TableFolder
 
+# Roughly a tally's size in Parquet. It only anticipates new buckets; a commit measures the files.
+TALLY_BYTES = 16
+
 _TALLIES = Table("tallies", TALLIES, period="year(date)")
 
 
@@ -61,8 +65,11 @@ class Rollup:
 
     def build(self, folder: TableFolder, tallies: DataFrame, rules: Rules) -> Rewrite:
         """Make the tables anew from the tallies of all samples. The caller commits."""
-        written = folder.replace(_TALLIES, merge_tallies(tallies))
-        for layer in filter(None, (self.per_day, self.per_person)):
+        # A first load may be the whole history, which is not for memory.
+        with kept_on_disk(merge_tallies(tallies).repartition(*DAY)) as merged:
+            folder.replace(_TALLIES, merged, expected_bytes=merged.count() * TALLY_BYTES)
+            written = folder.replace(self.per_day.table, self.per_day.derive(merged, rules))
+        if layer := self.per_person:
             written = folder.replace(layer.table, layer.derive(written.after, rules))
         return written
 
@@ -71,12 +78,19 @@ class Rollup:
 
         A day's measures are the same whether or not its earlier and added tallies are merged. So
         the added ones, which are at hand, are not read back from the table or joined to their days.
+        They are partitioned by day once, and the earlier ones come to them.
         """
-        with cached(merge_tallies(tallies)) as added, cached(added.select(*DAY).distinct()) as days:
-            earlier, _ = folder.rewrite(_TALLIES, days, lambda old: merge_tallies(old.union(added)))
+        added = _by_day(merge_tallies(tallies))
+        with cached(added), cached(added.groupBy(DAY).count()) as counts:
+            days, n_added = counts.select(*DAY), counts.agg(F.sum("count")).first()[0] or 0
+            earlier = folder.select(_TALLIES, days, added_bytes=n_added * TALLY_BYTES)
+            folder.overwrite(earlier, merge_tallies(_by_day(earlier.rows).union(added)))
+            # Keys of their own partitioning keep the joins out of the tasks that measure the days.
+            keys = days.repartition(*DAY)
+            revisited = _by_day(earlier.rows.join(keys, DAY, "semi"))
             # A null key matches no stored row, so a row derived for it would never be replaced.
-            touched = earlier.join(days, DAY, "semi").union(added.dropna(subset=DAY))
-            written = folder.upsert(self.per_day.table, days, self.per_day.derive(touched, rules))
+            touched = revisited.union(added.dropna(subset=DAY))
+            written = folder.upsert(self.per_day.table, keys, self.per_day.derive(touched, rules))
             if layer := self.per_person:
                 people = days.select("subject_id").distinct()
                 histories = written.after.join(people, "subject_id", "semi")
@@ -88,6 +102,15 @@ class Rollup:
         return (self.absorb if load else self.build)(folder, tallies, rules)
 
 
+def _by_day(tallies: DataFrame) -> DataFrame:
+    """``tallies`` partitioned by day, always alike, so that their union needs no further shuffle.
+
+    A task then holds both hash tables of a merge, so it is given half the usual rows.
+    """
+    n_partitions = int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tallies.repartition(2 * n_partitions, *DAY)
+
+
 def rule_marks(spark: SparkSession, store_path: str, rules: Rules) -> dict[str, str]:
     """The marks that hold later runs to ``rules``. Fails if earlier runs had other rules."""
     earlier = TableFolder(spark, store_path).journal.marks.get("rules", repr(rules))

@@ -55,6 +55,19 @@ class Rewrite(NamedTuple):
     after: DataFrame
 
 
+class Selection(NamedTuple):
+    """The ``names`` and stored ``rows`` of partitions that are about to be overwritten.
+
+    Attributes:
+        new_buckets: The buckets into which the whole table is to be cut; 0 if it keeps its own.
+    """
+
+    table: Table
+    names: list[str]
+    rows: DataFrame
+    new_buckets: int
+
+
 class TableFolder:
     """The tables in a folder. Each may be changed once per commit, and all change together."""
 
@@ -76,27 +89,46 @@ class TableFolder:
         names = stored if touched_by is None else _touched(table, stored, touched_by)
         return self._scan(table, [stored[name] for name in names if name in stored])
 
-    def replace(self, table: Table, rows: DataFrame) -> Rewrite:
-        """Make ``rows`` the whole content of ``table``."""
+    def replace(self, table: Table, rows: DataFrame, expected_bytes: int = 0) -> Rewrite:
+        """Make ``rows`` the whole content of ``table``, with buckets for ``expected_bytes``."""
         stored = self._partitions(table)
-        return Rewrite(self.read(table), self._write(table, rows, stored, _n_buckets(stored)))
+        n_buckets = _new_buckets(table, stored, expected_bytes) or _n_buckets(stored)
+        return Rewrite(self.read(table), self._write(table, rows, stored, n_buckets))
 
-    def rewrite(
-        self, table: Table, touched_by: DataFrame, change: Callable[[DataFrame], DataFrame]
-    ) -> Rewrite:
-        """Overwrite the partitions where ``touched_by`` would lie with a change of their rows.
+    def select(self, table: Table, touched_by: DataFrame, added_bytes: int = 0) -> Selection:
+        """The partitions where ``touched_by`` would lie, for ``overwrite``.
 
-        A changed row that belongs elsewhere is refused: it would displace all that is stored there.
+        A table that will outgrow its buckets by ``added_bytes`` is selected whole. It is then cut
+        anew as it is written, which spares the commit reading it back to write it a second time.
         """
         stored = self._partitions(table)
-        names = _touched(table, stored, touched_by)
-        before = self._scan(table, [stored[name] for name in names if name in stored])
-        after = self._write(table, change(before), names, _n_buckets(stored))
+        stored_bytes = (self.root / table.name).size() if stored and added_bytes else 0
+        new_buckets = _new_buckets(table, stored, stored_bytes + added_bytes)
+        names = list(stored) if new_buckets else _touched(table, stored, touched_by)
+        rows = self._scan(table, [stored[name] for name in names if name in stored])
+        return Selection(table, names, rows, new_buckets)
+
+    def overwrite(self, selected: Selection, rows: DataFrame) -> Rewrite:
+        """Put ``rows`` in place of the ``selected`` partitions.
+
+        A row that belongs elsewhere is refused: it would displace all that is stored there.
+        """
+        table, names = selected.table, selected.names
+        if selected.new_buckets:
+            return Rewrite(selected.rows, self._write(table, rows, names, selected.new_buckets))
+        after = self._write(table, rows, names, _n_buckets(self._partitions(table)))
         drafted = (self.root / f"_drafts/{self._draft}/{table.name}/{PARTITION}=*").names()
         if strays := set(drafted) - {f"{PARTITION}={name}" for name in names}:
             self._draft, self._changed = uuid.uuid4().hex, []
             raise ValueError(f"A change of {table.name} reaches the untouched {min(strays)}.")
-        return Rewrite(before, after)
+        return Rewrite(selected.rows, after)
+
+    def rewrite(
+        self, table: Table, touched_by: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> Rewrite:
+        """``overwrite`` the partitions where ``touched_by`` would lie with a change of them."""
+        selected = self.select(table, touched_by)
+        return self.overwrite(selected, change(selected.rows))
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> Rewrite:
         """Put ``rows`` in place of all stored rows with these ``keys``, which cover ``rows``."""
@@ -161,11 +193,10 @@ class TableFolder:
         return self._scan(table, [draft.path])
 
     def _add_buckets(self, table: Table) -> None:
-        """Cut an outgrown table anew, with room to double, so that it happens ever less often."""
+        """Cut a table anew if its files have outgrown its buckets."""
         stored = self._partitions(table)
-        needed = -(-(self.root / table.name).size() * table.fineness // BUCKET_BYTES)
-        if needed > max(_n_buckets(stored), 1):
-            self._write(table, self.read(table), stored, 2 * needed)
+        if new_buckets := _new_buckets(table, stored, (self.root / table.name).size()):
+            self._write(table, self.read(table), stored, new_buckets)
             self._changed = []
             self.commit()
 
@@ -182,6 +213,15 @@ def _n_buckets(names: Collection[str]) -> int:
     return max((int(name.rpartition("-")[2]) for name in names if name != _WHOLE), default=0)
 
 
+def _new_buckets(table: Table, stored: Collection[str], n_bytes: int) -> int:
+    """The buckets for a table of ``n_bytes``; 0 if the ``stored`` ones are enough.
+
+    They leave room to double, so that a table is cut ever less often.
+    """
+    needed = -(-n_bytes * table.fineness // BUCKET_BYTES)
+    return 2 * needed if needed > max(_n_buckets(stored), 1) else 0
+
+
 def _touched(table: Table, stored: Collection[str], rows: DataFrame) -> list[str]:
     if n_buckets := _n_buckets(stored):
         return [name for (name,) in rows.select(table.partition(n_buckets)).distinct().collect()]

@@ -279,6 +279,29 @@ def test_an_update_does_not_read_back_the_tallies_that_it_wrote(spark, folder, m
     assert sources["measures"] and not any("_drafts" in file for file in sources["measures"])
 
 
+def crowd(spark, n_people: int, *days: int) -> DataFrame:
+    one = samples_frame(spark, (row for n in days for row in whole_day(n, bpm=50 + n % 9)))
+    return one.withColumn("subject_id", F.explode(F.expr(f"sequence(1L, {n_people}L)")))
+
+
+def test_a_load_that_needs_more_buckets_writes_its_tallies_once(spark, folder, monkeypatch):
+    write, cuts, read_back = partitioned.TableFolder._write, [], []
+
+    def note_write(store, table, rows: DataFrame, replaced, n_buckets: int):
+        cuts.extend([n_buckets] if table.name == "tallies" else [])
+        read_back.extend(file for file in rows.inputFiles() if re.search("_drafts.*/tallies", file))
+        return write(store, table, rows, replaced, n_buckets)
+
+    monkeypatch.setattr(partitioned.TableFolder, "_write", note_write)
+    monkeypatch.setattr(partitioned, "BUCKET_BYTES", 50_000)
+    # The second load leaves the first year untouched, which has to move to new buckets too.
+    loads = crowd(spark, 1500, -400, 0), crowd(spark, 1500, *range(12)), crowd(spark, 9, -400)
+    for number, samples in enumerate(loads):
+        refresh_with_load(samples, folder, number)
+    assert len(cuts) == 3 and 0 < cuts[0] < cuts[1] == cuts[2] and not read_back
+    assert_same_rows(DAILY_TABLE.read(spark, folder), build_daily(reduce(DataFrame.union, loads)))
+
+
 def test_trees_learn_from_the_same_partitions_in_any_session(spark, tiny_data, monkeypatch):
     monkeypatch.setattr(boosting, "ROWS_PER_TREE_TASK", 500)
     history = load(spark, tiny_data, "daily_history")
