Measure each day once in night_key_impact

Symptom: night_key_impact shuffled three times its input, because each night key sent all tallies through its own shuffle and sort by day.
Evidence: On 0.11 GB it wrote 353 MB and read 459 MB of shuffle, 108 MB of it per key, at 372 CPU seconds a GB and at most 77 MB in a task.
Fix: Only after-midnight tallies are copied to the evening before, one pass measures the heart rate under both keys, and the two cleanings share the shuffle by person.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 880 -> 822 s, shuffle 3.84 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 403 -> 570 MB; at 6 GB of input CPU 3284 -> 2672 s, shuffle 23.70 -> 15.65 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.45 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 834 -> 750 s, shuffle 3.47 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 386 -> 503 MB.

@@ -11,13 +11,23 @@ from nightledger.functions.columns import named
 from nightledger.functions.numbers import coerce_numeric
 from nightledger.operators.activity import activity_measures, prefer_source
 from nightledger.operators.daily import daily_of_days, measure_days, tally_signals
+from nightledger.operators.heart_rate import apply_night_key, heart_rate_measures
 from nightledger.operators.sleep import (
     covered_minutes,
     mark_coverage,
     reported_minutes,
     segment_counts,
 )
-from nightledger.operators.tallies import STEP_KIND, merge_tallies, tally_samples, total_of
+from nightledger.operators.tallies import (
+    HR_EARLY,
+    HR_EARLY_COPY,
+    KINDS,
+    STEP_KIND,
+    is_kind,
+    merge_tallies,
+    tally_samples,
+    total_of,
+)
 from nightledger.schemas import DAY
 
 LATE_AFTER_SEC = 2 * DAY_SECONDS
@@ -76,13 +86,36 @@ def double_counting(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return days.groupBy("subject_id").agg(*map(F.expr, per_person))
 
 
+def _measure_under_both_keys(tallies: DataFrame, rules: Rules) -> DataFrame:
+    """``measure_days``, with each heart-rate measure as a map from the night key to its value.
+
+    The keys differ only in the date of after-midnight tallies, so only those are needed twice.
+    """
+    calendar, shifted = replace(rules, night_key="calendar"), replace(rules, night_key="sleep_date")
+    kinds = f"if({is_kind(HR_EARLY)}, array(kind, {KINDS.index(HR_EARLY_COPY)}), array(kind))"
+    copied = tallies.withColumn("kind", F.explode(F.expr(kinds)))
+    moved = apply_night_key(copied, shifted, early=HR_EARLY_COPY)
+    # The copies at most double the tallies, so with twice the partitions they burden no task.
+    n_partitions = 2 * int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    of_copies = heart_rate_measures(shifted, early=HR_EARLY_COPY)
+    by_key = {
+        name: F.create_map(F.lit("calendar"), measure, F.lit("sleep_date"), of_copies[name])
+        for name, measure in heart_rate_measures(calendar).items()
+    }
+    return measure_days(moved.repartition(n_partitions, *DAY), calendar, **by_key)
+
+
 def night_key_impact(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The daily table under both night keys, night by night. The two builds share one scan."""
-    tallies = tally_signals(samples, rules)
+    """The daily table under both night keys, night by night.
+
+    The two builds share one scan, measure each day once, and part only for the cleaning.
+    """
+    both_keys = _measure_under_both_keys(tally_signals(samples, rules), rules)
+    histories = both_keys.repartition("subject_id")
 
     def build(night_key: str, prefix: str) -> DataFrame:
-        days = measure_days(tallies, replace(rules, night_key=night_key))
-        return daily_of_days(days, rules).selectExpr(
+        heart_rate = {name: F.col(name)[night_key] for name in heart_rate_measures(rules)}
+        return daily_of_days(histories.withColumns(heart_rate), rules).selectExpr(
             *DAY,
             f"true AS in_{prefix}",
             f"hr_night_avg AS {prefix}_hr",

@@ -48,16 +48,18 @@ def _sleep_minutes(tallies: DataFrame) -> dict[str, Column]:
     return {name: F.when(timed, covered[name]).otherwise(reported[name]) for name in covered}
 
 
-def measure_days(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def measure_days(tallies: DataFrame, rules: Rules = DEFAULT_RULES, **more: Column) -> DataFrame:
     """One row per person and date with any signal, holding the measures of all four.
 
-    Grouping the signals together does the work of joining four daily series.
+    Grouping the signals together does the work of joining four daily series. Any ``more``
+    aggregates over a day's tallies are computed in the same pass.
     """
     measures = {
         **_sleep_minutes(tallies),
         **segment_counts(),
         **heart_rate_measures(rules),
         **activity_measures(),
+        **more,
     }
     marked = prefer_source(mark_coverage(apply_night_key(tallies, rules)))
     return marked.groupBy(DAY).agg(*named(measures))

@@ -18,20 +18,23 @@ from nightledger.operators.tallies import (
 from nightledger.schemas import DAY
 
 
-def apply_night_key(tallies: DataFrame, rules: Rules) -> DataFrame:
-    """Credit after-midnight readings to the evening before, if the rules say so."""
+def apply_night_key(tallies: DataFrame, rules: Rules, early: str = HR_EARLY) -> DataFrame:
+    """Credit after-midnight readings, of kind ``early``, to the evening before if rules say so."""
     if rules.night_key == "calendar":
         return tallies
-    return tallies.withColumn("date", F.expr(f"if({is_kind(HR_EARLY)}, date_sub(date, 1), date)"))
+    return tallies.withColumn("date", F.expr(f"if({is_kind(early)}, date_sub(date, 1), date)"))
 
 
-def heart_rate_measures(rules: Rules) -> dict[str, Column]:
-    """Aggregates over a day's tallies: ``has_hr``, ``n_night`` and the night mean ``raw_avg``."""
-    n_night = count_of(HR_EARLY, HR_LATE)
+def heart_rate_measures(rules: Rules, early: str = HR_EARLY) -> dict[str, Column]:
+    """Aggregates over a day's tallies: ``has_hr``, ``n_night`` and the night mean ``raw_avg``.
+
+    After-midnight readings are taken from the tallies of kind ``early``.
+    """
+    n_night = count_of(early, HR_LATE)
     return {
-        "has_hr": count_of(HR_EARLY, HR_DAY, HR_LATE) > 0,
+        "has_hr": count_of(early, HR_DAY, HR_LATE) > 0,
         "n_night": n_night,
-        "raw_avg": F.when(n_night >= rules.min_night_samples, mean_of(HR_EARLY, HR_LATE)),
+        "raw_avg": F.when(n_night >= rules.min_night_samples, mean_of(early, HR_LATE)),
     }
 
 

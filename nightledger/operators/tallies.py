@@ -32,8 +32,10 @@ from nightledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, struct
 STEP_KIND = "steps"
 ENERGY_KIND = "energy"
 HR_EARLY, HR_DAY, HR_LATE = "hr_early", "hr_day", "hr_late"
+# A copy of an after-midnight tally, which only the measures of a second night key count.
+HR_EARLY_COPY = "hr_early_copy"
 # Stored tallies hold these positions, so new kinds go at the end.
-KINDS = (*STAGES, STEP_KIND, ENERGY_KIND, HR_EARLY, HR_DAY, HR_LATE)
+KINDS = (*STAGES, STEP_KIND, ENERGY_KIND, HR_EARLY, HR_DAY, HR_LATE, HR_EARLY_COPY)
 
 TALLIES = struct(
     subject_id=BIGINT,

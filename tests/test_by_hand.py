@@ -171,6 +171,28 @@ def test_readings_after_midnight_move_to_the_evening_before(run):
     assert_same_rows(run("night_key_impact", health_samples=numbered(samples)), expected)
 
 
+def test_a_reading_moved_to_an_empty_date_breaks_a_stuck_run(run):
+    samples = [row for n in (0, 1, 2, 3, 5) for row in whole_day(n, bpm=55)]
+    samples += [row for n in range(6, 11) for row in whole_day(n, bpm=59 + n)]
+    samples.append(sample(HEART_RATE, at(5, 2), 55))
+    impact = run("night_key_impact", health_samples=numbered(samples))
+    # By the calendar, day 5 is the fifth equal night and takes the median.
+    expected = [(1, day(5), "both", 65.0, 55.0, 58.0, 65.0, 7.0)]
+    assert_same_rows(impact.where("score_change IS DISTINCT FROM 0"), expected)
+
+
+def test_night_keys_on_ownerless_nights_and_nights_without_heart_rate(run):
+    samples = whole_day(0, subject_id=None) + whole_day(0, bpm=None) * 2
+    impact = run("night_key_impact", health_samples=numbered(samples))
+    expected = [
+        (None, day(0), "calendar", 55.0, None, 65.0, None, None),
+        (None, day(0), "sleep_date", None, 55.0, None, 65.0, None),
+        (1, day(0), "both", None, None, None, None, None),
+    ]
+    assert_same_rows(impact, expected)
+    assert run("night_key_impact", health_samples=[]).isEmpty()
+
+
 def test_the_last_request_of_a_night_meets_its_outcome(run):
     sent = {1: (0, 12), 2: (1, 11.5), 3: (1, 11.5), 4: (1, 12), 5: (2, 20), 6: (9, 20)}
     requests = [request(n, body(steps=n), sent_at=moment(*when)) for n, when in sent.items()] * 2

@@ -120,6 +120,14 @@ def test_both_night_keys_share_one_scan(spark, tiny_data):
     assert plan_of(impact).partition("Initial Plan")[0].count("FileScan") == 1
 
 
+def test_both_night_keys_measure_each_day_once(spark, tiny_data):
+    impact = QUERIES["night_key_impact"](spark, tiny_data)
+    impact.collect()
+    plan = plan_of(impact).partition("Initial Plan")[0]
+    assert len(re.findall(r"Sort \[.*ts_start", plan)) == 1
+    assert plan.count("- Exchange hashpartitioning") == 5
+
+
 def test_a_million_samples_of_one_night_collapse_before_any_sort(spark):
     start = at(0, 22) + F.rand(1) * 7000
     samples = spark.range(1_000_000).select(
