Bound what a task holds in sample_quality_audit

Symptom: sample_quality_audit spilled on large inputs, because every scan task kept its whole split in a hash table of readings.
Evidence: That table merged 7,999,891 samples into 7,886,426 rows. On 0.11 GB a scan task held 101 MB and a merging task 168 MB, with 294 MB shuffled and 246 CPU seconds a GB.
Fix: Samples stream into partitions sized from their count, where one sort numbers the copies. Only crowded buckets, found by a two-column pass, are still grouped ahead of the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 719 -> 546 s, shuffle 3.26 -> 2.56 GB, spill 0.09 -> 0.00 GB, read 0.85 -> 1.20 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 1007 -> 151 MB; at 6 GB of input CPU 3452 -> 2394 s, shuffle 20.52 -> 15.56 GB, spill 1.39 -> 0.00 GB, read 5.12 -> 7.17 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 648 -> 570 s, shuffle 3.36 -> 2.80 GB, spill 0.10 -> 0.00 GB, read 0.88 -> 1.25 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 1040 -> 151 MB.

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.config import DEFAULT_RULES, SLEEP, STEPS, Rules
@@ -34,18 +34,52 @@ LATE_AFTER_SEC = 2 * DAY_SECONDS
 # Two totals of a night that are this many minutes apart differ by more than rounding.
 MINUTE_TOLERANCE = 0.001
 
+# Sorting this many samples takes about 100 MB.
+SAMPLES_PER_TASK = 500_000
+# Samples go to their tasks in buckets. A crowded one would make its task much larger than the rest.
+AUDIT_BUCKETS = 1 << 20
+CROWDED_BUCKET = SAMPLES_PER_TASK // 5
+
+# Samples that agree in these columns are copies of one reading.
+_READING = ("subject_id", "timestamp_start", "timestamp_end", "record_type", "value", "source")
+
+
+def _count_copies(samples: DataFrame, is_late: Column) -> DataFrame:
+    """Rows of readings whose ``copies``, ``repeats`` and ``late`` add up to each reading's counts.
+
+    Most readings come once, so grouping them ahead of the shuffle would hold a whole input split
+    and merge next to nothing. They stream into partitions of a set size instead, and are numbered
+    there. Only crowded buckets, which would be too much for one task, are grouped first.
+    """
+    # Keeping a person's day together lets the shuffle compress well.
+    day = F.floor(usable_epoch("timestamp_start") / DAY_SECONDS)
+    bucket = F.pmod(F.xxhash64("subject_id", day), AUDIT_BUCKETS)
+    readings = samples.select(bucket.alias("bucket"), *_READING, is_late.alias("is_late"))
+    census = "coalesce(sum(count), 0)", f"collect_list(if(count > {CROWDED_BUCKET}, bucket, NULL))"
+    n_samples, crowded = readings.groupBy("bucket").count().selectExpr(*census).first()
+    is_crowded = F.col("bucket").isin(crowded)
+    usual_partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(usual_partitions, n_samples // SAMPLES_PER_TASK + 1)
+
+    copy_no = F.row_number().over(Window.partitionBy("bucket", *_READING).orderBy("is_late"))
+    of_sample = {
+        "copies": F.lit(1),
+        "repeats": (copy_no > 1).cast("int"),
+        "late": F.expr("if(is_late, 1, 0)"),
+    }
+    of_group = {"copies": F.count("*"), "repeats": F.count("*") - 1, "late": F.count_if("is_late")}
+    spread = readings.where(~is_crowded).repartition(n_partitions, "bucket")
+    grouped = readings.where(is_crowded).groupBy(*_READING).agg(*named(of_group))
+    return spread.select(*_READING, *named(of_sample)).union(grouped)
+
 
 def sample_quality(samples: DataFrame) -> DataFrame:
     """Per person and record type, the samples that are unusable, repeated or late.
 
-    The first grouping is by reading, which spreads a large person over all tasks and leaves only
-    counts to add up.
+    Calling this runs one pass over the ids and starts, to size the tasks.
     """
     start, end = usable_epoch("timestamp_start"), usable_epoch("timestamp_end")
-    is_late = F.unix_micros("received_at") / 1e6 - start > LATE_AFTER_SEC
-    readings = samples.groupBy(
-        "subject_id", "record_type", "timestamp_start", "timestamp_end", "value", "source"
-    ).agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late"))
+    readings = _count_copies(samples, F.unix_micros("received_at") / 1e6 - start > LATE_AFTER_SEC)
     faults = {
         "n_bad_start": start.isNull(),
         "n_bad_end": end.isNull(),
@@ -56,7 +90,7 @@ def sample_quality(samples: DataFrame) -> DataFrame:
     return readings.groupBy("subject_id", "record_type").agg(
         F.sum(copies).alias("n_rows"),
         *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
-        F.sum(copies - 1).alias("n_repeats"),
+        F.sum("repeats").alias("n_repeats"),
         F.sum("late").alias("n_late"),
     )
 

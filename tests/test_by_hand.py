@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from nightledger.config import HEART_RATE, STEPS
-from nightledger.operators import metrics, profile
+from nightledger.operators import audits, metrics, profile
 from nightledger.operators.scaling import scaling_stats
 from nightledger.queries.catalog import QUERIES
 from nightledger.schemas import BIGINT, DOUBLE, FEATURES, INT, struct
@@ -151,6 +151,18 @@ def test_the_quality_audit_counts_a_sample_under_each_of_its_faults(run):
     assert_same_rows(audit, [(1, STEPS, 7, 3, 4, 1, 4, 3, 1)])
 
 
+@pytest.mark.parametrize("crowded_above", [0, 3, 100])
+def test_the_quality_audit_tells_odd_readings_apart(run, monkeypatch, crowded_above):
+    monkeypatch.setattr(audits, "CROWDED_BUCKET", crowded_above)
+    starts = (0.0, -0.0, math.nan, -math.nan, None, None, math.inf)
+    samples = [sample(STEPS, start, 1, received_at=None) for start in starts]
+    samples += [sample(STEPS, at(0, 9), 1, source=name) for name in ("a", "A", "", None, None)]
+    samples += [sample(None, at(0, 9), None, subject_id=None)] * 2
+    expected = [(1, STEPS, 12, 5, 5, 0, 0, 4, 5), (None, None, 2, 0, 0, 0, 2, 1, 2)]
+    assert_same_rows(run("sample_quality_audit", health_samples=samples), expected)
+    assert run("sample_quality_audit", health_samples=[]).isEmpty()
+
+
 def test_what_plain_sums_would_count_twice(run):
     steps = [(0, "Phone", 1000), (0, "Watch", 200), (0, "watch", 30)]
     steps += [(1, None, 4), (1, "Watch", "x")]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.config import HEART_RATE, SLEEP
 from nightledger.models import boosting
+from nightledger.operators import audits
 from nightledger.operators.bundles import current_bundles
 from nightledger.operators.daily import build_daily, tally_signals
 from nightledger.operators.monitoring import model_change_impact
@@ -142,6 +143,27 @@ def test_a_million_samples_of_one_night_collapse_before_any_sort(spark):
     assert tally_signals(samples).count() < 300
 
 
+def test_the_quality_audit_holds_no_readings_ahead_of_its_shuffle(spark, tiny_data):
+    plan = plan_of(signals.sample_quality_audit(spark, tiny_data))
+    assert not re.search("Aggregate|Sort", plan.rpartition("Exchange")[2])
+
+
+def test_the_quality_audit_sizes_its_tasks_and_collapses_a_pile_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(audits, "SAMPLES_PER_TASK", 1000)
+    monkeypatch.setattr(audits, "CROWDED_BUCKET", 200)
+    samples = spark.range(50_000).selectExpr(
+        "1L AS subject_id",
+        "'steps' AS record_type",
+        "double(if(id % 5 = 0, 0, id * 3600)) AS timestamp_start",
+        "double(NULL) AS timestamp_end",
+        "'1' AS value",
+        "string(NULL) AS source",
+    )
+    counted = audits._count_copies(samples, F.lit(False))
+    per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("repeats")).collect()
+    assert max(row[1] for row in per_task) < 2000 and sum(row[2] for row in per_task) == 9999
+
+
 def skewed_requests(spark) -> tuple[DataFrame, DataFrame]:
     """Requests of which a third come from one sender, and a model for everyone."""
     # Skew is measured in compressed bytes, so the requests have to differ as real ones do.
